@@ -35,8 +35,3 @@ def instant_to_text(instant: Column) -> Column:
     text = instant.cast("string")
     fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
     return F.concat(F.substring(text, 1, 19), F.lit("."), fraction)
-
-
-def or_none(text: Column) -> Column:
-    """Print a missing value as ``None``."""
-    return F.coalesce(text, F.lit("None"))

@@ -15,9 +15,3 @@ def is_usable(name: str = "embedding", dimensions: int = STORED_DIMENSIONS) -> C
     """Whether a vector has exactly ``dimensions`` finite numbers. Never null."""
     complete = (F.size(name) == dimensions) & F.forall(name, is_finite)
     return F.coalesce(complete, F.lit(False))
-
-
-def squared_distance(left: Column, right: Column) -> Column:
-    """The sum of squared differences, in double precision."""
-    gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

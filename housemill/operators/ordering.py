@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from housemill.functions.aggregates import first_by
+from housemill.functions.literals import constant_array
 from housemill.operators.joins import lookup
 from housemill.runtime import checkpoint
 
@@ -50,7 +50,7 @@ def _count_off(rows: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.where(F.isnull(name)).groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=after + 1)])), "array<long>")
+    starts = constant_array(accumulate(in_order, initial=after + 1), "bigint")
     number = F.get(starts, partition) + F.col("_place") % (1 << _PLACE_BITS)
     return placed.withColumn(name, F.coalesce(name, number)).drop("_place"), sum(sizes.values())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import tempfile
 import time
 import uuid
@@ -20,6 +21,9 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
+_FEWEST_TASK_ROWS = 10_000
+_MOST_TASK_ROWS = 250_000
+
 log = logging.getLogger(__name__)
 
 
@@ -76,6 +80,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit a table that an iterative fit passes over many times.
+
+    Tiny tasks would spend each pass on scheduling, and huge ones would not stay in memory.
+    """
+    to_fill_cores = min(math.ceil(rows / _FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    return max(1, to_fill_cores, math.ceil(rows / _MOST_TASK_ROWS))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

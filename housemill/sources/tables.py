@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from housemill.schemas import Table
@@ -25,6 +29,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
+    """A few computed figures as a table. Sent as Arrow, so reading it starts no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def read_if_present(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A table that the first run of a job finds not yet written, and then takes as empty."""
     if not exists(spark, location):
