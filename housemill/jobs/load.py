@@ -24,7 +24,7 @@ from housemill.operators.quality import is_too_long
 from housemill.runtime import checkpoint, together, with_retries
 from housemill.schemas import LISTING_VALUES, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
-from housemill.sources.shards import read_shards
+from housemill.sources.shards import ShardFolder, read_shards
 from housemill.sources.tables import read_if_present
 from housemill.sources.warehouse import Tables, Warehouse, empty_tables
 
@@ -56,12 +56,12 @@ def _plan_load(cleaned: DataFrame, stored: Tables, warehouse: Warehouse) -> Merg
     return merge
 
 
-def load_shards(csv_folder: str, warehouse: Warehouse, leading_index: bool = True) -> Merge:
+def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Merge:
     """Replace the warehouse by the listings in a folder of CSV shards.
 
     They are cleaned as a single batch and without price bands.
     """
-    records = read_shards(warehouse.spark, csv_folder, leading_index=leading_index)
+    records = read_shards(warehouse.spark, shards)
     raw = records.drop("file_path", "row_no").withColumn("batch_date", F.lit(None).cast("date"))
     merge = _plan_load(clean(raw, price_bands=None), empty_tables(warehouse.spark), warehouse)
     warehouse.replace(merge.additions)

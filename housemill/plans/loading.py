@@ -16,7 +16,7 @@ from housemill.operators.star import flatten
 from housemill.operators.upkeep import compare_states
 from housemill.plans.scraping import stored_pages, unpacked_shard_folder
 from housemill.pricing.features import PROPERTY_FEATURES
-from housemill.runtime import scratch_folder
+from housemill.runtime import checkpoint, scratch_folder
 from housemill.schemas import (
     DATES,
     DETAILS,
@@ -95,17 +95,20 @@ def resume_interrupted_load(
     """Rehearse a recovery: stop a load halfway, restart it, replay it, and count after each."""
     stored, raw = Warehouse(spark, data_dir), read_table(spark, data_dir, RAW_LISTINGS)
     warehouse = stored.working_copy()
-    # Loads only add files, so tables read at one moment keep showing that moment.
-    states = {"rows_before": warehouse.tables()}
+    sizes = []
+
+    def count_rows(moment: str) -> None:
+        sizes.append(checkpoint(table_sizes(warehouse.tables()).toDF("table_name", moment)))
+
+    count_rows("rows_before")
     for table in load.write_in_steps(load.plan_batches(raw, warehouse), warehouse):
         if table == stop_after:
             break
-    states["rows_at_stop"] = warehouse.tables()
-    for moment in ("rows_after", "rows_after_replay"):
-        load.load_batches(raw, warehouse)
-        states[moment] = warehouse.tables()
-
-    sizes = [table_sizes(state).toDF("table_name", moment) for moment, state in states.items()]
+    count_rows("rows_at_stop")
+    load.load_batches(raw, warehouse)
+    count_rows("rows_after")
+    load.load_batches(raw, warehouse)
+    count_rows("rows_after_replay")
     figures = stack([*sizes, compare_states(stored.tables(), warehouse.tables())]).fillna(0)
     return figures.groupBy("table_name").sum().toDF(*figures.columns)
 

@@ -74,7 +74,7 @@ FROM ({_with_stored_keys(CLEAN_LISTINGS)})
 """
 
 _OFFERS = f"""
-SELECT DISTINCT batch_date, unnest([
+SELECT batch_date, unnest([
     {{table_name: 'dim_property_details', content: json_array({DETAILS}), held: details_id}},
     {{table_name: 'dim_property', content: json_array({DETAILS}, {_AD}), held: property_id}},
     {{table_name: 'dim_location', content: json_array({LOCATION}), held: location_id}},
@@ -95,7 +95,7 @@ DAILY_ADDITIONS = f"""
 WITH offers AS (
     SELECT *, held IS NULL AND batch_date = min(batch_date) OVER (PARTITION BY table_name, content)
               AS is_insert
-    FROM ({_OFFERS})
+    FROM (SELECT DISTINCT * FROM ({_OFFERS}))
 ), grid AS (
     SELECT *, unnest((SELECT list(DISTINCT batch_date) FROM raw_listings)) AS batch_date
     FROM ({_TABLE_SIZES})

@@ -31,11 +31,10 @@ def stored_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, SEARCH_PAGES), read_table(spark, data_dir, DETAIL_PAGES)
 
 
-def unpacked_shard_folder(spark: SparkSession, data_dir: str) -> str:
+def unpacked_shard_folder(spark: SparkSession, data_dir: str) -> shards.ShardFolder:
     """A scratch folder with the archived CSV shards as files."""
-    folder = scratch_folder(spark, "shards")
-    shards.unpack_shards(read_table(spark, data_dir, LISTING_FILES), folder)
-    return folder
+    archive = read_table(spark, data_dir, LISTING_FILES)
+    return shards.unpack_shards(archive, scratch_folder(spark, "shards"))
 
 
 def extract_search_links(

@@ -22,15 +22,19 @@ _SAMPLE_PER_CELL = 64
 _SMALLEST_SAMPLE = 10_000
 
 
-def learn_centres(vectors: DataFrame, size: int, kmeans: KMeans) -> np.ndarray:
-    """Fit k-means to a repeatable sample of the ``size`` vectors, and return its centres."""
-    wanted = max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * kmeans.getK())
+def learn_centres(vectors: DataFrame, size: int, cells: int, **settings: object) -> np.ndarray:
+    """Up to ``cells`` centres, by MLlib's k-means on a repeatable sample of the ``size`` vectors."""
+    if not size:
+        return np.empty((0, 0))
+    # The block solver fails when there are fewer distinct vectors than cells.
+    kmeans = KMeans(k=max(cells, 2), solver="row", **settings)
+    wanted = max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * cells)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(size)) < wanted)
     # MLlib seeds by partition and position, so a layout by id makes its result repeatable.
     partitions = partitions_for(vectors.sparkSession, min(size, wanted))
     arranged = sample.repartition(partitions, "id").sortWithinPartitions("id")
     model = kmeans.fit(checkpoint(arranged.select(array_to_vector("embedding").alias("features"))))
-    return np.array(model.clusterCenters())
+    return np.array(model.clusterCenters()[:cells])
 
 
 def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -90,10 +94,9 @@ def cluster(
     A sample gives the starting centres. Passes over all vectors then refine them, until moving
     every vector to its nearest centre would gain less than ``tolerance`` of the total distance.
     """
-    size = vectors.count()
-    if not size:
-        return Clustering(with_cell(vectors, np.empty((0, 0))), np.empty((0, 0)))
-    centres = learn_centres(vectors, size, KMeans(k=max(cells, 2), seed=seed, maxIter=15))[:cells]
+    centres = learn_centres(vectors, vectors.count(), cells, seed=seed, maxIter=15)
+    if not len(centres):
+        return Clustering(with_cell(vectors, centres), centres)
     means, _, total = _lloyd_step(vectors, centres)
     while True:
         next_means, after_moving, next_total = _lloyd_step(vectors, means)
@@ -106,6 +109,8 @@ def _choose_cells(
     centres: np.ndarray, occupied: np.ndarray, choose: Callable[..., np.ndarray], *inputs: str
 ) -> Column:
     """The ``occupied`` cells that ``choose`` marks, given a query's distances to their centres."""
+    if not len(occupied):
+        return F.array().cast("array<int>")
     candidates = centres[occupied]
 
     @F.arrow_udf("array<int>")

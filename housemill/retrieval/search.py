@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +31,9 @@ MAX_BROADCAST_QUERIES = 10_000
 MAX_CELLS = 16_384
 TILE_ROWS = 20_000
 
+# Rough cells are good enough to route searches.
+_KMEANS = {"seed": cells.SEED, "initMode": "random", "maxIter": 8}
+
 
 def _gather(matches: DataFrame, count: int) -> DataFrame:
     """Merge the matches that each block found into every query's ``neighbours``."""
@@ -60,11 +62,8 @@ class CellIndex:
         vectors = corpus.select("id", "embedding")
         # Of equal vectors, only the lowest ids can ever be among the nearest.
         contenders = checkpoint(top_per_key(vectors, ["embedding"], ["id"], count))
-        size, centres = contenders.count(), np.empty((0, 0))
-        if size:
-            wanted = min(max(math.isqrt(size), 2), MAX_CELLS)
-            kmeans = KMeans(k=wanted, seed=cells.SEED, initMode="random", maxIter=8)
-            centres = cells.learn_centres(contenders, size, kmeans)
+        size = contenders.count()
+        centres = cells.learn_centres(contenders, size, min(math.isqrt(size), MAX_CELLS), **_KMEANS)
         members = checkpoint(cells.with_cell(contenders, centres).drop("squared_distance"))
         return cls(members, centres, _rows_per_cell(members, len(centres)), count, tile_rows)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ _PARSERS = {
 }
 
 
+@dataclass(frozen=True)
+class ShardFolder:
+    """Where shards lie and how they were written."""
+
+    path: str
+    pattern: str = "*.csv"
+    # Whether each record starts with a row number that the header omits.
+    leading_index: bool = True
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
@@ -54,30 +65,30 @@ def _unquote(field: Column) -> Column:
 
 def read_shards(
     spark: SparkSession,
-    folder: str,
+    folder: ShardFolder,
     schema: StructType = SHARD_SCHEMA,
     null_words: Sequence[str] = NULL_WORDS,
-    leading_index: bool = True,
 ) -> DataFrame:
-    """Stack the records of all ``*.csv`` files below a folder by column name.
+    """Stack the records of all shards below a folder by column name.
 
     Spark's CSV scan binds fields by position and would silently misalign such files, and
     nearly every shard has a header of its own, so a scan per header does not scale either.
     Instead each shard is one row of a single scan, and its records are aligned with its header
     on the spot, without a shuffle.
 
-    With ``leading_index``, each record starts with a row number that the header omits. The
-    result has ``file_path``, ``row_no`` and the columns of ``schema``. Columns that a file
+    The result has ``file_path``, ``row_no`` and the columns of ``schema``. Columns that a file
     lacks, null words and values that do not parse are null.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.text(
+        folder.path, wholetext=True, pathGlobFilter=folder.pattern, recursiveFileLookup=True
+    )
     without_byte_order_mark = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
     lines = files.select(
         F.col("_metadata.file_path"),
         F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0).alias("lines"),
     )
     headings = F.transform(_fields(F.get("lines", 0)), lambda name: label_to_name(_unquote(name)))
-    shift = int(leading_index)
+    shift = int(folder.leading_index)
 
     def place(name: Column) -> Column:
         found = F.array_position("headings", name).cast("int")
@@ -92,7 +103,7 @@ def read_shards(
     )
     in_schema_order = F.transform("places", lambda at: _unquote(F.get("fields", at)))
     values = F.transform(in_schema_order, lambda text: F.when(~text.isin(*null_words), text))
-    row_no = F.get("fields", 0) if leading_index else F.col("line_no") - 1
+    row_no = F.get("fields", 0) if folder.leading_index else F.col("line_no") - 1
     aligned = records.select(
         "file_path", row_no.try_cast("bigint").alias("row_no"), values.alias("texts")
     ).selectExpr(
@@ -109,20 +120,13 @@ def read_shards(
     )
 
 
-def unpack_shards(archive: DataFrame, folder: str) -> None:
+def unpack_shards(archive: DataFrame, folder: str) -> ShardFolder:
     """Lay the ``*.csv`` rows of a file archive out as files, each in a ``file_id=N`` folder."""
     shards = archive.where(F.col("file_name").endswith(".csv"))
-    # The writer ends every value with a line feed, and must not quote or trim it.
+    # The text writer adds a line feed to every value, and names its files *.txt.
     content = F.regexp_replace("content", r"\n\z", "").alias("content")
-    spread(shards).select("file_id", content).write.partitionBy("file_id").csv(
-        folder,
-        quote="",
-        escapeQuotes=False,
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    spread(shards).select("file_id", content).write.partitionBy("file_id").text(folder)
+    return ShardFolder(folder, pattern="*.txt")
 
 
 def unpacked_file_id() -> Column:

@@ -10,11 +10,12 @@ from housemill.functions.formatting import INSTANT_FORMAT
 # A file with quoted line breaks cannot be split between tasks, so no file may grow large.
 RECORDS_PER_FILE = 100_000
 
-# Spark's defaults would trim text, treat backslashes as escapes, cut microseconds and rewrite
-# carriage returns.
+# Spark's defaults would trim text, treat backslashes as escapes, cut microseconds, rewrite
+# carriage returns and drop NUL characters beside quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,5 +1,7 @@
 """Builders for test input, and an order-free comparison of results."""
 
+import csv
+import io
 import math
 import random
 from datetime import date, datetime
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from housemill import schemas
+from housemill.sources.shards import SHARD_SCHEMA
 from housemill.sources.tables import small_table, table_path
 
 NEVER_NULL = {
@@ -58,6 +61,34 @@ def roughen(source, target):
     return target
 
 
+def _parsed(parse, text):
+    try:
+        return None if text in (None, "", "N/A", "None") else parse(text)
+    except ValueError:
+        return None
+
+
+def shard_records(folder):
+    """The records of the archived shards, according to Python's own CSV reader."""
+    parsers = {"id": int, "long": float, "lat": float, "timestamp": datetime.fromisoformat}
+    records = []
+    for file in stored_rows(folder, schemas.LISTING_FILES):
+        header, *lines = filter(None, csv.reader(io.StringIO(file["content"], newline="")))
+        for index, *fields in lines if file["file_name"].endswith(".csv") else ():
+            given = dict(zip(map(schemas.column_name, header), fields))
+            typed = {c: _parsed(parsers.get(c, str), given.get(c)) for c in SHARD_SCHEMA.names}
+            records.append({"file_id": file["file_id"], "row_no": int(index), **typed})
+    return records
+
+
+def data_folder(path, source=None, **replaced):
+    """A folder of all tables: the ``replaced`` ones, and the rest from ``source`` or empty."""
+    for table in NEVER_NULL:
+        rows = replaced.get(table.name, stored_rows(source, table) if source else [])
+        store_rows(str(path), table, rows)
+    return str(path)
+
+
 def sql_rows(folder, sql):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
