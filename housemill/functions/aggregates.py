@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +20,9 @@ def repeatable_mean(name: str) -> Column:
     split into parts on fixed binary grids, whose sums are exact and hence free of order
     (Demmel and Nguyen, "Fast Reproducible Floating-Point Summation", 2013).
     """
-    value = F.col(name)
-    snapped = [F.rint(value * 2.0**bits) / 2.0**bits for bits in _GRID_BITS]
-    corrections = [F.sum(finer - coarser) for coarser, finer in zip(snapped, snapped[1:])]
-    return (F.sum(snapped[0]) + sum(reversed(corrections))) / F.count(value)
+    snapped = [f"rint(`{name}` * {2**bits}d) / {2**bits}d" for bits in _GRID_BITS]
+    parts = [f"sum({finer} - {coarser})" for coarser, finer in pairwise(["0", *snapped])]
+    return F.expr(f"({' + '.join(reversed(parts))}) / count(`{name}`)")
 
 
 def first_by(value: Column, order: Sequence[str]) -> Column:

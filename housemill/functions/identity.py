@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from housemill.functions.formatting import INSTANT_FORMAT
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """16 bytes that stand for the values of the named columns, with null equal to null.
 
-def fingerprint(rows: DataFrame, names: Sequence[str]) -> Column:
-    """32 bytes that are equal exactly when the named columns are, with null equal to null.
-
-    Joining on them keeps long descriptions out of shuffles. SHA-256 rather than a 64-bit hash,
-    which would collide among billions of rows.
+    Grouping and joining on them keeps long descriptions and vectors out of shuffles. A single
+    64-bit hash would collide among billions of rows. With two, the chance of any collision
+    among a trillion rows is about one in 10^15.
     """
-    types = dict(rows.dtypes)
-    # Adding zero turns -0.0 into 0.0, which compare equal but print differently.
-    values = [
-        (F.col(name) + 0.0).alias(name) if types[name] == "double" else name for name in names
-    ]
-    text = F.to_json(F.struct(*values), {"timestampNTZFormat": INSTANT_FORMAT})
-    return F.unhex(F.sha2(text, 256))
+    # The hash skips nulls, so their places are hashed as well.
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in names)
+    halves = (f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")

@@ -52,7 +52,8 @@ def _plan_load(cleaned: DataFrame, stored: Tables, warehouse: Warehouse) -> Merg
         lambda: plan_merge(listings.where("not too_long"), stored),
         lambda: _quarantine(listings.where("too_long"), warehouse),
     )
-    require_sound_keys(merge.additions, stored)
+    if any(merge.counts.values()):
+        require_sound_keys(merge.additions, stored)
     return merge
 
 
@@ -101,8 +102,8 @@ def backfill(
         raw = raw.where(F.col("batch_date") >= first)
     if last:
         raw = raw.where(F.col("batch_date") <= last)
-    before = warehouse.tables()
-    return daily_additions(load_batches(raw, warehouse), raw.select("batch_date").distinct(), before)
+    before, days = warehouse.tables(), raw.select("batch_date").distinct()
+    return daily_additions(load_batches(raw, warehouse), days, before)
 
 
 def run_daily(

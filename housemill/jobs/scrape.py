@@ -31,7 +31,7 @@ from housemill.schemas import (
     declare,
 )
 from housemill.sources.folders import child
-from housemill.sources.shards import NULL_WORDS
+from housemill.sources.shards import NULL_WORDS, ShardFolder
 from housemill.sources.staging import read_csv, write_csv, write_csv_batches
 
 LINK_COLUMNS = ("id", "link", "price")
@@ -103,7 +103,7 @@ def scrape_to_shards(
     folder: str,
     site: Site = Site(),
     records_per_shard: int = RECORDS_PER_SHARD,
-) -> None:
+) -> ShardFolder:
     """Write the ``links`` and ``listings`` of all pages as CSV, the listings in small shards."""
     cards, records = scrape(search_pages, detail_pages, site)
     shards = records.drop("crawl_date", "reviews")
@@ -112,6 +112,7 @@ def scrape_to_shards(
         lambda: write_csv(cards.select(*LINK_COLUMNS), child(folder, "links")),
         lambda: write_csv(shards, child(folder, "listings"), records_per_shard),
     )
+    return ShardFolder(child(folder, "listings"), leading_index=False)
 
 
 def read_shard_records(spark: SparkSession, folder: str) -> DataFrame:

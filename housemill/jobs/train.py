@@ -16,13 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from housemill.pricing.features import ALL_FEATURES, LAND_FEATURES, PROPERTY_FEATURES, FeatureSet
+from housemill.pricing.features import (
+    ALL_FEATURES,
+    LAND_FEATURES,
+    PROPERTY_FEATURES,
+    FeatureSet,
+    preview,
+)
 from housemill.pricing.metrics import METRICS
 from housemill.pricing.model import PriceModel, Trial
 from housemill.pricing.regressors import LOG_LINEAR, SHORTLIST, Regressor
 from housemill.pricing.selection import FOLDS, TUNING_DRAWS, CrossValidation, best, mean_metrics
 from housemill.pricing.splits import with_split
-from housemill.runtime import checkpoint, together, with_retries
+from housemill.runtime import for_many_passes, together, with_retries
 from housemill.schemas import BIGINT, DOUBLE, declare
 from housemill.sources.folders import child
 from housemill.sources.tables import read_if_present, small_table
@@ -106,12 +112,7 @@ def current_model(spark: SparkSession, model_dir: str, recipe: Recipe) -> PriceM
 def split_listings(warehouse: Warehouse, features: FeatureSet, folds: int = FOLDS) -> DataFrame:
     """A segment's priced listings with their split and fold, joined once for all later passes."""
     priced = features.rows(warehouse.tables()).where("price is not null")
-    return checkpoint(with_split(priced, folds))
-
-
-def preview(listings: DataFrame, count: int = 5) -> DataFrame:
-    """The feature rows with the lowest ids."""
-    return listings.orderBy("id").limit(count)
+    return for_many_passes(with_split(priced, folds))
 
 
 def _choose(train_rows: DataFrame, recipe: Recipe) -> Regressor:
@@ -139,7 +140,7 @@ def _train_once(warehouse: Warehouse, recipe: Recipe, run_id: str, model_path: s
         (on_all.fit(winner) if on_all else validated).save(spark, model_path)
         return PriceModel.load(spark, model_path)
 
-    saved, holdout = together(spark, save_and_reload, lambda: on_train.judge([validated]))
+    saved, holdout = together(spark, save_and_reload, lambda: on_train.evaluate([validated]))
     return Run(run_id, listings, winner, validated, mean_metrics(holdout), saved, model_path)
 
 

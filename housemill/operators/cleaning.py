@@ -13,7 +13,7 @@ from housemill.functions.identity import fingerprint
 from housemill.functions.listings import area_text, is_land
 from housemill.functions.parsing import parse_area, parse_price
 from housemill.operators.joins import lookup
-from housemill.runtime import checkpoint
+from housemill.runtime import in_parallel, stage
 from housemill.schemas import BUILDING_COLUMNS, MAP_LINK, UNUSED_COLUMNS
 
 COORDINATES = ("long", "lat")
@@ -51,15 +51,16 @@ class PriceBands:
         return low, high
 
 
+def _means() -> list[Column]:
+    return [repeatable_mean(axis).alias(f"mean_{axis}") for axis in COORDINATES]
+
+
 def coordinate_means(rows: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """The mean coordinates of each named neighborhood, separately for each ``batch``.
+    """The mean coordinates of each neighborhood, separately for each ``batch``.
 
-    Rows without a city or neighborhood are unrelated to each other and get no mean. They are
-    blanked rather than filtered out, so that the means and the rows share one scan.
+    Rows without a city or neighborhood are unrelated to each other and get no mean.
     """
-    named = F.isnotnull("city") & F.isnotnull("neighborhood")
-    means = [F.when(named, repeatable_mean(axis)).alias(f"mean_{axis}") for axis in COORDINATES]
-    return rows.groupBy(*batch, *PLACE).agg(*means)
+    return rows.dropna(subset=list(PLACE)).groupBy(*batch, *PLACE).agg(*_means())
 
 
 def fill_coordinates(rows: DataFrame, means: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -108,8 +109,12 @@ def clean(
     The order matters: coordinate means are taken after deduplication, but they include the
     rows that are later dropped for their area or price.
     """
-    scrapes = raw.drop(*UNUSED_COLUMNS).where("id is not null and owner is not null").distinct()
-    located = fill_coordinates(scrapes, coordinate_means(scrapes, batch), batch).drop("imputed")
+    scrapes = raw.drop(*UNUSED_COLUMNS).where("id is not null and owner is not null")
+    pins = scrapes.select(fingerprint(scrapes.columns), *batch, *PLACE, *COORDINATES).distinct()
+    # Staged means have a known size. If it is small, as it usually is, Spark broadcasts them and
+    # the full rows are shuffled only once, to drop their repeats.
+    means = stage(coordinate_means(pins, batch))
+    located = fill_coordinates(scrapes.distinct(), means, batch).drop("imputed")
     listings = parse_amounts(located).dropna(subset=[*COORDINATES, "area"])
     if price_bands:
         listings = listings.where(F.col("price").between(*price_bands.bounds()))
@@ -129,16 +134,15 @@ def rejects(
     aggregation means that even a huge group of copies never meets in one task.
     """
     compared = [name for name in raw.columns if name not in UNUSED_COLUMNS]
-    tagged = raw.withColumns({"_tag": row_tag, "_scrape": fingerprint(raw, compared)})
-    scrapes = checkpoint(
+    tagged = raw.withColumns({"_tag": row_tag, "_scrape": fingerprint(compared)})
+    scrapes = stage(
         tagged.where("id is not null and owner is not null")
         .groupBy("_scrape", *batch, *PLACE, *COORDINATES)
         .agg(F.when(F.count("*") > 1, F.min("_tag")).alias("_kept_tag"))
     )
-    repeated = scrapes.where("_kept_tag is not null").select("_scrape", "_kept_tag")
-    judged = lookup(
-        lookup(tagged, repeated, ["_scrape"]), coordinate_means(scrapes, batch), [*batch, *PLACE]
-    )
+    repeated = scrapes.select("_scrape", "_kept_tag").dropna()
+    kept, means = in_parallel(raw.sparkSession, stage, [repeated, coordinate_means(scrapes, batch)])
+    judged = lookup(lookup(tagged, means, [*batch, *PLACE]), kept, ["_scrape"])
     no_long, no_lat = (F.coalesce(axis, f"mean_{axis}").isNull() for axis in COORDINATES)
     reason = (
         F.when(F.isnull("id"), "no_id")
@@ -158,9 +162,5 @@ def neighborhood_centroids(raw: DataFrame) -> DataFrame:
     return (
         raw.dropna(subset=list(PLACE))
         .groupBy(*PLACE)
-        .agg(
-            F.count("*").alias("scrapes"),
-            *(repeatable_mean(axis).alias(f"mean_{axis}") for axis in COORDINATES),
-            F.max("timestamp").alias("last_seen"),
-        )
+        .agg(F.count("*").alias("scrapes"), *_means(), F.max("timestamp").alias("last_seen"))
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from housemill.operators.joins import stack
-from housemill.schemas import MAX_LENGTHS, Table, parents
+from housemill.schemas import MAX_LENGTHS, WAREHOUSE_TABLES, Table, parents
 from housemill.sources.warehouse import Tables
 
+_NUMBER = {table: number for number, table in enumerate(WAREHOUSE_TABLES)}
+
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be written break a primary or foreign key."""
@@ -24,13 +25,14 @@ def _tally(rows: DataFrame, checks: dict[tuple[str, str, str], str]) -> DataFram
     return rows.selectExpr(f"array({results}) results").selectExpr("inline(results)")
 
 
-def _mentions(table: Table, rows: DataFrame) -> DataFrame:
-    """One row for every key that a table's rows hold or refer to."""
-    mentions = ", ".join(
-        f"struct('{target.name}' target, {target.key} key, '{role}' role)"
-        for target, role in [(table, "held"), *((parent, "cited") for parent in parents(table))]
+def _mentions(table: Table, rows: DataFrame, is_checked: bool) -> DataFrame:
+    """One row for every key that a table's rows hold and, if they are checked, refer to."""
+    mentions = [f"{_NUMBER[table]}, {table.key}, 1, {int(is_checked)}, 0"]
+    if is_checked:
+        mentions += [f"{_NUMBER[parent]}, {parent.key}, 0, 0, 1" for parent in parents(table)]
+    return rows.selectExpr(
+        f"stack({len(mentions)}, {', '.join(mentions)}) as (target, key, held, checked, cited)"
     )
-    return rows.selectExpr(f"inline(array({mentions}))")
 
 
 def key_violations(tables: Tables, stored: Tables | None = None) -> DataFrame:
@@ -39,29 +41,29 @@ def key_violations(tables: Tables, stored: Tables | None = None) -> DataFrame:
     If ``tables`` are additions to ``stored`` tables, stored keys count as taken and as valid
     targets, but faults among the stored rows themselves are not reported.
     """
-    mentions = [_mentions(table, rows) for table, rows in tables.items()] + [
-        rows.selectExpr(f"'{table.name}' target", f"{table.key} key", "'kept' role")
-        for table, rows in (stored or {}).items()
-    ]
-    roles = [F.expr(f"count_if(role = '{role}') {role}") for role in ("held", "kept", "cited")]
-    per_key = stack(mentions).groupBy("target", "key").agg(*roles)
+    mentions = stack(
+        _mentions(table, rows, is_checked)
+        for source, is_checked in ((tables, True), (stored or {}, False))
+        for table, rows in source.items()
+    )
+    per_key = mentions.groupBy("target", "key").sum("held", "checked", "cited")
 
     checks = {}
     for table in tables:
-        own = f"target = '{table.name}'"
-        checks[table.name, table.key, "null_key"] = f"if({own} and key is null, held, 0)"
+        own = f"target = {_NUMBER[table]}"
+        checks[table.name, table.key, "null_key"] = f"if({own} and key is null, checked, 0)"
         checks[table.name, table.key, "repeated_key"] = (
-            f"{own} and key is not null and held > 0 and held + kept > 1"
+            f"{own} and key is not null and checked > 0 and held > 1"
         )
         for parent in parents(table):
-            cites = f"target = '{parent.name}'"
+            cites = f"target = {_NUMBER[parent]}"
             checks[table.name, parent.key, "null_reference"] = (
                 f"if({cites} and key is null, cited, 0)"
             )
             checks[table.name, parent.key, "dangling"] = (
-                f"if({cites} and key is not null and held + kept = 0, cited, 0)"
+                f"if({cites} and key is not null and held = 0, cited, 0)"
             )
-    return _tally(per_key, checks)
+    return _tally(per_key.toDF(*mentions.columns), checks)
 
 
 def audit(tables: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ Matching therefore works on an *identity*: a fingerprint of those values, comput
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,43 +38,36 @@ def identity_name(dimension: Table) -> str:
 _IDENTIFIED_BY = {
     DETAILS: DETAIL_COLUMNS,
     LOCATION: LOCATION_COLUMNS,
+    DATES: ("timestamp",),
     PROPERTY: (identity_name(DETAILS), *AD_COLUMNS),
 }
 
 
 def _identify(rows: DataFrame, dimension: Table) -> DataFrame:
-    """Add one identity. An instant is its own, and so is null for a row without a timestamp."""
-    identity = (
-        F.col("timestamp") if dimension == DATES else fingerprint(rows, _IDENTIFIED_BY[dimension])
-    )
+    """Add one identity. A row without a timestamp has none in the date dimension."""
+    identity = fingerprint(_IDENTIFIED_BY[dimension])
+    if dimension == DATES:
+        identity = F.when(F.isnotnull("timestamp"), identity)
     return rows.withColumn(identity_name(dimension), identity)
 
 
 def with_identities(listings: DataFrame) -> DataFrame:
     """Add each listing's identity in all four dimensions."""
-    for dimension in DIMENSIONS:
-        listings = _identify(listings, dimension)
-    return listings
+    return reduce(_identify, DIMENSIONS, listings)
 
 
-def stored_keys(stored: Tables) -> dict[Table, DataFrame]:
-    """For each dimension, the lowest stored key of every identity.
+def stored_identities(stored: Tables, dimension: Table) -> DataFrame:
+    """The identity and key of every stored row of a dimension."""
+    rows = stored[dimension]
+    if dimension == PROPERTY:
+        rows = lookup(rows, stored_keys(stored, DETAILS), [DETAILS.key], "inner")
+    return _identify(rows, dimension).select(identity_name(dimension), dimension.key)
 
-    Rows that were stored twice thus never multiply the listings that match them.
-    """
-    keys: dict[Table, DataFrame] = {}
-    for dimension in DIMENSIONS:
-        rows = stored[dimension]
-        if dimension == PROPERTY:
-            rows = lookup(rows, keys[DETAILS], [DETAILS.key], "inner")
-        identity = identity_name(dimension)
-        keys[dimension] = (
-            _identify(rows, dimension)
-            .where(F.isnotnull(identity))
-            .groupBy(identity)
-            .agg(F.min(dimension.key).alias(dimension.key))
-        )
-    return keys
+
+def stored_keys(stored: Tables, dimension: Table) -> DataFrame:
+    """The lowest key of every stored identity, so that rows stored twice multiply nothing."""
+    by_identity = stored_identities(stored, dimension).groupBy(identity_name(dimension))
+    return by_identity.agg(F.min(dimension.key).alias(dimension.key))
 
 
 def attach_keys(identified: DataFrame, keys: Mapping[Table, DataFrame]) -> DataFrame:

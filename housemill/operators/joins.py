@@ -15,11 +15,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it measures small, and otherwise splits the partitions of hot
     keys. It cannot split a join that reuses the partitioning of an aggregate, which is what a
     table of per-key figures usually is. Joining on the keys packed into one struct gives both
-    sides an exchange of their own, and is null-safe as well.
+    sides an exchange of their own, and is null-safe as well. A hash of the keys goes first,
+    because numbers sort much faster than structs.
     """
-    packed = F.struct(*keys)
-    keyed = table.withColumn("_lookup_key", packed).drop(*keys)
-    return rows.join(keyed, packed == F.col("_lookup_key"), how).drop("_lookup_key")
+    listed = ", ".join(f"`{name}`" for name in keys)
+    keyed = table.selectExpr(
+        f"xxhash64({listed}) _hash", f"struct({listed}) _keys", f"* except ({listed})"
+    )
+    same_keys = F.expr(f"xxhash64({listed}) = _hash and struct({listed}) = _keys")
+    return rows.join(keyed, same_keys, how).drop("_hash", "_keys")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -146,5 +146,5 @@ def price_quantiles(
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    rows = sketched.select("segment", "city", "listings", F.inline(F.arrays_zip("percent", "price")))
+    rows = sketched.selectExpr("segment", "city", "listings", "inline(arrays_zip(percent, price))")
     return rows.select("segment", "city", "percent", "listings", "price")

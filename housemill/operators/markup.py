@@ -1,69 +1,138 @@
-"""Finds elements in one HTML page, tolerating the broken markup that real pages have."""
+"""Finds elements in one HTML page, tolerating the broken markup that real pages have.
+
+One regular expression cuts a page into tags and texts. Attributes and character references are
+decoded only for the few elements that are asked for, which takes less than half the time of
+building a tree with ``html.parser``.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import suppress
-from html.parser import HTMLParser
-
+from html import unescape
+from typing import NamedTuple
+
+_TOKEN = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+) >
+           | [!?][^>]*+>?
+           | /?[a-z].* )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LIST_TAGS = frozenset(("li", "ul", "ol"))
 
 
-class Element:
-    """A tag with its attributes and its content, a list of texts and elements."""
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric reference has more digits than Python is willing to read.
+        return text
+
+
+def _element_ends(tags: list[str]) -> list[int]:
+    """For each start tag, the position of the tag that ends its element.
+
+    An end tag also ends whatever is still open inside, and a new item or paragraph ends the
+    one before. What is never ended reaches to the end of the page.
+    """
+    ends, opened = [len(tags)] * len(tags), [0]
+
+    def close(name: str, at: int) -> None:
+        for depth in range(len(opened) - 1, 0, -1):
+            if tags[opened[depth]] == name:
+                while len(opened) > depth:
+                    ends[opened.pop()] = at
+                return
+
+    for at, tag in enumerate(tags[1:], 1):
+        if tag[:1] == "/":
+            close(tag[1:], at)
+        elif not tag or tag in _VOID_TAGS:
+            ends[at] = at
+        else:
+            if tag == "p" == tags[opened[-1]] or tag == "li" == _innermost_list(tags, opened):
+                close(tag, at)
+            opened.append(at)
+    return ends
+
+
+def _innermost_list(tags: list[str], opened: list[int]) -> str | None:
+    return next((tags[at] for at in reversed(opened) if tags[at] in _LIST_TAGS), None)
+
+
+class _Page(NamedTuple):
+    """For each tag of a page: its name, raw attributes, the text after it and where it ends."""
 
-    __slots__ = ("tag", "attributes", "content")
+    tags: list[str]
+    attributes: list[str]
+    texts: list[str]
+    ends: list[int]
 
-    def __init__(self, tag: str, attributes: dict[str, str]) -> None:
-        self.tag = tag
-        self.attributes = attributes
-        self.content: list[Element | str] = []
 
-    def children(self) -> list[Element]:
-        return [node for node in self.content if not isinstance(node, str)]
+class Element(NamedTuple):
+    """The element that starts with tag number ``at`` of a page."""
 
-    def nodes(self) -> Iterator[Element | str]:
-        """Everything inside, in document order. Iterative, as pages can nest without limit."""
-        waiting = self.content[::-1]
-        while waiting:
-            node = waiting.pop()
-            yield node
-            if not isinstance(node, str):
-                waiting += node.content[::-1]
+    page: _Page
+    at: int
+
+    def attribute(self, wanted: str) -> str | None:
+        for name, *value in _ATTRIBUTE.findall(self.page.attributes[self.at]):
+            if name.lower() == wanted:
+                return _decoded("".join(value))
+        return None
+
+    def meets(self, conditions: list[tuple[str, str]]) -> bool:
+        """Whether it has each ``("#", id)`` and ``(".", class)`` among the conditions."""
+        for sign, word in conditions:
+            if word not in self.page.attributes[self.at]:
+                return False
+            value = self.attribute("id" if sign == "#" else "class") or ""
+            if word not in ([value] if sign == "#" else value.split()):
+                return False
+        return True
 
     def text(self) -> str:
-        return "".join(node for node in self.nodes() if isinstance(node, str))
+        """All text inside, apart from comments, scripts and styles."""
+        return "".join(map(_decoded, self.page.texts[self.at : self.page.ends[self.at]]))
+
+    def children(self, tag: str) -> Iterator[Element]:
+        page, at = self.page, self.at + 1
+        while at < page.ends[self.at]:
+            if page.tags[at] == tag:
+                yield Element(page, at)
+            at = at + 1 if page.tags[at][:1] == "/" else max(at + 1, page.ends[at])
+
+
+def parse_page(html: str | None) -> Element:
+    """An element around the whole page. No markup makes this fail."""
+    parts = _TOKEN.split(html or "")
+    tags = ["", *(tag.lower() if tag else "" for tag in parts[2::4])]
+    return Element(_Page(tags, ["", *parts[3::4]], parts[::4], _element_ends(tags)), 0)
 
 
 class Selector:
     """Matches ``tag``, ``tag#id`` or ``tag.class.class``; commas separate alternatives."""
 
     def __init__(self, text: str) -> None:
-        self._alternatives = [
-            (
-                re.match(r"[^#.]*", part).group().lower(),
-                re.findall(r"#([^#.]+)", part),
-                frozenset(re.findall(r"\.([^#.]+)", part)),
-            )
-            for part in map(str.strip, text.split(","))
-        ]
-
-    def matches(self, element: Element) -> bool:
-        for tag, ids, classes in self._alternatives:
-            if (
-                element.tag == tag
-                and (not ids or element.attributes.get("id") in ids)
-                and classes.issubset(element.attributes.get("class", "").split())
-            ):
-                return True
-        return False
+        self._by_tag: dict[str, list[list[tuple[str, str]]]] = {}
+        for part in map(str.strip, text.split(",")):
+            conditions = re.findall(r"([#.])([^#.]+)", part)
+            self._by_tag.setdefault(re.split("[#.]", part)[0].lower(), []).append(conditions)
 
     def all(self, scope: Element | None) -> Iterator[Element]:
         """The matches inside ``scope``, in document order. A missing scope has none."""
-        nodes = scope.nodes() if scope else ()
-        return (node for node in nodes if not isinstance(node, str) and self.matches(node))
+        if scope is None:
+            return
+        page, tags, by_tag = scope.page, scope.page.tags, self._by_tag
+        for at in range(scope.at + 1, page.ends[scope.at]):
+            if tags[at] in by_tag:
+                element = Element(page, at)
+                if any(map(element.meets, by_tag[tags[at]])):
+                    yield element
 
     def first(self, scope: Element | None) -> Element | None:
         return next(self.all(scope), None)
@@ -76,40 +145,4 @@ class Selector:
     def attribute(self, scope: Element | None, name: str) -> str | None:
         """An attribute of the first match."""
         found = self.first(scope)
-        return found.attributes.get(name) if found else None
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.open = [Element("", {})]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "p" == self.open[-1].tag or tag == "li" == self._innermost_list_tag():
-            self.handle_endtag(tag)
-        element = Element(tag, {name: value or "" for name, value in reversed(attrs)})
-        self.open[-1].content.append(element)
-        if tag not in _VOID_TAGS:
-            self.open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-
-    def handle_data(self, data: str) -> None:
-        if self.open[-1].tag not in ("script", "style"):
-            self.open[-1].content.append(data)
-
-    def _innermost_list_tag(self) -> str | None:
-        return next((each.tag for each in reversed(self.open) if each.tag in _LIST_TAGS), None)
-
-
-def parse_page(html: str | None) -> Element:
-    """A page as a tree. If the parser gives up, the tree holds what came before that point."""
-    builder = _TreeBuilder()
-    with suppress(AssertionError, ValueError):
-        builder.feed(html or "")
-        builder.close()
-    return builder.open[0]
+        return found.attribute(name) if found else None

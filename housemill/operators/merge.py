@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,19 +16,18 @@ from pyspark.sql import functions as F
 from housemill.operators.dimensions import (
     attach_keys,
     identity_name,
-    stored_keys,
+    stored_identities,
     with_calendar,
     with_identities,
 )
 from housemill.operators.joins import stack
-from housemill.operators.ordering import fill_keys, first_per_key
-from housemill.runtime import checkpoint, in_parallel, stage
+from housemill.operators.ordering import first_per_key, number_where
+from housemill.runtime import stage, together
 from housemill.schemas import (
     DATES,
     DIMENSIONS,
     FACT,
     LISTING_VALUES,
-    REFERRER,
     WAREHOUSE_TABLES,
     Table,
     parents,
@@ -41,13 +41,14 @@ class Merge:
 
     additions: Tables
     counts: Mapping[Table, int]
-    # The batch date, id and four dimension keys of every merged listing.
-    offered: DataFrame
+    # The merged listings, and for each dimension the key of every identity among them.
+    listings: DataFrame
+    keys: Tables
 
 
 def stage_listings(listings: DataFrame) -> DataFrame:
     """Clean and fingerprint once; each step of the merge then reads only what it needs."""
-    return stage(with_identities(listings))
+    return stage(with_identities(listings).withColumn("_row", F.monotonically_increasing_id()))
 
 
 def _highest_keys(stored: Tables) -> dict[Table, int]:
@@ -55,12 +56,35 @@ def _highest_keys(stored: Tables) -> dict[Table, int]:
 
     Counting dangling references keeps a new row from being adopted by an old fact.
     """
-    maxima = stack(
-        stored[table].agg(F.max(dimension.key).alias(dimension.key))
-        for dimension in DIMENSIONS
-        for table in (dimension, REFERRER[dimension])
-    ).collect()
-    return {each: max(0, *(row[each.key] or 0 for row in maxima)) for each in DIMENSIONS}
+    maxima = (f"greatest(max({dimension.key}), 0)" for dimension in DIMENSIONS)
+    return dict(zip(DIMENSIONS, stack(stored.values()).selectExpr(*maxima).collect()[0]))
+
+
+def _match(listings: DataFrame, stored: Tables, dimension: Table) -> tuple[DataFrame, int]:
+    """Each identity among the listings with one ``_row`` that has it, and the number of new ones.
+
+    A known identity has its lowest stored key, and a new one a ``_serial`` from 1. Both sides
+    go into one aggregate, which shrinks hot identities on either side before the shuffle.
+    """
+    identity, key = identity_name(dimension), dimension.key
+    offered = listings.select(identity, "_row").dropna()
+    matched = (
+        stack([offered, stored_identities(stored, dimension)])
+        .groupBy(identity)
+        .agg(F.min("_row").alias("_row"), F.min(key).alias(key))
+        .dropna(subset="_row")
+    )
+    return number_where(matched, "_serial", f"{key} is null")
+
+
+def _unknown_ids(
+    listings: DataFrame, stored: Tables, tie_break: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The price and identities of the first row of each id that is not stored, and their number."""
+    carried = ["price", *map(identity_name, parents(FACT))]
+    first_seen = first_per_key(listings, ["id"], ["batch_date", *tie_break], carried)
+    unknown = stage(first_seen.join(stored[FACT], "id", "left_anti"))
+    return unknown, unknown.count()
 
 
 def plan_merge(
@@ -72,40 +96,27 @@ def plan_merge(
     fact table gains each unknown id once, as its first row by batch date and ``tie_break``.
     Stored rows never change, so merging the same listings again adds nothing.
 
-    Each stored dimension is scanned once, and only its identities and keys are shuffled.
+    Of the stored tables, only identities and keys are shuffled.
     """
-    highest, known = _highest_keys(stored), stored_keys(stored)
-
-    def match(dimension: Table) -> tuple[DataFrame, int]:
-        identity = identity_name(dimension)
-        offered = listings.select(identity).dropna().distinct()
-        matched = offered.join(known[dimension], identity, "left")
-        return fill_keys(matched, dimension.key, after=highest[dimension])
-
-    matches = dict(zip(DIMENSIONS, in_parallel(listings.sparkSession, match, DIMENSIONS)))
-    keys = {dimension: keyed for dimension, (keyed, _) in matches.items()}
-    counts = {dimension: count for dimension, (_, count) in matches.items()}
+    highest, (unknown, new_facts), *matches = together(
+        listings.sparkSession,
+        partial(_highest_keys, stored),
+        partial(_unknown_ids, listings, stored, tie_break),
+        *(partial(_match, listings, stored, dimension) for dimension in DIMENSIONS),
+    )
+    additions, counts, keys = {}, {}, {}
 
-    def with_foreign_keys(rows: DataFrame, table: Table) -> DataFrame:
+    def add(table: Table, rows: DataFrame, count: int) -> None:
         keyed = attach_keys(rows, {parent: keys[parent] for parent in parents(table)})
-        return keyed.select(*table.columns)
+        additions[table], counts[table] = keyed.select(*table.columns), count
 
-    def new_rows(dimension: Table) -> DataFrame:
-        identity = identity_name(dimension)
-        new_keys = keys[dimension].where(F.col(dimension.key) > highest[dimension])
-        rows = listings.dropDuplicates([identity]).join(new_keys, identity)
-        return with_foreign_keys(with_calendar(rows) if dimension == DATES else rows, dimension)
-
-    carried = ["price", *map(identity_name, parents(FACT))]
-    first_seen = first_per_key(listings, ["id"], ["batch_date", *tie_break], carried)
-    unknown = first_seen.join(stored[FACT], "id", "left_anti")
-    facts = checkpoint(with_foreign_keys(unknown, FACT))
-    identities = listings.select("batch_date", "id", *map(identity_name, DIMENSIONS))
-    return Merge(
-        additions={**{dimension: new_rows(dimension) for dimension in DIMENSIONS}, FACT: facts},
-        counts={**counts, FACT: facts.count()},
-        offered=attach_keys(identities, keys),
-    )
+    for dimension, (matched, count) in zip(DIMENSIONS, matches):
+        key = f"coalesce({dimension.key}, _serial + {highest[dimension]}) {dimension.key}"
+        keys[dimension] = matched.selectExpr(identity_name(dimension), key)
+        rows = listings.join(matched.dropna(subset="_serial").selectExpr("_row", key), "_row")
+        add(dimension, with_calendar(rows) if dimension == DATES else rows, count)
+    add(FACT, unknown, new_facts)
+    return Merge(additions, counts, listings, keys)
 
 
 def table_sizes(tables: Tables) -> DataFrame:
@@ -124,7 +135,8 @@ def daily_additions(merge: Merge, days: DataFrame, stored: Tables) -> DataFrame:
     """
     names = [table.name for table in WAREHOUSE_TABLES]
     offers = (
-        merge.offered.withColumnsRenamed({table.key: table.name for table in WAREHOUSE_TABLES})
+        attach_keys(merge.listings, merge.keys)
+        .withColumnsRenamed({table.key: table.name for table in WAREHOUSE_TABLES})
         .unpivot("batch_date", names, "table_name", "key")
         .dropna(subset="key")
         .distinct()

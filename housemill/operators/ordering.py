@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from housemill.functions.aggregates import first_by
 from housemill.functions.literals import constant_array
 from housemill.operators.joins import lookup
-from housemill.runtime import checkpoint
+from housemill.runtime import stage
 
 # monotonically_increasing_id() holds the partition above these bits and the row's place in them.
 _PLACE_BITS = 33
@@ -40,42 +40,43 @@ def top_per_key(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _count_off(rows: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:
-    """Number the rows whose ``name`` is null, which must lead their partitions.
+def _count_off(rows: DataFrame, name: str, condition: str, after: int) -> tuple[DataFrame, int]:
+    """Number the rows that meet ``condition``, which must lead their partitions.
 
     A row's number is its place in its partition plus the sizes of the earlier partitions. The
-    places are checkpointed first, so that a lost executor cannot shuffle them.
+    places are written down first, so that a lost executor cannot reshuffle them.
     """
-    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.where(F.isnull(name)).groupBy(partition).count().collect())
+    place = F.when(F.expr(condition), F.monotonically_increasing_id())
+    placed = stage(rows.withColumn(name, place))
+    partition = F.expr(f"int({name} >> {_PLACE_BITS})")
+    sizes = dict(placed.dropna(subset=name).groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = constant_array(accumulate(in_order, initial=after + 1), "bigint")
-    number = F.get(starts, partition) + F.col("_place") % (1 << _PLACE_BITS)
-    return placed.withColumn(name, F.coalesce(name, number)).drop("_place"), sum(sizes.values())
+    number = F.get(starts, partition) + F.expr(f"{name} % {1 << _PLACE_BITS}")
+    return placed.withColumn(name, number), sum(sizes.values())
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Number all rows without gaps from ``after + 1``, by ``order`` with nulls first."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _count_off(ordered.withColumn(name, F.lit(None).cast("long")), name, after)[0]
+    return _count_off(ordered, name, "true", after)[0]
 
 
-def fill_keys(rows: DataFrame, key: str, after: int) -> tuple[DataFrame, int]:
-    """Give the rows without a key the numbers that follow ``after``, in no particular order.
+def number_where(rows: DataFrame, name: str, condition: str) -> tuple[DataFrame, int]:
+    """Number the rows that meet an SQL condition from 1, in any order and without a shuffle.
 
-    Returns all rows and how many keys were given.
+    Returns all rows, the others with a null number, and how many were numbered.
     """
-    return _count_off(rows.sortWithinPartitions(F.isnotnull(key)), key, after)
+    return _count_off(rows.sortWithinPartitions(F.expr(condition).desc()), name, condition, 0)
 
 
 def slice_by_range(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Cut rows into evenly sized slices of consecutive ``(group, order)`` values.
 
-    A large group spans many slices. The cuts come from a sample, so they are checkpointed.
+    A large group spans many slices. The cuts come from a sample, so they are written down.
     """
     sliced = rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id())
-    return checkpoint(sliced)
+    return stage(sliced)
 
 
 def place_in_group(

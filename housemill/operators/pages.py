@@ -75,9 +75,9 @@ def _card_reader(site: Site) -> Callable[[Element], list[dict]]:
 
     def read(page: Element) -> list[dict]:
         return [
-            {"href": card.attributes["href"], "price": price.text(card)}
+            {"href": href, "price": price.text(card)}
             for card in cards.all(results.first(page))
-            if "href" in card.attributes
+            if (href := card.attribute("href")) is not None
         ]
 
     return read
@@ -90,9 +90,9 @@ def _attribute_reader(site: Site) -> Callable[[Element], dict[str, str | None]]:
     def read(page: Element) -> dict[str, str | None]:
         found = attribute_list.first(page)
         values = {}
-        for item in found.children() if found else ():
+        for item in found.children("li") if found else ():
             label = paragraph.text(item)
-            if item.tag == "li" and label is not None:
+            if label is not None:
                 value = anchor.first(item) or plain_value.first(item)
                 values[label] = value.text() if value else None
         return values
@@ -108,16 +108,16 @@ def _ad_reader(site: Site) -> Callable[[Element], dict]:
 
     def read(page: Element) -> dict:
         slides = gallery.first(page)
-        sources = [each.attributes["src"] for each in image.all(slides) if "src" in each.attributes]
+        sources = (each.attribute("src") for each in image.all(slides))
         seller = anchor.first(owner_card.first(page))
         return {
             "id": listing_id.text(page),
             "title": title.text(page),
-            "images": sources if slides else None,
+            "images": [source for source in sources if source is not None] if slides else None,
             "description": block.text(about.first(page)),
             "owner": heading.text(seller),
             "reviews": span.text(seller),
-            "owner_link": seller.attributes.get("href") if seller else None,
+            "owner_link": seller.attribute("href") if seller else None,
             MAP_LINK: map_link.attribute(page, "href"),
             "attributes": list(read_attributes(page).items()),
         }

@@ -79,7 +79,7 @@ def distinct_growth(raw: DataFrame) -> DataFrame:
         "listings": F.col("id"),
         # The sketch skips empty text, which is a value here.
         "owners": F.concat(F.lit("@"), "owner_link"),
-        "locations": fingerprint(raw, LOCATION_COLUMNS),
+        "locations": fingerprint(LOCATION_COLUMNS),
         "instants": F.col("timestamp").cast("string"),
     }
     daily = raw.groupBy("batch_date").agg(

@@ -24,7 +24,7 @@ class Repair:
 
 def _duplicate_keys(dimension: Table, rows: DataFrame) -> DataFrame:
     """The key of each row that equals one with a lower key, and the lowest as ``new_key``."""
-    contents = rows.select(dimension.key, fingerprint(rows, dimension.attributes).alias("content"))
+    contents = rows.select(dimension.key, fingerprint(dimension.attributes).alias("content"))
     survivors = (
         contents.groupBy("content")
         .agg(F.min(dimension.key).alias("new_key"), F.count("*").alias("copies"))
@@ -81,7 +81,7 @@ def compare_states(before: Tables, after: Tables) -> DataFrame:
             rows.select(
                 F.lit(table.name).alias("table_name"),
                 F.col(table.key).alias("key"),
-                fingerprint(rows, table.attributes).alias("content"),
+                fingerprint(table.attributes).alias("content"),
             )
             for table, rows in tables.items()
         )

@@ -14,9 +14,10 @@ from housemill.pricing.features import (
     LAND_FEATURES,
     NUMERIC_FEATURES,
     PROPERTY_FEATURES,
+    preview,
 )
 from housemill.pricing.metrics import city_mean_metrics
-from housemill.runtime import checkpoint, scratch_folder
+from housemill.runtime import scratch_folder, stage
 from housemill.schemas import FACT
 from housemill.sources.settings import write_json
 from housemill.sources.warehouse import Warehouse
@@ -31,7 +32,7 @@ _ALL_LISTINGS = f"""
 
 
 def _joined_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return checkpoint(flatten(Warehouse(spark, data_dir).tables(), ["id", *columns]))
+    return stage(flatten(Warehouse(spark, data_dir).tables(), ["id", *columns]))
 
 
 def features_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def features_property(spark: SparkSession, data_dir: str) -> DataFrame:
     return PROPERTY_FEATURES.rows(Warehouse(spark, data_dir).tables())
 
 
+def preview_training_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The first few training rows by id, for a look at the data before a training."""
+    return preview(features_all(spark, data_dir), count)
+
+
 def assign_holdout_and_folds(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +89,8 @@ def one_hot_encode_features(
     listings = _joined_once(spark, data_dir, *ALL_FEATURES.categorical)
     one_hot = encoding.OneHot.fit(listings, ALL_FEATURES.categorical, max_levels)
     one_hot.save(spark, output or scratch_folder(spark, "slots"))
-    return listings.select("id", F.lit(one_hot.width).alias("width"), one_hot.slots().alias("slots"))
+    width = F.lit(one_hot.width).alias("width")
+    return listings.select("id", width, one_hot.slots().alias("slots"))
 
 
 def target_encode_neighborhoods(

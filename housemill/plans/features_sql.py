@@ -8,6 +8,8 @@ SELECT id, long, lat, city, neighborhood, area, subcategory, facade, payment_met
 FROM ({FLAT_LISTINGS})
 """
 
+FIRST_FEATURE_ROWS = f"{ALL_FEATURE_ROWS} ORDER BY id LIMIT 5"
+
 LAND_FEATURE_ROWS = f"""
 SELECT id, long, lat, city, neighborhood, area, zoned_for, price
 FROM ({FLAT_LISTINGS}) WHERE subcategory = 'Lands for Sale'

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housemill.jobs import load
+from housemill.jobs.scrape import scrape_to_shards
 from housemill.operators import dimensions
 from housemill.operators.cleaning import COORDINATES, DEFAULTS, clean
 from housemill.operators.joins import stack
@@ -20,6 +21,7 @@ from housemill.runtime import checkpoint, scratch_folder
 from housemill.schemas import (
     DATES,
     DETAILS,
+    DIMENSIONS,
     FACT,
     LISTING_VALUES,
     LOCATION,
@@ -27,14 +29,14 @@ from housemill.schemas import (
     Table,
 )
 from housemill.sources.tables import read_table
-from housemill.sources.warehouse import Tables, Warehouse, empty_tables
+from housemill.sources.warehouse import Warehouse, empty_tables
 
 _KEYS = ("property_id", "location_id", "date_id")
 
 
 def facts_added(before: Warehouse, after: Warehouse) -> DataFrame:
     """The facts that ``after`` has gained, with their keys and the values behind them."""
-    tables: Tables = after.tables()
+    tables = after.tables()
     added = tables[FACT].join(before.table(FACT), "id", "left_anti")
     return flatten({**tables, FACT: added}, ["id", *_KEYS, *LISTING_VALUES])
 
@@ -63,6 +65,16 @@ def initial_warehouse_load(
     return flatten(warehouse.tables(), ["id", *_KEYS, *LISTING_VALUES])
 
 
+def initial_pages_to_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the one-off start, from stored pages through CSV shards to a new warehouse."""
+    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
+    shards = scrape_to_shards(*stored_pages(spark, data_dir), scratch_folder(spark, "shards"))
+    load.load_shards(shards, warehouse)
+    return flatten(warehouse.tables(), ["id", *_KEYS, *LISTING_VALUES])
+
+
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily batches into the warehouse, and read back all listings, old and new."""
     warehouse = Warehouse(spark, data_dir).working_copy()
@@ -133,7 +145,8 @@ def append_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension keys of each cleaned scrape, null where a load would have to add one."""
     listings = dimensions.with_identities(clean(read_table(spark, data_dir, RAW_LISTINGS)))
-    keys = dimensions.stored_keys(Warehouse(spark, data_dir).tables())
+    stored = Warehouse(spark, data_dir).tables()
+    keys = {dimension: dimensions.stored_keys(stored, dimension) for dimension in DIMENSIONS}
     return dimensions.attach_keys(listings, keys).select(
         "batch_date", "id", "timestamp", "price", "details_id", *_KEYS
     )

@@ -1,4 +1,4 @@
-"""Queries that train, judge and apply the price models."""
+"""Queries that train, evaluate and apply the price models."""
 
 from __future__ import annotations
 
@@ -38,8 +38,11 @@ def fresh_model(spark: SparkSession, data_dir: str, features: FeatureSet) -> Pri
     return PriceModel.load(spark, folder)
 
 
-def _train(spark: SparkSession, data_dir: str, recipe: train.Recipe, output: str | None) -> train.Run:
-    return train.train(Warehouse(spark, data_dir), output or scratch_folder(spark, "models"), recipe)
+def _train(
+    spark: SparkSession, data_dir: str, recipe: train.Recipe, output: str | None
+) -> train.Run:
+    model_dir = output or scratch_folder(spark, "models")
+    return train.train(Warehouse(spark, data_dir), model_dir, recipe)
 
 
 def _both_predictions(run: train.Run) -> DataFrame:
@@ -47,7 +50,9 @@ def _both_predictions(run: train.Run) -> DataFrame:
     return scored.select("id", "split", "price", "prediction", "final_prediction")
 
 
-def train_property_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_property_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train the model for everything but land, and predict before and after its final refit."""
     return _both_predictions(_train(spark, data_dir, train.PROPERTY_RECIPE, output))
 
@@ -148,7 +153,7 @@ def fit_huber_land_prices(
     """Land prices as fitted by an outlier-resistant regression, whose weights are saved."""
     fit = linear.fit_huber(LAND_FEATURES.rows(Warehouse(spark, data_dir).tables()), ["zoned_for"])
     _save_terms(spark, fit, output)
-    return fit.fitted.withColumn("scale", F.lit(fit.scale))
+    return fit.fitted.withColumn("scale", F.lit(fit.scale).cast("double"))
 
 
 def validate_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:

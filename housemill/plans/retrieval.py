@@ -10,7 +10,7 @@ from housemill.operators.ordering import number_rows
 from housemill.retrieval import answers, cells, documents, prompts, search
 from housemill.retrieval.encoders import Encoder, WordEncoder
 from housemill.retrieval.index import SearchIndex, refresh_plan
-from housemill.retrieval.prompts import PromptTemplate
+from housemill.retrieval.prompts import PROMPT_COLUMNS, PromptTemplate
 from housemill.retrieval.search import NEIGHBOURS
 from housemill.runtime import scratch_folder
 from housemill.schemas import CHAT_MESSAGES, DOUBLE, FACT, INT, LISTING_VECTORS, PROPERTY, declare
@@ -18,7 +18,6 @@ from housemill.sources.tables import read_table, small_table, write_table
 from housemill.sources.warehouse import Warehouse
 
 _CENTRES = declare(("cell", "centre"), cell=INT, centre=ArrayType(DOUBLE))
-_PROMPT_COLUMNS = ("message_id", "listing_ids", "prompt")
 
 
 def _usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,9 @@ def plan_vector_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_plan(Warehouse(spark, data_dir).table(FACT), vectors)
 
 
-def nearest_listings_exact(spark: SparkSession, data_dir: str, count: int = NEIGHBOURS) -> DataFrame:
+def nearest_listings_exact(
+    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS
+) -> DataFrame:
     """The exact nearest listing vectors of every question vector."""
     questions, corpus = _encoded_questions(spark, data_dir), _usable_vectors(spark, data_dir)
     return search.ranked(search.nearest(questions, "message_id", corpus, count), "message_id")
@@ -124,7 +125,7 @@ def build_prompts(
     # Only the listings that were found are rendered.
     facts = found.join(tables[FACT], "id")
     hits = documents.plain_documents({**tables, FACT: facts}, "message_id", "rank")
-    return prompts.assemble_prompts(questions, hits, template).select(*_PROMPT_COLUMNS)
+    return prompts.assemble_prompts(questions, hits, template).select(*PROMPT_COLUMNS)
 
 
 def build_retrieval_index(
@@ -134,6 +135,15 @@ def build_retrieval_index(
     return _listing_index(spark, data_dir, encoder, output).entries
 
 
+def retrieve_documents(
+    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, encoder: Encoder = WordEncoder()
+) -> DataFrame:
+    """The documents nearest to each question's text, with their distances, for judging a search."""
+    questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
+    hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
+    return hits.select("message_id", "rank", "id", "squared_distance", "text")
+
+
 def questions_to_prompts(
     spark: SparkSession,
     data_dir: str,
@@ -143,10 +153,9 @@ def questions_to_prompts(
     output: str | None = None,
 ) -> DataFrame:
     """Index the listings, search them for every question's text, and write the prompts."""
-    messages = read_table(spark, data_dir, CHAT_MESSAGES)
-    questions = prompts.with_content(prompts.user_messages(messages))
+    questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
     hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
-    assembled = prompts.assemble_prompts(questions, hits, template).select(*_PROMPT_COLUMNS)
+    assembled = prompts.assemble_prompts(questions, hits, template).select(*PROMPT_COLUMNS)
     return write_table(assembled, output or scratch_folder(spark, "prompts"))
 
 

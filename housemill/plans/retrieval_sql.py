@@ -64,8 +64,9 @@ def _five_nearest(corpus: str) -> str:
     gaps = "[(pair[1]::DOUBLE - pair[2]::DOUBLE) ** 2 FOR pair IN list_zip(asked, embedding)]"
     return f"""
     SELECT message_id, nearest.*
-    FROM (SELECT message_id, embedding AS asked FROM chat_messages WHERE role = 'user' AND {USABLE}),
-    LATERAL (
+    FROM (
+        SELECT message_id, embedding AS asked FROM chat_messages WHERE role = 'user' AND {USABLE}
+    ), LATERAL (
         SELECT row_number() OVER (ORDER BY squared_distance, id)::INT AS rank, *
         FROM (SELECT id, list_sum({gaps}) AS squared_distance FROM {corpus} WHERE {USABLE})
         QUALIFY rank <= 5

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from housemill.pricing.encoding import Statistics, numeric_statistics
 from housemill.pricing.features import NUMERIC_FEATURES
-from housemill.pricing.model import NothingToLearn
-from housemill.runtime import checkpoint, partitions_for, together
+from housemill.runtime import for_many_passes, together
 
 
 @dataclass(frozen=True)
@@ -40,23 +40,21 @@ class _Design:
     def of(cls, listings: DataFrame, categorical: Sequence[str]) -> _Design:
         spark, numeric = listings.sparkSession, [*NUMERIC_FEATURES, "price"]
         named = ", ".join(f"concat('{name}=', {name})" for name in categorical)
-        complete = listings.dropna(subset=numeric)
-        rows = checkpoint(complete.selectExpr("id", *numeric, f"array_compact(array({named})) levels"))
+        levels = f"array_compact(array({named})) levels"
+        rows = for_many_passes(listings.dropna(subset=numeric).selectExpr("id", *numeric, levels))
         vectorizer = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=2**31 - 1)
         statistics, indicators = together(
             spark, lambda: numeric_statistics(rows, numeric), lambda: vectorizer.fit(rows)
         )
-        if not statistics["price"].count:
-            raise NothingToLearn("No listing has a price, an area and coordinates.")
-        scores = [f"{statistics[name].z_score(name)} {name}" for name in NUMERIC_FEATURES]
-        parts = indicators.transform(rows).selectExpr("id", "price", "indicators", *scores)
-        assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "indicators"], outputCol="features")
-        partitions = partitions_for(spark, int(statistics["price"].count))
-        design = assembler.transform(parts).select("id", "price", "features")
-        return cls(checkpoint(design.repartition(partitions, "id")), statistics, indicators.vocabulary)
+        scores = {name: F.expr(statistics[name].z_score(name)) for name in NUMERIC_FEATURES}
+        assembler = VectorAssembler(inputCols=[*scores, "indicators"], outputCol="features")
+        design = assembler.transform(indicators.transform(rows).withColumns(scores))
+        return cls(design.select("id", "price", "features"), statistics, indicators.vocabulary)
 
     def fit(self, estimator: LinearRegression, centre: float, unit: float) -> LinearFit:
         """Fit to ``(price - centre) / unit`` and express the outcome in prices again."""
+        if not self.statistics["price"].count:
+            return LinearFit(self.rows.selectExpr("id", "price", "price fitted_price"), {}, 0.0)
         labelled = self.rows.selectExpr("features", f"(price - {centre}d) / {unit}d label")
         model: LinearRegressionModel = estimator.fit(labelled)
         terms = (model.coefficients.toArray() * unit).tolist()
@@ -95,6 +93,6 @@ def fit_huber(listings: DataFrame, categorical: Sequence[str], epsilon: float =
     """Fit weights and a scale under the Huber loss, which outlying prices cannot drag along."""
     design = _Design.of(listings, categorical)
     # Quartiles give the optimiser a well-scaled problem however absurd some prices are.
-    low, median, high = design.rows.approxQuantile("price", [0.25, 0.5, 0.75], 0.01)
+    low, median, high = design.rows.approxQuantile("price", [0.25, 0.5, 0.75], 0.01) or [0.0] * 3
     estimator = LinearRegression(loss="huber", epsilon=epsilon, tol=1e-7, maxIter=500)
     return design.fit(estimator, median, high - low or design.statistics["price"].deviation or 1.0)

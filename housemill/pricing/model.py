@@ -1,4 +1,4 @@
-"""A fitted price model, and the prepared rows that models are fitted and judged on."""
+"""A fitted price model, and the prepared rows that models are fitted and evaluated on."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from housemill.pricing.features import FeatureSet
 from housemill.pricing.metrics import error_metrics
 from housemill.pricing.preparation import Preparation
-from housemill.pricing.regressors import Regressor
+from housemill.pricing.regressors import LOG_PREDICTION, Regressor
 from housemill.runtime import checkpoint, partitions_for, together
 from housemill.sources.folders import child
 
@@ -34,9 +34,11 @@ class PriceModel:
 
     def predict_prepared(self, prepared: DataFrame, name: str = "prediction") -> DataFrame:
         """Like :meth:`predict`, for rows that already have their ``features``."""
-        price = F.expr(f"prediction * {self.preparation.price_unit}d")
-        estimated = self.regressor.transform(prepared).withColumn("prediction", price)
-        return estimated.withColumnRenamed("prediction", name)
+        output = self.regressor.getPredictionCol()
+        label = f"exp({output})" if output == LOG_PREDICTION else output
+        price = F.expr(f"{label} * {self.preparation.price_unit}d")
+        estimated = self.regressor.transform(prepared).withColumn(output, price)
+        return estimated.withColumnRenamed(output, name)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         # As the stage of a pipeline, the regressor records its own class for loading.
@@ -97,7 +99,7 @@ class Trial:
         scored = model.predict_prepared(self.rows.where("not fitted"))
         return scored.select("id", "price", "prediction")
 
-    def judge(self, models: Sequence[PriceModel]) -> list[Row]:
+    def evaluate(self, models: Sequence[PriceModel]) -> list[Row]:
         """Each model's metrics on the held-out rows, from one pass. Empty if there are none."""
         scored, names = self.rows.where("not fitted"), [f"model_{at}" for at in range(len(models))]
         for model, name in zip(models, names):

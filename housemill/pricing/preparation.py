@@ -94,7 +94,10 @@ class Preparation:
             for name, seen in self.scaler.statistics.items()
         )
         vector = array_to_vector(F.concat(F.expr(f"array({numbers})"), *self.one_hot.indicators()))
-        return prepared.withColumn("features", vector).select("_given.*", "features")
+        # Without the declared width, every fit would run a job just to find it out.
+        width = {"ml_attr": {"num_attrs": len(self.scaler.statistics) + self.one_hot.width}}
+        with_vector = prepared.select("_given", vector.alias("features", metadata=width))
+        return with_vector.select("_given.*", "features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         settings = {

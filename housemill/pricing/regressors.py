@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from housemill.pricing.splits import SEED
 
+# The output column of a model that was fitted to logarithms. It is saved with the model.
+LOG_PREDICTION = "log_prediction"
+
 
 @dataclass(frozen=True)
 class Regressor:
@@ -22,12 +25,20 @@ class Regressor:
     estimator: type
     settings: Mapping[str, Any]
     choices: Mapping[str, Sequence] = field(default_factory=dict)
+    logarithmic: bool = False
 
     def fit(self, rows: DataFrame) -> Model:
-        """Fit to the ``features`` and ``label`` of the rows."""
-        if self.settings.get("link") == "log":
-            rows = rows.selectExpr("features", "greatest(label, 0) label")
-        return self.estimator(**self.settings).fit(rows)
+        """Fit to the ``features`` and ``label`` of the rows, or to the label's logarithm.
+
+        A fit to logarithms would estimate the median rather than the mean. Weighting each row by
+        the root of its label cancels that for log-normal noise, and lets prices of 0 fade out.
+        """
+        if not self.logarithmic:
+            return self.estimator(**self.settings).fit(rows)
+        label = "greatest(label, 1e-12)"
+        logarithms = rows.selectExpr("features", f"ln({label}) label", f"sqrt({label}) weight")
+        columns = {"weightCol": "weight", "predictionCol": LOG_PREDICTION}
+        return self.estimator(**self.settings, **columns).fit(logarithms)
 
     def variants(self, count: int, seed: int = SEED) -> list[Regressor]:
         """Up to ``count`` randomly drawn settings, which differ from each other and from this."""
@@ -58,13 +69,13 @@ RIDGE = _linear("ridge", regParam=0.02)
 LASSO = _linear("lasso", regParam=0.005, elasticNetParam=1.0)
 ELASTIC_NET = _linear("elastic_net", regParam=0.005, elasticNetParam=0.5)
 HUBER = _linear("huber", regParam=0.001, loss="huber", maxIter=40)
-# Place, size and finish multiply a price rather than add to it. A log link models that, and the
-# Poisson family also accepts the zero prices of older loads.
+# Place, size and finish multiply a price rather than add to it.
 LOG_LINEAR = Regressor(
     "log_linear",
     regression.GeneralizedLinearRegression,
-    {"family": "poisson", "link": "log", "regParam": 0.002, "tol": 0.01},
+    {"regParam": 0.002},
     {"regParam": _PENALTIES},
+    logarithmic=True,
 )
 TREE = Regressor(
     "tree",

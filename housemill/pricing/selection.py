@@ -69,15 +69,15 @@ class CrossValidation:
         return cls(spark, [trial for trial in trials if trial.preparation.row_count])
 
     def score(self, regressors: Sequence[Regressor]) -> list[Score]:
-        """Fit every regressor on every fold, side by side, and judge each fold in one pass."""
+        """Fit every regressor on every fold, side by side, and evaluate each fold in one pass."""
         fits = product(regressors, self.trials)
         models = in_parallel(self.spark, lambda fit: fit[1].fit(fit[0]), fits)
         folds = len(self.trials)
-        judged = in_parallel(
-            self.spark, lambda at: self.trials[at].judge(models[at::folds]), range(folds)
+        per_fold = in_parallel(
+            self.spark, lambda at: self.trials[at].evaluate(models[at::folds]), range(folds)
         )
         return [
-            Score(regressor, mean_metrics([fold[at] for fold in judged if fold]))
+            Score(regressor, mean_metrics([fold[at] for fold in per_fold if fold]))
             for at, regressor in enumerate(regressors)
         ]
 

@@ -14,7 +14,7 @@ from housemill.pricing.model import Trial
 from housemill.pricing.regressors import LOG_LINEAR, Regressor
 from housemill.pricing.selection import FOLDS
 from housemill.pricing.splits import draw
-from housemill.runtime import checkpoint, in_parallel
+from housemill.runtime import for_many_passes, in_parallel
 from housemill.schemas import BIGINT, DATE, DOUBLE, FACT, declare
 from housemill.sources.tables import no_rows
 from housemill.sources.warehouse import Tables
@@ -38,7 +38,8 @@ def backtest(tables: Tables, regressor: Regressor = LOG_LINEAR) -> DataFrame:
 
     def test_segment(features: FeatureSet) -> list[DataFrame]:
         dated = features.rows(tables, "timestamp").dropna(subset=["price", "timestamp"])
-        rows = checkpoint(dated.withColumn("quarter", period_start(F.col("timestamp"), "quarter")))
+        quarter = period_start(F.col("timestamp"), "quarter")
+        rows = for_many_passes(dated.withColumn("quarter", quarter))
 
         def test_quarter(start: str) -> DataFrame:
             trial = Trial.prepare(rows.where(f"quarter <= {start}"), features, f"quarter < {start}")
@@ -70,7 +71,7 @@ def cross_fitted_estimates(
 
     def value_segment(features: FeatureSet) -> DataFrame:
         priced = features.rows(tables).where("price > 0")
-        rows = checkpoint(priced.withColumn("fold", draw("valuation", folds)))
+        rows = for_many_passes(priced.withColumn("fold", draw("valuation", folds)))
 
         def value_fold(fold: int) -> DataFrame:
             trial = Trial.prepare(rows, features, f"fold != {fold}")

@@ -23,7 +23,7 @@ _SMALLEST_SAMPLE = 10_000
 
 
 def learn_centres(vectors: DataFrame, size: int, cells: int, **settings: object) -> np.ndarray:
-    """Up to ``cells`` centres, by MLlib's k-means on a repeatable sample of the ``size`` vectors."""
+    """Up to ``cells`` centres, by k-means on a repeatable sample of the ``size`` vectors."""
     if not size:
         return np.empty((0, 0))
     # The block solver fails when there are fewer distinct vectors than cells.
@@ -42,7 +42,9 @@ def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([rough_distances(vectors[at], centres).argmin(axis=1) for at in parts])
 
 
-def with_cell(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = None) -> DataFrame:
+def with_cell(
+    vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = None
+) -> DataFrame:
     """Add the ``cell`` of the nearest centre and the ``squared_distance`` from the cell's mean."""
     origins = centres if means is None else means
 

@@ -16,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from housemill.functions.identity import fingerprint
 from housemill.functions.literals import constant_array
 from housemill.operators.joins import lookup
 from housemill.operators.ordering import top_per_key
 from housemill.retrieval import cells
 from housemill.retrieval.blocks import MATCH_SCHEMA, best_matches, match_block, no_matches
-from housemill.runtime import checkpoint
+from housemill.runtime import checkpoint, spread
 
 NEIGHBOURS = 5
 
-# At 384 dimensions, a broadcast of queries is at most 15 MB, the centres are at most 50 MB, and
+# At 384 dimensions, a broadcast of queries is at most 31 MB, the centres are at most 50 MB, and
 # either side of a tile is about 30 MB.
-MAX_BROADCAST_QUERIES = 10_000
+MAX_BROADCAST_QUERIES = 20_000
 MAX_CELLS = 16_384
 TILE_ROWS = 20_000
 
@@ -59,17 +60,17 @@ class CellIndex:
 
     @classmethod
     def build(cls, corpus: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> CellIndex:
-        vectors = corpus.select("id", "embedding")
+        vectors = corpus.select("id", "embedding", _content())
         # Of equal vectors, only the lowest ids can ever be among the nearest.
-        contenders = checkpoint(top_per_key(vectors, ["embedding"], ["id"], count))
+        contenders = checkpoint(top_per_key(vectors, ["content"], ["id"], count))
         size = contenders.count()
         centres = cells.learn_centres(contenders, size, min(math.isqrt(size), MAX_CELLS), **_KMEANS)
         members = checkpoint(cells.with_cell(contenders, centres).drop("squared_distance"))
         return cls(members, centres, _rows_per_cell(members, len(centres)), count, tile_rows)
 
     def approximate(self, queries: DataFrame, key: str, probes: int | None = None) -> DataFrame:
-        """Search only the ``probes`` nearest cells, by default about the root of their number."""
-        probes = probes or max(8, math.isqrt(len(self.centres)) + 1)
+        """Search only the ``probes`` nearest cells, by default one more per doubling of cells."""
+        probes = probes or max(8, len(self.centres).bit_length() + 2)
         return _for_all_copies(queries, key, self._probe(_distinct(queries, key), probes))
 
     def exact(self, queries: DataFrame, key: str) -> DataFrame:
@@ -125,14 +126,20 @@ def _every(pieces: Column) -> Column:
     return F.explode(F.when(pieces > 0, F.sequence(F.lit(0), pieces - 1)))
 
 
+def _content() -> Column:
+    """Stands for a vector in sorts and joins, which are slow on arrays."""
+    return fingerprint(["embedding"]).alias("content")
+
+
 def _distinct(queries: DataFrame, key: str) -> DataFrame:
     """One ``query`` per distinct vector, so that a much repeated one is searched only once."""
-    return queries.groupBy("embedding").agg(F.min(key).alias("query"))
+    asked = queries.select(F.col(key).alias("query"), "embedding", _content())
+    return top_per_key(asked, ["content"], ["query"], 1)
 
 
 def _for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
-    answers = found.select("embedding", "neighbours")
-    return lookup(queries.select(key, "embedding"), answers, ["embedding"], "inner").drop("embedding")
+    answers = found.select(_content(), "neighbours")
+    return lookup(queries.select(key, _content()), answers, ["content"], "inner").drop("content")
 
 
 def _scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
@@ -146,7 +153,7 @@ def _scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
             best = best_matches(pa.concat_tables([best, found]), count)
         yield from best.to_batches()
 
-    matches = corpus.select("id", "embedding").mapInArrow(search_partition, MATCH_SCHEMA)
+    matches = spread(corpus.select("id", "embedding")).mapInArrow(search_partition, MATCH_SCHEMA)
     return _gather(matches, count)
 
 
@@ -167,7 +174,9 @@ def nearest(
     return _scan(few, corpus, count).withColumnRenamed("query", key)
 
 
-def most_similar(corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None) -> DataFrame:
+def most_similar(
+    corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None
+) -> DataFrame:
     """About the nearest other vectors of every vector in the corpus."""
     found = CellIndex.build(corpus, count + 1).approximate(corpus, "id", probes)
     others = F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {count})")

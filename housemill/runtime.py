@@ -14,7 +14,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from housemill.sources.folders import child
+from housemill.sources.folders import child, locate
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,10 +62,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, from which each reader takes only its columns."""
+    """Compute rows once into a scratch table that lasts until the application ends.
+
+    Unlike with a checkpoint, each reader takes only its columns, and Spark plans later joins
+    from the table's true size.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
+    file_system, path = locate(spark, folder)
+    file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -89,6 +95,12 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, to_fill_cores, math.ceil(rows / _MOST_TASK_ROWS))
 
 
+def for_many_passes(rows: DataFrame) -> DataFrame:
+    """Stage rows, and read them in no more partitions than :func:`partitions_for` advises."""
+    kept = stage(rows)
+    return kept.coalesce(partitions_for(rows.sparkSession, kept.count()))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -45,10 +45,3 @@ def write_table(rows: DataFrame, location: str, mode: str = "overwrite") -> Data
     """Write a table and return it as it now stands on storage."""
     rows.write.mode(mode).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def replace_partitions(rows: DataFrame, location: str, column: str) -> DataFrame:
-    """Replace the partitions that ``rows`` has values for, and return the whole table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(location)
-    return read_if_present(rows.sparkSession, location, rows.schema).select(*rows.columns)

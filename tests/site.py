@@ -12,6 +12,8 @@ from tests.support import stored_rows
 
 ORIGIN = "https://listings.example.com"
 
+_CARD = re.compile(r"<a (?=[^>]*href)[^>]*\bpost(?:ListItemData|Item)\b.*?</a>", re.S)
+
 
 def fetch(fetch_id, url, markup, **changes):
     return {
@@ -62,8 +64,7 @@ def read_cards(folder):
     cards = []
     for page in stored_rows(folder, SEARCH_PAGES):
         results = _find(r'id="serpMainContent">(.*?)class="pager"', _visible(page)) or ""
-        anchors = re.findall(r'<a (?=[^>]*href)[^>]*\bpost(?:ListItemData|Item)\b.*?</a>', results, re.S)
-        for position, anchor in enumerate(anchors, 1):
+        for position, anchor in enumerate(_CARD.findall(results), 1):
             href = _text('href="(.*?)"', anchor)
             price = _text('class="priceColor[^>]*>(.*?)</div>', anchor)
             found = {"position": position, "id": href[11:20], "link": ORIGIN + href, "price": price}
@@ -101,7 +102,8 @@ def read_ad(page):
 
 def read_records(folder):
     """Each stored card with the fields of its ad page, as the staging files should hold them."""
-    fetches = sorted(stored_rows(folder, DETAIL_PAGES), key=lambda p: (p["fetched_at"], p["fetch_id"]))
+    fetches = stored_rows(folder, DETAIL_PAGES)
+    fetches.sort(key=lambda page: (page["fetched_at"], page["fetch_id"]))
     latest = {(p["crawl_date"], p["url"]): p for p in fetches if p["status"] == 200}
     records = []
     for each in read_cards(folder):

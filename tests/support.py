@@ -45,7 +45,7 @@ def store_rows(folder, table, rows):
 
 
 def roughen(source, target):
-    """Copy the tables with 3% more nulls, and with a third of the rows on one value of some keys."""
+    """Copy the tables with 3% more nulls, and a third of the rows on one value of some keys."""
     chance = random.Random(7)
     for table, required in NEVER_NULL.items():
         rows = stored_rows(source, table)

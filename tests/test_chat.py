@@ -13,7 +13,14 @@ from housemill.retrieval.index import SearchIndex
 from housemill.schemas import CHAT_MESSAGES
 from tests.support import data_folder, frame, sql_rows, stored_rows
 
-TEXTS = ["villa with pool", "شقة قرب الحديقة", "farm near the river", "河边的房子", "", "villa with pool"]
+TEXTS = [
+    "villa with pool",
+    "شقة قرب الحديقة",
+    "farm near the river",
+    "河边的房子",
+    "",
+    "villa with pool",
+]
 
 
 def texts_by_id(folder, sql):
@@ -108,6 +115,15 @@ def test_prompts_quote_listings_from_the_neighborhood_asked_for(spark, data_dir)
     assert np.mean(successes) > 0.5
 
 
+def test_a_document_asked_as_a_question_finds_itself_first(spark, data_dir, tmp_path):
+    texts = texts_by_id(data_dir, retrieval_sql.PLAIN_DOCUMENTS)
+    asked = [{"message_id": key, "role": "user", "text": text} for key, text in texts.items()]
+    hits = retrieval.retrieve_documents(spark, data_folder(tmp_path, data_dir, chat_messages=asked))
+    first = hits.where("rank = 1").collect()
+    assert {row.message_id: row.text for row in first} == texts
+    assert {row.squared_distance for row in first} == {0}
+
+
 def test_conversational_retrieval_returns_the_nearest_chunks(spark, rough_dir, tmp_path):
     found = retrieval.conversational_retrieval(spark, rough_dir, output=str(tmp_path)).toPandas()
     texts = texts_by_id(rough_dir, retrieval_sql.LABELLED_DOCUMENTS)
@@ -116,8 +132,8 @@ def test_conversational_retrieval_returns_the_nearest_chunks(spark, rough_dir, t
     index = SearchIndex.open(spark, str(tmp_path))
     entries = index.entries.orderBy("listing_id", "chunk_no").toPandas()
     matrix = np.stack(entries.embedding).astype(float)
-    queries = retrieval.history_queries(spark, rough_dir).select("message_id", index.encode("query"))
-    for message_id, vector in queries.collect():
+    queries = retrieval.history_queries(spark, rough_dir)
+    for message_id, vector in queries.select("message_id", index.encode("query")).collect():
         distances = np.sqrt(np.square(matrix - vector).sum(axis=1))
         nearest = np.argsort(distances, kind="stable")[:5]
         hits = found[found.message_id == message_id].sort_values("rank")

@@ -91,7 +91,8 @@ def test_rejects_are_stored_whole_with_their_first_broken_rule(spark, tmp_path):
 
 
 def test_growth_estimates_are_close_to_the_true_counts(spark, rough_dir):
-    estimates = {r["batch_date"]: r for r in rows_of(plans.approx_dimension_growth(spark, rough_dir))}
+    growth = rows_of(plans.approx_dimension_growth(spark, rough_dir))
+    estimates = {day["batch_date"]: day for day in growth}
     exact = sql_rows(rough_dir, EXACT_DIMENSION_GROWTH)
     assert len(estimates) == len(exact)
     for truth in exact:

@@ -107,7 +107,7 @@ def test_fingerprints_are_equal_exactly_when_values_are(spark):
     rows = spark.createDataFrame(
         [*distinct, ("a", None, -0.0, moment)], "a string, b string, c double, d timestamp_ntz"
     )
-    prints = [bytes(row[0]) for row in rows.select(fingerprint(rows, rows.columns)).collect()]
+    prints = [bytes(row[0]) for row in rows.select(fingerprint(rows.columns)).collect()]
     assert len(set(prints)) == len(distinct)
     assert prints[-1] == prints[0]
 

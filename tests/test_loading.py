@@ -144,19 +144,31 @@ def test_a_backfill_loads_only_its_range_and_reports_empty_days(spark, warehouse
     assert listings(warehouse) == [(2,)]
 
 
-def test_the_full_load_loses_nothing_and_keys_from_one(spark, data_dir, warehouse):
-    load_rows(warehouse, scrape(1))
-    loaded = loading.initial_warehouse_load(spark, data_dir, output=warehouse.location)
-
-    records = small_table(spark, shard_records(data_dir), SHARD_SCHEMA)
+def first_loadable_rows(spark, records):
+    """What a full load of the records must give back: each id's first cleaned row that fits."""
     loadable = [
         row
-        for row in rows_of(clean(records, price_bands=None, batch=()))
+        for row in rows_of(clean(small_table(spark, records, SHARD_SCHEMA), None, batch=()))
         if all(len(row[name] or "") <= limit for name, limit in MAX_LENGTHS.items())
     ]
     loadable.sort(key=lambda row: [(row[c] is None, row[c]) for c in LISTING_VALUES], reverse=True)
-    first_seen = {row["id"]: row for row in loadable}
-    assert_same_rows(loaded.drop(*KEYS), pick(first_seen.values(), "id", *LISTING_VALUES))
+    return pick({row["id"]: row for row in loadable}.values(), "id", *LISTING_VALUES)
+
+
+def without_null_words(record):
+    return {name: None if value in ("N/A", "None") else value for name, value in record.items()}
+
+
+def test_the_first_crawl_loads_what_the_pages_show(spark, rough_dir):
+    expected = first_loadable_rows(spark, map(without_null_words, read_records(rough_dir)))
+    assert expected
+    assert_same_rows(loading.initial_pages_to_warehouse(spark, rough_dir).drop(*KEYS), expected)
+
+
+def test_the_full_load_loses_nothing_and_keys_from_one(spark, data_dir, warehouse):
+    load_rows(warehouse, scrape(1))
+    loaded = loading.initial_warehouse_load(spark, data_dir, output=warehouse.location)
+    assert_same_rows(loaded.drop(*KEYS), first_loadable_rows(spark, shard_records(data_dir)))
     assert loaded.where("isnull(date_id) != isnull(timestamp)").isEmpty()
     for dimension in DIMENSIONS:
         rows = [tuple(row.values()) for row in stored_rows(warehouse.location, dimension)]
@@ -165,8 +177,7 @@ def test_the_full_load_loses_nothing_and_keys_from_one(spark, data_dir, warehous
 
 def test_the_daily_run_loads_what_the_pages_show(spark, rough_dir, tmp_path):
     batches = [
-        {name: None if value in ("N/A", "None") else value for name, value in record.items()}
-        | {"batch_date": record["crawl_date"]}
+        without_null_words(record) | {"batch_date": record["crawl_date"]}
         for record in read_records(rough_dir)
     ]
     expected = sql_rows(data_folder(tmp_path, rough_dir, raw_listings=batches), NEW_LISTINGS)

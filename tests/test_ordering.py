@@ -1,7 +1,6 @@
 """The order-dependent operators agree with brute force when groups span many partitions."""
 
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
 from statistics import median
@@ -27,13 +26,12 @@ def test_numbering_no_rows(spark):
     assert ordering.number_rows(spark.range(0), "number", ["id"]).count() == 0
 
 
-def test_only_missing_keys_are_filled(spark):
-    rows = spark.range(900, numPartitions=7).selectExpr("id", "if(id % 3 = 0, id, null) key")
-    filled, given = ordering.fill_keys(rows, "key", after=1_000)
-    keys = dict(filled.collect())
-    assert given == 600
-    assert all(keys[at] == at for at in range(0, 900, 3))
-    assert sorted(key for at, key in keys.items() if at % 3) == list(range(1_001, 1_601))
+def test_only_rows_that_meet_the_condition_are_numbered(spark):
+    numbered, count = ordering.number_where(spark.range(900, numPartitions=7), "n", "id % 3 > 0")
+    numbers = dict(numbered.collect())
+    assert count == 600
+    assert all(numbers[at] is None for at in range(0, 900, 3))
+    assert sorted(number for at, number in numbers.items() if at % 3) == list(range(1, 601))
 
 
 def test_first_per_key_puts_nulls_last(spark):
@@ -46,7 +44,7 @@ def test_first_per_key_puts_nulls_last(spark):
 
 def test_a_hot_group_is_cut_into_even_slices(spark):
     rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) key", "id")
-    sizes = Counter(row[0] for row in ordering.slice_by_range(rows, ["key"], "id").select("_slice").collect())
+    sizes = dict(ordering.slice_by_range(rows, ["key"], "id").groupBy("_slice").count().collect())
     assert max(sizes.values()) < 40_000 / 5
 
 

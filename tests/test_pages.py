@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given
@@ -36,6 +37,51 @@ def test_escaped_text_comes_back_unchanged(text):
     assert Selector("p").text(parse_page(f"<p>{html.escape(text)}</p>")) == text
 
 
+TAGS = st.sampled_from(["div", "DIV", "span", "a"])
+ATTRIBUTES = st.sampled_from(["", " class=x", " CLASS='y x'", ' id="a>b" class="x"', " class=xy"])
+MARKUP = st.recursive(
+    st.sampled_from(["t", "1 < 2", "&amp;", "<br>", "<!--<div class=x>-->", "<style><a></style>"]),
+    lambda inner: st.builds(
+        "<{0}{1}>{2}</{0}>".format, TAGS, ATTRIBUTES, st.lists(inner).map("".join)
+    ),
+)
+
+
+class TextsOfMatches(HTMLParser):
+    """The text of each ``div.x`` in well-formed markup, by the standard library's parser."""
+
+    def __init__(self, markup):
+        super().__init__()
+        self.texts, self.opened = [], []
+        self.feed(markup)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        pieces = []
+        if tag == "div" and "x" in dict(attrs).get("class", "").split():
+            self.texts.append(pieces)
+        if tag != "br":
+            self.opened.append(pieces)
+
+    def handle_endtag(self, tag):
+        self.opened.pop()
+
+    def handle_data(self, data):
+        for pieces in () if self.cdata_elem else self.opened:
+            pieces.append(data)
+
+
+@given(MARKUP)
+def test_elements_are_found_as_by_the_standard_parser(markup):
+    found = [element.text() for element in Selector("div.x").all(parse_page(markup))]
+    assert found == ["".join(pieces) for pieces in TextsOfMatches(markup).texts]
+
+
+def test_an_end_tag_ends_what_was_left_open_inside():
+    page = parse_page("<section><div>one</b> two</section>three")
+    assert Selector("div").text(page) == "one two"
+
+
 def test_very_deep_nesting():
     assert Selector("b").text(parse_page("<div>" * 5_000 + "<b>deep</b>")) == "deep"
 
@@ -46,7 +92,8 @@ def test_only_cards_inside_the_first_container_count(spark):
         <a class="postItemAd" href="/ad"></a><a class="postitem" href="/case"></a>
         <a class="postItem"><div class="priceColor">no href</div></a>
         <div><A CLASS='x postItem' href="/en/search/123456789/a?b=1&amp;c=2">
-            <div class="priceColor"> 5&nbsp;<b>QRD</b></div><div class="priceColor">6</div></A></div>
+            <div class="priceColor"> 5&nbsp;<b>QRD</b></div><div class="priceColor">6</div>
+        </A></div>
         <a class="postListItemData" href="/en"></a></SECTION>{decoy}
         <div id="serpMainContent">{decoy}</div>"""
     assert cards_of(spark, markup) == [
