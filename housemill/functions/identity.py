@@ -16,6 +16,7 @@ def fingerprint(names: Sequence[str]) -> Column:
     among a trillion rows is about one in 10^15.
     """
     # The hash skips nulls, so their places are hashed as well.
-    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in names)
+    nulls = ", ".join(f"isnull(`{name}`)" for name in names)
+    values = ", ".join([f"array({nulls})", *(f"`{name}`" for name in names)])
     halves = (f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
     return F.expr(f"unhex({' || '.join(halves)})")

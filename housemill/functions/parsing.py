@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 
+_NOT_DIGITS = r"[^0-9\u0660-\u0669]+"
 _COORDINATE = r"-?[0-9]++\.[0-9]++"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
@@ -15,7 +16,7 @@ _INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++
 
 def digits(text: Column) -> Column:
     """All Western and Arabic-Indic digits of a text, in order, as Western digits."""
-    kept = F.regexp_replace(text, f"[^0-9{ARABIC_INDIC_DIGITS}]+", "")
+    kept = F.regexp_replace(text, _NOT_DIGITS, "")
     return F.translate(kept, ARABIC_INDIC_DIGITS, "0123456789")
 
 

@@ -94,7 +94,8 @@ def read_daily_records(spark: SparkSession, folder: str, days: Sequence[date]) -
 def as_raw_listings(records: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
     """Daily records in the shape that the load takes, with each crawl day as a batch."""
     raw = records.withColumnRenamed("crawl_date", "batch_date").select(*RAW_LISTINGS.columns)
-    return raw.replace(list(null_words), None)
+    # Empty text is null already.
+    return raw.replace([word for word in null_words if word], None)
 
 
 def scrape_to_shards(

@@ -154,7 +154,9 @@ def rejects(
     if price_bands:
         price, (low, high) = parse_price(F.col("price")), price_bands.bounds()
         reason = reason.when(price < low, "price_too_low").when(price > high, "price_too_high")
-    return judged.select(*raw.columns, reason.alias("reason")).where("reason is not null")
+    # Behind a generator, the rules are not copied into the filter and evaluated twice.
+    once = F.explode(F.array(reason)).alias("reason")
+    return judged.select(*raw.columns, once).where("reason is not null")
 
 
 def neighborhood_centroids(raw: DataFrame) -> DataFrame:

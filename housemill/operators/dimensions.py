@@ -48,7 +48,9 @@ def _identify(rows: DataFrame, dimension: Table) -> DataFrame:
     identity = fingerprint(_IDENTIFIED_BY[dimension])
     if dimension == DATES:
         identity = F.when(F.isnotnull("timestamp"), identity)
-    return rows.withColumn(identity_name(dimension), identity)
+    # A generator gets a method of its own in Spark's generated code. Inlined after cleaning, the
+    # hashes would make one too long for the JVM to compile, and the stage twice as slow.
+    return rows.withColumn(identity_name(dimension), F.explode(F.array(identity)))
 
 
 def with_identities(listings: DataFrame) -> DataFrame:

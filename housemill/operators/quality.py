@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ _SKETCH_PRECISION = 14
 
 def is_too_long() -> Column:
     """Whether any text of a listing exceeds its warehouse column. Never null."""
-    tests = " or ".join(f"length({name}) > {limit}" for name, limit in MAX_LENGTHS.items())
-    return F.expr(f"({tests}) is true")
+    tests = (
+        f"greatest(0, {', '.join(f'length({name})' for name in names)}) > {limit}"
+        for limit, names in groupby(MAX_LENGTHS, MAX_LENGTHS.get)
+    )
+    return F.expr(" or ".join(tests))
 
 
 def length_violations(rows: DataFrame, *kept: str) -> DataFrame:

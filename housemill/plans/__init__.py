@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of input tables.
 
 Every query takes a session and that folder and returns a DataFrame. The folder is only read:
-whatever a query writes goes to a scratch folder, and loads work on a copy of the warehouse.
+loads work on a copy of the warehouse, and whatever else a query writes goes below its ``output``
+folder, or to scratch space if it is given none.
+
 The ``*_sql`` modules state the same results in DuckDB SQL, as an independent cross-check.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from housemill.functions.listings import area_text
 from housemill.operators import cleaning, quality, sightings
 from housemill.operators.cleaning import COORDINATES, PLACE, PriceBands
-from housemill.runtime import scratch_folder
+from housemill.runtime import output_path
 from housemill.schemas import BUILDING_COLUMNS, LISTING_VALUES, RAW_LISTINGS
 from housemill.sources.tables import read_table, write_table
 
@@ -31,7 +31,7 @@ def quarantine_rejected_listings(
     place_in_files = F.struct("_metadata.file_path", "_metadata.row_index")
     raw = read_table(spark, data_dir, RAW_LISTINGS)
     rejects = cleaning.rejects(raw, place_in_files, price_bands)
-    stored = write_table(rejects, output or scratch_folder(spark, "rejects"))
+    stored = write_table(rejects, output_path(spark, output, "rejects"))
     return stored.select("batch_date", "id", "link", "timestamp", "price", "reason")
 
 

@@ -17,7 +17,7 @@ from housemill.pricing.features import (
     preview,
 )
 from housemill.pricing.metrics import city_mean_metrics
-from housemill.runtime import scratch_folder, stage
+from housemill.runtime import output_path, stage
 from housemill.schemas import FACT
 from housemill.sources.settings import write_json
 from housemill.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def impute_and_scale_features(
     categorical = ("city", "neighborhood", "subcategory", "facade")
     listings = _joined_once(spark, data_dir, *NUMERIC_FEATURES, *categorical)
     scaler = encoding.Scaler.fit(listings, NUMERIC_FEATURES, categorical)
-    write_json(spark, asdict(scaler), output or scratch_folder(spark, "scaler"))
+    write_json(spark, asdict(scaler), output_path(spark, output, "scaler"))
     scores = (f"{name}_z" for name in NUMERIC_FEATURES)
     return scaler.transform(listings).select("id", *scores, *categorical)
 
@@ -88,7 +88,7 @@ def one_hot_encode_features(
     """Each listing's indicator slots. The table of slots is saved for other rows."""
     listings = _joined_once(spark, data_dir, *ALL_FEATURES.categorical)
     one_hot = encoding.OneHot.fit(listings, ALL_FEATURES.categorical, max_levels)
-    one_hot.save(spark, output or scratch_folder(spark, "slots"))
+    one_hot.save(spark, output_path(spark, output, "slots"))
     width = F.lit(one_hot.width).alias("width")
     return listings.select("id", width, one_hot.slots().alias("slots"))
 

@@ -15,7 +15,7 @@ from housemill.pricing.metrics import METRICS
 from housemill.pricing.model import PriceModel
 from housemill.pricing.regressors import LOG_LINEAR, REGRESSORS, Regressor
 from housemill.pricing.selection import CrossValidation, best
-from housemill.runtime import in_parallel, scratch_folder
+from housemill.runtime import in_parallel, output_path, scratch_folder
 from housemill.schemas import DOUBLE, INT, PRICE_REQUESTS, declare
 from housemill.sources.settings import write_json
 from housemill.sources.tables import read_table, small_table
@@ -134,7 +134,7 @@ def underpriced_listings(spark: SparkSession, data_dir: str, factor: float = 0.8
 
 def _save_terms(spark: SparkSession, fit: linear.LinearFit, output: str | None) -> None:
     terms = {"weights": fit.weights, "intercept": fit.intercept, "scale": fit.scale}
-    write_json(spark, terms, output or scratch_folder(spark, "weights"))
+    write_json(spark, terms, output_path(spark, output, "weights"))
 
 
 def fit_elastic_net_prices(

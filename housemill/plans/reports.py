@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from housemill.operators import market
 from housemill.operators.star import FLAT_COLUMNS, flatten
-from housemill.runtime import scratch_folder
+from housemill.runtime import output_path
 from housemill.sources.tables import write_table
 from housemill.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def export_dashboard_table(
 ) -> DataFrame:
     """Write the whole warehouse as one flat table for reporting tools."""
     flat = _listings(spark, data_dir, *FLAT_COLUMNS)
-    return write_table(flat, output or scratch_folder(spark, "dashboard"))
+    return write_table(flat, output_path(spark, output, "dashboard"))
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:

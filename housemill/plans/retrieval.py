@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from housemill.functions.vectors import is_usable
-from housemill.operators.ordering import number_rows
 from housemill.retrieval import answers, cells, documents, prompts, search
 from housemill.retrieval.encoders import Encoder, WordEncoder
 from housemill.retrieval.index import SearchIndex, refresh_plan
 from housemill.retrieval.prompts import PROMPT_COLUMNS, PromptTemplate
 from housemill.retrieval.search import NEIGHBOURS
-from housemill.runtime import scratch_folder
+from housemill.runtime import output_path, scratch_folder
 from housemill.schemas import CHAT_MESSAGES, DOUBLE, FACT, INT, LISTING_VECTORS, PROPERTY, declare
 from housemill.sources.tables import read_table, small_table, write_table
 from housemill.sources.warehouse import Warehouse
@@ -58,7 +57,7 @@ def chunk_descriptions(
 ) -> DataFrame:
     """Every ad description in overlapping chunks that fit an encoder."""
     ads = Warehouse(spark, data_dir).table(PROPERTY)
-    return documents.chunks(ads, PROPERTY.key, "description", size, overlap)
+    return documents.chunks(ads.select(PROPERTY.key, "description"), "description", size, overlap)
 
 
 def history_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +83,8 @@ def nearest_listings_approx(
     spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, probes: int | None = None
 ) -> DataFrame:
     """Nearly the nearest listings of every question, from a few cells of the corpus."""
-    index = search.CellIndex.build(_usable_vectors(spark, data_dir), count)
-    found = index.approximate(_encoded_questions(spark, data_dir), "message_id", probes)
+    questions, corpus = _encoded_questions(spark, data_dir), _usable_vectors(spark, data_dir)
+    found = search.nearly_nearest(questions, "message_id", corpus, count, probes)
     return search.ranked(found, "message_id")
 
 
@@ -107,7 +106,7 @@ def cluster_listing_vectors(
     """Each listing vector's k-means cell and distance from its centre. The centres are written."""
     clustering = cells.cluster(_usable_vectors(spark, data_dir), cell_count, seed)
     rows = ({"cell": at, "centre": each} for at, each in enumerate(clustering.centres.tolist()))
-    write_table(small_table(spark, rows, _CENTRES), output or scratch_folder(spark, "centres"))
+    write_table(small_table(spark, rows, _CENTRES), output_path(spark, output, "centres"))
     return clustering.members.drop("embedding")
 
 
@@ -156,7 +155,7 @@ def questions_to_prompts(
     questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
     hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
     assembled = prompts.assemble_prompts(questions, hits, template).select(*PROMPT_COLUMNS)
-    return write_table(assembled, output or scratch_folder(spark, "prompts"))
+    return write_table(assembled, output_path(spark, output, "prompts"))
 
 
 def conversational_retrieval(
@@ -167,10 +166,7 @@ def conversational_retrieval(
     output: str | None = None,
 ) -> DataFrame:
     """The chunks of labelled documents that are nearest to each question and its history."""
-    chunks = documents.chunks(labelled_documents(spark, data_dir), "id", "text")
-    texts = chunks.selectExpr("id listing_id", "chunk_no", "chunk text")
-    # Numbered in this order, ties go to the lower listing and then to the earlier chunk.
-    entries = number_rows(texts, "id", ["listing_id", "chunk_no"])
+    entries = documents.full_document_chunks(Warehouse(spark, data_dir).tables())
     index = SearchIndex.build(entries, output or scratch_folder(spark, "index"), encoder)
     return index.search(history_queries(spark, data_dir), "message_id", "query", count).selectExpr(
         "message_id",
@@ -195,4 +191,4 @@ def generate_chat_answers(
     """
     index = _listing_index(spark, data_dir, encoder)
     answered = answers.answer_messages(read_table(spark, data_dir, CHAT_MESSAGES), index, responder)
-    return write_table(answered, output or scratch_folder(spark, "answers"))
+    return write_table(answered, output_path(spark, output, "answers"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from housemill.jobs import scrape
 from housemill.operators import crawl
 from housemill.operators.pages import Site, attribute_rows, extract_ads, extract_cards, label_census
-from housemill.runtime import checkpoint, scratch_folder
+from housemill.runtime import checkpoint, output_path, scratch_folder
 from housemill.schemas import (
     DETAIL_PAGES,
     LISTING_FILES,
@@ -43,7 +43,7 @@ def extract_search_links(
     """The id, link and price text of every card on the result pages, also written as CSV."""
     pages = read_table(spark, data_dir, SEARCH_PAGES)
     cards = checkpoint(extract_cards(pages, site).drop("fetched_at"))
-    staging.write_csv(cards.select(*scrape.LINK_COLUMNS), output or scratch_folder(spark, "links"))
+    staging.write_csv(cards.select(*scrape.LINK_COLUMNS), output_path(spark, output, "links"))
     return cards
 
 

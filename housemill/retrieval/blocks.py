@@ -14,7 +14,9 @@ MATCH_SCHEMA = "query bigint, id bigint, squared_distance double"
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors, with one row each in double precision."""
+    """A column of equally long vectors, with one row each in double precision."""
+    if not len(vectors):
+        return np.empty((0, 1))
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -60,39 +62,60 @@ def best_matches(matches: pa.Table, count: int) -> pa.Table:
     return ranked.filter(_first_of_runs(ranked["query"].to_numpy(), count))
 
 
+def first_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, the number of the first row that equals it."""
+    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    _, firsts, contents = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return firsts[contents]
+
+
 def _without_surplus_copies(corpus: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors with at most ``count`` copies of a vector; later ones lose every tie."""
     ids, vectors = corpus["id"].to_numpy(), as_matrix(corpus["embedding"])
-    _, contents = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    contents = first_copies(vectors)
     order = np.lexsort((ids, contents))
     kept = order[_first_of_runs(contents[order], count)]
     return ids[kept], vectors[kept]
 
 
+def _shortlists(
+    asked: np.ndarray, vectors: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of row numbers that include every query's ``count`` nearest vectors.
+
+    One single-precision product of ``[-2q, 1]`` and ``[v, |v|²]`` orders the vectors for each
+    query. The cutoff is widened by the most that its rounding can be off.
+    """
+    middle = vectors.mean(axis=0)
+    asked, vectors = asked - middle, vectors - middle
+    unit = max(np.abs(asked).max(), np.abs(vectors).max()) or 1.0
+    asked, vectors = asked / unit, vectors / unit
+    left = np.column_stack([-2 * asked, np.ones(len(asked))]).astype(np.float32)
+    right = np.column_stack([vectors, squared_lengths(vectors)]).astype(np.float32)
+    error = 10 * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    last = min(count, len(vectors)) - 1
+    for slab in slabs(len(asked), len(vectors)):
+        rough = left[slab] @ right.T
+        cutoff = np.partition(rough, last, axis=1)[:, last]
+        cutoff += error * (squared_lengths(asked[slab]) + np.abs(cutoff) + 1e-30)
+        rows, columns = np.divmod(np.flatnonzero(rough <= cutoff[:, None]), len(vectors))
+        yield rows + slab.start, columns
+
+
 def match_block(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
     """Each query's ``count`` nearest vectors in a block of the corpus.
 
-    Rough distances only shortlist. The shortlist is measured directly, so that a pair has the
-    same distance in whichever block it meets, and ties are real ties.
+    Shortlisted pairs are measured directly in double precision, so that a pair has the same
+    distance in whichever block it meets, and ties are real ties.
     """
     if not len(queries) or not len(corpus):
         return no_matches()
+    keys, asked = queries["query"].to_numpy(), as_matrix(queries["embedding"])
     ids, vectors = _without_surplus_copies(corpus, count)
-    last, found = min(count, len(ids)) - 1, []
-    for slab in slabs(len(queries), len(ids)):
-        asked = as_matrix(queries["embedding"][slab])
-        rough = rough_distances(asked, vectors)
-        cutoff = np.partition(rough, last, axis=1)[:, last]
-        cutoff += 1e-11 * (squared_lengths(asked) + np.abs(cutoff))
-        rows, columns = np.nonzero(rough <= cutoff[:, None])
-        exact = [
-            squared_lengths(asked[rows[part]] - vectors[columns[part]])
-            for part in slabs(len(rows), vectors.shape[1])
-        ]
-        shortlist = {
-            "query": queries["query"][slab].to_numpy()[rows],
-            "id": ids[columns],
-            "squared_distance": np.concatenate(exact),
-        }
-        found.append(best_matches(pa.table(shortlist), count))
+    found = []
+    for rows, columns in _shortlists(asked, vectors, count):
+        parts = slabs(len(rows), vectors.shape[1])
+        exact = [squared_lengths(asked[rows[at]] - vectors[columns[at]]) for at in parts]
+        pairs = {"query": keys[rows], "id": ids[columns], "squared_distance": np.concatenate(exact)}
+        found.append(best_matches(pa.table(pairs), count))
     return pa.concat_tables(found)

@@ -108,7 +108,7 @@ def cluster(
 
 
 def _choose_cells(
-    centres: np.ndarray, occupied: np.ndarray, choose: Callable[..., np.ndarray], *inputs: str
+    centres: np.ndarray, occupied: np.ndarray, choose: Callable[..., np.ndarray], *inputs: Column
 ) -> Column:
     """The ``occupied`` cells that ``choose`` marks, given a query's distances to their centres."""
     if not len(occupied):
@@ -138,7 +138,7 @@ def nearest_cells(centres: np.ndarray, occupied: np.ndarray, count: int) -> Colu
     return _choose_cells(centres, occupied, choose)
 
 
-def cells_within_reach(centres: np.ndarray, occupied: np.ndarray, reach: str) -> Column:
+def cells_within_reach(centres: np.ndarray, occupied: np.ndarray, reach: Column) -> Column:
     """Every occupied cell that can hold a vector within the squared distance ``reach``.
 
     A cell lies wholly beyond the plane halfway between its centre and the query's own, so a

@@ -13,148 +13,154 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
-from housemill.functions.literals import constant_array
-from housemill.operators.joins import lookup
+from housemill.operators.joins import lookup, stack
 from housemill.operators.ordering import top_per_key
-from housemill.retrieval import cells
-from housemill.retrieval.blocks import MATCH_SCHEMA, best_matches, match_block, no_matches
-from housemill.runtime import checkpoint, spread
+from housemill.retrieval import blocks, cells
+from housemill.runtime import spread, stage
 
 NEIGHBOURS = 5
 
-# At 384 dimensions, a broadcast of queries is at most 31 MB, the centres are at most 50 MB, and
-# either side of a tile is about 30 MB.
-MAX_BROADCAST_QUERIES = 20_000
-MAX_CELLS = 16_384
-TILE_ROWS = 20_000
-
 # Rough cells are good enough to route searches.
 _KMEANS = {"seed": cells.SEED, "initMode": "random", "maxIter": 8}
 
 
-def _gather(matches: DataFrame, count: int) -> DataFrame:
-    """Merge the matches that each block found into every query's ``neighbours``."""
-    order = ["squared_distance", "id"]
-    nearest_first = F.sort_array(F.collect_list(F.struct(*order))).alias("neighbours")
-    return top_per_key(matches, ["query"], order, count).groupBy("query").agg(nearest_first)
-
-
-def _rows_per_cell(rows: DataFrame, cell_count: int) -> np.ndarray:
-    counted = rows.groupBy("cell").count().toArrow()
-    return np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), cell_count)
-
-
 @dataclass(frozen=True)
-class CellIndex:
-    """A corpus grouped into about √n cells, ready to give ``count`` neighbours per query."""
+class Limits:
+    """Bounds on what a task holds. At 384 dimensions, each comes to between 30 and 50 MB."""
 
-    members: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
-    count: int
-    tile_rows: int
+    broadcast_queries: int = 20_000
+    broadcast_centres: int = 16_384
+    tile_rows: int = 20_000
+    # Cells hold about √n vectors, until that would be more than this.
+    cell_rows: int = 4_096
 
-    @classmethod
-    def build(cls, corpus: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> CellIndex:
-        vectors = corpus.select("id", "embedding", _content())
-        # Of equal vectors, only the lowest ids can ever be among the nearest.
-        contenders = checkpoint(top_per_key(vectors, ["content"], ["id"], count))
-        size = contenders.count()
-        centres = cells.learn_centres(contenders, size, min(math.isqrt(size), MAX_CELLS), **_KMEANS)
-        members = checkpoint(cells.with_cell(contenders, centres).drop("squared_distance"))
-        return cls(members, centres, _rows_per_cell(members, len(centres)), count, tile_rows)
-
-    def approximate(self, queries: DataFrame, key: str, probes: int | None = None) -> DataFrame:
-        """Search only the ``probes`` nearest cells, by default one more per doubling of cells."""
-        probes = probes or max(8, len(self.centres).bit_length() + 2)
-        return _for_all_copies(queries, key, self._probe(_distinct(queries, key), probes))
-
-    def exact(self, queries: DataFrame, key: str) -> DataFrame:
-        """Bound each query's reach in its nearest cells, then search every cell within reach."""
-        bounded = self._probe(_distinct(queries, key), self.count).selectExpr(
-            "query", "embedding", "element_at(neighbours, -1).squared_distance reach"
-        )
-        reachable = cells.cells_within_reach(self.centres, self._occupied, "reach")
-        return _for_all_copies(queries, key, self._visit(bounded, reachable))
 
-    @property
-    def _occupied(self) -> np.ndarray:
-        return np.flatnonzero(self.sizes).astype(np.int32)
+def _content() -> Column:
+    """Stands for a vector in sorts and joins, which are slow on arrays."""
+    return fingerprint(["embedding"]).alias("content")
 
-    def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
-        # As many occupied cells as neighbours are wanted cannot leave a query short.
-        nearest_cells = cells.nearest_cells(self.centres, self._occupied, max(probes, self.count))
-        return self._visit(queries, nearest_cells)
 
-    def _visit(self, queries: DataFrame, chosen_cells: Column) -> DataFrame:
-        """Search each query's chosen cells, as a grid of bounded tiles per cell.
+def _lowest_copies(vectors: DataFrame, key: str, count: int) -> DataFrame:
+    """Of equal vectors, the ``count`` with the lowest keys, as ``id`` and ``embedding``."""
+    keyed = vectors.select(F.col(key).alias("id"), "embedding", _content())
+    return top_per_key(keyed, ["content"], ["id"], count).select("id", "embedding")
 
-        A full cell is cut into parts and a popular one into lanes. A query joins one lane of
-        every part, and a member one part of every lane, so they meet in exactly one tile.
-        """
-        routed = checkpoint(queries.select("query", "embedding", chosen_cells.alias("cells")))
-        visits = routed.select("query", "embedding", F.explode("cells").alias("cell"))
-        parts = self._pieces(self.sizes)
-        lanes = self._pieces(_rows_per_cell(visits, len(self.centres)))
-        asking = visits.withColumn("part", _every(parts)).withColumn("lane", _one("query", lanes))
-        held = self.members.withColumn("lane", _every(lanes)).withColumn("part", _one("id", parts))
-        count = self.count
 
-        def search_tile(asked: pa.Table, members: pa.Table) -> pa.Table:
-            return match_block(asked, members, count)
+def _for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """Hand the result for each distinct vector to all queries that have it."""
+    answers = found.select(_content(), "neighbours")
+    return lookup(queries.select(key, _content()), answers, ["content"], "inner").drop("content")
+
 
-        tile = ("cell", "part", "lane")
-        tiles = asking.groupBy(*tile).cogroup(held.groupBy(*tile))
-        found = _gather(tiles.applyInArrow(search_tile, MATCH_SCHEMA), count)
-        return routed.drop("cells").join(found, "query")
+def _gather(matches: DataFrame, count: int) -> DataFrame:
+    """Merge the matches that each block found into every ``query``'s ``neighbours``."""
+    order = ["squared_distance", "id"]
+    nearest_first = F.sort_array(F.collect_list(F.struct(*order))).alias("neighbours")
+    return top_per_key(matches, ["query"], order, count).groupBy("query").agg(nearest_first)
 
-    def _pieces(self, rows_per_cell: np.ndarray) -> Column:
-        """Into how many pieces a row's cell is cut."""
-        pieces = np.ceil(rows_per_cell / self.tile_rows).astype(int).tolist()
-        return F.get(constant_array(pieces, "int"), "cell")
 
+def _search_cells(routed: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """Add to each query the nearest members of its ``cells``.
 
-def _one(key: str, pieces: Column) -> Column:
-    return F.pmod(F.hash(key), pieces)
+    A full cell is cut into parts and a popular one into lanes. A query joins one lane of every
+    part, and a member one part of every lane, so they meet in exactly one tile of bounded size.
+    """
+    routed = stage(routed)
+    visits = routed.selectExpr("id query", "embedding", "explode(cells) cell")
+    grid = stage(
+        stack([visits, members])
+        .groupBy("cell")
+        .agg(
+            F.ceil(F.count("id") / tile_rows).alias("parts"),
+            F.ceil(F.count("query") / tile_rows).alias("lanes"),
+        )
+        .where("parts > 0 and lanes > 0")
+    )
+
+    def tiled(rows: DataFrame, key: str, one: str, every: str) -> GroupedData:
+        placed = lookup(rows, grid, ["cell"], "inner").selectExpr(
+            key,
+            "embedding",
+            "cell",
+            f"pmod(hash({key}), {one}s) {one}",
+            f"explode(sequence(0, {every}s - 1)) {every}",
+        )
+        return placed.groupBy("cell", "part", "lane")
 
+    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return blocks.match_block(asked, held, count)
 
-def _every(pieces: Column) -> Column:
-    return F.explode(F.when(pieces > 0, F.sequence(F.lit(0), pieces - 1)))
+    tiles = tiled(visits, "query", "lane", "part").cogroup(tiled(members, "id", "part", "lane"))
+    found = _gather(tiles.applyInArrow(search_tile, blocks.MATCH_SCHEMA), count)
+    return routed.drop("cells").join(found.withColumnRenamed("query", "id"), "id")
 
 
-def _content() -> Column:
-    """Stands for a vector in sorts and joins, which are slow on arrays."""
-    return fingerprint(["embedding"]).alias("content")
+@dataclass(frozen=True)
+class _Cells:
+    """A corpus in which every vector is in the cell of its nearest broadcast centre."""
 
+    members: DataFrame
+    centres: np.ndarray
+    occupied: np.ndarray
 
-def _distinct(queries: DataFrame, key: str) -> DataFrame:
-    """One ``query`` per distinct vector, so that a much repeated one is searched only once."""
-    asked = queries.select(F.col(key).alias("query"), "embedding", _content())
-    return top_per_key(asked, ["content"], ["query"], 1)
+    @classmethod
+    def of(cls, corpus: DataFrame, size: int, wanted: int) -> _Cells:
+        centres = cells.learn_centres(corpus, size, wanted, **_KMEANS)
+        members = stage(cells.with_cell(corpus, centres).drop("squared_distance"))
+        occupied = members.select("cell").distinct().toArrow()["cell"].to_numpy()
+        return cls(members, centres, np.sort(occupied))
 
+    def route(self, queries: DataFrame, probes: int) -> DataFrame:
+        return queries.withColumn("cells", cells.nearest_cells(self.centres, self.occupied, probes))
 
-def _for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
-    answers = found.select(_content(), "neighbours")
-    return lookup(queries.select(key, _content()), answers, ["content"], "inner").drop("content")
 
+def _probe(
+    queries: DataFrame, corpus: DataFrame, count: int, probes: int | None, limits: Limits
+) -> DataFrame:
+    """Add to each query its ``neighbours`` from the ``probes`` nearest cells of a staged corpus.
 
-def _scan(queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
+    When there are too many cells to broadcast their centres, a sample of the corpus serves as
+    the centres, and the nearest of those are found by this same search. The work per query thus
+    grows only with the logarithm of the corpus.
+    """
+    size = corpus.count()
+    wanted = max(math.isqrt(size), size // limits.cell_rows)
+    # With at least as many occupied cells as neighbours, no query is left short.
+    probes = max(probes or min(wanted.bit_length() + 3, 16), count)
+    if wanted <= limits.broadcast_centres:
+        grouped = _Cells.of(corpus, size, wanted)
+        members, routed = grouped.members, grouped.route(queries, probes)
+    else:
+        sample = corpus.where(F.pmod(F.xxhash64("id", F.lit(size)), F.lit(size)) < wanted)
+        centres = stage(_lowest_copies(sample, "id", 1))
+        homes = _probe(corpus, centres, 1, None, limits)
+        members = stage(homes.selectExpr("id", "embedding", "neighbours[0].id cell"))
+        nearby = _probe(queries, centres, probes, None, limits)
+        routed = nearby.selectExpr("id", "embedding", "neighbours.id cells")
+    return _search_cells(routed, members, count, limits.tile_rows)
+
+
+def _scan(queries: pa.Table, key: str, corpus: DataFrame, count: int) -> DataFrame:
     """Search the corpus where it lies. Only each task's best matches are shuffled."""
-    shared = corpus.sparkSession.sparkContext.broadcast(queries)
+    spark = corpus.sparkSession
+    firsts = blocks.first_copies(blocks.as_matrix(queries["embedding"]))
+    distinct = spark.sparkContext.broadcast(queries.take(np.unique(firsts)))
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = no_matches()
+        best = blocks.no_matches()
         for batch in batches:
-            found = match_block(shared.value, pa.table(batch), count)
-            best = best_matches(pa.concat_tables([best, found]), count)
+            found = blocks.match_block(distinct.value, pa.table(batch), count)
+            best = blocks.best_matches(pa.concat_tables([best, found]), count)
         yield from best.to_batches()
 
-    matches = spread(corpus.select("id", "embedding")).mapInArrow(search_partition, MATCH_SCHEMA)
-    return _gather(matches, count)
+    vectors = spread(corpus.select("id", "embedding"))
+    found = _gather(vectors.mapInArrow(search_partition, blocks.MATCH_SCHEMA), count)
+    copies = pa.table({key: queries["query"], "query": queries["query"].take(firsts)})
+    return spark.createDataFrame(copies).join(found, "query").drop("query")
 
 
 def nearest(
@@ -162,23 +168,49 @@ def nearest(
     key: str,
     corpus: DataFrame,
     count: int = NEIGHBOURS,
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """The exact nearest neighbours of every query.
 
-    Up to ``max_broadcast`` queries are sent to the corpus. More go through a :class:`CellIndex`.
+    Queries that are few enough are sent to the corpus. Otherwise each query first bounds its
+    reach in its nearest cells, and then searches every cell within that reach.
     """
-    few = queries.select(F.col(key).alias("query"), "embedding").limit(max_broadcast + 1).toArrow()
-    if len(few) > max_broadcast:
-        return CellIndex.build(corpus, count).exact(queries, key)
-    return _scan(few, corpus, count).withColumnRenamed("query", key)
+    keyed = queries.select(F.col(key).alias("query"), "embedding")
+    few = keyed.limit(limits.broadcast_queries + 1).toArrow()
+    if len(few) <= limits.broadcast_queries:
+        return _scan(few, key, corpus, count)
+
+    contenders = stage(_lowest_copies(corpus, "id", count))
+    size = contenders.count()
+    grouped = _Cells.of(contenders, size, min(math.isqrt(size), limits.broadcast_centres))
+    nearby = grouped.route(_lowest_copies(queries, key, 1), count)
+    bounded = _search_cells(nearby, grouped.members, count, limits.tile_rows)
+    reach = F.expr("element_at(neighbours, -1).squared_distance")
+    reachable = cells.cells_within_reach(grouped.centres, grouped.occupied, reach).alias("cells")
+    routed = bounded.select("id", "embedding", reachable)
+    found = _search_cells(routed, grouped.members, count, limits.tile_rows)
+    return _for_all_copies(queries, key, found)
+
+
+def nearly_nearest(
+    queries: DataFrame,
+    key: str,
+    corpus: DataFrame,
+    count: int = NEIGHBOURS,
+    probes: int | None = None,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Every query's nearest neighbours within the ``probes`` cells that are nearest to it."""
+    contenders = stage(_lowest_copies(corpus, "id", count))
+    found = _probe(_lowest_copies(queries, key, 1), contenders, count, probes, limits)
+    return _for_all_copies(queries, key, found)
 
 
 def most_similar(
-    corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None
+    corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None, limits: Limits = Limits()
 ) -> DataFrame:
-    """About the nearest other vectors of every vector in the corpus."""
-    found = CellIndex.build(corpus, count + 1).approximate(corpus, "id", probes)
+    """Nearly the nearest other vectors of every vector in the corpus."""
+    found = nearly_nearest(corpus, "id", corpus, count + 1, probes, limits)
     others = F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {count})")
     return found.withColumn("neighbours", others)
 

@@ -55,6 +55,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "housemill", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where the result called ``name`` is kept: inside ``folder``, or else in scratch space.
+
+    Replacing it leaves everything else in the folder alone.
+    """
+    return child(folder, name) if folder else scratch_folder(spark, name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them durably, with their partitions and order."""
     shared_folder(rows.sparkSession)

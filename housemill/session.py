@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Folds, settings and deliveries repeat the same plans, far more than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a longer method, and stages over wide rows can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -46,14 +46,14 @@ def test_chunks_restore_the_text_and_end_with_it(spark):
     texts = dict(enumerate("🏡abcdefghijklmnopqrstuvw"[:length] for length in range(25)))
     rows = spark.createDataFrame([*texts.items(), (99, None)], "id int, text string")
     found = {}
-    for row in documents.chunks(rows, "id", "text", 7, 2).orderBy("id", "chunk_no").collect():
+    for row in documents.chunks(rows, "text", 7, 2).orderBy("id", "chunk_no").collect():
         found.setdefault(row.id, []).append(row.chunk)
     assert list(found) == list(range(1, 25))
     for key, (first, *later) in found.items():
         assert first + "".join(chunk[2:] for chunk in later) == texts[key]
         assert all(2 < len(chunk) <= 7 for chunk in later)
     with pytest.raises(ValueError):
-        documents.chunks(rows, "id", "text", 7, 7)
+        documents.chunks(rows, "text", 7, 7)
 
 
 def test_history_is_whole_in_a_long_conversation(spark):

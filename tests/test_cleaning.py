@@ -73,9 +73,8 @@ def test_rejects_are_stored_whole_with_their_first_broken_rule(spark, tmp_path):
         scrape(5, price="175001"),
         scrape(6),
     ]
-    output = str(tmp_path / "rejects")
     folder = data_folder(tmp_path, raw_listings=rows)
-    report = plans.quarantine_rejected_listings(spark, folder, output=output)
+    report = plans.quarantine_rejected_listings(spark, folder, output=folder)
     assert Counter(map(tuple, report.select("id", "reason").collect())) == {
         (None, "no_id"): 1,
         (1, "no_owner"): 2,
@@ -85,7 +84,7 @@ def test_rejects_are_stored_whole_with_their_first_broken_rule(spark, tmp_path):
         (4, "no_area"): 1,
         (5, "price_too_high"): 1,
     }
-    stored = spark.read.parquet(output)
+    stored = spark.read.parquet(str(tmp_path / "rejects"))
     assert stored.columns == [*RAW_LISTINGS.columns, "reason"]
     assert sorted(row.country for row in stored.where("id = 2").collect()) == list("abc")
 

@@ -182,7 +182,7 @@ def test_search_pages_beyond_the_plan_add_no_rows(spark):
 def test_stored_cards_match_a_plain_pattern_search(spark, rough_dir, tmp_path):
     found = scraping.extract_search_links(spark, rough_dir, output=str(tmp_path))
     assert_same_rows(found, pick(read_cards(rough_dir), *found.columns))
-    headers = {path.read_text().split("\n")[0] for path in tmp_path.glob("*.csv")}
+    headers = {path.read_text().split("\n")[0] for path in tmp_path.glob("links/*.csv")}
     assert {re.sub('"', "", header) for header in headers} == {"id,link,price"}
 
 

@@ -33,7 +33,7 @@ def usable(folder, source):
     return {row[source.key]: row["embedding"] for row in rows if len(row["embedding"] or ()) == 64}
 
 
-@pytest.fixture(scope="module", params=["spread", "ties", "far from the origin"])
+@pytest.fixture(scope="module", params=["spread", "ties", "far from the origin", "outliers"])
 def vectors(request):
     """Queries and a corpus, a third of each being copies of one vector."""
     chance = np.random.default_rng(5)
@@ -42,6 +42,8 @@ def vectors(request):
         points = points.round()
     if request.param == "far from the origin":
         points = points + 1e6
+    if request.param == "outliers":
+        points[5::100] *= 1e30
     points[::3] = points[0]
     keyed = list(zip(chance.permutation(900).tolist(), points.astype(np.float32).tolist()))
     return dict(keyed[:150]), dict(keyed[150:])
@@ -55,15 +57,17 @@ def test_broadcast_search_is_exact(spark, vectors):
 
 def test_search_by_cells_is_exact_also_in_small_tiles(spark, vectors):
     queries, corpus = vectors
-    index = search.CellIndex.build(table(spark, corpus), 4, tile_rows=12)
-    assert neighbours(index.exact(table(spark, queries), "id")) == brute_force(queries, corpus, 4)
+    limits = search.Limits(broadcast_queries=10, tile_rows=12)
+    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 4, limits)
+    assert neighbours(found) == brute_force(queries, corpus, 4)
 
 
 @pytest.mark.parametrize("max_broadcast", [10, 0])
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_small_corpus_is_returned_whole(spark, size, max_broadcast):
     queries, corpus = {1: [0.0, 0.0]}, {key: [key % 2 * 2 - 1.0, 0.0] for key in range(size)}
-    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 5, max_broadcast)
+    limits = search.Limits(broadcast_queries=max_broadcast)
+    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 5, limits)
     assert neighbours(found).get(1, []) == [(1.0, key) for key in range(size)]
 
 
@@ -93,12 +97,21 @@ def test_similar_listings_are_other_listings(spark, rough_dir):
     assert check_approximate(rows, corpus, corpus, brute_force(corpus, corpus, 6)) > 0.95
 
 
+def test_centres_that_are_too_many_to_broadcast_are_searched_themselves(spark, data_dir):
+    corpus = usable(data_dir, LISTING_VECTORS)
+    limits = search.Limits(broadcast_centres=40, cell_rows=8)
+    found = search.most_similar(table(spark, corpus), probes=16, limits=limits)
+    rows = search.ranked(found, "id", "similar_id").collect()
+    assert check_approximate(rows, corpus, corpus, brute_force(corpus, corpus, 6)) > 0.95
+
+
 def test_cells_are_compact_settled_and_repeatable(spark, data_dir, tmp_path):
     corpus = usable(data_dir, LISTING_VECTORS)
     found = retrieval.cluster_listing_vectors(spark, data_dir, output=str(tmp_path)).toPandas()
     assert sorted(found.id) == sorted(corpus) and found.cell.nunique() >= 12
     matrix = np.array([corpus[key] for key in found.id])
-    centres = np.array([row.centre for row in sorted(spark.read.parquet(str(tmp_path)).collect())])
+    written = spark.read.parquet(str(tmp_path / "centres")).collect()
+    centres = np.array([row.centre for row in sorted(written)])
     for cell in set(found.cell):
         assert np.allclose(matrix[found.cell == cell].mean(axis=0), centres[cell], atol=1e-12)
     distances = np.square(matrix[:, None] - centres).sum(axis=2)
