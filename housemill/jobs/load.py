@@ -21,7 +21,7 @@ from housemill.operators.dimensions import dimension_by_first_sight
 from housemill.operators.merge import Merge, daily_additions, plan_merge, stage_listings
 from housemill.operators.pages import Site
 from housemill.operators.quality import is_too_long
-from housemill.runtime import checkpoint, together, with_retries
+from housemill.runtime import checkpoint, stage, together, with_retries
 from housemill.schemas import LISTING_VALUES, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
 from housemill.sources.shards import ShardFolder, read_shards
@@ -62,8 +62,8 @@ def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Merge:
 
     They are cleaned as a single batch and without price bands.
     """
-    records = read_shards(warehouse.spark, shards)
-    raw = records.drop("file_path", "row_no").withColumn("batch_date", F.lit(None).cast("date"))
+    records = stage(read_shards(warehouse.spark, shards).drop("file_path", "row_no"))
+    raw = records.withColumn("batch_date", F.lit(None).cast("date"))
     merge = _plan_load(clean(raw, price_bands=None), empty_tables(warehouse.spark), warehouse)
     warehouse.replace(merge.additions)
     return merge

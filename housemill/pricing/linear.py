@@ -5,14 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housemill.pricing.encoding import Statistics, numeric_statistics
 from housemill.pricing.features import NUMERIC_FEATURES
-from housemill.runtime import for_many_passes, together
+from housemill.runtime import for_many_passes
+from housemill.schemas import DOUBLE, declare
+from housemill.sources.tables import small_table
+
+# Normal equations with more non-zero entries than this are not collected.
+MAX_EQUATION_ENTRIES = 200_000
+
+_MAX_STEPS = 100_000
+_WEIGHTS = declare(("term", "weight"), weight=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -30,69 +40,141 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class _Design:
-    """Complete listings with a sparse vector of standardised numbers and level indicators."""
+    """Listings that have all numbers, with each category as the name of its indicator."""
 
     rows: DataFrame
+    categorical: Sequence[str]
     statistics: Mapping[str, Statistics]
-    levels: Sequence[str]
 
     @classmethod
     def of(cls, listings: DataFrame, categorical: Sequence[str]) -> _Design:
-        spark, numeric = listings.sparkSession, [*NUMERIC_FEATURES, "price"]
-        named = ", ".join(f"concat('{name}=', {name})" for name in categorical)
-        levels = f"array_compact(array({named})) levels"
-        rows = for_many_passes(listings.dropna(subset=numeric).selectExpr("id", *numeric, levels))
-        vectorizer = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=2**31 - 1)
-        statistics, indicators = together(
-            spark, lambda: numeric_statistics(rows, numeric), lambda: vectorizer.fit(rows)
+        numeric = [*NUMERIC_FEATURES, "price"]
+        named = (f"'{name}=' || {name} {name}" for name in categorical)
+        rows = for_many_passes(listings.dropna(subset=numeric).selectExpr("id", *numeric, *named))
+        return cls(rows, categorical, numeric_statistics(rows, numeric))
+
+    def standardised(self, centre: float, unit: float) -> DataFrame:
+        """The z-scores, the array of ``levels``, and ``(price - centre) / unit`` as ``label``."""
+        return self.rows.selectExpr(
+            *(f"{self.statistics[name].z_score(name)} {name}" for name in NUMERIC_FEATURES),
+            f"array_compact(array({', '.join(self.categorical)})) levels",
+            f"(price - {centre}d) / {unit}d label",
         )
-        scores = {name: F.expr(statistics[name].z_score(name)) for name in NUMERIC_FEATURES}
-        assembler = VectorAssembler(inputCols=[*scores, "indicators"], outputCol="features")
-        design = assembler.transform(indicators.transform(rows).withColumns(scores))
-        return cls(design.select("id", "price", "features"), statistics, indicators.vocabulary)
-
-    def fit(self, estimator: LinearRegression, centre: float, unit: float) -> LinearFit:
-        """Fit to ``(price - centre) / unit`` and express the outcome in prices again."""
-        if not self.statistics["price"].count:
-            return LinearFit(self.rows.selectExpr("id", "price", "price fitted_price"), {}, 0.0)
-        labelled = self.rows.selectExpr("features", f"(price - {centre}d) / {unit}d label")
-        model: LinearRegressionModel = estimator.fit(labelled)
-        terms = (model.coefficients.toArray() * unit).tolist()
-        weights = dict(zip([*NUMERIC_FEATURES, *self.levels], terms))
-        intercept = centre + unit * model.intercept
+
+    def by_mllib(self, estimator: LinearRegression, centre: float, unit: float) -> LinearFit:
+        """Fit on sparse vectors, with the price measured from ``centre`` in ``unit``."""
+        rows = self.standardised(centre, unit)
+        vectorizer = CountVectorizer(inputCol="levels", outputCol="marks", vocabSize=2**31 - 1)
+        marks = vectorizer.fit(rows)
+        assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "marks"], outputCol="features")
+        model = estimator.fit(assembler.transform(marks.transform(rows)))
+        weights = dict(zip([*NUMERIC_FEATURES, *marks.vocabulary], unit * model.coefficients))
+        scale = unit * model.scale if estimator.getLoss() == "huber" else None
+        return self.outcome(weights, centre + unit * model.intercept, scale)
+
+    def outcome(
+        self, on_z_scores: Mapping[str, float], intercept: float, scale: float | None = None
+    ) -> LinearFit:
+        """Restate weights for the raw numbers and apply them to the listings."""
+        weights = dict.fromkeys(NUMERIC_FEATURES, 0.0) | dict(on_z_scores)
         for name in NUMERIC_FEATURES:
             weights[name] /= self.statistics[name].deviation or 1.0
             intercept -= weights[name] * self.statistics[name].mean
-        fitted = model.transform(self.rows).selectExpr(
-            "id", "price", f"{centre}d + {unit}d * prediction fitted_price"
-        )
-        scale = unit * model.scale if estimator.getLoss() == "huber" else None
-        return LinearFit(fitted, weights, intercept, scale)
+        numbers = " + ".join(f"{weights[name]}d * {name}" for name in NUMERIC_FEATURES)
+        rows = self.rows.withColumn("fitted_price", F.expr(f"{intercept}d + {numbers}"))
+        listed = ({"term": term, "weight": weight} for term, weight in weights.items())
+        table = small_table(rows.sparkSession, listed, _WEIGHTS)
+        for name in self.categorical:
+            rows = (
+                rows.join(table.withColumnRenamed("term", name), name, "left")
+                .withColumn("fitted_price", F.expr("fitted_price + coalesce(weight, 0)"))
+                .drop("weight")
+            )
+        return LinearFit(rows.select("id", "price", "fitted_price"), weights, intercept, scale)
+
+
+def _normal_equations(standardised: DataFrame) -> DataFrame:
+    """The ``total`` of the products of every two terms that occur together, the label included.
+
+    Listings with the same levels are summed up first, so the cost per listing is constant.
+    """
+    values = ["1d", *NUMERIC_FEATURES, "label"]
+    sums = ", ".join(f"sum({one} * {other})" for one in values for other in values)
+    numbers = ", ".join(f"struct('{name}', {at})" for at, name in enumerate(values) if at)
+    terms = f"concat(array({numbers}), transform(levels, name -> struct(name col1, 0 col2)))"
+    return (
+        standardised.groupBy("levels")
+        .agg(F.expr(f"array({sums}) sums"))
+        .selectExpr("sums", f"inline({terms}) as (one, i)", f"inline({terms}) as (other, j)")
+        .groupBy("one", "other")
+        .agg(F.expr(f"sum(sums[i * {len(values)} + j]) total"))
+    )
+
+
+def _solve_elastic_net(
+    entries: pa.Table, count: float, l1: float, l2: float
+) -> tuple[dict[str, float], float]:
+    """The weights and the intercept, by proximal gradient steps down to rounding error."""
+    named = np.stack([entries["one"].to_numpy(), entries["other"].to_numpy()])
+    names, (ones, others) = np.unique(named, return_inverse=True)
+    products = entries["total"].to_numpy() / count
+    squares = np.bincount(ones, products * (ones == others))
+    # The numbers are centred already, and an indicator is its own square.
+    means = np.where(np.isin(names, [*NUMERIC_FEATURES, "label"]), 0, squares)
+    deviations = np.where(squares > means**2, np.sqrt(np.abs(squares - means**2)), np.inf)
+    is_label = names == "label"
+    # Each column adds at most 2 to the curvature of the squared error.
+    step = 1 / (2 * len({name.split("=")[0] for name in names}))
+    weights = np.zeros(len(names))
+    for _ in range(_MAX_STEPS):
+        miss = is_label - weights / deviations
+        pull = (np.bincount(ones, products * miss[others]) - means * (means @ miss)) / deviations
+        moved = np.where(is_label, 0, weights + step * pull)
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0) / (1 + step * l2)
+        weights, change = shrunk, np.abs(shrunk - weights).max()
+        if change <= 1e-15 * np.abs(weights).max():
+            break
+    weights /= deviations
+    return dict(zip(names[~is_label], weights[~is_label])), -means @ weights
 
 
 def fit_elastic_net(
-    listings: DataFrame, categorical: Sequence[str], strength: float = 1.0, mixing: float = 0.5
+    listings: DataFrame,
+    categorical: Sequence[str],
+    strength: float = 1.0,
+    mixing: float = 0.5,
+    max_entries: int = MAX_EQUATION_ENTRIES,
 ) -> LinearFit:
     """Minimise ``MSE / 2 + strength * (mixing * |w|₁ + (1 - mixing) * |w|² / 2)``.
 
-    The weights ``w`` are those of standardised features, and the price is not scaled. MLlib
-    gathers the normal equations in one pass and iterates on those, not on the listings.
+    The weights ``w`` are those of standardised features, and the price is not scaled. One
+    aggregate gives the normal equations, which are then solved to the last digits. If there are
+    too many levels for that, MLlib's optimiser takes over and gets about eight digits.
     """
     design = _Design.of(listings, categorical)
-    prices = design.statistics["price"]
+    prices, l1, l2 = design.statistics["price"], strength * mixing, strength * (1 - mixing)
+    if not prices.deviation:
+        return design.outcome({}, prices.mean)
+    equations = _normal_equations(design.standardised(prices.mean, 1.0))
+    entries = equations.limit(max_entries + 1).toArrow()
+    if len(entries) <= max_entries:
+        weights, offset = _solve_elastic_net(entries, prices.count, l1, l2)
+        return design.outcome(weights, prices.mean + offset)
     # MLlib always standardises the label. In those units, the L1 term shrinks and L2 stays.
-    unit = prices.deviation or 1.0
-    l1, l2 = strength * mixing / unit, strength * (1 - mixing)
+    l1 /= prices.deviation
     estimator = LinearRegression(
         regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2 or 1.0), tol=0.0, maxIter=1_000
     )
-    return design.fit(estimator, prices.mean, unit)
+    return design.by_mllib(estimator, prices.mean, prices.deviation)
 
 
 def fit_huber(listings: DataFrame, categorical: Sequence[str], epsilon: float = 1.35) -> LinearFit:
     """Fit weights and a scale under the Huber loss, which outlying prices cannot drag along."""
     design = _Design.of(listings, categorical)
+    prices = design.statistics["price"]
+    if not prices.deviation:
+        return design.outcome({}, prices.mean, scale=float(np.finfo(float).eps))
     # Quartiles give the optimiser a well-scaled problem however absurd some prices are.
-    low, median, high = design.rows.approxQuantile("price", [0.25, 0.5, 0.75], 0.01) or [0.0] * 3
+    low, median, high = design.rows.approxQuantile("price", [0.25, 0.5, 0.75], 0.01)
     estimator = LinearRegression(loss="huber", epsilon=epsilon, tol=1e-7, maxIter=500)
-    return design.fit(estimator, median, high - low or design.statistics["price"].deviation or 1.0)
+    return design.by_mllib(estimator, median, high - low or prices.deviation)

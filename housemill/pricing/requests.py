@@ -59,7 +59,7 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def answer(requests: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
-    """Price each request with its form's model. A bad request gets an error message instead.
+    """Price each request to the cent with its form's model, or else say what is wrong with it.
 
     ``models`` needs an entry for each known form among the requests.
     """
@@ -72,7 +72,7 @@ def answer(requests: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
     message = F.coalesce(
         F.concat(F.lit(ERROR_MESSAGE), "error"), F.concat(wording, money(F.col("prediction")))
     )
-    answers = rows.select("request_id", "form", "error", prediction.alias("prediction"))
+    answers = rows.select("request_id", "form", "error", F.round(prediction, 2).alias("prediction"))
     return answers.withColumn("message", message)
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from housemill.functions.literals import constant_array
 from housemill.functions.parsing import label_to_name, parse_decimal, parse_instant, parse_integer
 from housemill.runtime import spread
 from housemill.schemas import (
@@ -17,7 +19,6 @@ from housemill.schemas import (
     INSTANT,
     RECORD_FIELDS,
     RECORD_TYPES,
-    TEXT,
     USED_LABELS,
     column_name,
     declare,
@@ -54,15 +55,20 @@ class ShardFolder:
     leading_index: bool = True
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(written, _unquote)
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
+
+
 def read_shards(
     spark: SparkSession,
     folder: ShardFolder,
@@ -83,40 +89,27 @@ def read_shards(
         folder.path, wholetext=True, pathGlobFilter=folder.pattern, recursiveFileLookup=True
     )
     without_byte_order_mark = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    lines = files.select(
-        F.col("_metadata.file_path"),
-        F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0).alias("lines"),
-    )
-    headings = F.transform(_fields(F.get("lines", 0)), lambda name: label_to_name(_unquote(name)))
-    shift = int(folder.leading_index)
+    lines = F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0)
+    tables = files.select("_metadata.file_path", F.transform(lines, _fields).alias("lines"))
 
     def place(name: Column) -> Column:
-        found = F.array_position("headings", name).cast("int")
-        return F.when(found > 0, found - 1 + shift)
+        heading_no = F.nullifzero(F.array_position("headings", name))
+        return (heading_no if folder.leading_index else heading_no - 1).cast("int")
 
     records = (
-        lines.withColumn("headings", headings)
-        .withColumn("places", F.transform(F.lit(schema.fieldNames()), place))
-        .select("file_path", "places", F.posexplode("lines").alias("line_no", "line"))
+        tables.withColumn("headings", F.transform(F.get("lines", 0), label_to_name))
+        .withColumn("places", F.transform(constant_array(schema.names, "string"), place))
+        .select("file_path", "places", F.posexplode("lines").alias("line_no", "fields"))
         .where("line_no > 0")
-        .withColumn("fields", _fields(F.col("line")))
     )
-    in_schema_order = F.transform("places", lambda at: _unquote(F.get("fields", at)))
-    values = F.transform(in_schema_order, lambda text: F.when(~text.isin(*null_words), text))
+
+    def value(at: int, column: StructField) -> Column:
+        text = F.expr(f"get(fields, places[{at}])")
+        return _typed(F.when(~text.isin(*null_words), text), column.dataType).alias(column.name)
+
     row_no = F.get("fields", 0) if folder.leading_index else F.col("line_no") - 1
-    aligned = records.select(
-        "file_path", row_no.try_cast("bigint").alias("row_no"), values.alias("texts")
-    ).selectExpr(
-        "file_path", "row_no", *(f"texts[{at}] `{name}`" for at, name in enumerate(schema.names))
-    )
-    return aligned.withColumns(
-        {
-            field.name: _PARSERS[field.dataType](F.col(field.name))
-            if field.dataType in _PARSERS
-            else F.col(field.name).try_cast(field.dataType)
-            for field in schema
-            if field.dataType != TEXT
-        }
+    return records.select(
+        "file_path", row_no.try_cast("bigint").alias("row_no"), *starmap(value, enumerate(schema))
     )
 
 
