@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from housemill.operators.dimensions import dimension_by_first_sight
 from housemill.operators.merge import Merge, daily_additions, plan_merge, stage_listings
 from housemill.operators.pages import Site
 from housemill.operators.quality import is_too_long
-from housemill.runtime import checkpoint, stage, together, with_retries
+from housemill.runtime import checkpoint, in_parallel, stage, together, with_retries
 from housemill.schemas import LISTING_VALUES, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
 from housemill.sources.shards import ShardFolder, read_shards
@@ -52,9 +53,13 @@ def _plan_load(cleaned: DataFrame, stored: Tables, warehouse: Warehouse) -> Merg
         lambda: plan_merge(listings.where("not too_long"), stored),
         lambda: _quarantine(listings.where("too_long"), warehouse),
     )
-    if any(merge.counts.values()):
-        require_sound_keys(merge.additions, stored)
-    return merge
+    # Staged, the rows that are checked are the very rows that get written, and writing them is a
+    # plain copy that leaves little time for a load to stop halfway.
+    growing = {table: rows for table, rows in merge.additions.items() if merge.counts[table]}
+    staged = dict(zip(growing, in_parallel(warehouse.spark, stage, growing.values())))
+    if staged:
+        require_sound_keys(staged, stored)
+    return replace(merge, additions={**empty_tables(warehouse.spark), **staged})
 
 
 def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Merge:

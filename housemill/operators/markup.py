@@ -80,6 +80,7 @@ class Element(NamedTuple):
     at: int
 
     def attribute(self, wanted: str) -> str | None:
+        """The value of an attribute, or None if the element lacks it."""
         for name, *value in _ATTRIBUTE.findall(self.page.attributes[self.at]):
             if name.lower() == wanted:
                 return _decoded("".join(value))
@@ -100,6 +101,7 @@ class Element(NamedTuple):
         return "".join(map(_decoded, self.page.texts[self.at : self.page.ends[self.at]]))
 
     def children(self, tag: str) -> Iterator[Element]:
+        """The elements with the given tag that lie directly inside."""
         page, at = self.page, self.at + 1
         while at < page.ends[self.at]:
             if page.tags[at] == tag:
@@ -135,6 +137,7 @@ class Selector:
                     yield element
 
     def first(self, scope: Element | None) -> Element | None:
+        """The first match, if there is one."""
         return next(self.all(scope), None)
 
     def text(self, scope: Element | None) -> str | None:

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from housemill.functions.aggregates import first_by
 from housemill.operators.dimensions import (
     attach_keys,
     identity_name,
@@ -34,6 +35,8 @@ from housemill.schemas import (
 )
 from housemill.sources.warehouse import Tables
 
+_ARRIVAL = ("batch_date", "timestamp", "price")
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -80,11 +83,27 @@ def _match(listings: DataFrame, stored: Tables, dimension: Table) -> tuple[DataF
 def _unknown_ids(
     listings: DataFrame, stored: Tables, tie_break: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """The price and identities of the first row of each id that is not stored, and their number."""
+    """The price and identities of the first row of each id that is not stored, and their number.
+
+    Arrival nearly always settles which row is first. It does not where sorting the identities
+    up or down after it picks different rows, and only for those ids are the texts compared.
+    """
     carried = ["price", *map(identity_name, parents(FACT))]
-    first_seen = first_per_key(listings, ["id"], ["batch_date", *tie_break], carried)
-    unknown = stage(first_seen.join(stored[FACT], "id", "left_anti"))
-    return unknown, unknown.count()
+    variant = F.xxhash64(*carried)
+    picks = (first_by(F.struct(*carried), [*_ARRIVAL, way]).alias(way) for way in ("up", "down"))
+    unknown = stage(
+        listings.withColumns({"up": variant, "down": F.bitwise_not(variant)})
+        .groupBy("id")
+        .agg(*picks)
+        .join(stored[FACT], "id", "left_anti")
+        .selectExpr("id", "up.*", "up = down settled")
+    )
+    total, ties = unknown.selectExpr("count(*)", "count_if(not settled)").collect()[0]
+    first_rows = unknown.where("settled").drop("settled")
+    if ties:
+        tied = listings.join(stage(unknown.where("not settled").select("id")), "id")
+        first_rows = first_rows.union(first_per_key(tied, ["id"], [*_ARRIVAL, *tie_break], carried))
+    return first_rows, total
 
 
 def plan_merge(
@@ -93,8 +112,8 @@ def plan_merge(
     """Plan the merge of listings from :func:`stage_listings` into the ``stored`` tables.
 
     Each dimension gains the combinations it lacks, under keys that continue without gaps. The
-    fact table gains each unknown id once, as its first row by batch date and ``tie_break``.
-    Stored rows never change, so merging the same listings again adds nothing.
+    fact table gains each unknown id once, as its first row by batch date, timestamp, price and
+    then ``tie_break``. Stored rows never change, so merging the same listings again adds nothing.
 
     Of the stored tables, only identities and keys are shuffled.
     """

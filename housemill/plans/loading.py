@@ -45,7 +45,7 @@ def raw_to_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw scrapes, through cleaning and the five tables, to the property model's rows."""
     listings = stage_listings(clean(read_table(spark, data_dir, RAW_LISTINGS)))
     features = PROPERTY_FEATURES.columns
-    merge = plan_merge(listings, empty_tables(spark), tie_break=["timestamp", "price", *features])
+    merge = plan_merge(listings, empty_tables(spark), tie_break=features)
     return PROPERTY_FEATURES.rows(merge.additions).select("id", "price", *features)
 
 

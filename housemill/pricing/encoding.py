@@ -87,6 +87,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Scaler:
+        """Learn the statistics of the numeric columns and the modes of the categorical ones."""
         statistics, levels = together(
             rows.sparkSession,
             lambda: numeric_statistics(rows, numeric),
@@ -116,6 +117,7 @@ class OneHot:
     def fit(
         cls, rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_ONE_HOT_LEVELS
     ) -> OneHot:
+        """Learn the levels of those columns that have at most ``max_levels``."""
         return cls.of(common_levels(rows, columns, max_levels + 1), max_levels)
 
     @classmethod
@@ -135,6 +137,7 @@ class OneHot:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> OneHot:
+        """The slots that :meth:`save` wrote."""
         levels: dict[str, list[str]] = {}
         for row in spark.read.schema(_SLOTS).parquet(location).orderBy("slot").collect():
             levels.setdefault(row.column_name, []).append(row.level)

@@ -41,6 +41,7 @@ class PriceModel:
         return estimated.withColumnRenamed(output, name)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the preparation and the regressor into one folder."""
         # As the stage of a pipeline, the regressor records its own class for loading.
         writer = PipelineModel([self.regressor]).write().overwrite()
         together(
@@ -51,6 +52,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
+        """The model that :meth:`save` wrote."""
         preparation, pipeline = together(
             spark,
             lambda: Preparation.load(spark, folder),
@@ -88,6 +90,7 @@ class Trial:
         return cls(preparation, checkpoint(arranged))
 
     def fit(self, regressor: Regressor) -> PriceModel:
+        """Fit a regressor to the rows that are not held out."""
         if not self.preparation.row_count:
             raise NothingToLearn("There are no priced listings to fit a model to.")
         label = f"price / {self.preparation.price_unit}d label"

@@ -61,6 +61,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, normalise: bool = True) -> Preparation:
+        """Learn from listings that have an ``id``, a ``price`` and the feature columns."""
         rows = _derive(rows).withColumn("fold", draw("encoding", _ENCODING_FOLDS))
         levels = common_levels(rows, features.categorical, MAX_ONE_HOT_LEVELS + 1)
         modes = {name: found[0] for name, found in levels.items() if found}
@@ -100,6 +101,7 @@ class Preparation:
         return with_vector.select("_given.*", "features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the settings as JSON and the mean prices of levels as a table."""
         settings = {
             "scaler": asdict(self.scaler),
             "levels": self.one_hot.levels,
@@ -114,6 +116,7 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
+        """The preparation that :meth:`save` wrote."""
         saved, by_price = read_json(spark, child(folder, "settings")), None
         if "by_price" in saved:
             totals = spark.read.parquet(child(folder, "level_prices"))

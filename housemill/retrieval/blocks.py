@@ -34,6 +34,7 @@ def slabs(rows: int, width: int) -> Iterator[slice]:
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The sum of squares of each row."""
     return np.square(vectors).sum(axis=1)
 
 
@@ -51,6 +52,7 @@ def _first_of_runs(labels: np.ndarray, count: int) -> np.ndarray:
 
 
 def no_matches() -> pa.Table:
+    """An empty table of :data:`MATCH_SCHEMA`."""
     types = {"query": pa.int64(), "id": pa.int64(), "squared_distance": pa.float64()}
     return pa.schema(types).empty_table()
 

@@ -14,13 +14,14 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from housemill.sources.folders import child, locate
+from housemill.sources.folders import child, locate, size_of
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
+_TASK_BYTES = 128 << 20
 _FEWEST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 250_000
 
@@ -84,12 +85,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Let costly per-row work use every core even when it reads only a few files.
+    """Let costly per-row work use every core even when it reads only a few small files.
 
-    Large inputs have many files and pass through without a shuffle, and so do streams.
+    An input that is large enough to occupy the cores passes through without a shuffle, and so
+    does a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < cores or size_of(spark, files[0]) * len(files) > cores * _TASK_BYTES:
         return rows
     return rows.repartition(cores)
 

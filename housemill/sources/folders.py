@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def size_of(spark: SparkSession, file_url: str) -> int:
+    """The bytes in a file that ``DataFrame.inputFiles`` has named."""
+    file_system, path = locate(spark, unquote(file_url))
+    return file_system.getFileStatus(path).getLen()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = locate(spark, location)

@@ -84,6 +84,12 @@ def test_a_load_keeps_first_sightings_and_a_repeat_writes_no_file(warehouse, tmp
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_rows_that_arrive_alike_are_told_apart_by_their_values(warehouse):
+    titles = ["b", None, "a", "c"]
+    load_rows(warehouse, scrape(99), *(scrape(at, title=t) for at in range(8) for t in titles))
+    assert listings(warehouse, "title") == [*((at, "a") for at in range(8)), (99, "Flat")]
+
+
 def test_a_known_id_keeps_its_price_but_still_adds_dimension_rows(warehouse):
     load_rows(warehouse, scrape(1))
     merge = load_rows(warehouse, scrape(1, price="60,000", title="Renamed"))

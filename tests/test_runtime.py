@@ -36,6 +36,15 @@ def test_staged_rows_are_computed_once(spark):
     assert staged.collect() == staged.select("moment").collect()
 
 
+def test_only_small_inputs_are_spread(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "100% odd+name")
+    spark.range(100, numPartitions=1).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    assert runtime.spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "_TASK_BYTES", 1)
+    assert runtime.spread(rows) is rows
+
+
 def test_partitions_grow_with_the_rows(spark):
     assert runtime.partitions_for(spark, 0) == 1
     assert runtime.partitions_for(spark, 10**10) == 40_000
