@@ -52,5 +52,5 @@ def top_sellers_per_city(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price quantiles per segment and city, for judging the price bands."""
+    """Estimated price quantiles per segment and city, for setting the price bands."""
     return market.price_quantiles(_listings(spark, data_dir, "city", "subcategory", "price"))

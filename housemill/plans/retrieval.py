@@ -137,7 +137,7 @@ def build_retrieval_index(
 def retrieve_documents(
     spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, encoder: Encoder = WordEncoder()
 ) -> DataFrame:
-    """The documents nearest to each question's text, with their distances, for judging a search."""
+    """The documents nearest to each question's text, with their ranks and distances."""
     questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
     hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
     return hits.select("message_id", "rank", "id", "squared_distance", "text")

@@ -14,8 +14,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests are over before the JVM's optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
