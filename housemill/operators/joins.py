@@ -5,9 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from housemill.runtime import shuffle_partitions
+
+# A key is hot when it would fill more than this share of an average shuffle partition.
+_HOT_SHARE = 0.125
+
+# Fewer rows than this are never worth another copy of a looked-up row.
+_FEWEST_ROWS_PER_SALT = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the columns of a table that has one row per key. Null keys match each other.
@@ -26,6 +34,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, same_keys, how).drop("_hash", "_keys")
 
 
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each hot key, and over how many salts its rows are to be spread."""
+    pieces = shuffle_partitions(sizes.sparkSession) / _HOT_SHARE
+    rows_per_salt = F.greatest(F.sum("count") / pieces, F.lit(_FEWEST_ROWS_PER_SALT))
+    counted = sizes.groupBy(F.xxhash64(*keys).alias("_hot")).agg(F.sum("count").alias("count"))
+    salts = F.ceil(F.col("count") / sizes.agg(rows_per_salt).scalar())
+    return counted.select("_hot", salts.alias("_salts")).where("_salts > 1")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that splits hot keys itself, whatever the session's skew settings.
+
+    The rows of a hot key are dealt over salts by a hash of ``spread_by``, and the table's rows
+    for that key are copied to each salt. Only the hashes of the hot keys are broadcast, and there
+    cannot be more than eight of them per shuffle partition.
+
+    The keys are counted from ``rows``, which should be cheap to read again. A caller that has
+    the counts passes them as ``sizes``: the key columns and ``count``.
+    """
+    counts = rows.select(*keys, F.lit(1).alias("count")) if sizes is None else sizes
+    hot = F.broadcast(_hot_keys(counts, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, aligned by column name, with null where a part lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

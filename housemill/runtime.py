@@ -9,6 +9,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,10 @@ MAX_PARALLEL_ACTIONS = 8
 _TASK_BYTES = 128 << 20
 _FEWEST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 250_000
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The tables that the innermost open ScratchScope has to remove.
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 log = logging.getLogger(__name__)
 
@@ -71,19 +76,61 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table that lasts until the application ends.
+    """Compute rows once into a scratch table in the shared folder.
 
+    The table lasts until the enclosing :class:`ScratchScope` ends, or else the application.
     Unlike with a checkpoint, each reader takes only its columns, and Spark plans later joins
     from the table's true size.
     """
+    return _stage_for(_scoped_tables.get(), rows)
+
+
+def _stage_for(scope: list[str] | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
+    if scope is not None:
+        scope.append(folder)
     rows.write.parquet(folder)
-    file_system, path = locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if scope is None:
+        file_system, path = locate(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class ScratchScope:
+    """A block of work that gives back its scratch space.
+
+    The tables staged inside it are removed when it ends, also on failure, and each action frees
+    its shuffle files as soon as it is done. Rows that must outlive it go through :meth:`result`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> ScratchScope:
+        self._outer, self._tables = _scoped_tables.get(), []
+        _scoped_tables.set(self._tables)
+        self._freed_before = self._spark.conf.get(_FREE_SHUFFLE_FILES)
+        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        return self
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Stage rows on behalf of whatever encloses this scope."""
+        return _stage_for(self._outer, rows)
+
+    def __exit__(self, *failure: object) -> None:
+        _scoped_tables.set(self._outer)
+        self._spark.conf.set(_FREE_SHUFFLE_FILES, self._freed_before)
+        for folder in self._tables:
+            file_system, path = locate(self._spark, folder)
+            file_system.delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Let costly per-row work use every core even when it reads only a few small files.
 
@@ -116,9 +163,12 @@ def for_many_passes(rows: DataFrame) -> DataFrame:
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, in the caller's job group."""
+    """Run independent Spark actions side by side, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 
