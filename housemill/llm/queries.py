@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housemill.llm.corpus import DOCUMENTS, PAGES
+from housemill.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from housemill.llm.decontamination import find_contamination
 from housemill.llm.exact_dedup import exact_duplicates
+from housemill.llm.near_dedup import near_duplicates
 from housemill.llm.packing import pack
+from housemill.llm.personal_data import KINDS, find_personal_data
+from housemill.llm.quality import learn_quality
+from housemill.llm.substring_dedup import remove_copied_words
+from housemill.llm.suffix_dedup import remove_repeated_bytes
+from housemill.llm.toxicity import score_toxicity, train_toxicity
 from housemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from housemill.sources.tables import read_table
 
@@ -20,20 +27,56 @@ SITE_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+_SPAN_TOTAL = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a row's label is kept from training. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a CRC-32 in place of their token ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
-    return pack(read_table(spark, sf_dir, DOCUMENTS)).select(
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    return piece_checksums(pack(read_table(spark, sf_dir, DOCUMENTS)))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed."""
+    return remove_repeated_bytes(read_table(spark, sf_dir, DOCUMENTS)).selectExpr(
         "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
+        "n_bytes",
+        f"{_SPAN_TOTAL} n_removed",
+        "bigint(size(spans)) n_spans",
+        "sha2(kept, 256) kept_sha256",
     )
 
 
+def copied_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when runs of 50 words from earlier documents are removed."""
+    return remove_copied_words(read_table(spark, sf_dir, DOCUMENTS)).selectExpr(
+        "doc_id", "n_words", f"{_SPAN_TOTAL} n_removed", "sha2(text, 256) kept_sha256"
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned from the good ones outside a held-out third."""
+    held_out = _held_out(3, 1)
+    trusted = read_table(spark, sf_dir, LABELS).where(~held_out & (F.col("quality") == 1))
+    _, scores = learn_quality(read_table(spark, sf_dir, DOCUMENTS), trusted)
+    return _predictions(scores, held_out)
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts equal but for the case of A-Z. The largest id stays."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
@@ -54,3 +97,43 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("soft_terms").alias("n_soft"),
         "soft_weight",
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels outside a held-out fifth."""
+    docs, held_out = read_table(spark, sf_dir, DOCUMENTS), _held_out(5, 0)
+    model = train_toxicity(docs, read_table(spark, sf_dir, LABELS).where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, sf_dir, table) for table in (DOCUMENTS, BENCHMARK))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(hits)) n_hit",
+        "bigint(size(items)) n_items",
+        "sha2(array_join(items, ','), 256) items_sha256",
+        "size(hits) > 0 contaminated",
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's seed spans of personal data, counted and digested, and all its spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, sf_dir, DOCUMENTS))
+    return found.withColumn("seeds", F.expr("filter(spans, s -> s.seed)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(seeds, s -> s.kind = '{kind}'))) n_{kind}" for kind in KINDS),
+        f"sha2({listed('seeds')}, 256) base_sha256",
+        f"{listed('spans')} spans",
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named after the smallest id in it."""
+    return near_duplicates(read_table(spark, sf_dir, DOCUMENTS)).drop("row_key")

@@ -94,7 +94,7 @@ def vocabulary_hits(url: Column, vocabulary: Vocabulary) -> Column:
     """A struct of the distinct ``strict_terms`` and ``soft_terms``, and their ``soft_weight``."""
     strict, soft = frozenset(vocabulary.strict), dict(vocabulary.soft)
 
-    @F.arrow_udf(_HITS, F.ArrowUDFType.SCALAR_ITER)
+    @F.arrow_udf(_HITS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
         for term in strict | soft.keys():
