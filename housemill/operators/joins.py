@@ -17,6 +17,15 @@ _HOT_SHARE = 0.125
 _FEWEST_ROWS_PER_SALT = 32
 
 
+def _packed(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table with its keys packed into one struct, and the condition for joining rows to it."""
+    listed = ", ".join(f"`{name}`" for name in keys)
+    keyed = table.selectExpr(
+        f"xxhash64({listed}) _hash", f"struct({listed}) _keys", f"* except ({listed})"
+    )
+    return keyed, F.expr(f"xxhash64({listed}) = _hash and struct({listed}) = _keys")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the columns of a table that has one row per key. Null keys match each other.
 
@@ -26,14 +35,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     sides an exchange of their own, and is null-safe as well. A hash of the keys goes first,
     because numbers sort much faster than structs.
     """
-    listed = ", ".join(f"`{name}`" for name in keys)
-    keyed = table.selectExpr(
-        f"xxhash64({listed}) _hash", f"struct({listed}) _keys", f"* except ({listed})"
-    )
-    same_keys = F.expr(f"xxhash64({listed}) = _hash and struct({listed}) = _keys")
+    keyed, same_keys = _packed(table, keys)
     return rows.join(keyed, same_keys, how).drop("_hash", "_keys")
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the optimiser's size for a table is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each hot key, and over how many salts its rows are to be spread."""
     pieces = shuffle_partitions(sizes.sparkSession) / _HOT_SHARE
@@ -55,11 +67,14 @@ def salted_lookup(
 
     The rows of a hot key are dealt over salts by a hash of ``spread_by``, and the table's rows
     for that key are copied to each salt. Only the hashes of the hot keys are broadcast, and there
-    cannot be more than eight of them per shuffle partition.
+    cannot be more than eight of them per shuffle partition. A table that Spark will broadcast
+    anyway needs no salt, because then the rows never move.
 
     The keys are counted from ``rows``, which should be cheap to read again. A caller that has
     the counts passes them as ``sizes``: the key columns and ``count``.
     """
+    if _will_be_broadcast(_packed(table, keys)[0]):
+        return lookup(rows, table, keys, how)
     counts = rows.select(*keys, F.lit(1).alias("count")) if sizes is None else sizes
     hot = F.broadcast(_hot_keys(counts, keys))
     salts = F.coalesce("_salts", F.lit(1))
