@@ -19,10 +19,11 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housemill.llm.arrays import blocks, list_column, with_columns
+from housemill.llm.arrays import blocks, list_column, scramble, with_columns
 from housemill.llm.corpus import bodies, utf8
 from housemill.llm.sentences import Sentences
 from housemill.llm.string_kernel import Landmarks
@@ -40,8 +41,8 @@ _TOXIC_SENTENCES_PER_TEXT = 3
 _CUE_PRECISION = 0.95
 _CUE_EVIDENCE = 4.5
 
-# What a toxic text still counts for the next cue once one cue explains it.
-_EXPLAINED_WEIGHT = 0.3
+# What all toxic texts with the same cues still count, together, for a further cue.
+_EXPLAINED_WEIGHT = 0.6
 
 # The slope of the logistic curve that turns a margin into a score.
 _STEEPNESS = 3.0
@@ -146,8 +147,8 @@ def _list_candidates(
 def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[bytes]:
     """The words that explain the toxic texts, chosen greedily.
 
-    A text that is explained counts less from then on, so the other words of an often copied
-    toxic text do not become cues.
+    Texts that the same cues explain count as less than one from then on, so the other words of
+    an often copied toxic text do not become cues.
     """
     if_toxic = math.log(_CUE_PRECISION / toxic_share)
     if_clean = math.log((1 - _CUE_PRECISION) / (1 - toxic_share))
@@ -160,15 +161,18 @@ def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: in
     lists = sample.where("toxic").mapInArrow(lister, "candidates array<int>").toArrow()[0]
     lists = lists.combine_chunks()
     text, word = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    unexplained, cues = np.ones(len(lists)), []
+    explanation, cues = np.zeros(len(lists), np.uint64), []
     while len(cues) < min(most, len(words)):
-        gains = (np.bincount(word, unexplained[text], len(words)) * if_toxic + against).round(6)
+        _, kind, sharing = np.unique(explanation, return_inverse=True, return_counts=True)
+        weight = np.where(explanation == 0, 1, _EXPLAINED_WEIGHT / sharing[kind])
+        gains = (np.bincount(word, weight[text], len(words)) * if_toxic + against).round(6)
         cue = int(gains.argmax())
         if cues and gains[cue] < _CUE_EVIDENCE:
             break
         cues.append(words[cue])
         against[cue] = -np.inf
-        unexplained[text[word == cue]] *= _EXPLAINED_WEIGHT
+        explained = text[word == cue]
+        explanation[explained] = scramble(explanation[explained] + len(cues))
     return cues
 
 
@@ -187,6 +191,11 @@ def _look_alikes(vocabulary: DataFrame, cues: list[bytes], count: int) -> list[b
     return measured.orderBy(danger.desc(), "word").limit(count).toArrow()["word"].to_pylist()
 
 
+def _sentence_rows(toxic: np.ndarray, kernel: np.ndarray) -> pa.RecordBatch:
+    rows = list_column(kernel.astype(np.float32).ravel(), [kernel.shape[1]] * len(kernel))
+    return pa.record_batch({"toxic": toxic, "kernel": rows})
+
+
 def _label_sentences(
     model: ToxicityModel, cues: frozenset[bytes], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -207,9 +216,22 @@ def _label_sentences(
         for some in np.array_split(chosen, range(256, len(chosen), 256)) if len(chosen) else ():
             sizes = sentences.sizes[some]
             by_word = model.landmarks.kernel(sentences.words_of(some))
-            summed = np.add.reduceat(by_word, np.cumsum(sizes) - sizes).astype(np.float32)
-            kernel = list_column(summed.ravel(), [summed.shape[1]] * len(some))
-            yield pa.record_batch({"toxic": toxic[some], "kernel": kernel})
+            yield _sentence_rows(toxic[some], np.add.reduceat(by_word, np.cumsum(sizes) - sizes))
+
+
+def _disguised_cues(landmarks: Landmarks, cues: list[bytes]) -> pa.Table:
+    """Toxic sentences of one cue with a foreign character in it.
+
+    They make the machine as tolerant as the language allows: a disguise is left out if a harmless
+    landmark resembles the cue as much as it does.
+    """
+    rivals = landmarks.kernel(landmarks.words[len(cues) :]).max(0, initial=0)
+    rows = []
+    for number, cue in enumerate(cues):
+        disguises = landmarks.kernel([cue[:at] + b"?" + cue[at:] for at in range(1, len(cue))])
+        rows.append(disguises[disguises[:, number] > rivals[number]])
+    kernel = np.concatenate(rows)
+    return pa.table(_sentence_rows(np.ones(len(kernel), bool), kernel))
 
 
 def _fit_machine(landmarks: Landmarks, sentences: pa.Table, cost: float) -> ToxicityModel:
@@ -217,7 +239,7 @@ def _fit_machine(landmarks: Landmarks, sentences: pa.Table, cost: float) -> Toxi
 
     See Keerthi and DeCoste, "A Modified Finite Newton Method for Linear SVMs", 2005.
     """
-    kernel = sentences["kernel"].combine_chunks().flatten().to_numpy().reshape(len(sentences), -1)
+    kernel = pc.list_flatten(sentences["kernel"]).to_numpy().reshape(len(sentences), -1)
     signs = np.where(sentences["toxic"].to_numpy(), 1.0, -1.0)
     nystrom = landmarks.nystrom_map()
 
@@ -264,18 +286,19 @@ def train_toxicity(
 
         landmarks = Landmarks(cues + _look_alikes(vocabulary, cues, training.landmarks - len(cues)))
         is_cue = np.arange(len(landmarks.words)) < len(cues)
-        model, labelled = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0), []
+        model = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0)
+        labelled = _disguised_cues(landmarks, cues)
         for texts in [sample, *[sample.where("not toxic")] * training.mining_rounds]:
             labeller = partial(_label_sentences, model, frozenset(cues))
             found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
-            labelled = [pa.concat_tables([*labelled, found]).combine_chunks()]
-            model = _fit_machine(landmarks, labelled[0], training.cost)
+            labelled = pa.concat_tables([labelled, found.cast(labelled.schema)]).combine_chunks()
+            model = _fit_machine(landmarks, labelled, training.cost)
         return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and :meth:`~ToxicityModel.score`, whatever its id or other columns."""
-    return spread(docs.select("doc_id", "text")).select("doc_id", model.score("text").alias("score"))
+    return spread(docs).select("doc_id", model.score("text").alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
