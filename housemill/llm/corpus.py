@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
@@ -18,6 +18,18 @@ LABELS = Table(
 BENCHMARK = Table("benchmark", declare(["item_id", "text"], item_id=BIGINT))
 PAGES = Table("pages", declare(["page_id", "url", "html"], page_id=BIGINT))
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB of text at a time, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default of 64 MB is
+    more than a small executor has to spare. Results do not depend on the size.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, with null as empty."""
@@ -30,6 +42,7 @@ def bodies(docs: DataFrame, *others: Column) -> DataFrame:
     Ids cannot identify rows, since they may be null or repeated. The key stands for id and text
     together, so only rows that no operator could tell apart share one.
     """
+    use_small_batches(docs.sparkSession)
     plain = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("body"), *others)
     return plain.withColumn("row_key", fingerprint(["doc_id", "body"]))
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housemill.llm.arrays import blocks, list_column, scramble, with_columns
-from housemill.llm.corpus import bodies, utf8
+from housemill.llm.corpus import bodies, use_small_batches, utf8
 from housemill.llm.sentences import Sentences
 from housemill.llm.string_kernel import Landmarks
 from housemill.operators.joins import stack
@@ -298,9 +298,11 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and :meth:`~ToxicityModel.score`, whatever its id or other columns."""
+    use_small_batches(docs.sparkSession)
     return spread(docs).select("doc_id", model.score("text").alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows without a toxic sentence, with all their columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score("text") < THRESHOLD)
