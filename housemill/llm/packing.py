@@ -24,9 +24,11 @@ from housemill.llm.corpus import bodies
 from housemill.llm.tokens import TextEncoder, read_tokenizer
 from housemill.runtime import spread
 
-_ID_BYTES = 4
 _BINS_PER_GROUP = 1 << 32
 
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+_ENCODED_BYTES = 12 << 20
+
 # A row costs a group about as much memory as this many bytes of text, even if it is empty.
 _ROW_BYTES = 128
 
@@ -74,7 +76,7 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 def _narrowed(ids: np.ndarray) -> bytes:
     """Ids in two bytes each if that suffices, which halves the shuffle for most vocabularies."""
-    return (ids.astype("<u2") if ids.max() < 1 << 16 else ids).tobytes()
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
 
 
 def _widened(ids: bytes, length: int) -> bytes:
@@ -85,16 +87,14 @@ def _cut(
     tokenizer: str, packing: Packing, groups: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(tokenizer)
-    end = packing.end_id.to_bytes(_ID_BYTES, "little")
     # Each repetition of a row draws a group of its own, so no row can overfill one.
     seen: Counter[bytes] = Counter()
-    for rows, texts in blocks(batches):
-        encoded = encoder.encode([text.decode(errors="replace") for text in texts])
+    for rows, texts in blocks(batches, _ENCODED_BYTES):
         cuts = []
-        for row, (key, packed) in enumerate(zip(rows["row_key"].to_pylist(), encoded)):
+        for row, (key, ids) in enumerate(zip(rows["row_key"].to_pylist(), encoder.encode(texts))):
             seen[key] += 1
             group = xxhash.xxh3_64_intdigest(key + seen[key].to_bytes(8), packing.seed) % groups
-            ids = np.frombuffer(packed + end, "<u4")
+            ids = np.append(ids, np.uint32(packing.end_id))
             for start in range(0, len(ids), packing.capacity):
                 piece = ids[start : start + packing.capacity]
                 cuts.append((row, group, start, len(piece), len(ids), _narrowed(piece)))

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Sequence
-from itertools import chain, filterfalse
+from itertools import pairwise
+from string import ascii_letters, digits
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\w)")
+# ASCII letters and digits, and the UTF-8 lead bytes that no white space has.
+_WORD_STARTS = (ascii_letters + digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# What a task's memory of encoded words may take, and roughly what Python adds to each entry.
-_MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 130
+_WORDS_PER_LINE = 50
+_LINES_PER_CALL = 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,52 +31,80 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a letter or digit always starts a token, whatever precedes it."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes that each id stands for, if a space before a word always starts a token."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    plain_additions = all(
+        token.content.isascii()
+        and not (token.lstrip or token.rstrip or token.content[0].isalnum() or " " in token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or re.search(r"^\w| ", token.content) for token in added)
-    )
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and plain_additions
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
+def _spaces_before_words(data: bytes) -> np.ndarray:
+    """Whether each byte, and the end, is a space that a word follows."""
+    starts_word = bytes(byte in _WORD_STARTS for byte in range(256))
+    following = np.frombuffer((data + b"  ").translate(starts_word), bool)[1:]
+    return (np.frombuffer(data + b" ", np.uint8) == ord(" ")) & following
 
 
 class TextEncoder:
     """Gives the tokenizer's own ids, without added special tokens, padding or truncation.
 
-    Where the tokenizer allows it, each distinct word goes through it once and is then
-    remembered, which is several times faster on natural text.
+    Where the tokenizer allows it, only the distinct words of the texts go through it, which is
+    several times faster on natural text.
     """
 
     def __init__(self, definition: str):
+        # Spark has given the other cores to other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _encodes_words_apart(self._tokenizer)
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        if not self._by_word:
-            return self._encode_whole(texts)
-        parts = [_SPACE_BEFORE_WORD.split(text) for text in texts]
-        openings = self._encode_whole([words.pop(0) for words in parts])
-        self._remember(parts)
-        recall = self._memo.__getitem__
-        return [first + b"".join(map(recall, words)) for first, words in zip(openings, parts)]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _remember(self, parts: list[list[str]]) -> None:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = list(set(filterfalse(self._memo.__contains__, chain.from_iterable(parts))))
-        encoded = self._encode_whole([" " + word for word in new])
-        self._memo.update(zip(new, encoded))
-        self._memo_bytes += _ENTRY_OVERHEAD * len(new) + sum(map(len, chain(new, encoded)))
+        self._sizes = _token_sizes(self._tokenizer)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text. Bytes that are not UTF-8 count as replacement characters."""
+        if self._sizes is None:
+            return self._encode_each(texts)
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = _spaces_before_words(data)
+        is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, ends)]
+        return np.split(ids.values.to_numpy(), bounds[1:-1])
+
+    def _encode_each(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        ids = []
+        for start in range(0, len(texts), _LINES_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[start : start + _LINES_PER_CALL]]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words to a line, and take the ids apart again by their sizes."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        data = words.buffers()[2].to_pybytes()[: offsets[-1]]
+        opens_line = ~_spaces_before_words(data)[offsets]
+        opens_line[::_WORDS_PER_LINE] = True
+        lines = [data[start:end] for start, end in pairwise(offsets[opens_line].tolist())]
+        ids = np.concatenate([np.empty(0, np.uint32), *self._encode_each(lines)])
+        bounds = np.searchsorted(np.cumsum(self._sizes[ids]), offsets, "right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
