@@ -151,8 +151,8 @@ def _minimise(total: Summer, mixture: np.ndarray, penalty: float) -> np.ndarray:
     """The weights with the least ``positive + max(0, negative)`` risk plus penalty.
 
     The rows of ``mixture`` make the two risks from the three losses. The sum is convex but has a
-    kink where the negative risk is zero, so each Newton step gives that risk the weight between
-    0 and 1 that promises most, and is halved until the risk really falls.
+    kink where the negative risk is zero. So a Newton step heeds that risk only as far as it takes
+    to bring it down to zero, and is halved until the sum really falls.
     """
 
     def expand(weights: np.ndarray) -> np.ndarray:
@@ -161,14 +161,21 @@ def _minimise(total: Summer, mixture: np.ndarray, penalty: float) -> np.ndarray:
         risks[0] += penalty / 2 * shifted.T @ shifted
         return risks
 
+    def after(risks: np.ndarray, step: np.ndarray) -> np.ndarray:
+        return risks @ np.r_[1, step] @ np.r_[1, step]
+
     def risk_after(risks: np.ndarray, step: np.ndarray) -> float:
-        positive, negative = risks @ np.r_[1, step] @ np.r_[1, step]
+        positive, negative = after(risks, step)
         return positive + max(0.0, negative)
 
     def newton_step(risks: np.ndarray) -> np.ndarray:
-        blends = (risks[0] + share * risks[1] for share in np.linspace(0, 1, 501))
-        steps = (np.linalg.solve(blend[1:, 1:], -blend[0, 1:]) for blend in blends)
-        return min(steps, key=partial(risk_after, risks))
+        too_little, enough = 0.0, 1.0
+        while enough - too_little > 1e-12:
+            heed = (too_little + enough) / 2
+            blend = risks[0] + heed * risks[1]
+            step = np.linalg.solve(blend[1:, 1:], -blend[0, 1:])
+            too_little, enough = (heed, enough) if after(risks, step)[1] > 0 else (too_little, heed)
+        return step
 
     weights = stay = np.zeros(_FEATURES)
     risks = expand(weights)
