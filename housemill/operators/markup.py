@@ -8,6 +8,7 @@ building a tree with ``html.parser``.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -22,7 +23,6 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_LIST_TAGS = frozenset(("li", "ul", "ol"))
 
 
 def _decoded(text: str) -> str:
@@ -40,13 +40,13 @@ def _element_ends(tags: list[str]) -> list[int]:
     one before. What is never ended reaches to the end of the page.
     """
     ends, opened = [len(tags)] * len(tags), [0]
+    # The open elements of each name, so that no tag has to search all that are open.
+    named: defaultdict[str, list[int]] = defaultdict(lambda: [0])
 
     def close(name: str, at: int) -> None:
-        for depth in range(len(opened) - 1, 0, -1):
-            if tags[opened[depth]] == name:
-                while len(opened) > depth:
-                    ends[opened.pop()] = at
-                return
+        start = named[name][-1]
+        while start and opened[-1] >= start:
+            ends[named[tags[opened.pop()]].pop()] = at
 
     for at, tag in enumerate(tags[1:], 1):
         if tag[:1] == "/":
@@ -54,16 +54,14 @@ def _element_ends(tags: list[str]) -> list[int]:
         elif not tag or tag in _VOID_TAGS:
             ends[at] = at
         else:
-            if tag == "p" == tags[opened[-1]] or tag == "li" == _innermost_list(tags, opened):
+            in_item = tag == "li" and named["li"][-1] > max(named["ul"][-1], named["ol"][-1])
+            if in_item or tag == "p" == tags[opened[-1]]:
                 close(tag, at)
             opened.append(at)
+            named[tag].append(at)
     return ends
 
 
-def _innermost_list(tags: list[str], opened: list[int]) -> str | None:
-    return next((tags[at] for at in reversed(opened) if tags[at] in _LIST_TAGS), None)
-
-
 class _Page(NamedTuple):
     """For each tag of a page: its name, raw attributes, the text after it and where it ends."""
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from html.parser import HTMLParser
@@ -235,3 +236,11 @@ def test_pending_fetches_match_brute_force(spark, rough_dir):
             expected.append((day, link, cards, len(tried), status, retry_at))
     found = rows_of(scraping.pending_detail_fetches(spark, rough_dir))
     assert expected and sorted(tuple(row.values()) for row in found) == sorted(expected)
+
+
+@pytest.mark.parametrize("broken", ["<b></i>", "<b><li>", "<ul><b></li>"])
+def test_a_megabyte_of_unmatched_tags_takes_linear_time(broken):
+    markup = "<b>" * 100_000 + broken * (700_000 // len(broken)) + "<h1>found</h1>"
+    started = time.process_time()
+    assert Selector("h1").text(parse_page(markup)) == "found"
+    assert time.process_time() - started < 5
