@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from housemill.functions.vectors import is_usable
-from housemill.retrieval import answers, cells, documents, prompts, search
+from housemill.jobs.index import index_chunks, index_listings
+from housemill.retrieval import cells, documents, prompts, search
 from housemill.retrieval.encoders import Encoder, WordEncoder
 from housemill.retrieval.index import SearchIndex, refresh_plan
 from housemill.retrieval.prompts import PROMPT_COLUMNS, PromptTemplate
@@ -31,7 +32,7 @@ def _listing_index(
     spark: SparkSession, data_dir: str, encoder: Encoder, folder: str | None = None
 ) -> SearchIndex:
     folder = folder or scratch_folder(spark, "index")
-    return SearchIndex.build(listing_documents(spark, data_dir), folder, encoder)
+    return index_listings(Warehouse(spark, data_dir), folder, encoder)
 
 
 def listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,16 @@ def similar_listings_approx(
     return search.ranked(found, "id", "similar_id")
 
 
+def serve_stored_search_index(
+    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, output: str | None = None
+) -> DataFrame:
+    """Store the listing vectors in cells, and answer every question from the reopened index."""
+    folder = output_path(spark, output, "cells")
+    search.StoredCellIndex.write(_usable_vectors(spark, data_dir), folder)
+    questions = _encoded_questions(spark, data_dir)
+    return search.StoredCellIndex.open(spark, folder).serve(questions, "message_id", count)
+
+
 def cluster_listing_vectors(
     spark: SparkSession,
     data_dir: str,
@@ -166,8 +177,8 @@ def conversational_retrieval(
     output: str | None = None,
 ) -> DataFrame:
     """The chunks of labelled documents that are nearest to each question and its history."""
-    entries = documents.full_document_chunks(Warehouse(spark, data_dir).tables())
-    index = SearchIndex.build(entries, output or scratch_folder(spark, "index"), encoder)
+    folder = output or scratch_folder(spark, "index")
+    index = index_chunks(Warehouse(spark, data_dir), folder, encoder)
     return index.search(history_queries(spark, data_dir), "message_id", "query", count).selectExpr(
         "message_id",
         "rank",
@@ -176,19 +187,3 @@ def conversational_retrieval(
         "text chunk",
         "sqrt(squared_distance) distance",
     )
-
-
-def generate_chat_answers(
-    spark: SparkSession,
-    data_dir: str,
-    responder: answers.Responder = answers.QuotingResponder(),
-    encoder: Encoder = WordEncoder(),
-    output: str | None = None,
-) -> DataFrame:
-    """Write an answer to every chat question.
-
-    Pass a ``ModelResponder`` to use a language model. The default only quotes the best listing.
-    """
-    index = _listing_index(spark, data_dir, encoder)
-    answered = answers.answer_messages(read_table(spark, data_dir, CHAT_MESSAGES), index, responder)
-    return write_table(answered, output_path(spark, output, "answers"))

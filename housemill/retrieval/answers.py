@@ -1,10 +1,9 @@
-"""Answers a chat log in bulk: rewrite each question, retrieve listings, then generate."""
+"""Answers a chat log in bulk with a caller's language model: rewrite, retrieve, then generate."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
@@ -18,16 +17,6 @@ from housemill.runtime import checkpoint
 from housemill.schemas import TEXT
 
 
-class Responder(Protocol):
-    """The two steps of a chat answer that produce new text."""
-
-    def rewrite(self, conversation: Column) -> Column:
-        """A search query that stands alone, for a conversation that ends in a follow-up."""
-
-    def answer(self, prompt: Column, documents: Column) -> Column:
-        """The reply to a prompt that was built from an array of documents."""
-
-
 @dataclass(frozen=True)
 class ModelResponder:
     """A caller's language model, run in batches on the executors.
@@ -41,35 +30,19 @@ class ModelResponder:
     rewrite_request: str = "Restate the user's last message as one self-contained search query."
 
     def rewrite(self, conversation: Column) -> Column:
-        return self._complete(F.concat(conversation, F.lit(f"\n{self.rewrite_request}")))
-
-    def answer(self, prompt: Column, documents: Column) -> Column:
-        return self._complete(prompt)
+        """A search query that stands alone, for a conversation that ends in a follow-up."""
+        return self.complete(F.concat(conversation, F.lit(f"\n{self.rewrite_request}")))
 
-    def _complete(self, prompt: Column) -> Column:
+    def complete(self, prompt: Column) -> Column:
+        """The model's reply to a prompt."""
         complete = predict_batch_udf(self.load_model, return_type=TEXT, batch_size=self.batch_size)
         return complete(prompt)
 
 
-class QuotingResponder:
-    """The offline stand-in for a language model. It generates nothing and only quotes.
-
-    It searches for what the user has said so far, and replies with the best listing's document.
-    """
-
-    def rewrite(self, conversation: Column) -> Column:
-        replies_and_labels = r"(?s)(?:\A|\n)(?:assistant: .*?(?=\nuser: |\z)|user: )"
-        return F.trim(F.regexp_replace(conversation, replies_and_labels, " "))
-
-    def answer(self, prompt: Column, documents: Column) -> Column:
-        quote = F.concat(F.lit("The closest listing is: "), F.get(documents, 0))
-        return F.coalesce(quote, F.lit("There are no listings yet."))
-
-
 def answer_messages(
     messages: DataFrame,
     index: SearchIndex,
-    responder: Responder = QuotingResponder(),
+    responder: ModelResponder,
     count: int = NEIGHBOURS,
     template: PromptTemplate = PromptTemplate(),
 ) -> DataFrame:
@@ -84,7 +57,7 @@ def answer_messages(
     rewritten = following.withColumn("search_query", responder.rewrite(F.col("query")))
     questions = checkpoint(opening.unionByName(rewritten).drop("query"))
     hits = index.search(questions, "message_id", "search_query", count)
-    answer = responder.answer(F.col("prompt"), F.col("documents")).alias("answer")
+    answer = responder.complete(F.col("prompt")).alias("answer")
     return assemble_prompts(questions, hits, template).select(
         "message_id", "conv_id", "turn", "search_query", "listing_ids", answer
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,11 @@ import pyarrow as pa
 # No intermediate matrix has more entries than this.
 _MATRIX_ENTRIES = 1 << 21
 
-MATCH_SCHEMA = "query bigint, id bigint, squared_distance double"
+# Far more than the share of two squared lengths by which a rough distance can be off.
+_ROUNDING = 1e-12
+
+# K-means stops once a step gains less than this share of the total squared distance.
+_SETTLED = 0.01
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -27,6 +31,11 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def as_column(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of :func:`as_matrix`."""
+    return as_lists(matrix.ravel(), np.full(*matrix.shape))
+
+
 def slabs(rows: int, width: int) -> Iterator[slice]:
     """Slices of ``rows`` that each keep a matrix of the given width within bounds."""
     step = max(1, _MATRIX_ENTRIES // width)
@@ -38,12 +47,60 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors).sum(axis=1)
 
 
-def rough_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances from one matrix product: fast, but wrong in the last digits."""
-    distances = (-2 * left) @ right.T
-    distances += squared_lengths(right)
-    distances += squared_lengths(left)[:, None]
-    return distances
+def rough_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances from one matrix product, and the most by which each can be off."""
+    lengths = np.einsum("ij,ij->i", left, left)[:, None] + squared_lengths(right)
+    return lengths + left @ (-2 * right.T), _ROUNDING * lengths
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre."""
+    middle = centres.mean(axis=0)
+    offsets = centres - middle
+    head_start = squared_lengths(offsets) / 2 + offsets @ middle
+    parts = slabs(len(vectors), len(centres))
+    return np.concatenate([(head_start - vectors[at] @ offsets.T).argmin(axis=1) for at in parts])
+
+
+def distances_to(vectors: np.ndarray, others: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The squared distance of each vector from the one of ``others`` that ``which`` names."""
+    parts = slabs(*vectors.shape)
+    return np.concatenate([squared_lengths(vectors[at] - others[which[at]]) for at in parts])
+
+
+def k_means(vectors: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` centres of weighted vectors: k-means++ in a few rounds, then Lloyd's steps."""
+    chance = np.random.default_rng(seed)
+    centres = vectors[[chance.choice(len(vectors), p=weights / weights.sum())]]
+    costs = weights * squared_lengths(vectors - centres)
+    while len(centres) < count and costs.any():
+        odds = costs / costs.sum()
+        draws = min(count // 8 or 1, count - len(centres), np.count_nonzero(odds))
+        drawn = np.unique(vectors[chance.choice(len(vectors), draws, False, odds)], axis=0)
+        from_drawn = distances_to(vectors, drawn, nearest_centres(vectors, drawn))
+        centres, costs = np.concatenate([centres, drawn]), np.minimum(costs, weights * from_drawn)
+
+    total = costs.sum()
+    while True:
+        cells = nearest_centres(vectors, centres)
+        members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
+        sizes = np.array([weights[at].sum() for at in members.values()])
+        shifts = np.array([weights[at] @ (vectors[at] - centres[c]) for c, at in members.items()])
+        centres = centres[list(members)] + shifts / sizes[:, None]
+        gain = (squared_lengths(shifts) / sizes).sum()
+        if gain <= _SETTLED * total or not total:
+            return centres
+        total = max(total - gain, 0)
+
+
+def distance_bounds(
+    asked: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Squared distances from queries to centres, and the least and most to the centres' members."""
+    distances, error = rough_distances(asked, centres)
+    nearest = np.maximum(np.sqrt(np.maximum(distances - error, 0)) - radii, 0)
+    farthest = np.sqrt(distances + error) + radii
+    return distances, np.square(nearest), np.square(farthest) * (1 + _ROUNDING)
 
 
 def _first_of_runs(labels: np.ndarray, count: int) -> np.ndarray:
@@ -51,73 +108,60 @@ def _first_of_runs(labels: np.ndarray, count: int) -> np.ndarray:
     return np.append(np.ones(min(count, len(labels)), bool), labels[count:] != labels[:-count])
 
 
-def no_matches() -> pa.Table:
-    """An empty table of :data:`MATCH_SCHEMA`."""
-    types = {"query": pa.int64(), "id": pa.int64(), "squared_distance": pa.float64()}
-    return pa.schema(types).empty_table()
-
-
-def best_matches(matches: pa.Table, count: int) -> pa.Table:
-    """Each query's ``count`` nearest matches, ties to the lower id."""
-    order = [(name, "ascending") for name in ("query", "squared_distance", "id")]
-    ranked = matches.sort_by(order)
-    return ranked.filter(_first_of_runs(ranked["query"].to_numpy(), count))
-
-
-def first_copies(vectors: np.ndarray) -> np.ndarray:
-    """For each row of a matrix, the number of the first row that equals it."""
-    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-    _, firsts, contents = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return firsts[contents]
-
-
-def _without_surplus_copies(corpus: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors with at most ``count`` copies of a vector; later ones lose every tie."""
-    ids, vectors = corpus["id"].to_numpy(), as_matrix(corpus["embedding"])
-    contents = first_copies(vectors)
-    order = np.lexsort((ids, contents))
-    kept = order[_first_of_runs(contents[order], count)]
-    return ids[kept], vectors[kept]
-
-
-def _shortlists(
-    asked: np.ndarray, vectors: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of row numbers that include every query's ``count`` nearest vectors.
-
-    One single-precision product of ``[-2q, 1]`` and ``[v, |v|²]`` orders the vectors for each
-    query. The cutoff is widened by the most that its rounding can be off.
-    """
-    middle = vectors.mean(axis=0)
-    asked, vectors = asked - middle, vectors - middle
-    unit = max(np.abs(asked).max(), np.abs(vectors).max()) or 1.0
-    asked, vectors = asked / unit, vectors / unit
-    left = np.column_stack([-2 * asked, np.ones(len(asked))]).astype(np.float32)
-    right = np.column_stack([vectors, squared_lengths(vectors)]).astype(np.float32)
-    error = 10 * (left.shape[1] + 2) * np.finfo(np.float32).eps
-    last = min(count, len(vectors)) - 1
-    for slab in slabs(len(asked), len(vectors)):
-        rough = left[slab] @ right.T
-        cutoff = np.partition(rough, last, axis=1)[:, last]
-        cutoff += error * (squared_lengths(asked[slab]) + np.abs(cutoff) + 1e-30)
-        rows, columns = np.divmod(np.flatnonzero(rough <= cutoff[:, None]), len(vectors))
-        yield rows + slab.start, columns
-
-
-def match_block(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
-    """Each query's ``count`` nearest vectors in a block of the corpus.
-
-    Shortlisted pairs are measured directly in double precision, so that a pair has the same
-    distance in whichever block it meets, and ties are real ties.
-    """
-    if not len(queries) or not len(corpus):
-        return no_matches()
-    keys, asked = queries["query"].to_numpy(), as_matrix(queries["embedding"])
-    ids, vectors = _without_surplus_copies(corpus, count)
-    found = []
-    for rows, columns in _shortlists(asked, vectors, count):
-        parts = slabs(len(rows), vectors.shape[1])
-        exact = [squared_lengths(asked[rows[at]] - vectors[columns[at]]) for at in parts]
-        pairs = {"query": keys[rows], "id": ids[columns], "squared_distance": np.concatenate(exact)}
-        found.append(best_matches(pa.table(pairs), count))
-    return pa.concat_tables(found)
+class Shelf:
+    """Vectors that one task holds, divided into ``cells``, each given as its row numbers."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: Sequence[np.ndarray]):
+        self.ids, self.vectors, self.cells = ids, vectors, cells
+        self.pairs_compared = 0
+
+    def floors(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's nearest cell, and a floor under its squared distance to each cell's members.
+
+        Along the line from the nearest cell's centre to another's, the query lies at some point
+        and the other cell's members begin at some point. They are at least the gap apart.
+        """
+        centres = np.array([self.vectors[at].mean(axis=0) for at in self.cells])
+        home = nearest_centres(asked, centres)
+        along, lengths = asked @ centres.T, np.sqrt(squared_lengths(asked))
+        sizes = np.sqrt(squared_lengths(centres))
+        apart = np.sqrt(sum(rough_distances(centres, centres))) + np.finfo(float).tiny
+        at_home, floors = along[np.arange(len(asked)), home], np.empty_like(along)
+        for cell, at in enumerate(self.cells):
+            members = self.vectors[at] @ centres.T
+            begin = (members[:, [cell]] - members).min(axis=0)
+            longest = np.sqrt(squared_lengths(self.vectors[at]).max())
+            error = _ROUNDING * (lengths + longest) * (sizes[home] + sizes[cell])
+            gap = begin[home] - (along[:, cell] - at_home) - error
+            floors[:, cell] = np.square(np.maximum(gap, 0) / apart[cell, home])
+        return home, floors
+
+    def search(
+        self, asked: np.ndarray, home: np.ndarray, floors: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and squared distance of each query's ``count`` nearest vectors.
+
+        A query starts in its ``home`` cell, and then skips every cell whose floor lies beyond what
+        it has found. Shortlisted pairs are measured directly, so that a pair has the same distance
+        in whichever task it meets, and ties are real ties.
+        """
+        best = np.full((len(asked), count), np.finfo(float).max)
+        shortlist = []
+        for at_home in (True, False):
+            for cell, members in enumerate(self.cells):
+                visitors = np.flatnonzero(((home == cell) == at_home) & (floors[:, cell] <= best[:, -1]))
+                for rows in (visitors[at] for at in slabs(len(visitors), len(members))):
+                    distances, error = rough_distances(asked[rows], self.vectors[members])
+                    self.pairs_compared += distances.size
+                    best[rows] = np.sort(np.hstack([best[rows], distances + error]))[:, :count]
+                    distances -= error
+                    row, column = np.nonzero(distances <= best[rows, -1:])
+                    shortlist.append((rows[row], members[column], distances[row, column]))
+
+        rows, columns, least = map(np.concatenate, zip(*shortlist))
+        rows, columns = (each[least <= best[rows, -1]] for each in (rows, columns))
+        parts = slabs(len(rows), asked.shape[1])
+        exact = np.concatenate([distances_to(asked[rows[at]], self.vectors, columns[at]) for at in parts])
+        order = np.lexsort((self.ids[columns], exact, rows))
+        kept = order[_first_of_runs(rows[order], count)]
+        return rows[kept], self.ids[columns[kept]], exact[kept]

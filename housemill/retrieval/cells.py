@@ -1,60 +1,180 @@
-"""Groups vectors into k-means cells, so that a search can visit only a few of them."""
+"""Groups vectors by k-means, so that a search can visit only a few of the groups.
+
+One scheme serves every size, and it learns from all vectors. A node of the tree is split by
+k-means with a bounded fan-out until it fits a task. Such a node is a *shelf*, and the task that
+holds it divides it into small *cells*. All centres are tables, so none of this is collected.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housemill.retrieval.blocks import as_lists, as_matrix, rough_distances, slabs, squared_lengths
-from housemill.runtime import checkpoint, partitions_for
+from housemill.operators.joins import lookup
+from housemill.retrieval.blocks import (
+    as_column,
+    as_matrix,
+    distances_to,
+    k_means,
+    nearest_centres,
+    squared_lengths,
+)
+from housemill.runtime import stage
 
 SEED = 123
 
-# Centres are learned from about this many vectors. All vectors are then assigned to them.
-_SAMPLE_PER_CELL = 64
-_SMALLEST_SAMPLE = 10_000
+_CENTRES = (
+    "node bigint, id bigint, embedding array<double>, weight double, wanted bigint, count bigint"
+)
 
 
-def learn_centres(vectors: DataFrame, size: int, cells: int, **settings: object) -> np.ndarray:
-    """Up to ``cells`` centres, by k-means on a repeatable sample of the ``size`` vectors."""
-    if not size:
-        return np.empty((0, 0))
-    # The block solver fails when there are fewer distinct vectors than cells.
-    kmeans = KMeans(k=max(cells, 2), solver="row", **settings)
-    wanted = max(_SMALLEST_SAMPLE, _SAMPLE_PER_CELL * cells)
-    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(size)) < wanted)
-    # MLlib seeds by partition and position, so a layout by id makes its result repeatable.
-    partitions = partitions_for(vectors.sparkSession, min(size, wanted))
-    arranged = sample.repartition(partitions, "id").sortWithinPartitions("id")
-    model = kmeans.fit(checkpoint(arranged.select(array_to_vector("embedding").alias("features"))))
-    return np.array(model.clusterCenters()[:cells])
+@dataclass(frozen=True)
+class Layout:
+    """How many vectors a shelf may hold and a cell should, and how many queries a task takes.
 
+    At 384 dimensions, a full shelf is 30 MB.
+    """
 
-def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = slabs(len(vectors), len(centres))
-    return np.concatenate([rough_distances(vectors[at], centres).argmin(axis=1) for at in parts])
+    shelf_rows: int = 20_000
+    cell_rows: int = 48
+    fan_out: int = 64
+    lane_rows: int = 2_000
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.fan_out <= self.shelf_rows / 2:
+            raise ValueError("The fan-out must lie between 2 and half the rows of a shelf.")
 
-def with_cell(
-    vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = None
+
+def in_tiles(
+    visitors: DataFrame,
+    held: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    layout: Layout,
 ) -> DataFrame:
+    """Run ``work`` on the visitors of each ``node`` and the bounded rows that it holds.
+
+    A popular node's visitors are dealt by ``id`` into lanes, and each lane gets the held rows.
+    """
+    lanes = visitors.groupBy("node").agg(F.ceil(F.count("*") / layout.lane_rows).alias("lanes"))
+    sides = ((visitors, "pmod(xxhash64(id), lanes)"), (held, "explode(sequence(0, lanes - 1))"))
+    dealt, copied = (
+        lookup(rows, lanes, ["node"], "inner")
+        .selectExpr(*rows.columns, f"{lane} lane")
+        .groupBy("node", "lane")
+        for rows, lane in sides
+    )
+    return dealt.cogroup(copied).applyInArrow(work, schema)
+
+
+def _largest_node(points: DataFrame) -> int:
+    return points.groupBy("node").count().agg(F.max("count")).collect()[0][0] or 0
+
+
+def _fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = SEED) -> DataFrame:
+    """For each ``node``, the ``wanted`` number of centres of all its points, at most the fan-out.
+
+    Each task reduces a shelf's worth of points to weighted centres, and those are reduced again
+    until one task holds a node's (Guha and others, "Clustering Data Streams", 2000).
+    """
+
+    def reduce(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        node, most, count = (tile[name][0].as_py() for name in ("node", "wanted", "count"))
+        vectors, weights = as_matrix(tile["embedding"]), tile["weight"].to_numpy()
+        centres = k_means(vectors, weights, most, seed)
+        weights = np.bincount(nearest_centres(vectors, centres), weights, len(centres))
+        size = np.count_nonzero(weights)
+        return pa.table(
+            {
+                "node": np.full(size, node),
+                "id": tile["id"][:size],
+                "embedding": as_column(centres[weights > 0]),
+                "weight": weights[weights > 0],
+                "wanted": np.full(size, most),
+                "count": np.full(size, math.ceil(count / layout.shelf_rows) * most),
+            }
+        )
+
+    sizes = points.groupBy("node").count().withColumn("wanted", wanted.cast("bigint"))
+    rows = lookup(points.withColumn("weight", F.lit(1.0)), sizes, ["node"], "inner")
+    remaining = _largest_node(points)
+    while True:
+        tile = F.pmod(F.xxhash64("id", "count"), F.ceil(F.col("count") / layout.shelf_rows))
+        rows = rows.withColumn("tile", tile).groupBy("node", "tile").applyInArrow(reduce, _CENTRES)
+        if remaining <= layout.shelf_rows:
+            return rows.select("node", "id", "embedding")
+        remaining = math.ceil(remaining / layout.shelf_rows) * layout.fan_out
+
+
+def _split(points: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """One more level: the points in their new nodes, and each parent ``node``'s children.
+
+    A child has an ``id``, its centre as ``embedding``, and its members' ``radius`` and ``size``.
+    """
+    wanted = F.least(F.ceil(2 * F.col("count") / layout.shelf_rows), F.lit(layout.fan_out))
+    centres = stage(_fit_centres(points, wanted, layout))
+
+    def assign(members: pa.Table, children: pa.Table) -> pa.Table:
+        if not len(members):
+            return pa.table({})
+        children = children.sort_by("id")
+        vectors, origins = as_matrix(members["embedding"]), as_matrix(children["embedding"])
+        child = nearest_centres(vectors, origins)
+        placed = members.select(["id", "embedding"]).append_column("node", children["id"].take(child))
+        return placed.append_column("radius", [np.sqrt(distances_to(vectors, origins, child))])
+
+    schema = f"{points.select('id', 'embedding').schema.toDDL()}, node bigint, radius double"
+    placed = stage(in_tiles(points, centres, assign, schema, layout))
+    extents = placed.groupBy(F.col("node").alias("id")).agg(
+        F.max("radius").alias("radius"), F.count("*").alias("size")
+    )
+    return placed.drop("radius"), stage(centres.join(extents, "id"))
+
+
+def grow_tree(points: DataFrame, layout: Layout, copies: int) -> tuple[list[DataFrame], DataFrame]:
+    """The levels above the shelves, and what the shelves hold.
+
+    ``points`` have a root ``node``, a unique ``id`` and an ``embedding`` that at most ``copies`` of
+    them share. On a shelf, each has its ``cell`` too, and a row without an id is a cell's centre.
+    """
+    levels = []
+    while _largest_node(points) > max(layout.shelf_rows, copies):
+        points, children = _split(points, layout)
+        levels.append(children)
+
+    def divide(shelf: pa.Table) -> pa.Table:
+        shelf = shelf.select(["node", "id", "embedding"]).sort_by("id")
+        vectors = as_matrix(shelf["embedding"])
+        centres = k_means(vectors, np.ones(len(shelf)), math.ceil(len(shelf) / layout.cell_rows), SEED)
+        used, first, cell = np.unique(nearest_centres(vectors, centres), True, True)
+        # A cell is named after its lowest id.
+        names = shelf["id"].take(first)
+        origins = as_column(centres[used]).cast(shelf["embedding"].type)
+        headings = pa.table({"node": shelf["node"][: len(used)], "embedding": origins, "cell": names})
+        members = shelf.append_column("cell", names.take(cell))
+        return pa.concat_tables([members, headings], promote_options="default")
+
+    vector = points.schema["embedding"].dataType.simpleString()
+    schema = f"node bigint, id bigint, embedding {vector}, cell bigint"
+    return levels, stage(points.groupBy("node").applyInArrow(divide, schema))
+
+
+def _with_cell(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """Add the ``cell`` of the nearest centre and the ``squared_distance`` from the cell's mean."""
-    origins = centres if means is None else means
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             matrix = as_matrix(batch["embedding"])
-            cells = _nearest_centres(matrix, centres)
-            distances = pa.array(squared_lengths(matrix - origins[cells]))
+            cells = nearest_centres(matrix, centres)
             placed = batch.append_column("cell", pa.array(cells, pa.int32()))
-            yield placed.append_column("squared_distance", distances)
+            yield placed.append_column("squared_distance", pa.array(distances_to(matrix, means, cells)))
 
     schema = "id bigint, embedding array<float>, cell int, squared_distance double"
     return vectors.select("id", "embedding").mapInArrow(place, schema)
@@ -67,7 +187,7 @@ def _lloyd_step(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
         totals = np.zeros((len(centres), centres.shape[1] + 2))
         for batch in filter(len, batches):
             matrix = as_matrix(batch["embedding"])
-            cells = _nearest_centres(matrix, centres)
+            cells = nearest_centres(matrix, centres)
             offsets = matrix - centres[cells]
             figures = np.column_stack([np.ones(len(cells)), squared_lengths(offsets), offsets])
             np.add.at(totals, cells, figures)
@@ -91,67 +211,19 @@ class Clustering:
 def cluster(
     vectors: DataFrame, cells: int, seed: int = SEED, tolerance: float = 0.002
 ) -> Clustering:
-    """Group vectors into at most ``cells`` compact cells.
+    """Group vectors into at most ``cells`` compact cells, without a tree.
 
-    A sample gives the starting centres. Passes over all vectors then refine them, until moving
-    every vector to its nearest centre would gain less than ``tolerance`` of the total distance.
+    Passes over all vectors refine the centres, until moving every vector to its nearest centre
+    would gain less than ``tolerance`` of the total distance.
     """
-    centres = learn_centres(vectors, vectors.count(), cells, seed=seed, maxIter=15)
+    layout = Layout(shelf_rows=max(Layout.shelf_rows, 2 * cells), fan_out=max(cells, 2))
+    fitted = _fit_centres(vectors.selectExpr("0L node", "id", "embedding"), F.lit(cells), layout, seed)
+    centres = as_matrix(fitted.toArrow().sort_by("id")["embedding"])
     if not len(centres):
-        return Clustering(with_cell(vectors, centres), centres)
+        return Clustering(_with_cell(vectors, centres, centres), centres)
     means, _, total = _lloyd_step(vectors, centres)
     while True:
         next_means, after_moving, next_total = _lloyd_step(vectors, means)
         if after_moving >= (1 - tolerance) * total:
-            return Clustering(with_cell(vectors, centres, means), means)
+            return Clustering(_with_cell(vectors, centres, means), means)
         centres, means, total = means, next_means, next_total
-
-
-def _choose_cells(
-    centres: np.ndarray, occupied: np.ndarray, choose: Callable[..., np.ndarray], *inputs: Column
-) -> Column:
-    """The ``occupied`` cells that ``choose`` marks, given a query's distances to their centres."""
-    if not len(occupied):
-        return F.array().cast("array<int>")
-    candidates = centres[occupied]
-
-    @F.arrow_udf("array<int>")
-    def cells(*columns: pa.Array) -> pa.Array:
-        embedding, *others = columns
-        lists = []
-        for at in slabs(len(embedding), len(candidates)):
-            distances = rough_distances(as_matrix(embedding[at]), candidates)
-            marked = choose(distances, *(each[at].to_numpy() for each in others))
-            lists.append(as_lists(occupied[np.nonzero(marked)[1]], marked.sum(axis=1)))
-        return pa.concat_arrays(lists)
-
-    return cells("embedding", *inputs)
-
-
-def nearest_cells(centres: np.ndarray, occupied: np.ndarray, count: int) -> Column:
-    """The ``count`` occupied cells whose centres are nearest to a row's ``embedding``."""
-    last = min(count, len(occupied)) - 1
-
-    def choose(distances: np.ndarray) -> np.ndarray:
-        return distances <= np.partition(distances, last, axis=1)[:, [last]]
-
-    return _choose_cells(centres, occupied, choose)
-
-
-def cells_within_reach(centres: np.ndarray, occupied: np.ndarray, reach: Column) -> Column:
-    """Every occupied cell that can hold a vector within the squared distance ``reach``.
-
-    A cell lies wholly beyond the plane halfway between its centre and the query's own, so a
-    query that is farther than its reach from that plane cannot find anything in the cell.
-    """
-    candidates = centres[occupied]
-    rounding = 1e-9 * squared_lengths(candidates)
-
-    def choose(distances: np.ndarray, squared_reach: np.ndarray) -> np.ndarray:
-        own = distances.argmin(axis=1)
-        slack = rounding + rounding[own, None] + 1e-9 * np.abs(distances)
-        centre_gaps = rough_distances(candidates[own], candidates) + slack
-        lead = distances - distances.min(axis=1, keepdims=True)
-        return lead <= 2 * np.sqrt(centre_gaps * squared_reach[:, None]) + slack
-
-    return _choose_cells(centres, occupied, choose, reach)

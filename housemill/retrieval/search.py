@@ -1,166 +1,279 @@
 """Nearest-neighbour search between two tables of vectors, without a cross join.
 
 Queries have a bigint key and an ``embedding``; the corpus has ``id`` and ``embedding``. All
-vectors must be complete and equally long. A result has the key and ``neighbours``, an array of
-``(squared_distance, id)`` that is sorted nearest first, ties to the lower id.
+vectors must be complete and equally long. If both have a bigint ``section``, a query searches only
+its own. A result has the key and ``neighbours``, an array of ``(squared_distance, id)`` that is
+sorted nearest first, ties to the lower id.
+
+The plan is the same for any number of queries. They descend the tree of :mod:`.cells`, and each
+travels once to every shelf that it needs, however many of the shelf's cells it searches there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from housemill.functions.identity import fingerprint
-from housemill.operators.joins import lookup, stack
+from housemill.operators.joins import lookup, salted_lookup
 from housemill.operators.ordering import top_per_key
-from housemill.retrieval import blocks, cells
-from housemill.runtime import spread, stage
+from housemill.retrieval import blocks
+from housemill.retrieval.cells import Layout, grow_tree, in_tiles
+from housemill.runtime import ScratchScope, in_parallel, stage, together
+from housemill.sources.folders import child
+from housemill.sources.settings import read_json, write_json
+from housemill.sources.versions import current_version, new_version
 
 NEIGHBOURS = 5
 
-# Rough cells are good enough to route searches.
-_KMEANS = {"seed": cells.SEED, "initMode": "random", "maxIter": 8}
+# A scan is given no longer list of shelves or cells to pick. The join then picks them alone.
+_MOST_LISTED = 50_000
 
+_HITS = "array<struct<squared_distance: double, id: bigint, cell: bigint>>"
+_STEPS = "id bigint, node bigint, distance double, floor double, reach double"
 
-@dataclass(frozen=True)
-class Limits:
-    """Bounds on what a task holds. At 384 dimensions, each comes to between 30 and 50 MB."""
 
-    broadcast_queries: int = 20_000
-    broadcast_centres: int = 16_384
-    tile_rows: int = 20_000
-    # Cells hold about √n vectors, until that would be more than this.
-    cell_rows: int = 4_096
+def _keyed(vectors: DataFrame, key: str) -> DataFrame:
+    """``id``, ``embedding``, the root ``node``, and a ``content`` that stands for the last two."""
+    root = "section" if "section" in vectors.columns else "0L"
+    rooted = vectors.selectExpr(f"{key} id", "embedding", f"{root} node")
+    return rooted.withColumn("content", fingerprint(["node", "embedding"]))
 
 
-def _content() -> Column:
-    """Stands for a vector in sorts and joins, which are slow on arrays."""
-    return fingerprint(["embedding"]).alias("content")
+def _lowest_copies(keyed: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, the ``count`` with the lowest ids. The others lose every tie."""
+    return top_per_key(keyed, ["content"], ["id"], count).drop("rank")
 
 
-def _lowest_copies(vectors: DataFrame, key: str, count: int) -> DataFrame:
-    """Of equal vectors, the ``count`` with the lowest keys, as ``id`` and ``embedding``."""
-    keyed = vectors.select(F.col(key).alias("id"), "embedding", _content())
-    return top_per_key(keyed, ["content"], ["id"], count).select("id", "embedding")
+def _distinct(queries: DataFrame, key: str) -> DataFrame:
+    return stage(_lowest_copies(_keyed(queries, key), 1))
 
 
 def _for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
     """Hand the result for each distinct vector to all queries that have it."""
-    answers = found.select(_content(), "neighbours")
-    return lookup(queries.select(key, _content()), answers, ["content"], "inner").drop("content")
-
-
-def _gather(matches: DataFrame, count: int) -> DataFrame:
-    """Merge the matches that each block found into every ``query``'s ``neighbours``."""
-    order = ["squared_distance", "id"]
-    nearest_first = F.sort_array(F.collect_list(F.struct(*order))).alias("neighbours")
-    return top_per_key(matches, ["query"], order, count).groupBy("query").agg(nearest_first)
+    asking = _keyed(queries, key).selectExpr(f"id {key}", "content")
+    return lookup(asking, found, ["content"], "inner").drop("content")
+
+
+def _search_tile(asked: pa.Table, held: pa.Table, count: int) -> pa.Table:
+    """Each query's best ``hits`` on a shelf: in its ``cells`` if it names some, or else in all."""
+    if not len(asked) or not len(held):
+        return pa.table({})
+    held = held.sort_by("id")
+    ids, cells = held["id"].to_numpy(), held["cell"].to_numpy()
+    names, vectors = np.unique(cells), blocks.as_matrix(asked["embedding"])
+    members = [np.flatnonzero(cells == name) for name in names]
+    shelf = blocks.Shelf(ids, blocks.as_matrix(held["embedding"]), members)
+    if "cells" in asked.column_names:
+        chosen = asked["cells"].combine_chunks()
+        floors = np.full((len(asked), len(names)), np.inf)
+        floors[chosen.value_parent_indices(), np.searchsorted(names, chosen.flatten())] = 0
+        home = floors.argmin(axis=1)
+    else:
+        home, floors = shelf.floors(vectors)
+    rows, found, distances = shelf.search(vectors, home, floors, count)
+    fields = [distances, found, cells[np.searchsorted(ids, found)]]
+    hits = pa.StructArray.from_arrays(fields, ["squared_distance", "id", "cell"])
+    return asked.select(["content"]).append_column("hits", blocks.as_lists(hits, np.bincount(rows)))
 
 
-def _search_cells(routed: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """Add to each query the nearest members of its ``cells``.
+@dataclass(frozen=True)
+class CellIndex:
+    """A corpus in k-means cells, ready for any number of searches.
 
-    A full cell is cut into parts and a popular one into lanes. A query joins one lane of every
-    part, and a member one part of every lane, so they meet in exactly one tile of bounded size.
+    ``members`` and the cells' ``centres`` have their shelf as ``node``, and a ``cell``.
     """
-    routed = stage(routed)
-    visits = routed.selectExpr("id query", "embedding", "explode(cells) cell")
-    grid = stage(
-        stack([visits, members])
-        .groupBy("cell")
-        .agg(
-            F.ceil(F.count("id") / tile_rows).alias("parts"),
-            F.ceil(F.count("query") / tile_rows).alias("lanes"),
-        )
-        .where("parts > 0 and lanes > 0")
-    )
 
-    def tiled(rows: DataFrame, key: str, one: str, every: str) -> GroupedData:
-        placed = lookup(rows, grid, ["cell"], "inner").selectExpr(
-            key,
-            "embedding",
-            "cell",
-            f"pmod(hash({key}), {one}s) {one}",
-            f"explode(sequence(0, {every}s - 1)) {every}",
-        )
-        return placed.groupBy("cell", "part", "lane")
+    levels: Sequence[DataFrame]
+    centres: DataFrame
+    members: DataFrame
+    layout: Layout
 
-    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        return blocks.match_block(asked, held, count)
+    @classmethod
+    def build(cls, corpus: DataFrame, count: int, layout: Layout = Layout()) -> CellIndex:
+        """An index in scratch space, for searches of up to ``count`` neighbours."""
+        contenders = stage(_lowest_copies(_keyed(corpus, "id"), count).drop("content"))
+        levels, shelves = grow_tree(contenders, layout, count)
+        return cls(levels, shelves.where("id is null").drop("id"), shelves.dropna(subset="id"), layout)
+
+    def nearest(self, queries: DataFrame, key: str, count: int = NEIGHBOURS) -> DataFrame:
+        """The exact nearest neighbours of every query."""
+        return _for_all_copies(queries, key, self._exact(_distinct(queries, key), count))
+
+    def _exact(self, distinct: DataFrame, count: int) -> DataFrame:
+        return _as_neighbours(self._search(self._descend(distinct, count, exact=True), count))
+
+    def _approximate(self, distinct: DataFrame, count: int, probes: int | None) -> DataFrame:
+        return _as_neighbours(self._search(self._route(distinct, count, probes), count))
+
+    def _descend(self, distinct: DataFrame, count: int, exact: bool) -> DataFrame:
+        """One row per query and shelf to visit, with the shelf's ``rank`` by distance.
+
+        A node is passed over if another one surely holds ``count`` nearer vectors. An approximate
+        search also keeps only a beam of the nearest nodes, which widens with their number.
+        """
+        visits = distinct.withColumn("rank", F.lit(1))
+        for children in self.levels:
+            beam = None if exact else max(count, children.count().bit_length() + 2)
+            steps = _step_down(visits, children, count, beam, self.layout)
+            reach = F.min("reach").over(Window.partitionBy("id"))
+            rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "node"))
+            kept = steps.withColumn("reach", reach).where("floor <= reach").withColumn("rank", rank)
+            kept = kept.where(f"rank <= {beam}") if beam else kept
+            visits = stage(kept.select("id", "node", "rank").join(distinct.drop("node"), "id"))
+        return visits
+
+    def _route(self, distinct: DataFrame, count: int, probes: int | None) -> DataFrame:
+        """Add to each visit of a shelf the nearest ``cells`` there, fewer on farther shelves."""
+        # With at least as many cells as neighbours, no query is left short.
+        probes = probes or math.ceil(1.25 * math.sqrt(self.centres.count()))
+
+        def choose(asked: pa.Table, centres: pa.Table) -> pa.Table:
+            if not len(asked) or not len(centres):
+                return pa.table({})
+            centres = centres.sort_by("cell")
+            matrices = (blocks.as_matrix(rows["embedding"]) for rows in (asked, centres))
+            order = np.argsort(blocks.rough_distances(*matrices)[0], axis=1, kind="stable")
+            wanted = np.maximum(np.ceil(probes / asked["rank"].to_numpy()), count)
+            chosen = np.arange(len(centres)) < wanted[:, None]
+            cells = blocks.as_lists(centres["cell"].to_numpy()[order[chosen]], chosen.sum(axis=1))
+            return asked.drop_columns(["rank", "lane"]).append_column("cells", cells)
+
+        visits = self._descend(distinct, count, exact=False)
+        schema = f"{visits.drop('rank').schema.toDDL()}, cells array<bigint>"
+        return stage(in_tiles(visits, self.centres, choose, schema, self.layout))
+
+    def _contenders(self, visits: DataFrame, count: int) -> DataFrame:
+        """The members that the visits could find."""
+        return self.members
+
+    def _search(self, visits: DataFrame, count: int) -> DataFrame:
+        def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return _search_tile(asked, held, count)
+
+        held = self._contenders(visits, count)
+        found = in_tiles(visits, held, search, f"content binary, hits {_HITS}", self.layout)
+        hits = found.select("content", F.inline("hits"))
+        best = top_per_key(hits, ["content"], ["squared_distance", "id"], count)
+        in_order = F.sort_array(F.collect_list(F.struct("squared_distance", "id", "cell")))
+        return best.groupBy("content").agg(in_order.alias("hits"))
+
+
+def _as_neighbours(found: DataFrame) -> DataFrame:
+    return found.selectExpr("content", "transform(hits, h -> (h.squared_distance, h.id)) neighbours")
+
+
+def _step_down(
+    visits: DataFrame, children: DataFrame, count: int, beam: int | None, layout: Layout
+) -> DataFrame:
+    """The children that each query may need, with its ``reach``, which holds ``count`` vectors."""
+
+    def measure(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        if not len(asked) or not len(nodes):
+            return pa.table({})
+        matrices = (blocks.as_matrix(rows["embedding"]) for rows in (asked, nodes))
+        distances, floors, ceilings = blocks.distance_bounds(*matrices, nodes["radius"].to_numpy())
+        reach = np.where(nodes["size"].to_numpy() >= count, ceilings, np.inf).min(axis=1)
+        needed = floors <= reach[:, None]
+        if beam:
+            cutoff = np.sort(np.where(needed, distances, np.inf))[:, :beam][:, -1:]
+            needed &= distances <= cutoff
+        rows, columns = np.nonzero(needed)
+        return pa.table(
+            {
+                "id": asked["id"].take(rows),
+                "node": nodes["id"].take(columns),
+                "distance": distances[needed],
+                "floor": floors[needed],
+                "reach": reach[rows],
+            }
+        )
 
-    tiles = tiled(visits, "query", "lane", "part").cogroup(tiled(members, "id", "part", "lane"))
-    found = _gather(tiles.applyInArrow(search_tile, blocks.MATCH_SCHEMA), count)
-    return routed.drop("cells").join(found.withColumnRenamed("query", "id"), "id")
+    return in_tiles(visits.select("node", "id", "embedding"), children, measure, _STEPS, layout)
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """A corpus in which every vector is in the cell of its nearest broadcast centre."""
-
-    members: DataFrame
-    centres: np.ndarray
-    occupied: np.ndarray
+class StoredCellIndex(CellIndex):
+    """An index in a folder. It holds every vector, and each of its centres has a ``size``."""
 
     @classmethod
-    def of(cls, corpus: DataFrame, size: int, wanted: int) -> _Cells:
-        centres = cells.learn_centres(corpus, size, wanted, **_KMEANS)
-        members = stage(cells.with_cell(corpus, centres).drop("squared_distance"))
-        occupied = members.select("cell").distinct().toArrow()["cell"].to_numpy()
-        return cls(members, centres, np.sort(occupied))
-
-    def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        return queries.withColumn("cells", cells.nearest_cells(self.centres, self.occupied, probes))
+    def write(cls, corpus: DataFrame, folder: str, layout: Layout = Layout()) -> None:
+        """Build an index from all of a corpus, and make it the one that the folder serves."""
+        spark = corpus.sparkSession
+        with ScratchScope(spark), new_version(spark, folder) as version:
+            keyed = stage(_keyed(corpus, "id").drop("node"))
+            index = CellIndex.build(corpus, 1, layout)
+            places = index.members.drop("embedding").join(keyed.drop("embedding"), "id").drop("id")
+            members = stage(salted_lookup(keyed, places, ["content"], ["id"]))
+            sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+            tables = {f"level-{depth}": level for depth, level in enumerate(index.levels)}
+            tables["centres"] = index.centres.join(sizes, "cell")
+            in_parallel(spark, lambda name: tables[name].write.parquet(child(version, name)), tables)
+            # A scan can skip a shelf by its folder, and a few cells at a time by their row group.
+            writer = members.hint("rebalance", "node").sortWithinPartitions("node", "cell").write
+            writer.option("parquet.block.row.count.limit", 4 * layout.cell_rows)
+            writer.partitionBy("node").parquet(child(version, "members"))
+            settings = {"layout": asdict(layout), "levels": len(index.levels)}
+            write_json(spark, {**settings, "members": members.schema.jsonValue()}, child(version, "settings"))
 
-
-def _probe(
-    queries: DataFrame, corpus: DataFrame, count: int, probes: int | None, limits: Limits
-) -> DataFrame:
-    """Add to each query its ``neighbours`` from the ``probes`` nearest cells of a staged corpus.
-
-    When there are too many cells to broadcast their centres, a sample of the corpus serves as
-    the centres, and the nearest of those are found by this same search. The work per query thus
-    grows only with the logarithm of the corpus.
-    """
-    size = corpus.count()
-    wanted = max(math.isqrt(size), size // limits.cell_rows)
-    # With at least as many occupied cells as neighbours, no query is left short.
-    probes = max(probes or min(wanted.bit_length() + 3, 16), count)
-    if wanted <= limits.broadcast_centres:
-        grouped = _Cells.of(corpus, size, wanted)
-        members, routed = grouped.members, grouped.route(queries, probes)
-    else:
-        sample = corpus.where(F.pmod(F.xxhash64("id", F.lit(size)), F.lit(size)) < wanted)
-        centres = stage(_lowest_copies(sample, "id", 1))
-        homes = _probe(corpus, centres, 1, None, limits)
-        members = stage(homes.selectExpr("id", "embedding", "neighbours[0].id cell"))
-        nearby = _probe(queries, centres, probes, None, limits)
-        routed = nearby.selectExpr("id", "embedding", "neighbours.id cells")
-    return _search_cells(routed, members, count, limits.tile_rows)
-
-
-def _scan(queries: pa.Table, key: str, corpus: DataFrame, count: int) -> DataFrame:
-    """Search the corpus where it lies. Only each task's best matches are shuffled."""
-    spark = corpus.sparkSession
-    firsts = blocks.first_copies(blocks.as_matrix(queries["embedding"]))
-    distinct = spark.sparkContext.broadcast(queries.take(np.unique(firsts)))
-
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = blocks.no_matches()
-        for batch in batches:
-            found = blocks.match_block(distinct.value, pa.table(batch), count)
-            best = blocks.best_matches(pa.concat_tables([best, found]), count)
-        yield from best.to_batches()
-
-    vectors = spread(corpus.select("id", "embedding"))
-    found = _gather(vectors.mapInArrow(search_partition, blocks.MATCH_SCHEMA), count)
-    copies = pa.table({key: queries["query"], "query": queries["query"].take(firsts)})
-    return spark.createDataFrame(copies).join(found, "query").drop("query")
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> StoredCellIndex:
+        """The index that was last written. Searching it fits nothing and changes nothing."""
+        version = current_version(spark, folder)
+        settings = read_json(spark, child(version, "settings"))
+        names = [*(f"level-{depth}" for depth in range(settings["levels"])), "centres"]
+        *levels, centres = (spark.read.parquet(child(version, name)) for name in names)
+        reader = spark.read.schema(StructType.fromJson(settings["members"]))
+        return cls(levels, centres, reader.parquet(child(version, "members")), Layout(**settings["layout"]))
+
+    def serve(
+        self, queries: DataFrame, key: str, count: int = NEIGHBOURS, probes: int | None = None
+    ) -> DataFrame:
+        """The ranked neighbours of :func:`nearly_nearest`, each with its ``cell``.
+
+        ``visited`` lists the cells that the query searched, and ``searched`` counts their vectors.
+        """
+        visits = self._route(_distinct(queries, key), count, probes)
+        cells = visits.select("content", F.explode("cells").alias("cell"))
+        routes = (
+            lookup(cells, self.centres.select("cell", "size"), ["cell"], "inner")
+            .groupBy("content")
+            .agg(F.expr("sort_array(collect_list(cell)) visited"), F.expr("sum(size) searched"))
+        )
+        found = self._search(visits, count).join(routes, "content")
+        rows = _for_all_copies(queries, key, found).selectExpr("*", "posexplode(hits) as (at, hit)")
+        hit = (f"hit.{name}" for name in ("id", "squared_distance", "cell"))
+        return rows.selectExpr(key, "at + 1 rank", *hit, "visited", "searched")
+
+    def _contenders(self, visits: DataFrame, count: int) -> DataFrame:
+        wanted = {"node": visits.select("node")}
+        if "cells" in visits.columns:
+            wanted["cell"] = visits.select(F.explode("cells").alias("cell"))
+        members = self.members
+        for name, values in wanted.items():
+            listed = values.distinct().limit(_MOST_LISTED + 1).toArrow()[name].to_pylist()
+            if len(listed) > _MOST_LISTED:
+                members = members.join(values.distinct(), name, "left_semi")
+            else:
+                members = members.where(f"{name} in ({', '.join(map(str, listed)) or 'null'})")
+        return _lowest_copies(members, count).drop("content")
+
+
+def _prepare(
+    queries: DataFrame, key: str, corpus: DataFrame, count: int, layout: Layout
+) -> list[DataFrame | CellIndex]:
+    return together(
+        corpus.sparkSession,
+        lambda: _distinct(queries, key),
+        lambda: CellIndex.build(corpus, count, layout),
+    )
 
 
 def nearest(
@@ -168,28 +281,11 @@ def nearest(
     key: str,
     corpus: DataFrame,
     count: int = NEIGHBOURS,
-    limits: Limits = Limits(),
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """The exact nearest neighbours of every query.
-
-    Queries that are few enough are sent to the corpus. Otherwise each query first bounds its
-    reach in its nearest cells, and then searches every cell within that reach.
-    """
-    keyed = queries.select(F.col(key).alias("query"), "embedding")
-    few = keyed.limit(limits.broadcast_queries + 1).toArrow()
-    if len(few) <= limits.broadcast_queries:
-        return _scan(few, key, corpus, count)
-
-    contenders = stage(_lowest_copies(corpus, "id", count))
-    size = contenders.count()
-    grouped = _Cells.of(contenders, size, min(math.isqrt(size), limits.broadcast_centres))
-    nearby = grouped.route(_lowest_copies(queries, key, 1), count)
-    bounded = _search_cells(nearby, grouped.members, count, limits.tile_rows)
-    reach = F.expr("element_at(neighbours, -1).squared_distance")
-    reachable = cells.cells_within_reach(grouped.centres, grouped.occupied, reach).alias("cells")
-    routed = bounded.select("id", "embedding", reachable)
-    found = _search_cells(routed, grouped.members, count, limits.tile_rows)
-    return _for_all_copies(queries, key, found)
+    """The exact nearest neighbours of every query. Cells that cannot hold one are skipped."""
+    distinct, index = _prepare(queries, key, corpus, count, layout)
+    return _for_all_copies(queries, key, index._exact(distinct, count))
 
 
 def nearly_nearest(
@@ -198,19 +294,22 @@ def nearly_nearest(
     corpus: DataFrame,
     count: int = NEIGHBOURS,
     probes: int | None = None,
-    limits: Limits = Limits(),
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Every query's nearest neighbours within the ``probes`` cells that are nearest to it."""
-    contenders = stage(_lowest_copies(corpus, "id", count))
-    found = _probe(_lowest_copies(queries, key, 1), contenders, count, probes, limits)
-    return _for_all_copies(queries, key, found)
+    """Every query's nearest neighbours within the cells that are nearest to it.
+
+    It searches ``probes`` cells of its nearest shelf, half as many of the next, and so on. By
+    default that grows with the root of the number of cells.
+    """
+    distinct, index = _prepare(queries, key, corpus, count, layout)
+    return _for_all_copies(queries, key, index._approximate(distinct, count, probes))
 
 
 def most_similar(
-    corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None, limits: Limits = Limits()
+    corpus: DataFrame, count: int = NEIGHBOURS, probes: int | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Nearly the nearest other vectors of every vector in the corpus."""
-    found = nearly_nearest(corpus, "id", corpus, count + 1, probes, limits)
+    found = nearly_nearest(corpus, "id", corpus, count + 1, probes, layout)
     others = F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {count})")
     return found.withColumn("neighbours", others)
 

@@ -14,7 +14,7 @@ from housemill.streaming.landing import Sink, read_deliveries, write_delivery
 
 def track_crawl_health(fetches: DataFrame, sink: Sink) -> None:
     """Keep hourly fetch counts. There is no watermark, so a row counts however late it is."""
-    sink.keep_totals(hourly_health(fetches))
+    sink.keep_totals(hourly_health(fetches), ["hour_start"])
 
 
 def pair_cards_with_ads(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from housemill.jobs.load import load_batches
-from housemill.operators.cleaning import neighborhood_centroids
+from housemill.operators.cleaning import PLACE, neighborhood_centroids
 from housemill.operators.ordering import first_per_key
 from housemill.sources.warehouse import Warehouse
 from housemill.streaming.landing import Sink
@@ -33,4 +33,4 @@ def announce_new_ids(raw: DataFrame, sink: Sink, facts: DataFrame) -> None:
 
 def track_centroids(raw: DataFrame, sink: Sink) -> None:
     """Keep each neighborhood's mean coordinates over all scrapes so far."""
-    sink.keep_totals(neighborhood_centroids(raw))
+    sink.keep_totals(neighborhood_centroids(raw), PLACE)

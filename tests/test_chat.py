@@ -168,16 +168,23 @@ def test_a_language_model_rewrites_follow_ups_and_answers_prompts(spark, small_i
     ]
 
 
-def test_the_offline_responder_searches_for_all_that_the_user_said(spark, small_index):
-    messages = conversation(spark, "A farm?", "Or a villa\nwith pool?", "Cheaper?")
-    last = answers.answer_messages(messages, small_index).where("message_id = 2").first()
-    assert last.search_query.split() == ["A", "farm?", "Cheaper?"]
-    assert last.answer == "The closest listing is: farm near the river"
-
-
-def test_every_stored_question_is_answered(spark, rough_dir):
-    answered = retrieval.generate_chat_answers(spark, rough_dir).collect()
-    asked = sql_rows(rough_dir, retrieval_sql.HISTORY_QUERIES)
-    texts = texts_by_id(rough_dir, retrieval_sql.PLAIN_DOCUMENTS)
-    assert sorted(row.message_id for row in answered) == sorted(row["message_id"] for row in asked)
-    assert all(row.answer.endswith(texts[row.listing_ids[0]]) for row in answered)
+def test_a_refresh_encodes_only_new_and_changed_texts(spark, tmp_path):
+    def texts(*rows):
+        return spark.createDataFrame(rows, "id long, text string")
+
+    def encoder(mark):
+        return ModelEncoder(lambda: lambda batch: np.float32([[len(text), mark] for text in batch]))
+
+    SearchIndex.build(texts((1, "same"), (2, "old"), (3, "gone")), str(tmp_path), encoder(1))
+    current = texts((1, "same"), (2, "Old"), (4, "new one"))
+    actions = SearchIndex.open(spark, str(tmp_path), encoder(2)).refresh(current)
+    assert sorted(actions.collect()) == [
+        (1, "kept", [4, 1]),
+        (2, "replaced", [3, 1]),
+        (3, "removed", [4, 1]),
+        (4, "added", None),
+    ]
+    index, files = SearchIndex.open(spark, str(tmp_path), encoder(3)), set(tmp_path.rglob("*"))
+    assert dict(index.entries.select("id", "embedding").collect()) == {1: [4, 1], 2: [3, 2], 4: [7, 2]}
+    assert {row.action for row in index.refresh(current).collect()} == {"kept"}
+    assert set(tmp_path.rglob("*")) == files

@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 
 from housemill.plans import retrieval
-from housemill.retrieval import cells, search
+from housemill.retrieval import blocks, cells, search
 from housemill.schemas import CHAT_MESSAGES, LISTING_VECTORS
 from tests.support import frame, stored_rows
 
+# Small enough to give a few hundred vectors a tree of several levels, and busy nodes lanes.
+TINY = cells.Layout(shelf_rows=60, cell_rows=8, fan_out=8, lane_rows=40)
+
 
 def table(spark, vectors):
     rows = [{"id": key, "embedding": list(vector)} for key, vector in vectors.items()]
@@ -49,7 +52,7 @@ def vectors(request):
     return dict(keyed[:150]), dict(keyed[150:])
 
 
-def test_broadcast_search_is_exact(spark, vectors):
+def test_search_on_one_shelf_is_exact(spark, vectors):
     queries, corpus = vectors
     found = search.nearest(table(spark, queries), "id", table(spark, corpus), 4)
     assert neighbours(found) == brute_force(queries, corpus, 4)
@@ -57,17 +60,24 @@ def test_broadcast_search_is_exact(spark, vectors):
 
 def test_search_by_cells_is_exact_also_in_small_tiles(spark, vectors):
     queries, corpus = vectors
-    limits = search.Limits(broadcast_queries=10, tile_rows=12)
-    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 4, limits)
+    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 4, TINY)
     assert neighbours(found) == brute_force(queries, corpus, 4)
 
 
-@pytest.mark.parametrize("max_broadcast", [10, 0])
+def test_a_shelf_skips_the_cells_that_are_out_of_reach():
+    chance = np.random.default_rng(1)
+    points = np.repeat(chance.normal(size=(20, 16)), 50, axis=0) + chance.normal(0, 0.1, (1000, 16))
+    shelf = blocks.Shelf(np.arange(1000), points, np.split(np.arange(1000), 20))
+    _, ids, _ = shelf.search(points[::10], *shelf.floors(points[::10]), 3)
+    expected = brute_force(dict(enumerate(points[::10])), dict(enumerate(points)), 3)
+    assert list(ids) == [key for matches in expected.values() for _, key in matches]
+    assert shelf.pairs_compared == 100 * 50
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
-def test_a_small_corpus_is_returned_whole(spark, size, max_broadcast):
+def test_a_small_corpus_is_returned_whole(spark, size):
     queries, corpus = {1: [0.0, 0.0]}, {key: [key % 2 * 2 - 1.0, 0.0] for key in range(size)}
-    limits = search.Limits(broadcast_queries=max_broadcast)
-    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 5, limits)
+    found = search.nearest(table(spark, queries), "id", table(spark, corpus), 5)
     assert neighbours(found).get(1, []) == [(1.0, key) for key in range(size)]
 
 
@@ -97,12 +107,62 @@ def test_similar_listings_are_other_listings(spark, rough_dir):
     assert check_approximate(rows, corpus, corpus, brute_force(corpus, corpus, 6)) > 0.95
 
 
-def test_centres_that_are_too_many_to_broadcast_are_searched_themselves(spark, data_dir):
-    corpus = usable(data_dir, LISTING_VECTORS)
-    limits = search.Limits(broadcast_centres=40, cell_rows=8)
-    found = search.most_similar(table(spark, corpus), probes=16, limits=limits)
-    rows = search.ranked(found, "id", "similar_id").collect()
-    assert check_approximate(rows, corpus, corpus, brute_force(corpus, corpus, 6)) > 0.95
+@pytest.fixture(scope="module")
+def many_vectors():
+    """More vectors than a shelf holds, in clusters of very different sizes."""
+    chance = np.random.default_rng(2)
+    kinds = chance.normal(size=(8, 64))[np.arange(200) % 8] + chance.normal(0, 0.5, (200, 64))
+    points = kinds[chance.zipf(1.2, 30_000) % 200] + chance.normal(0, 0.2, (30_000, 64))
+    return dict(enumerate(points.astype(np.float32).tolist()))
+
+
+def test_a_tree_of_several_shelves_finds_most_similar_vectors(spark, many_vectors):
+    found = search.most_similar(table(spark, many_vectors))
+    rows = search.ranked(found, "id", "similar_id").where("id % 100 = 0").collect()
+    asked = {key: many_vectors[key] for key in range(0, 30_000, 100)}
+    assert check_approximate(rows, asked, many_vectors, brute_force(asked, many_vectors, 6)) > 0.85
+
+
+def test_clustering_learns_from_all_of_many_vectors(spark, many_vectors):
+    far_away = {30_000 + at: [1000.0 + at] * 64 for at in range(2)}
+    members = cells.cluster(table(spark, many_vectors | far_away), 16).members.toPandas()
+    assert members.cell.nunique() >= 12
+    assert members.squared_distance.sum() < 0.65 * 30_000 * np.var([*many_vectors.values()], 0).sum()
+    assert members.cell.isin(members.cell[members.id >= 30_000]).sum() == 2
+
+
+def test_the_stored_index_gives_the_nearest_within_the_visited_cells(spark, rough_dir, tmp_path):
+    queries, corpus = usable(rough_dir, CHAT_MESSAGES), usable(rough_dir, LISTING_VECTORS)
+    rows = retrieval.serve_stored_search_index(spark, rough_dir, output=str(tmp_path)).collect()
+    truth = brute_force(queries, corpus, 5)
+    assert check_approximate([row[:4] for row in rows], queries, corpus, truth) > 0.95
+
+    members = search.StoredCellIndex.open(spark, str(tmp_path / "cells")).members.collect()
+    cell_of = {row.id: row.cell for row in members}
+    assert len(members) == len(cell_of) == len(corpus)
+    for row in rows:
+        within = {key: vector for key, vector in corpus.items() if cell_of[key] in row.visited}
+        (matches,) = brute_force({0: queries[row.message_id]}, within, 5).values()
+        assert (row.id, row.cell, row.searched) == (matches[row.rank - 1][1], cell_of[row.id], len(within))
+
+
+def test_a_stored_index_is_searched_without_fitting_or_writing(spark, many_vectors, tmp_path, monkeypatch):
+    asked = {key: np.float32(many_vectors[key]) + np.float32(0.05) for key in range(0, 30_000, 200)}
+    asked = {key: vector.tolist() for key, vector in asked.items()}
+    search.StoredCellIndex.write(table(spark, many_vectors), str(tmp_path))
+    files, truth = set(tmp_path.rglob("*")), brute_force(asked, many_vectors, 5)
+    monkeypatch.setattr(search, "grow_tree", None)
+
+    index = search.StoredCellIndex.open(spark, str(tmp_path))
+    together = index.serve(table(spark, asked).withColumnRenamed("id", "key"), "key").collect()
+    assert check_approximate([row[:4] for row in together], asked, many_vectors, truth) > 0.9
+    assert np.mean([row.searched for row in together]) < 30_000 / 4
+
+    alone = index.serve(table(spark, {0: asked[0]}).withColumnRenamed("id", "key"), "key")
+    assert sorted(alone.collect()) == sorted(row for row in together if row.key == 0)
+    assert "PushedFilters: [In(cell" in alone._jdf.queryExecution().executedPlan().toString()
+    assert neighbours(index.nearest(table(spark, asked), "id")) == truth
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_cells_are_compact_settled_and_repeatable(spark, data_dir, tmp_path):
