@@ -6,7 +6,7 @@ is the newest finished run in that log, so a failed run leaves the previous mode
 
 from __future__ import annotations
 
-import logging
+import sys
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -34,8 +34,6 @@ from housemill.sources.folders import child
 from housemill.sources.tables import read_if_present, small_table
 from housemill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 _RUN_LOG = declare(
     (
         "run_id",
@@ -133,7 +131,7 @@ def _train_once(warehouse: Warehouse, recipe: Recipe, run_id: str, model_path: s
         lambda: Trial.prepare(listings, features, "true", normalise) if recipe.refit else None,
         preview(listings).collect,
     )
-    log.info("%s starts with:\n%s", recipe.experiment, "\n".join(map(str, first_rows)))
+    print(f"{recipe.experiment} starts with:", *first_rows, sep="\n", file=sys.stderr)
     validated = on_train.fit(winner)
 
     def save_and_reload() -> PriceModel:

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from housemill.jobs import train
 from housemill.pricing import linear, requests, valuation
+from housemill.pricing.comparables import comparables
 from housemill.pricing.features import LAND_FEATURES, PROPERTY_FEATURES, SEGMENTS, FeatureSet
 from housemill.pricing.metrics import METRICS
 from housemill.pricing.model import PriceModel
@@ -190,3 +191,9 @@ def score_land_requests(
 ) -> DataFrame:
     """A price or an error for each land form. Without a saved model, one is trained first."""
     return _score(spark, data_dir, "land", model_path)
+
+
+def comparable_listings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For each valid price form, the nearest stored listings of its kind with their prices."""
+    submitted = read_table(spark, data_dir, PRICE_REQUESTS)
+    return comparables(submitted, Warehouse(spark, data_dir).tables(), count)

@@ -43,9 +43,14 @@ class Statistics:
         """SQL for the deviations of ``value`` from the mean. Nulls and constants score 0."""
         return f"coalesce(try_divide({value} - {self.mean}d, {self.deviation}d), 0)"
 
-    def in_range(self, value: str) -> str:
-        """SQL for ``value`` held within the range, with the mean for a null."""
-        return f"least(greatest(coalesce({value}, {self.mean}d), {self.low}d), {self.high}d)"
+    def extrapolated(self, value: str) -> str:
+        """SQL for ``value``, with the mean for a null and a logarithmic scale beyond the range.
+
+        A larger value always stays larger, but a typing error cannot outweigh all else.
+        """
+        filled = f"coalesce({value}, {self.mean}d)"
+        edge, unit = f"least(greatest({filled}, {self.low}d), {self.high}d)", self.deviation or 1.0
+        return f"({edge} + {unit}d * asinh(({filled} - {edge}) / {unit}d))"
 
 
 def numeric_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, Statistics]:

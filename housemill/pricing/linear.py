@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housemill.pricing.encoding import Statistics, numeric_statistics
+from housemill.operators.joins import lookup
+from housemill.pricing.encoding import Statistics, level_rows, numeric_statistics
 from housemill.pricing.features import NUMERIC_FEATURES
 from housemill.runtime import for_many_passes
 from housemill.schemas import DOUBLE, declare
 from housemill.sources.tables import small_table
 
-# Normal equations with more non-zero entries than this are not collected.
-MAX_EQUATION_ENTRIES = 200_000
+# The most terms that MLlib solves by normal equations, and more than anyone will read.
+MAX_TERMS = 4_096
 
-_MAX_STEPS = 100_000
+_MAX_ITERATIONS = 5_000
 _WEIGHTS = declare(("term", "weight"), weight=DOUBLE)
 
 
+class NotConverged(RuntimeError):
+    """The optimiser ran out of iterations before it reached the minimum."""
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """``id``, ``price`` and ``fitted_price`` of the listings used, and the fitted terms.
@@ -40,102 +45,71 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class _Design:
-    """Listings that have all numbers, with each category as the name of its indicator."""
+    """Listings that have all numbers, as z-scores, with each category as its indicator's name.
+
+    ``deviations`` has the standard deviation of every term that varies.
+    """
 
     rows: DataFrame
     categorical: Sequence[str]
     statistics: Mapping[str, Statistics]
+    deviations: Mapping[str, float]
 
     @classmethod
     def of(cls, listings: DataFrame, categorical: Sequence[str]) -> _Design:
         numeric = [*NUMERIC_FEATURES, "price"]
         named = (f"'{name}=' || {name} {name}" for name in categorical)
         rows = for_many_passes(listings.dropna(subset=numeric).selectExpr("id", *numeric, *named))
-        return cls(rows, categorical, numeric_statistics(rows, numeric))
-
-    def standardised(self, centre: float, unit: float) -> DataFrame:
-        """The z-scores, the array of ``levels``, and ``(price - centre) / unit`` as ``label``."""
-        return self.rows.selectExpr(
-            *(f"{self.statistics[name].z_score(name)} {name}" for name in NUMERIC_FEATURES),
-            f"array_compact(array({', '.join(self.categorical)})) levels",
-            f"(price - {centre}d) / {unit}d label",
+        seen = numeric_statistics(rows, numeric)
+        levels = level_rows(rows, categorical).groupBy("level").count().limit(MAX_TERMS).collect()
+        if len(levels) + len(NUMERIC_FEATURES) > MAX_TERMS:
+            raise ValueError(f"A model with readable weights has at most {MAX_TERMS} terms.")
+        shares = {level: count / seen["price"].count for level, count in sorted(levels)}
+        deviations = {name: 1.0 for name in NUMERIC_FEATURES if seen[name].deviation} | {
+            level: math.sqrt(share * (1 - share)) for level, share in shares.items() if share < 1
+        }
+        z_scores = {name: F.expr(seen[name].z_score(name)) for name in NUMERIC_FEATURES}
+        return cls(rows.withColumns(z_scores), categorical, seen, deviations)
+
+    def with_total(self, weights: Mapping[str, float]) -> DataFrame:
+        """The rows with the ``total`` of their weighted terms."""
+        numbers = " + ".join(f"{weights.get(name, 0.0)}d * {name}" for name in NUMERIC_FEATURES)
+        rows = self.rows.withColumn("total", F.expr(numbers))
+        listed = ({"term": term, "weight": weight} for term, weight in weights.items())
+        table = small_table(rows.sparkSession, listed, _WEIGHTS)
+        for name in self.categorical:
+            weighted = lookup(rows, table.withColumnRenamed("term", name), [name])
+            rows = weighted.withColumn("total", F.expr("total + nvl(weight, 0)")).drop("weight")
+        return rows
+
+    def regress(
+        self, estimator: LinearRegression, rows: DataFrame, label: str, terms: Collection[str]
+    ) -> tuple[dict[str, float], float, float]:
+        """The weights of some terms, the intercept and the scale that MLlib fits to a label."""
+        numbers = [name for name in NUMERIC_FEATURES if name in terms]
+        # No level is named by the empty text, which keeps the vocabulary from being empty.
+        levels = [term for term in terms if term not in NUMERIC_FEATURES] or [""]
+        marked = CountVectorizerModel.from_vocabulary(levels, "levels", "marks").transform(
+            rows.withColumn("levels", F.array_compact(F.array(*self.categorical)))
         )
-
-    def by_mllib(self, estimator: LinearRegression, centre: float, unit: float) -> LinearFit:
-        """Fit on sparse vectors, with the price measured from ``centre`` in ``unit``."""
-        rows = self.standardised(centre, unit)
-        vectorizer = CountVectorizer(inputCol="levels", outputCol="marks", vocabSize=2**31 - 1)
-        marks = vectorizer.fit(rows)
-        assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "marks"], outputCol="features")
-        model = estimator.fit(assembler.transform(marks.transform(rows)))
-        weights = dict(zip([*NUMERIC_FEATURES, *marks.vocabulary], unit * model.coefficients))
-        scale = unit * model.scale if estimator.getLoss() == "huber" else None
-        return self.outcome(weights, centre + unit * model.intercept, scale)
+        assembler = VectorAssembler(inputCols=[*numbers, "marks"], outputCol="features")
+        model = estimator.fit(assembler.transform(marked).selectExpr("features", f"{label} label"))
+        if model.summary.totalIterations >= estimator.getMaxIter():
+            raise NotConverged(f"No minimum after {estimator.getMaxIter()} iterations.")
+        weights = dict(zip([*numbers, *levels], model.coefficients.toArray().tolist()))
+        return {term: weights[term] for term in terms}, model.intercept, model.scale
 
     def outcome(
         self, on_z_scores: Mapping[str, float], intercept: float, scale: float | None = None
     ) -> LinearFit:
-        """Restate weights for the raw numbers and apply them to the listings."""
-        weights = dict.fromkeys(NUMERIC_FEATURES, 0.0) | dict(on_z_scores)
+        """Apply weights to the listings, and restate them for the raw numbers."""
+        rows = self.with_total(on_z_scores)
+        fitted = rows.selectExpr("id", "price", f"{intercept}d + total fitted_price")
+        weights = dict.fromkeys([*NUMERIC_FEATURES, *self.deviations], 0.0) | dict(on_z_scores)
         for name in NUMERIC_FEATURES:
             weights[name] /= self.statistics[name].deviation or 1.0
             intercept -= weights[name] * self.statistics[name].mean
-        numbers = " + ".join(f"{weights[name]}d * {name}" for name in NUMERIC_FEATURES)
-        rows = self.rows.withColumn("fitted_price", F.expr(f"{intercept}d + {numbers}"))
-        listed = ({"term": term, "weight": weight} for term, weight in weights.items())
-        table = small_table(rows.sparkSession, listed, _WEIGHTS)
-        for name in self.categorical:
-            rows = (
-                rows.join(table.withColumnRenamed("term", name), name, "left")
-                .withColumn("fitted_price", F.expr("fitted_price + coalesce(weight, 0)"))
-                .drop("weight")
-            )
-        return LinearFit(rows.select("id", "price", "fitted_price"), weights, intercept, scale)
-
-
-def _normal_equations(standardised: DataFrame) -> DataFrame:
-    """The ``total`` of the products of every two terms that occur together, the label included.
-
-    Listings with the same levels are summed up first, so the cost per listing is constant.
-    """
-    values = ["1d", *NUMERIC_FEATURES, "label"]
-    sums = ", ".join(f"sum({one} * {other})" for one in values for other in values)
-    numbers = ", ".join(f"struct('{name}', {at})" for at, name in enumerate(values) if at)
-    terms = f"concat(array({numbers}), transform(levels, name -> struct(name col1, 0 col2)))"
-    return (
-        standardised.groupBy("levels")
-        .agg(F.expr(f"array({sums}) sums"))
-        .selectExpr("sums", f"inline({terms}) as (one, i)", f"inline({terms}) as (other, j)")
-        .groupBy("one", "other")
-        .agg(F.expr(f"sum(sums[i * {len(values)} + j]) total"))
-    )
-
-
-def _solve_elastic_net(
-    entries: pa.Table, count: float, l1: float, l2: float
-) -> tuple[dict[str, float], float]:
-    """The weights and the intercept, by proximal gradient steps down to rounding error."""
-    named = np.stack([entries["one"].to_numpy(), entries["other"].to_numpy()])
-    names, (ones, others) = np.unique(named, return_inverse=True)
-    products = entries["total"].to_numpy() / count
-    squares = np.bincount(ones, products * (ones == others))
-    # The numbers are centred already, and an indicator is its own square.
-    means = np.where(np.isin(names, [*NUMERIC_FEATURES, "label"]), 0, squares)
-    deviations = np.where(squares > means**2, np.sqrt(np.abs(squares - means**2)), np.inf)
-    is_label = names == "label"
-    # Each column adds at most 2 to the curvature of the squared error.
-    step = 1 / (2 * len({name.split("=")[0] for name in names}))
-    weights = np.zeros(len(names))
-    for _ in range(_MAX_STEPS):
-        miss = is_label - weights / deviations
-        pull = (np.bincount(ones, products * miss[others]) - means * (means @ miss)) / deviations
-        moved = np.where(is_label, 0, weights + step * pull)
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0) / (1 + step * l2)
-        weights, change = shrunk, np.abs(shrunk - weights).max()
-        if change <= 1e-15 * np.abs(weights).max():
-            break
-    weights /= deviations
-    return dict(zip(names[~is_label], weights[~is_label])), -means @ weights
+        return LinearFit(fitted, weights, intercept, scale)
 
 
 def fit_elastic_net(
@@ -143,29 +117,42 @@ def fit_elastic_net(
     categorical: Sequence[str],
     strength: float = 1.0,
     mixing: float = 0.5,
-    max_entries: int = MAX_EQUATION_ENTRIES,
+    max_iterations: int = _MAX_ITERATIONS,
 ) -> LinearFit:
     """Minimise ``MSE / 2 + strength * (mixing * |w|₁ + (1 - mixing) * |w|² / 2)``.
 
-    The weights ``w`` are those of standardised features, and the price is not scaled. One
-    aggregate gives the normal equations, which are then solved to the last digits. If there are
-    too many levels for that, MLlib's optimiser takes over and gets about eight digits.
+    The weights ``w`` are those of standardised features, and the price is not scaled. MLlib's
+    optimiser finds the weights' signs, or :class:`NotConverged` is raised. Given the signs, the
+    penalty is a ridge around a shifted origin, which MLlib solves directly to the last digits.
     """
+    l1, l2 = strength * mixing, strength * (1 - mixing)
+    if l1 < 0 or l2 <= 0:
+        raise ValueError("The minimum is unique only for a positive strength and a mixing below 1.")
     design = _Design.of(listings, categorical)
-    prices, l1, l2 = design.statistics["price"], strength * mixing, strength * (1 - mixing)
-    if not prices.deviation:
+    prices = design.statistics["price"]
+    if not prices.deviation or not design.deviations:
         return design.outcome({}, prices.mean)
-    equations = _normal_equations(design.standardised(prices.mean, 1.0))
-    entries = equations.limit(max_entries + 1).toArrow()
-    if len(entries) <= max_entries:
-        weights, offset = _solve_elastic_net(entries, prices.count, l1, l2)
-        return design.outcome(weights, prices.mean + offset)
-    # MLlib always standardises the label. In those units, the L1 term shrinks and L2 stays.
-    l1 /= prices.deviation
-    estimator = LinearRegression(
-        regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2 or 1.0), tol=0.0, maxIter=1_000
-    )
-    return design.by_mllib(estimator, prices.mean, prices.deviation)
+    # MLlib divides its L2 penalty by the label's deviation.
+    ridge = l2 * prices.deviation
+    settings = {"solver": "normal", "tol": 0.0, "maxIter": max_iterations}
+    elastic = LinearRegression(regParam=l1 + ridge, elasticNetParam=l1 / (l1 + ridge), **settings)
+    weights, _, _ = design.regress(elastic, design.rows, "price", design.deviations)
+
+    while shifts := {
+        term: math.copysign(l1 / l2 / design.deviations[term], weight)
+        for term, weight in weights.items()
+        if weight
+    }:
+        rows = design.with_total(shifts).withColumn("shifted", F.expr("price + total"))
+        spread = numeric_statistics(rows, ["shifted"])["shifted"].deviation
+        direct = LinearRegression(regParam=l2 * spread, **settings)
+        shifted, intercept, _ = design.regress(direct, rows, "shifted", shifts)
+        exact = {term: shifted[term] - shift for term, shift in shifts.items()}
+        # A weight that has changed its sign was zero but for rounding.
+        weights = {term: weight for term, weight in exact.items() if weight * weights[term] > 0}
+        if weights == exact:
+            return design.outcome(weights, intercept)
+    return design.outcome({}, prices.mean)
 
 
 def fit_huber(listings: DataFrame, categorical: Sequence[str], epsilon: float = 1.35) -> LinearFit:
@@ -176,5 +163,9 @@ def fit_huber(listings: DataFrame, categorical: Sequence[str], epsilon: float =
         return design.outcome({}, prices.mean, scale=float(np.finfo(float).eps))
     # Quartiles give the optimiser a well-scaled problem however absurd some prices are.
     low, median, high = design.rows.approxQuantile("price", [0.25, 0.5, 0.75], 0.01)
-    estimator = LinearRegression(loss="huber", epsilon=epsilon, tol=1e-7, maxIter=500)
-    return design.by_mllib(estimator, median, high - low or prices.deviation)
+    unit = high - low or prices.deviation
+    estimator = LinearRegression(loss="huber", epsilon=epsilon, tol=1e-7, maxIter=_MAX_ITERATIONS)
+    label = f"(price - {median}d) / {unit}d"
+    weights, intercept, scale = design.regress(estimator, design.rows, label, design.deviations)
+    in_money = {term: unit * weight for term, weight in weights.items()}
+    return design.outcome(in_money, median + unit * intercept, unit * scale)

@@ -16,6 +16,9 @@ from housemill.pricing.regressors import LOG_PREDICTION, Regressor
 from housemill.runtime import checkpoint, partitions_for, together
 from housemill.sources.folders import child
 
+# Stands in for an estimate that overflows. Its square is finite too, for the error metrics.
+_OVERFLOW = 1e100
+
 
 class NothingToLearn(ValueError):
     """There are no priced listings to fit a model to."""
@@ -36,7 +39,8 @@ class PriceModel:
         """Like :meth:`predict`, for rows that already have their ``features``."""
         output = self.regressor.getPredictionCol()
         label = f"exp({output})" if output == LOG_PREDICTION else output
-        price = F.expr(f"{label} * {self.preparation.price_unit}d")
+        estimate = f"nanvl({label} * {self.preparation.price_unit}d, {self.preparation.mean_price}d)"
+        price = F.expr(f"least(greatest({estimate}, -{_OVERFLOW}d), {_OVERFLOW}d)")
         estimated = self.regressor.transform(prepared).withColumn(output, price)
         return estimated.withColumnRenamed(output, name)
 

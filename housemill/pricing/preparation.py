@@ -44,7 +44,7 @@ class Preparation:
     """Imputing, encoding and scaling, learned from one set of training rows.
 
     Columns with few levels get indicators, and the others are encoded by mean price. Numbers
-    are held within the range seen in training, so that no input can make a prediction overflow.
+    beyond the range seen in training continue on a logarithmic scale.
     """
 
     scaler: Scaler
@@ -91,7 +91,7 @@ class Preparation:
                 own_fold = F.when(F.expr(fitted_on), draw("encoding", _ENCODING_FOLDS))
             prepared = self.by_price.transform(prepared, own_fold)
         numbers = ", ".join(
-            seen.z_score(seen.in_range(name)) if self.normalise else seen.in_range(name)
+            seen.z_score(seen.extrapolated(name)) if self.normalise else seen.extrapolated(name)
             for name, seen in self.scaler.statistics.items()
         )
         vector = array_to_vector(F.concat(F.expr(f"array({numbers})"), *self.one_hot.indicators()))

@@ -33,6 +33,9 @@ class Regressor:
         A fit to logarithms would estimate the median rather than the mean. Weighting each row by
         the root of its label cancels that for log-normal noise, and lets prices of 0 fade out.
         """
+        if monitor := self.settings.get("validationIndicatorCol"):
+            # Boosting ends once a further tree hardly improves the fit to these same rows.
+            rows = rows.selectExpr("*", f"explode(array(false, true)) {monitor}")
         if not self.logarithmic:
             return self.estimator(**self.settings).fit(rows)
         label = "greatest(label, 1e-12)"
@@ -56,6 +59,9 @@ class Regressor:
 _PENALTIES = (0.0001, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 _LEAF_SIZES = (1, 2, 5, 10, 20)
 
+# More iterations than any fit takes before its tolerance ends it.
+_UNTIL_CONVERGED = 10_000
+
 
 def _linear(name: str, **settings: Any) -> Regressor:
     return Regressor(name, regression.LinearRegression, settings, {"regParam": _PENALTIES})
@@ -68,7 +74,7 @@ LINEAR = _linear("linear", regParam=1e-6)
 RIDGE = _linear("ridge", regParam=0.02)
 LASSO = _linear("lasso", regParam=0.005, elasticNetParam=1.0)
 ELASTIC_NET = _linear("elastic_net", regParam=0.005, elasticNetParam=0.5)
-HUBER = _linear("huber", regParam=0.001, loss="huber", maxIter=40)
+HUBER = _linear("huber", regParam=0.001, loss="huber", tol=1e-5, maxIter=_UNTIL_CONVERGED)
 # Place, size and finish multiply a price rather than add to it.
 LOG_LINEAR = Regressor(
     "log_linear",
@@ -92,8 +98,16 @@ FOREST = Regressor(
 BOOSTED = Regressor(
     "boosted",
     regression.GBTRegressor,
-    {"maxIter": 10, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 5, "seed": SEED},
-    {"maxDepth": (2, 3, 4, 5), "stepSize": (0.1, 0.25, 0.4), "maxIter": (10, 20)},
+    {
+        "maxDepth": 3,
+        "stepSize": 0.25,
+        "minInstancesPerNode": 5,
+        "validationIndicatorCol": "monitored",
+        "validationTol": 0.01,
+        "maxIter": _UNTIL_CONVERGED,
+        "seed": SEED,
+    },
+    {"maxDepth": (2, 3, 4, 5), "stepSize": (0.1, 0.25, 0.4)},
 )
 
 REGRESSORS = (MEAN, LINEAR, RIDGE, LASSO, ELASTIC_NET, HUBER, TREE, FOREST, BOOSTED)

@@ -65,13 +65,16 @@ def cross_fitted_estimates(
 ) -> DataFrame:
     """An ``estimate`` for each listing priced above 0, from its segment's other folds.
 
-    It is null only if those folds are empty.
+    It is null only for a listing that is alone in its segment.
     """
     spark = tables[FACT].sparkSession
 
     def value_segment(features: FeatureSet) -> DataFrame:
         priced = features.rows(tables).where("price > 0")
         rows = for_many_passes(priced.withColumn("fold", draw("valuation", folds)))
+        filled, first_id = rows.agg(F.count_distinct("fold"), F.min("id")).collect()[0]
+        if filled == 1:
+            rows = rows.withColumn("fold", F.expr(f"(fold + int(id = {first_id})) % {folds}"))
 
         def value_fold(fold: int) -> DataFrame:
             trial = Trial.prepare(rows, features, f"fold != {fold}")

@@ -22,7 +22,7 @@ NEVER_NULL = {
     schemas.SEARCH_PAGES: ("fetch_id", "crawl_date", "url", "fetched_at"),
     schemas.DETAIL_PAGES: ("fetch_id", "crawl_date", "url", "fetched_at"),
     schemas.LISTING_VECTORS: ("id",),
-    schemas.PRICE_REQUESTS: schemas.PRICE_REQUESTS.columns,
+    schemas.PRICE_REQUESTS: ("request_id", "received_at", "form"),
     schemas.CHAT_MESSAGES: ("message_id", "conv_id", "turn", "role", "sent_at"),
     **{table: (table.key,) for table in schemas.WAREHOUSE_TABLES},
 }
@@ -49,6 +49,9 @@ def roughen(source, target):
     chance = random.Random(7)
     for table, required in NEVER_NULL.items():
         rows = stored_rows(source, table)
+        if table == schemas.PRICE_REQUESTS:
+            # Deliveries of one request must stay copies, so they are repeated after the nulls.
+            rows = list({row["request_id"]: row for row in rows}.values())
         hot = {name: rows[0][name] for name in HOT_COLUMNS.get(table, ())}
         for row in rows:
             if chance.random() < 1 / 3:
@@ -89,6 +92,13 @@ def data_folder(path, source=None, **replaced):
     return str(path)
 
 
+def listing_folder(path, listings, **others):
+    """A data folder whose warehouse holds flat listings, by default with ids from 1."""
+    keys = [table.key for table in schemas.WAREHOUSE_TABLES]
+    keyed = [dict.fromkeys(keys, number) | row for number, row in enumerate(listings, 1)]
+    return data_folder(path, **{table.name: keyed for table in schemas.WAREHOUSE_TABLES}, **others)
+
+
 def sql_rows(folder, sql):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
