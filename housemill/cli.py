@@ -8,11 +8,14 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housemill.jobs import load, publish, scrape, train
+from housemill.functions.vectors import is_usable
+from housemill.jobs import daily, index, load, publish, scrape, train
+from housemill.operators.pages import Site
 from housemill.plans import (
     cleaning,
     features,
@@ -26,9 +29,9 @@ from housemill.plans import (
 )
 from housemill.pricing.requests import answer
 from housemill.retrieval import prompts
-from housemill.retrieval.documents import plain_documents
 from housemill.retrieval.index import SearchIndex
-from housemill.schemas import CHAT_MESSAGES, PRICE_REQUESTS, RAW_LISTINGS
+from housemill.retrieval.search import NEIGHBOURS, StoredCellIndex
+from housemill.schemas import CHAT_MESSAGES, LISTING_VECTORS, PRICE_REQUESTS, RAW_LISTINGS
 from housemill.session import build_session
 from housemill.sources.database import Database
 from housemill.sources.shards import ShardFolder
@@ -36,6 +39,7 @@ from housemill.sources.tables import read_table
 from housemill.sources.warehouse import Warehouse
 from housemill.streaming.landing import Sink, read_landing
 from housemill.streaming.listings import ingest
+from housemill.streaming.serving import follow_conversations
 
 # A scheduled job that fails waits this many seconds before its one retry.
 RETRY_PAUSE = 300.0
@@ -73,7 +77,7 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 def _scrape(spark: SparkSession, args: Namespace) -> None:
     """Turn stored pages into CSV files, by day or as shards."""
     job = scrape.scrape_to_shards if args.shards else scrape.scrape_daily
-    job(*scraping.stored_pages(spark, args.data_dir), args.csv_folder)
+    job(*scraping.stored_pages(spark, args.data_dir), args.csv_folder, Site(max_labels=args.max_labels))
 
 
 def _full_load(spark: SparkSession, args: Namespace) -> None:
@@ -88,10 +92,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.backfill(raw, Warehouse(spark, args.warehouse), args.first, args.last)
 
 
-def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Scrape stored pages into CSV files and merge those into the warehouse."""
+def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Scrape and load each crawl day that is not yet logged, and show the log."""
     pages, warehouse = scraping.stored_pages(spark, args.data_dir), Warehouse(spark, args.warehouse)
-    load.run_daily(*pages, args.csv_folder, warehouse, retry_pause=args.retry_pause)
+    site = Site(max_labels=args.max_labels)
+    return daily.run_due_days(
+        *pages, args.csv_folder, warehouse, args.first, args.last, site, args.retry_pause
+    ).orderBy("crawl_date", ascending=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +131,33 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the search index from the warehouse."""
-    SearchIndex.build(plain_documents(Warehouse(spark, args.warehouse).tables()), args.index)
+    job = index.index_chunks if args.chunks else index.index_listings
+    job(Warehouse(spark, args.warehouse), args.index)
+
+
+def _refresh_index(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Encode only the listings that are new or changed since the index was written."""
+    actions = index.refresh_listings(Warehouse(spark, args.warehouse), args.index)
+    return actions.groupBy("action").count()
+
+
+def _store_cells(spark: SparkSession, args: Namespace) -> None:
+    """Group the listing vectors into search cells and store them."""
+    StoredCellIndex.write(read_table(spark, args.data_dir, LISTING_VECTORS).where(is_usable()), args.cells)
+
+
+def _search_cells(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search stored cells for the vector of every chat question."""
+    questions = prompts.user_messages(read_table(spark, args.data_dir, CHAT_MESSAGES))
+    cells = StoredCellIndex.open(spark, args.cells)
+    return cells.serve(questions.where(is_usable()), "message_id", args.count)
+
+
+def _follow_chats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the contexts of the conversations with newly landed messages up to date."""
+    messages, sink = read_landing(spark, args.landing, CHAT_MESSAGES), Sink(args.contexts)
+    follow_conversations(messages, sink, SearchIndex.open(spark, args.index))
+    return sink.read(spark)
 
 
 def _prompts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -158,25 +191,38 @@ def _parser() -> ArgumentParser:
     )
     command("sql", _sql, "warehouse", "text")
     command("create", _create, "warehouse")
-    command("scrape", _scrape, "data_dir", "csv_folder").add_argument(
+    scraper = command("scrape", _scrape, "data_dir", "csv_folder")
+    scraper.add_argument(
         "--shards", action="store_true", help="write files of 1,000 records for a full load"
     )
     command("full-load", _full_load, "csv_folder", "warehouse").add_argument(
         "--no-index", action="store_true", help="records do not start with a row number"
     )
     loader = command("load", _load, "data_dir", "warehouse")
-    for bound in ("first", "last"):
-        loader.add_argument(f"--{bound}", type=date.fromisoformat, help=f"the {bound} batch date")
-    daily = command("daily", _daily, "data_dir", "csv_folder", "warehouse")
+    each_day = command("daily", _daily, "data_dir", "csv_folder", "warehouse")
+    for dated, bound in product((loader, each_day), ("first", "last")):
+        dated.add_argument(f"--{bound}", type=date.fromisoformat, help=f"the {bound} day to load")
+    for parsing in (scraper, each_day):
+        parsing.add_argument(
+            "--max-labels", type=int, default=Site.max_labels, help="the most page labels to accept"
+        )
     command("ingest", _ingest, "landing", "progress", "warehouse")
     publisher = command("publish", _publish, "warehouse", "jdbc_url")
     publisher.add_argument("--properties", type=Path, help="a JSON file of connection settings")
     publisher.add_argument("--text-type", default="TEXT", help="the SQL type for long text")
     weekly = command("train", _train, "warehouse", "models")
-    for scheduled in (daily, weekly):
+    for scheduled in (each_day, weekly):
         scheduled.add_argument("--retry-pause", type=float, default=RETRY_PAUSE, help="in seconds")
     command("score", _score, "data_dir", "models")
-    command("index", _index, "warehouse", "index")
+    command("index", _index, "warehouse", "index").add_argument(
+        "--chunks", action="store_true", help="index chunks of labelled documents, for follow-chats"
+    )
+    command("refresh-index", _refresh_index, "warehouse", "index")
+    command("follow-chats", _follow_chats, "landing", "index", "contexts")
+    command("store-cells", _store_cells, "data_dir", "cells")
+    command("search-cells", _search_cells, "data_dir", "cells").add_argument(
+        "--count", type=int, default=NEIGHBOURS, help="how many neighbours each question gets"
+    )
     command("prompts", _prompts, "data_dir", "index")
     return parser
 

@@ -8,8 +8,8 @@ consistent, and running it again finds the rows already written and adds only th
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,20 +18,33 @@ from pyspark.sql import functions as F
 from housemill.jobs.scrape import as_raw_listings, read_daily_records, scrape_daily
 from housemill.operators.cleaning import PriceBands, clean
 from housemill.operators.constraints import require_sound_keys
-from housemill.operators.dimensions import dimension_by_first_sight
+from housemill.operators.dimensions import (
+    dimension_by_first_sight,
+    identity_name,
+    stored_identities,
+)
 from housemill.operators.merge import Merge, daily_additions, plan_merge, stage_listings
-from housemill.operators.pages import Site
+from housemill.operators.pages import Site, crawled_between
 from housemill.operators.quality import is_too_long
-from housemill.runtime import checkpoint, in_parallel, stage, together, with_retries
-from housemill.schemas import LISTING_VALUES, WAREHOUSE_TABLES, Table
+from housemill.runtime import ScratchScope, checkpoint, in_parallel, stage, together, with_retries
+from housemill.schemas import LISTING_VALUES, PROPERTY, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
 from housemill.sources.shards import ShardFolder, read_shards
-from housemill.sources.tables import read_if_present
-from housemill.sources.warehouse import Tables, Warehouse, empty_tables
+from housemill.sources.tables import read_if_present, table_path
+from housemill.sources.warehouse import AD_IDENTITIES, Tables, Warehouse, empty_tables
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """How many rows cleaning left, how many of those were too long, and what each table gained."""
+
+    cleaned: int
+    quarantined: int
+    counts: Mapping[Table, int]
+
+
 def quarantine_path(warehouse: Warehouse) -> str:
     """The table of cleaned listings that were too long to be loaded."""
     return child(warehouse.location, "too_long_listings.parquet")
@@ -45,12 +58,45 @@ def _quarantine(listings: DataFrame, warehouse: Warehouse) -> None:
         unseen.write.mode("append").parquet(location)
 
 
-def _plan_load(cleaned: DataFrame, stored: Tables, warehouse: Warehouse) -> Merge:
+def _ad_identities(warehouse: Warehouse) -> DataFrame:
+    """The key and identity of every stored ad, from the table that is kept for this.
+
+    Keys only grow, so the table is sound if it has a row for each ad up to its highest key. Later
+    ads, as a stopped load leaves them, are added. Otherwise it is rebuilt.
+    """
+    spark, stored, key = warehouse.spark, warehouse.tables(), F.col(PROPERTY.key)
+
+    def kept() -> DataFrame:
+        location = table_path(warehouse.location, AD_IDENTITIES)
+        return read_if_present(spark, location, AD_IDENTITIES.schema)
+
+    held, highest = kept().agg(F.count("*"), F.max(key)).collect()[0]
+    is_later = key > highest if held else F.lit(True)
+    earlier, later = stored[PROPERTY].agg(F.count_if(~is_later), F.count_if(is_later)).collect()[0]
+    if earlier != held:
+        warehouse.forget_identities()
+        return _ad_identities(warehouse)
+    if later:
+        behind = {**stored, PROPERTY: stored[PROPERTY].where(is_later)}
+        _keep_identities(stored_identities(behind, PROPERTY), warehouse)
+    return kept().withColumnRenamed("identity", identity_name(PROPERTY))
+
+
+def _keep_identities(keyed: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.append(AD_IDENTITIES, keyed.withColumnRenamed(identity_name(PROPERTY), "identity"))
+
+
+def _staged(raw: DataFrame, price_bands: PriceBands | None) -> DataFrame:
+    return stage_listings(clean(raw, price_bands).withColumn("too_long", is_too_long()))
+
+
+def _plan_load(
+    listings: DataFrame, stored: Tables, warehouse: Warehouse, identities: Tables | None = None
+) -> Merge:
     """Set over-long listings aside, plan the merge of the others and check its keys."""
-    listings = stage_listings(cleaned.withColumn("too_long", is_too_long()))
     merge, _ = together(
         warehouse.spark,
-        lambda: plan_merge(listings.where("not too_long"), stored),
+        lambda: plan_merge(listings.where("not too_long"), stored, identities=identities),
         lambda: _quarantine(listings.where("too_long"), warehouse),
     )
     # Staged, the rows that are checked are the very rows that get written, and writing them is a
@@ -62,23 +108,27 @@ def _plan_load(cleaned: DataFrame, stored: Tables, warehouse: Warehouse) -> Merg
     return replace(merge, additions={**empty_tables(warehouse.spark), **staged})
 
 
-def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Merge:
-    """Replace the warehouse by the listings in a folder of CSV shards.
+def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Mapping[Table, int]:
+    """Replace the warehouse by the listings in a folder of CSV shards, and give its new sizes.
 
     They are cleaned as a single batch and without price bands.
     """
-    records = stage(read_shards(warehouse.spark, shards).drop("file_path", "row_no"))
-    raw = records.withColumn("batch_date", F.lit(None).cast("date"))
-    merge = _plan_load(clean(raw, price_bands=None), empty_tables(warehouse.spark), warehouse)
-    warehouse.replace(merge.additions)
-    return merge
+    with ScratchScope(warehouse.spark):
+        records = stage(read_shards(warehouse.spark, shards).drop("file_path", "row_no"))
+        raw = records.withColumn("batch_date", F.lit(None).cast("date"))
+        merge = _plan_load(_staged(raw, None), empty_tables(warehouse.spark), warehouse)
+        warehouse.replace(merge.additions)
+        return merge.counts
 
 
 def plan_batches(
     raw: DataFrame, warehouse: Warehouse, price_bands: PriceBands | None = PriceBands()
-) -> Merge:
-    """Clean daily batches and work out what they add to the warehouse as it is now."""
-    return _plan_load(clean(raw, price_bands), warehouse.tables(), warehouse)
+) -> tuple[DataFrame, Merge]:
+    """The cleaned rows of daily batches, and what they add to the warehouse as it is now."""
+    listings, identities = together(
+        warehouse.spark, lambda: _staged(raw, price_bands), lambda: _ad_identities(warehouse)
+    )
+    return listings, _plan_load(listings, warehouse.tables(), warehouse, {PROPERTY: identities})
 
 
 def write_in_steps(merge: Merge, warehouse: Warehouse) -> Iterator[Table]:
@@ -87,16 +137,25 @@ def write_in_steps(merge: Merge, warehouse: Warehouse) -> Iterator[Table]:
         if merge.counts[table]:
             warehouse.append(table, merge.additions[table])
         yield table
+    if merge.counts[PROPERTY]:
+        added = merge.additions[PROPERTY].select(PROPERTY.key)
+        _keep_identities(merge.keys[PROPERTY].join(added, PROPERTY.key), warehouse)
+
+
+def _write(merge: Merge, warehouse: Warehouse) -> None:
+    for table in write_in_steps(merge, warehouse):
+        log.info("%s: %d new rows", table.name, merge.counts[table])
 
 
 def load_batches(
     raw: DataFrame, warehouse: Warehouse, price_bands: PriceBands | None = PriceBands()
-) -> Merge:
+) -> Loaded:
     """Clean daily batches and add their unseen dimension rows and listing ids to the warehouse."""
-    merge = plan_batches(raw, warehouse, price_bands)
-    for table in write_in_steps(merge, warehouse):
-        log.info("%s: %d new rows", table.name, merge.counts[table])
-    return merge
+    with ScratchScope(warehouse.spark):
+        listings, merge = plan_batches(raw, warehouse, price_bands)
+        sizes = listings.selectExpr("count(*)", "count_if(too_long)")
+        (figures,), _ = together(warehouse.spark, sizes.collect, lambda: _write(merge, warehouse))
+        return Loaded(*figures, merge.counts)
 
 
 def backfill(
@@ -108,7 +167,10 @@ def backfill(
     if last:
         raw = raw.where(F.col("batch_date") <= last)
     before, days = warehouse.tables(), raw.select("batch_date").distinct()
-    return daily_additions(load_batches(raw, warehouse), days, before)
+    with ScratchScope(warehouse.spark) as scope:
+        _, merge = plan_batches(raw, warehouse)
+        _write(merge, warehouse)
+        return scope.result(daily_additions(merge, days, before))
 
 
 def run_daily(
@@ -116,24 +178,28 @@ def run_daily(
     detail_pages: DataFrame,
     staging_folder: str,
     warehouse: Warehouse,
+    first: date | None = None,
+    last: date | None = None,
     site: Site = Site(),
     retry_pause: float = 0.0,
-) -> Merge:
-    """Scrape stored pages into staging files, then load those files.
+) -> tuple[int, Loaded]:
+    """Scrape the pages crawled from ``first`` to ``last`` into staging files, and load those.
 
     The load starts only after the scrape has succeeded. Each stage is retried once, which is
-    safe because the scrape replaces its files and the load skips what it already wrote.
+    safe because the scrape replaces its files and the load skips what it already wrote. Returns
+    the number of cards and the load's figures.
     """
+    pages = [crawled_between(each, first, last) for each in (search_pages, detail_pages)]
 
-    def scrape() -> list[date]:
-        return scrape_daily(search_pages, detail_pages, staging_folder, site)
+    def scrape() -> dict[date, int]:
+        return scrape_daily(*pages, staging_folder, site)
 
-    def load() -> Merge:
-        records = read_daily_records(warehouse.spark, staging_folder, days)
+    def load() -> Loaded:
+        records = read_daily_records(warehouse.spark, staging_folder, cards)
         return load_batches(as_raw_listings(records), warehouse)
 
-    days = with_retries(scrape, pause=retry_pause)
-    return with_retries(load, pause=retry_pause)
+    cards = with_retries(scrape, pause=retry_pause)
+    return sum(cards.values()), with_retries(load, pause=retry_pause)
 
 
 def extend_dimension(scrapes: DataFrame, dimension: Table, warehouse: Warehouse) -> DataFrame:

@@ -18,7 +18,7 @@ from housemill.operators.pages import (
     successful,
     widen_attributes,
 )
-from housemill.runtime import in_parallel, stage, together
+from housemill.runtime import ScratchScope, in_parallel, stage, together
 from housemill.schemas import (
     BIGINT,
     DATE,
@@ -61,31 +61,49 @@ def label_headings(found: Iterable[str]) -> dict[str, str]:
 def scrape(
     search_pages: DataFrame, detail_pages: DataFrame, site: Site = Site()
 ) -> tuple[DataFrame, DataFrame]:
-    """The cards, and their records with one column per label. No page is parsed twice."""
+    """The cards, and their records with one column per label. No page is parsed twice.
+
+    Raises if the pages have more distinct labels than ``site.max_labels``.
+    """
     parsed = [extract_cards(search_pages, site), extract_ads(successful(detail_pages), site)]
     cards, ads = in_parallel(search_pages.sparkSession, stage, parsed)
-    return cards, widen_attributes(scraped_records(cards, ads), label_headings(find_labels(ads)))
+    headings = label_headings(find_labels(ads, site.max_labels))
+    return cards, widen_attributes(scraped_records(cards, ads), headings)
 
 
-def scrape_daily(
-    search_pages: DataFrame, detail_pages: DataFrame, folder: str, site: Site = Site()
-) -> list[date]:
-    """Write each crawl day's ``links`` and ``listings`` as CSV, and return the days.
+def write_days(cards: DataFrame, records: DataFrame, folder: str) -> dict[date, int]:
+    """Write each crawl day's ``links`` and ``listings`` as CSV, and count each day's cards.
 
     A rerun replaces the files of these days and leaves all other days alone.
     """
-    cards, records = scrape(search_pages, detail_pages, site)
     links = cards.select(*LINK_COLUMNS, "crawl_date")
     days, *_ = together(
         cards.sparkSession,
-        cards.select("crawl_date").distinct().collect,
+        cards.groupBy("crawl_date").count().collect,
         lambda: write_csv_batches(links, child(folder, "links"), "crawl_date"),
         lambda: write_csv_batches(records, child(folder, "listings"), "crawl_date"),
     )
-    return sorted(row.crawl_date for row in days)
+    return dict(sorted(days))
+
+
+def scrape_daily(
+    search_pages: DataFrame, detail_pages: DataFrame, folder: str, site: Site = Site()
+) -> dict[date, int]:
+    """:func:`scrape` the pages and :func:`write_days`."""
+    with ScratchScope(search_pages.sparkSession):
+        return write_days(*scrape(search_pages, detail_pages, site), folder)
+
 
+def with_known_labels(records: DataFrame) -> DataFrame:
+    """Records of :func:`scrape` under the column names of :func:`read_daily_records`.
+
+    Unlike those that come back from the files, they still tell empty text from null.
+    """
+    labels = (F.col(label).alias(column_name(label)) for label in LABELS)
+    return records.select("fetch_id", "position", *RECORD_FIELDS, *labels, "crawl_date")
 
-def read_daily_records(spark: SparkSession, folder: str, days: Sequence[date]) -> DataFrame:
+
+def read_daily_records(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
     """The records that :func:`scrape_daily` wrote for some days, with the known labels."""
     records = read_csv(spark, child(folder, "listings"), _DAILY_SCHEMA)
     return records.where(F.col("crawl_date").isin(list(days)))
@@ -106,13 +124,14 @@ def scrape_to_shards(
     records_per_shard: int = RECORDS_PER_SHARD,
 ) -> ShardFolder:
     """Write the ``links`` and ``listings`` of all pages as CSV, the listings in small shards."""
-    cards, records = scrape(search_pages, detail_pages, site)
-    shards = records.drop("crawl_date", "reviews")
-    together(
-        cards.sparkSession,
-        lambda: write_csv(cards.select(*LINK_COLUMNS), child(folder, "links")),
-        lambda: write_csv(shards, child(folder, "listings"), records_per_shard),
-    )
+    with ScratchScope(search_pages.sparkSession):
+        cards, records = scrape(search_pages, detail_pages, site)
+        shards = records.drop("crawl_date", "reviews")
+        together(
+            cards.sparkSession,
+            lambda: write_csv(cards.select(*LINK_COLUMNS), child(folder, "links")),
+            lambda: write_csv(shards, child(folder, "listings"), records_per_shard),
+        )
     return ShardFolder(child(folder, "listings"), leading_index=False)
 
 

@@ -12,7 +12,7 @@ from housemill.functions.aggregates import repeatable_mean
 from housemill.functions.identity import fingerprint
 from housemill.functions.listings import area_text, is_land
 from housemill.functions.parsing import parse_area, parse_price
-from housemill.operators.joins import lookup
+from housemill.operators.joins import salted_lookup
 from housemill.runtime import in_parallel, stage
 from housemill.schemas import BUILDING_COLUMNS, MAP_LINK, UNUSED_COLUMNS
 
@@ -55,20 +55,47 @@ def _means() -> list[Column]:
     return [repeatable_mean(axis).alias(f"mean_{axis}") for axis in COORDINATES]
 
 
-def coordinate_means(rows: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def coordinate_means(rows: DataFrame, batch: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """The mean coordinates of each neighborhood, separately for each ``batch``.
 
-    Rows without a city or neighborhood are unrelated to each other and get no mean.
+    Rows without a city or neighborhood are unrelated to each other and get no mean. ``count`` says
+    how many rows of each place lack a coordinate, where each stands for so many ``copies``.
     """
-    return rows.dropna(subset=list(PLACE)).groupBy(*batch, *PLACE).agg(*_means())
+    named = F.isnotnull("city") & F.isnotnull("neighborhood")
+    gaps = F.sum(F.when(_has_gap(), F.expr(copies))).alias("count")
+    means = rows.groupBy(*batch, *PLACE).agg(*_means(), gaps)
+    return means.withColumns({f"mean_{a}": F.when(named, F.col(f"mean_{a}")) for a in COORDINATES})
 
 
-def fill_coordinates(rows: DataFrame, means: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Fill each missing coordinate from ``means`` and flag those rows as ``imputed``."""
+def _has_gap() -> Column:
+    return F.isnull("long") | F.isnull("lat")
+
+
+def _with_means(rows: DataFrame, means: DataFrame, batch: Sequence[str], tag: Column) -> DataFrame:
+    """Add the means to the rows that lack a coordinate, without any place filling a task.
+
+    Those rows are salted by their ``tag``. The others need no mean, so they are not sent to their
+    place at all, but wherever their tag takes them.
+    """
+    keyed = rows.withColumn("_spread", tag).withColumn("_apart", F.when(~_has_gap(), F.col("_spread")))
+    table = means.withColumn("_apart", F.lit(None).cast("bigint"))
+    keys = [*batch, *PLACE, "_apart"]
+    found = salted_lookup(keyed, table.drop("count"), keys, ["_spread"], sizes=table)
+    return found.drop("_spread", "_apart")
+
+
+def fill_coordinates(
+    rows: DataFrame, means: DataFrame, batch: Sequence[str] = (), row_tag: Column | None = None
+) -> DataFrame:
+    """Fill each missing coordinate from ``means`` and flag those rows as ``imputed``.
+
+    ``row_tag`` is as in :func:`rejects`. Rows that are free of repeats need none.
+    """
+    tag = F.xxhash64("id", "link", "timestamp") if row_tag is None else F.xxhash64(row_tag)
     filled = {axis: F.coalesce(axis, f"mean_{axis}") for axis in COORDINATES}
     new_long, new_lat = (F.isnull(axis) & F.isnotnull(f"mean_{axis}") for axis in COORDINATES)
     return (
-        lookup(rows, means.select(*batch, *PLACE, "mean_long", "mean_lat"), [*batch, *PLACE])
+        _with_means(rows, means, batch, tag)
         .withColumns({**filled, "imputed": new_long | new_lat})
         .drop("mean_long", "mean_lat")
     )
@@ -138,11 +165,13 @@ def rejects(
     scrapes = stage(
         tagged.where("id is not null and owner is not null")
         .groupBy("_scrape", *batch, *PLACE, *COORDINATES)
-        .agg(F.when(F.count("*") > 1, F.min("_tag")).alias("_kept_tag"))
+        .agg(F.min("_tag").alias("_kept_tag"), F.count("*").alias("count"))
     )
-    repeated = scrapes.select("_scrape", "_kept_tag").dropna()
-    kept, means = in_parallel(raw.sparkSession, stage, [repeated, coordinate_means(scrapes, batch)])
-    judged = lookup(lookup(tagged, means, [*batch, *PLACE]), kept, ["_scrape"])
+    repeated = scrapes.where("count > 1").select("_scrape", "_kept_tag", "count")
+    means = coordinate_means(scrapes, batch, "count")
+    kept, means = in_parallel(raw.sparkSession, stage, [repeated, means])
+    located = _with_means(tagged, means, batch, F.xxhash64("_tag"))
+    judged = salted_lookup(located, kept.drop("count"), ["_scrape"], ["_tag"], sizes=kept)
     no_long, no_lat = (F.coalesce(axis, f"mean_{axis}").isNull() for axis in COORDINATES)
     reason = (
         F.when(F.isnull("id"), "no_id")

@@ -39,13 +39,14 @@ def key_violations(tables: Tables, stored: Tables | None = None) -> DataFrame:
     """Count null and repeated primary keys and null and dangling foreign keys, in one shuffle.
 
     If ``tables`` are additions to ``stored`` tables, stored keys count as taken and as valid
-    targets, but faults among the stored rows themselves are not reported.
+    targets, but faults among the stored rows themselves are not reported. Only the stored keys
+    that the additions name take part.
     """
-    mentions = stack(
-        _mentions(table, rows, is_checked)
-        for source, is_checked in ((tables, True), (stored or {}, False))
-        for table, rows in source.items()
-    )
+    mentions = stack(_mentions(table, rows, True) for table, rows in tables.items())
+    if stored:
+        held = stack(_mentions(table, rows, False) for table, rows in stored.items())
+        named = mentions.select("target", "key").distinct()
+        mentions = mentions.union(held.join(named, ["target", "key"], "left_semi"))
     per_key = mentions.groupBy("target", "key").sum("held", "checked", "cited")
 
     checks = {}

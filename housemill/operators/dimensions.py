@@ -6,7 +6,7 @@ Matching therefore works on an *identity*: a fingerprint of those values, comput
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from housemill.functions.calendar import calendar_fields
 from housemill.functions.identity import fingerprint
-from housemill.operators.joins import lookup
+from housemill.operators.joins import lookup, salted_lookup
 from housemill.operators.ordering import number_rows
 from housemill.schemas import (
     AD_COLUMNS,
@@ -59,10 +59,13 @@ def with_identities(listings: DataFrame) -> DataFrame:
 
 
 def stored_identities(stored: Tables, dimension: Table) -> DataFrame:
-    """The identity and key of every stored row of a dimension."""
+    """The identity and key of every stored row of a dimension.
+
+    An ad whose details are lost gets an identity that no listing has.
+    """
     rows = stored[dimension]
     if dimension == PROPERTY:
-        rows = lookup(rows, stored_keys(stored, DETAILS), [DETAILS.key], "inner")
+        rows = salted_lookup(rows, stored_keys(stored, DETAILS), [DETAILS.key], [PROPERTY.key])
     return _identify(rows, dimension).select(identity_name(dimension), dimension.key)
 
 
@@ -72,12 +75,19 @@ def stored_keys(stored: Tables, dimension: Table) -> DataFrame:
     return by_identity.agg(F.min(dimension.key).alias(dimension.key))
 
 
-def attach_keys(identified: DataFrame, keys: Mapping[Table, DataFrame]) -> DataFrame:
-    """Replace identities by the keys they have in ``keys``, or by null where they have none."""
+def attach_keys(
+    identified: DataFrame, keys: Mapping[Table, DataFrame], spread_by: Sequence[str] = ("_row",)
+) -> DataFrame:
+    """Replace identities by the keys they have in ``keys``, or by null where they have none.
+
+    A hot identity, such as a default map pin, is salted by the columns ``spread_by``.
+    """
+    keyed = identified
     for dimension, known in keys.items():
         identity = identity_name(dimension)
-        identified = lookup(identified, known, [identity]).drop(identity)
-    return identified
+        sizes = identified.select(identity, F.lit(1).alias("count"))
+        keyed = salted_lookup(keyed, known, [identity], spread_by, sizes=sizes).drop(identity)
+    return keyed
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

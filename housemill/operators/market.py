@@ -11,7 +11,7 @@ from housemill.functions.calendar import period_start
 from housemill.functions.listings import has_unit_price, segment
 from housemill.operators.joins import lookup, stack
 from housemill.operators.ordering import exact_median, top_per_key, value_ranks
-from housemill.runtime import checkpoint
+from housemill.runtime import checkpoint, stage
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -110,7 +110,7 @@ def monthly_trend(listings: DataFrame) -> DataFrame:
 def peer_positions(listings: DataFrame) -> DataFrame:
     """Where each listing's price per square metre stands in its neighborhood and subcategory."""
     peers = ["city", "neighborhood", "subcategory"]
-    priced = _with_unit_price(listings, *peers).select("id", *peers, "per_sqm")
+    priced = stage(_with_unit_price(listings, *peers).select("id", *peers, "per_sqm"))
     ranks = value_ranks(priced.groupBy(*peers, "per_sqm").count(), peers, "per_sqm")
     medians = ranks.groupBy(*peers).agg(exact_median("per_sqm").alias("peer_median"))
     placed = lookup(priced, lookup(ranks, medians, peers), [*peers, "per_sqm"])

@@ -63,16 +63,18 @@ def _highest_keys(stored: Tables) -> dict[Table, int]:
     return dict(zip(DIMENSIONS, stack(stored.values()).selectExpr(*maxima).collect()[0]))
 
 
-def _match(listings: DataFrame, stored: Tables, dimension: Table) -> tuple[DataFrame, int]:
+def _match(listings: DataFrame, known: DataFrame, dimension: Table) -> tuple[DataFrame, int]:
     """Each identity among the listings with one ``_row`` that has it, and the number of new ones.
 
     A known identity has its lowest stored key, and a new one a ``_serial`` from 1. Both sides
-    go into one aggregate, which shrinks hot identities on either side before the shuffle.
+    go into one aggregate, which shrinks hot identities on either side before the shuffle. The
+    ``known`` identities are first cut down to the offered ones, which for a day's listings Spark
+    does by a broadcast.
     """
     identity, key = identity_name(dimension), dimension.key
     offered = listings.select(identity, "_row").dropna()
     matched = (
-        stack([offered, stored_identities(stored, dimension)])
+        stack([offered, known.join(offered.select(identity).distinct(), identity, "left_semi")])
         .groupBy(identity)
         .agg(F.min("_row").alias("_row"), F.min(key).alias(key))
         .dropna(subset="_row")
@@ -91,11 +93,12 @@ def _unknown_ids(
     carried = ["price", *map(identity_name, parents(FACT))]
     variant = F.xxhash64(*carried)
     picks = (first_by(F.struct(*carried), [*_ARRIVAL, way]).alias(way) for way in ("up", "down"))
+    known = stored[FACT].join(listings.select("id").distinct(), "id", "left_semi")
     unknown = stage(
         listings.withColumns({"up": variant, "down": F.bitwise_not(variant)})
         .groupBy("id")
         .agg(*picks)
-        .join(stored[FACT], "id", "left_anti")
+        .join(known, "id", "left_anti")
         .selectExpr("id", "up.*", "up = down settled")
     )
     total, ties = unknown.selectExpr("count(*)", "count_if(not settled)").collect()[0]
@@ -107,7 +110,10 @@ def _unknown_ids(
 
 
 def plan_merge(
-    listings: DataFrame, stored: Tables, tie_break: Sequence[str] = LISTING_VALUES
+    listings: DataFrame,
+    stored: Tables,
+    tie_break: Sequence[str] = LISTING_VALUES,
+    identities: Tables | None = None,
 ) -> Merge:
     """Plan the merge of listings from :func:`stage_listings` into the ``stored`` tables.
 
@@ -115,18 +121,21 @@ def plan_merge(
     fact table gains each unknown id once, as its first row by batch date, timestamp, price and
     then ``tie_break``. Stored rows never change, so merging the same listings again adds nothing.
 
-    Of the stored tables, only identities and keys are shuffled.
+    Of the stored tables, only identities and keys are shuffled. A dimension whose ``identities``
+    are given is not even read, apart from its keys.
     """
+    known = {dimension: stored_identities(stored, dimension) for dimension in DIMENSIONS}
+    known.update(identities or {})
     highest, (unknown, new_facts), *matches = together(
         listings.sparkSession,
         partial(_highest_keys, stored),
         partial(_unknown_ids, listings, stored, tie_break),
-        *(partial(_match, listings, stored, dimension) for dimension in DIMENSIONS),
+        *(partial(_match, listings, known[dimension], dimension) for dimension in DIMENSIONS),
     )
     additions, counts, keys = {}, {}, {}
 
     def add(table: Table, rows: DataFrame, count: int) -> None:
-        keyed = attach_keys(rows, {parent: keys[parent] for parent in parents(table)})
+        keyed = attach_keys(rows, {parent: keys[parent] for parent in parents(table)}, [table.key])
         additions[table], counts[table] = keyed.select(*table.columns), count
 
     for dimension, (matched, count) in zip(DIMENSIONS, matches):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +50,8 @@ class Site:
     attribute_list: str = "ul.flexWrap.mt-8"
     plain_value: str = "p.width-75"
     coordinate_order: tuple[str, str] = ("lat", "long")
+    # Every label becomes a CSV column. A scrape that finds more fails instead of dropping any.
+    max_labels: int = 10_000
 
 
 _CARDS = T.ArrayType(declare(("href", "price")))
@@ -176,6 +179,13 @@ def successful(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == HTTP_OK)
 
 
+def crawled_between(pages: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The fetches of the crawls from ``first`` to ``last``. A missing bound is open."""
+    if first:
+        pages = pages.where(F.col("crawl_date") >= first)
+    return pages.where(F.col("crawl_date") <= last) if last else pages
+
+
 def attribute_rows(ads: DataFrame) -> DataFrame:
     """One row per ad page and label."""
     return ads.select("fetch_id", "crawl_date", F.explode("attributes").alias("label", "value"))
@@ -204,12 +214,10 @@ def scraped_records(cards: DataFrame, ads: DataFrame) -> DataFrame:
     """
     page = ["crawl_date", "link"]
     fields = [name for name in ads.columns if name not in (*page, "fetch_id", "fetched_at")]
-    latest = F.max_by(
-        F.struct(F.col("fetched_at").alias("timestamp"), *fields),
-        F.struct("fetched_at", "fetch_id"),
-    )
-    latest_ads = ads.groupBy(*page).agg(latest.alias("ad")).select(*page, "ad.*")
-    records = lookup(cards.drop("id"), latest_ads, page).withColumns(
+    # The fetch is chosen from narrow columns, so that the ad texts are shuffled only once.
+    latest = ads.groupBy(*page).agg(F.expr("max_by(fetch_id, (fetched_at, fetch_id)) ad_fetch"))
+    texts = ads.selectExpr("fetch_id ad_fetch", "fetched_at timestamp", *fields)
+    records = lookup(lookup(cards.drop("id"), latest, page), texts, ["ad_fetch"]).withColumns(
         {
             "timestamp": F.coalesce("timestamp", "fetched_at"),
             "images": list_to_text(F.col("images")),
@@ -218,7 +226,7 @@ def scraped_records(cards: DataFrame, ads: DataFrame) -> DataFrame:
     return records.select("fetch_id", "position", "crawl_date", *RECORD_FIELDS, "attributes")
 
 
-def find_labels(records: DataFrame, max_columns: int = 10_000) -> list[str]:
+def find_labels(records: DataFrame, max_columns: int = Site.max_labels) -> list[str]:
     """The distinct attribute labels, sorted. Fails if there are too many to become columns."""
     labels = records.select(F.explode(F.map_keys("attributes"))).distinct()
     found = sorted(row[0] for row in labels.limit(max_columns + 1).collect())

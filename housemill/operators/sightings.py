@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from housemill.functions.aggregates import first_by
 from housemill.functions.parsing import parse_price
 from housemill.operators.ordering import place_in_group, slice_by_range
+from housemill.runtime import stage
 
 
 def first_sightings(raw: DataFrame) -> DataFrame:
@@ -43,6 +44,7 @@ def price_periods(sightings: DataFrame) -> DataFrame:
         .where("price is distinct from previous")
         .drop("following")
         .withColumnsRenamed({"previous": "previous_price", "before": "start", "total": "seen"})
+        .transform(stage)
     )
     runs = place_in_group(changes, ["id"], "timestamp", carry=F.struct("timestamp", "start"))
     return runs.select(

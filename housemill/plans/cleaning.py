@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housemill.functions.listings import area_text
@@ -13,6 +13,10 @@ from housemill.schemas import BUILDING_COLUMNS, LISTING_VALUES, RAW_LISTINGS
 from housemill.sources.tables import read_table, write_table
 
 
+def _place_in_files() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 def clean_listings(
     spark: SparkSession, data_dir: str, price_bands: PriceBands | None = PriceBands()
 ) -> DataFrame:
@@ -28,9 +32,8 @@ def quarantine_rejected_listings(
     output: str | None = None,
 ) -> DataFrame:
     """Store every scrape that cleaning drops, and list each with the first rule it broke."""
-    place_in_files = F.struct("_metadata.file_path", "_metadata.row_index")
     raw = read_table(spark, data_dir, RAW_LISTINGS)
-    rejects = cleaning.rejects(raw, place_in_files, price_bands)
+    rejects = cleaning.rejects(raw, _place_in_files(), price_bands)
     stored = write_table(rejects, output_path(spark, output, "rejects"))
     return stored.select("batch_date", "id", "link", "timestamp", "price", "reason")
 
@@ -46,7 +49,8 @@ def parse_price_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scrape's coordinates, with gaps filled from its neighborhood over all batches."""
     raw = read_table(spark, data_dir, RAW_LISTINGS)
-    filled = cleaning.fill_coordinates(raw, cleaning.coordinate_means(raw))
+    means = cleaning.coordinate_means(raw)
+    filled = cleaning.fill_coordinates(raw, means, row_tag=_place_in_files())
     return filled.select("link", "timestamp", *PLACE, *COORDINATES, "imputed")
 
 

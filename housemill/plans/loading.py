@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housemill.jobs import load
+from housemill.jobs import daily, load
 from housemill.jobs.scrape import scrape_to_shards
 from housemill.operators import dimensions
 from housemill.operators.cleaning import COORDINATES, DEFAULTS, clean
@@ -17,7 +17,7 @@ from housemill.operators.star import flatten
 from housemill.operators.upkeep import compare_states
 from housemill.plans.scraping import stored_pages, unpacked_shard_folder
 from housemill.pricing.features import PROPERTY_FEATURES
-from housemill.runtime import checkpoint, scratch_folder
+from housemill.runtime import ScratchScope, checkpoint, scratch_folder, stage
 from housemill.schemas import (
     DATES,
     DETAILS,
@@ -77,11 +77,12 @@ def initial_pages_to_warehouse(
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily batches into the warehouse, and read back all listings, old and new."""
-    warehouse = Warehouse(spark, data_dir).working_copy()
-    merge = load.load_batches(read_table(spark, data_dir, RAW_LISTINGS), warehouse)
-    new_ids = merge.additions[FACT].select("id", F.lit(True).alias("is_new"))
+    stored = Warehouse(spark, data_dir)
+    warehouse = stored.working_copy()
+    load.load_batches(read_table(spark, data_dir, RAW_LISTINGS), warehouse)
+    old_ids = stored.table(FACT).select("id", F.lit(False).alias("is_new"))
     tables = warehouse.tables()
-    facts = tables[FACT].join(new_ids, "id", "left").fillna({"is_new": False})
+    facts = tables[FACT].join(old_ids, "id", "left").fillna({"is_new": True})
     return flatten({**tables, FACT: facts}, ["id", "is_new", *_KEYS, *LISTING_VALUES])
 
 
@@ -93,6 +94,14 @@ def daily_pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_added(stored, warehouse)
 
 
+def run_due_crawl_days(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Scrape and load the stored pages one crawl day at a time, and return the log of the runs."""
+    warehouse, staging = Warehouse(spark, data_dir).working_copy(), scratch_folder(spark, "staging")
+    return daily.run_due_days(*stored_pages(spark, data_dir), staging, warehouse, first, last)
+
+
 def backfill_daily_batches(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -113,9 +122,11 @@ def resume_interrupted_load(
         sizes.append(checkpoint(table_sizes(warehouse.tables()).toDF("table_name", moment)))
 
     count_rows("rows_before")
-    for table in load.write_in_steps(load.plan_batches(raw, warehouse), warehouse):
-        if table == stop_after:
-            break
+    with ScratchScope(spark):
+        _, merge = load.plan_batches(raw, warehouse)
+        for table in load.write_in_steps(merge, warehouse):
+            if table == stop_after:
+                break
     count_rows("rows_at_stop")
     load.load_batches(raw, warehouse)
     count_rows("rows_after")
@@ -144,9 +155,10 @@ def append_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension keys of each cleaned scrape, null where a load would have to add one."""
-    listings = dimensions.with_identities(clean(read_table(spark, data_dir, RAW_LISTINGS)))
+    shown = ["batch_date", "id", "timestamp", "price"]
+    identified = dimensions.with_identities(clean(read_table(spark, data_dir, RAW_LISTINGS)))
+    identities = map(dimensions.identity_name, DIMENSIONS)
+    listings = stage(identified.selectExpr(*shown, *identities, "monotonically_increasing_id() _row"))
     stored = Warehouse(spark, data_dir).tables()
     keys = {dimension: dimensions.stored_keys(stored, dimension) for dimension in DIMENSIONS}
-    return dimensions.attach_keys(listings, keys).select(
-        "batch_date", "id", "timestamp", "price", "details_id", *_KEYS
-    )
+    return dimensions.attach_keys(listings, keys).select(*shown, "details_id", *_KEYS)

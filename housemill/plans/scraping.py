@@ -83,12 +83,11 @@ def pending_detail_fetches(spark: SparkSession, data_dir: str, site: Site = Site
 def daily_scrape_to_csv(
     spark: SparkSession, data_dir: str, site: Site = Site(), output: str | None = None
 ) -> DataFrame:
-    """Scrape the stored pages into one CSV folder per day, and read the main fields back."""
-    folder = output or scratch_folder(spark, "staging")
-    days = scrape.scrape_daily(*stored_pages(spark, data_dir), folder, site)
+    """Scrape the stored pages into one CSV folder per day, and return the main fields."""
+    cards, records = scrape.scrape(*stored_pages(spark, data_dir), site)
+    scrape.write_days(cards, records, output or scratch_folder(spark, "staging"))
     labels = ("city", "neighborhood", "subcategory", "land_area", "surface_area", "furnished")
-    records = scrape.read_daily_records(spark, folder, days)
-    return records.select(
+    return scrape.with_known_labels(records).select(
         "fetch_id", "position", "crawl_date", *_CARD_FIELDS, *_ALL_AD_FIELDS, *labels
     )
 

@@ -14,6 +14,7 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 INSTANT = T.TimestampNTZType()
 VECTOR = T.ArrayType(T.FloatType())
+BYTES = T.BinaryType()
 
 
 def declare(names: Iterable[str], /, **types: T.DataType) -> T.StructType:

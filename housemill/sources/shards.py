@@ -53,6 +53,8 @@ class ShardFolder:
     pattern: str = "*.csv"
     # Whether each record starts with a row number that the header omits.
     leading_index: bool = True
+    # One task holds a whole shard, so a larger file fails the job by name instead of an executor.
+    max_file_bytes: int = 64 << 20
 
 
 def _unquote(field: Column) -> Column:
@@ -85,9 +87,11 @@ def read_shards(
     The result has ``file_path``, ``row_no`` and the columns of ``schema``. Columns that a file
     lacks, null words and values that do not parse are null.
     """
-    files = spark.read.text(
-        folder.path, wholetext=True, pathGlobFilter=folder.pattern, recursiveFileLookup=True
-    )
+    options = {"pathGlobFilter": folder.pattern, "recursiveFileLookup": True}
+    listed = spark.read.format("binaryFile").load(folder.path, **options)
+    for (path,) in listed.where(f"length > {folder.max_file_bytes}").select("path").take(1):
+        raise ValueError(f"{path} has more than {folder.max_file_bytes} bytes; split it first.")
+    files = spark.read.text(folder.path, wholetext=True, **options)
     without_byte_order_mark = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
     lines = F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0)
     tables = files.select("_metadata.file_path", F.transform(lines, _fields).alias("lines"))

@@ -9,11 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from housemill.runtime import in_parallel, scratch_folder
-from housemill.schemas import WAREHOUSE_TABLES, Table
+from housemill.schemas import BIGINT, BYTES, DETAILS, PROPERTY, WAREHOUSE_TABLES, Table, declare
+from housemill.sources.folders import exists
 from housemill.sources.tables import no_rows, read_table, table_path
 
 Tables = Mapping[Table, DataFrame]
 
+# Kept beside the five tables, so that a load need not read the stored ad texts to match them.
+AD_IDENTITIES = Table(
+    "ad_identities", declare((PROPERTY.key, "identity"), property_id=BIGINT, identity=BYTES)
+)
+
 
 def empty_tables(spark: SparkSession) -> Tables:
     """The five tables without rows."""
@@ -60,10 +66,17 @@ class Warehouse:
 
     def replace(self, tables: Tables) -> None:
         """Overwrite the given tables, parents first. The rows must not come from these tables."""
+        identified = exists(self.spark, table_path(self.location, AD_IDENTITIES))
+        if identified and (PROPERTY in tables or DETAILS in tables):
+            self.forget_identities()
         for table in WAREHOUSE_TABLES:
             if table in tables:
                 self._write(table, tables[table], "overwrite")
 
+    def forget_identities(self) -> None:
+        """Make the next load fingerprint all stored ads again, as it must if one was edited."""
+        self._write(AD_IDENTITIES, no_rows(self.spark, AD_IDENTITIES.schema), "overwrite")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Its stored files are never touched."""
         self._write(table, rows, "append")

@@ -7,12 +7,14 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from housemill.jobs import scrape as scrape_job
 from housemill.plans import scraping
 from housemill.schemas import DETAIL_PAGES, LISTING_FILES, RAW_LISTINGS, SEARCH_PAGES, declare
 from housemill.sources import shards, staging
 from tests.site import ORIGIN, ad_page, card, fetch, read_records, result_page
-from tests.support import assert_same_rows, frame, pick, rows_of, scrape, shard_records
+from tests.support import assert_same_rows, data_folder, frame, pick, rows_of, scrape, shard_records
 
 AWKWARD = [*',"\\\n\r\t #=;\0é', "\r\n", '""', "شقة", "🏡", "\N{BYTE ORDER MARK}", "null", "a"]
 
@@ -118,3 +120,20 @@ def test_every_label_gets_a_column_of_its_own(spark, tmp_path):
     assert [written[heading] for heading in headings] == list(labels.values())
     records = scrape_job.read_daily_records(spark, str(tmp_path), days)
     assert records.select("city", "price").collect() == [("a", "5")]
+
+
+def test_the_daily_scrape_tells_empty_text_from_missing_text(spark, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        search_pages=[fetch(1, "search", result_page(card("/a", "")))],
+        detail_pages=[fetch(1, f"{ORIGIN}/a", ad_page(1, "", {"City": ""}))],
+    )
+    records = scraping.daily_scrape_to_csv(spark, folder, output=str(tmp_path / "csv"))
+    assert records.select("title", "price", "city", "neighborhood").collect() == [("", "", "", None)]
+    assert list(tmp_path.glob("csv/listings/*/*.csv"))
+
+
+def test_a_shard_that_is_too_large_for_a_task_is_named(spark, tmp_path):
+    (tmp_path / "huge.csv").write_text("id\n" + "0,1\n" * 100)
+    with pytest.raises(ValueError, match="huge.csv"):
+        shards.read_shards(spark, shards.ShardFolder(str(tmp_path), max_file_bytes=400))

@@ -1,14 +1,19 @@
+import re
 from datetime import date, datetime
+from pathlib import Path
+from statistics import fmean
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from housemill.jobs import load
-from housemill.operators.cleaning import clean
+from housemill.jobs import daily, load
 from housemill.operators.constraints import ConstraintViolation, audit, require_sound_keys
 from housemill.operators.star import flatten
 from housemill.plans import loading
 from housemill.plans.loading_sql import NEW_LISTINGS
+from housemill.runtime import shared_folder
 from housemill.schemas import (
+    BUILDING_COLUMNS,
     DATES,
     DETAIL_PAGES,
     DETAILS,
@@ -16,6 +21,7 @@ from housemill.schemas import (
     FACT,
     LISTING_VALUES,
     LOCATION,
+    MAP_LINK,
     MAX_LENGTHS,
     PROPERTY,
     RAW_LISTINGS,
@@ -23,8 +29,7 @@ from housemill.schemas import (
     WAREHOUSE_TABLES,
 )
 from housemill.sources.shards import SHARD_SCHEMA
-from housemill.sources.tables import small_table
-from housemill.sources.warehouse import Warehouse, empty_tables
+from housemill.sources.warehouse import AD_IDENTITIES, Warehouse, empty_tables
 from tests.site import ORIGIN, ad_page, card, fetch, read_records, result_page
 from tests.support import (
     assert_same_rows,
@@ -150,11 +155,42 @@ def test_a_backfill_loads_only_its_range_and_reports_empty_days(spark, warehouse
     assert listings(warehouse) == [(2,)]
 
 
-def first_loadable_rows(spark, records):
+def cleaned_by_hand(records):
+    """The cleaning recipe in plain Python, for one batch and without price bands."""
+
+    def digits(text):
+        return re.sub("[^0-9٠-٩]", "", text or "")
+
+    distinct = {tuple(record.get(name) for name in SHARD_SCHEMA.names) for record in records}
+    rows = [dict(zip(SHARD_SCHEMA.names, values)) for values in distinct]
+    rows = [row for row in rows if None not in (row["id"], row["owner"])]
+    fillers = {
+        "images": "No Images",
+        MAP_LINK: "Unavailable Link",
+        "zoned_for": "Not a land",
+        **dict.fromkeys(("facade", "property_mortgaged", "payment_method", "nearby"), "Unknown"),
+        **dict.fromkeys(BUILDING_COLUMNS, "Not a Building"),
+    }
+    for row in rows:
+        place = row["city"], row["neighborhood"]
+        around = [r for r in rows if None not in place and (r["city"], r["neighborhood"]) == place]
+        known = {axis: [r[axis] for r in around if r[axis] is not None] for axis in ("long", "lat")}
+        gaps = fillers | {axis: fmean(values) for axis, values in known.items() if values}
+        if row["zoned_for"] == "Not a Land":
+            gaps |= dict.fromkeys(BUILDING_COLUMNS, "Unknown")
+        filled = {name: gaps.get(name) if value is None else value for name, value in row.items()}
+        area = digits(row["surface_area"] if row["land_area"] is None else row["land_area"])
+        if filled["number_of_floors"] == "Unknown":
+            filled["number_of_floors"] = "1 Floor"
+        if None not in (filled["long"], filled["lat"]) and area and int(area) < 2**31:
+            yield filled | {"price": float(digits(row["price"]) or 0), "area": int(area)}
+
+
+def first_loadable_rows(records):
     """What a full load of the records must give back: each id's first cleaned row that fits."""
     loadable = [
         row
-        for row in rows_of(clean(small_table(spark, records, SHARD_SCHEMA), None, batch=()))
+        for row in cleaned_by_hand(records)
         if all(len(row[name] or "") <= limit for name, limit in MAX_LENGTHS.items())
     ]
     loadable.sort(key=lambda row: [(row[c] is None, row[c]) for c in LISTING_VALUES], reverse=True)
@@ -166,7 +202,7 @@ def without_null_words(record):
 
 
 def test_the_first_crawl_loads_what_the_pages_show(spark, rough_dir):
-    expected = first_loadable_rows(spark, map(without_null_words, read_records(rough_dir)))
+    expected = first_loadable_rows(map(without_null_words, read_records(rough_dir)))
     assert expected
     assert_same_rows(loading.initial_pages_to_warehouse(spark, rough_dir).drop(*KEYS), expected)
 
@@ -174,7 +210,7 @@ def test_the_first_crawl_loads_what_the_pages_show(spark, rough_dir):
 def test_the_full_load_loses_nothing_and_keys_from_one(spark, data_dir, warehouse):
     load_rows(warehouse, scrape(1))
     loaded = loading.initial_warehouse_load(spark, data_dir, output=warehouse.location)
-    assert_same_rows(loaded.drop(*KEYS), first_loadable_rows(spark, shard_records(data_dir)))
+    assert_same_rows(loaded.drop(*KEYS), first_loadable_rows(shard_records(data_dir)))
     assert loaded.where("isnull(date_id) != isnull(timestamp)").isEmpty()
     for dimension in DIMENSIONS:
         rows = [tuple(row.values()) for row in stored_rows(warehouse.location, dimension)]
@@ -233,6 +269,76 @@ def test_a_scrape_that_keeps_failing_stops_the_day(warehouse, tmp_path, monkeypa
     assert listings(warehouse) == []
 
 
+def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_path, monkeypatch):
+    days = [date(2025, 3, day) for day in (1, 2, 3)]
+    shown = [["/1", "/1", "/long"], [], ["/1", "/2"]]
+    ads = {"/1": (1, "Flat"), "/2": (2, "Flat"), "/long": (3, "x" * 256)}
+    search = [
+        fetch(at, "search", result_page(*(card(href, "50,000") for href in hrefs)), crawl_date=day)
+        for at, (day, hrefs) in enumerate(zip(days, shown))
+    ]
+    fetched = [(day, href) for day, hrefs in zip(days, shown) for href in hrefs]
+    details = [
+        fetch(at, ORIGIN + href, ad_page(*ads[href], {"Surface Area": "90"}), crawl_date=day)
+        for at, (day, href) in enumerate(fetched)
+    ]
+    pages = frame(warehouse.spark, SEARCH_PAGES, search), frame(warehouse.spark, DETAIL_PAGES, details)
+    staging, run_daily, ran = str(tmp_path / "staging"), load.run_daily, []
+
+    def stopping_once_before_the_last_day(*arguments):
+        ran.append(arguments[4])
+        if ran == days:
+            raise OSError("the application was killed")
+        return run_daily(*arguments)
+
+    monkeypatch.setattr(load, "run_daily", stopping_once_before_the_last_day)
+    with pytest.raises(OSError):
+        daily.run_due_days(*pages, staging, warehouse)
+    assert daily.run_due_days(*pages, staging, warehouse, last=days[1]).count() == 2
+    assert sorted(daily.run_due_days(*pages, staging, warehouse).collect()) == [
+        (days[0], 3, 2, 1, 1, 1, 1, 1, 1, 1),
+        (days[1], 0, 0, 0, 0, 0, 0, 0, 0, 1),
+        (days[2], 2, 2, 0, 0, 0, 0, 1, 1, 2),
+    ]
+    assert ran == [*days, days[2]]
+    assert len(list(tmp_path.glob("staging/listings/crawl_date=*"))) == 2
+
+
+def test_a_later_load_reads_no_stored_ad_text_and_leaves_no_scratch(warehouse, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    load_rows(warehouse, scrape(1))
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    scratch = Path(shared_folder(warehouse.spark).removeprefix("file:")).parent
+    before = set(scratch.rglob("stage-*"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert load_rows(warehouse, scrape(1), scrape(2)).counts[PROPERTY] == 1
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)\.parquet", "".join(plans))
+    assert AD_IDENTITIES.name in {table for _, table in scans}
+    assert not any("description" in columns for columns, _ in scans)
+    assert set(scratch.rglob("stage-*")) == before
+
+
+@pytest.mark.parametrize("trouble", ["behind", "doubled", "replaced"])
+def test_kept_identities_are_mended_before_they_are_used(spark, warehouse, trouble):
+    load_rows(warehouse, scrape(1))
+    if trouble == "behind":
+        _, merge = load.plan_batches(frame(spark, RAW_LISTINGS, [scrape(2)]), warehouse)
+        assert PROPERTY in load.write_in_steps(merge, warehouse)
+    else:
+        ad = stored_rows(warehouse.location, PROPERTY)[0] | {"link": scrape(2)["link"]}
+        stale = stored_rows(warehouse.location, AD_IDENTITIES)
+        warehouse.replace({PROPERTY: frame(spark, PROPERTY, [ad])})
+        if trouble == "doubled":
+            warehouse.append(AD_IDENTITIES, frame(spark, AD_IDENTITIES, stale * 2))
+    counts = load_rows(warehouse, scrape(2)).counts
+    assert (counts[PROPERTY], counts[FACT]) == (0, 1)
+
+
 def test_a_dimension_is_extended_once(spark, warehouse):
     pins = frame(spark, RAW_LISTINGS, [scrape(1), scrape(2), scrape(3, city=None)])
     added = load.extend_dimension(pins, LOCATION, warehouse)

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from housemill import runtime
+from housemill.sources.folders import exists
 
 
 def session(master, configured):
@@ -66,3 +67,17 @@ def test_a_step_is_retried_as_often_as_allowed():
     assert runtime.with_retries(Mock(side_effect=[OSError(), "done"])) == "done"
     with pytest.raises(OSError, match="second"):
         runtime.with_retries(Mock(side_effect=[OSError("first"), OSError("second"), "done"]))
+
+
+def test_a_scope_removes_what_it_staged_in_any_thread_but_not_its_result(spark):
+    def is_there(table):
+        return exists(spark, table.inputFiles()[0])
+
+    with pytest.raises(OSError), runtime.ScratchScope(spark) as outer:
+        with runtime.ScratchScope(spark) as inner:
+            passing = runtime.in_parallel(spark, runtime.stage, [spark.range(1), spark.range(2)])
+            handed_up = inner.result(passing[1])
+        assert [is_there(table) for table in (*passing, handed_up)] == [False, False, True]
+        lasting = outer.result(handed_up)
+        raise OSError("the job failed")
+    assert not is_there(handed_up) and lasting.count() == 2

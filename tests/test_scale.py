@@ -1,14 +1,19 @@
 """Properties of the physical plans that matter on a cluster and not on small data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from housemill.operators.cleaning import coordinate_means, fill_coordinates
+from housemill.operators.dimensions import attach_keys, identity_name
 from housemill.operators.joins import lookup
 from housemill.operators.ordering import top_per_key
+from housemill.operators.pages import crawled_between, extract_ads, extract_cards
 from housemill.operators.star import flatten
-from housemill.plans import cleaning, features
+from housemill.plans import cleaning, features, scraping
+from housemill.retrieval.prompts import with_history
 from housemill.schemas import FACT, LOCATION
 
 
@@ -57,3 +62,56 @@ def test_feature_rows_read_no_ad_texts_and_no_dates(spark, data_dir):
 def test_cleaning_shuffles_the_full_rows_once(spark, data_dir):
     plan = executed_plan(cleaning.clean_listings(spark, data_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.fixture
+def largest_task(settings, like_a_cluster):
+    """Gives the rows of a result's fullest task over the mean, with default skew settings."""
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+
+    def measure(rows):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+        return tasks.value_counts().max() * 16 / len(tasks)
+
+    return measure
+
+
+@pytest.mark.parametrize("gaps", [2, 1000])
+def test_a_neighborhood_with_a_third_of_the_rows_fills_no_task(spark, largest_task, gaps):
+    scrapes = spark.range(30_000).selectExpr(
+        "id",
+        "'ad' link",
+        "timestamp_ntz '2025-03-01' timestamp",
+        "'City' city",
+        "string(if(id % 3 = 0, 0, id % 997)) neighborhood",
+        f"if(id % {gaps} = 0, null, 35d) long",
+        "31d lat",
+    )
+    filled = fill_coordinates(scrapes, coordinate_means(scrapes))
+    assert filled.where("long = 35 and imputed").count() == 30_000 / gaps
+    assert largest_task(filled) < 1.8
+
+
+def test_an_identity_with_a_third_of_the_rows_fills_no_task(spark, largest_task):
+    pin = identity_name(LOCATION)
+    listings = spark.range(30_000).selectExpr("id _row", f"if(id % 3 = 0, 0, id) {pin}")
+    known = spark.range(30_000).selectExpr(f"id {pin}", "id + 1 location_id")
+    keyed = attach_keys(listings, {LOCATION: known})
+    assert keyed.where("location_id = if(_row % 3 = 0, 1, _row + 1)").count() == 30_000
+    assert largest_task(keyed) < 1.8 < 5 < largest_task(lookup(listings, known, [pin]))
+
+
+def test_one_long_conversation_is_expanded_by_many_tasks(spark, largest_task):
+    messages = spark.range(9_600).selectExpr(
+        "id message_id", "1L conv_id", "int(id) turn", "if(id % 64 = 0, 'user', '') role", "'a' text"
+    )
+    queries = with_history(messages)
+    assert largest_task(queries) < 2
+    assert not re.search(r"windowspecdefinition\(conv_id#\d+L, stretch#\d+L ASC", executed_plan(queries))
+
+
+def test_a_days_run_hands_its_date_to_both_scans(spark, data_dir):
+    day = date(2025, 2, 9)
+    for extract, pages in zip((extract_cards, extract_ads), scraping.stored_pages(spark, data_dir)):
+        plan = executed_plan(extract(crawled_between(pages, day, day)))
+        assert "PushedFilters: [IsNotNull(crawl_date), GreaterThanOrEqual(crawl_date,2025-02-09)" in plan
