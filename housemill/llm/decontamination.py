@@ -105,12 +105,13 @@ def _item_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             item, place = enumerate_items(np.where(sizes == size, words.counts - size + 1, 0))
             first = words.firsts[item] + place
             width = min(size, SHINGLE_WORDS)
-            shingles = gram_hashes(words.hashes, width)[first[:, None] + np.arange(size - width + 1)]
+            offsets = np.arange(size - width + 1)
+            shingles = gram_hashes(words.hashes, width).view(np.int64)[first[:, None] + offsets]
             yield with_columns(
                 rows.take(item),
                 window=_phrases(texts, words, first, first + size),
                 size=np.full(len(item), size),
-                shingles=list_column(shingles.ravel().view(np.int64), [len(shingles.T)] * len(item)),
+                shingles=list_column(shingles.ravel(), [len(offsets)] * len(item)),
             )
 
 
@@ -140,7 +141,7 @@ def _probe(
 
 
 def _prefixes(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each distinct ``window``, its ``size``, and its rarest ``shingle`` with that one's ``offset``."""
+    """Each distinct ``window``, its ``size``, and its rarest ``shingle`` at its ``offset``."""
     members = windows.select("window", "size", F.posexplode("shingles").alias("offset", "shingle"))
     counter = partial(_count_shingles, _Sieve.of(members))
     sightings = texts.select("body").mapInArrow(counter, "shingle bigint, count bigint")

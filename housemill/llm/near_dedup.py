@@ -198,7 +198,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             F.expr("min((isnull(doc_id), doc_id, row_key)) first"), F.count("*").alias("class_size")
         )
         judged = salted_lookup(classed, classes, ["class"], ["row_key"]).selectExpr(
-            "doc_id", "row_key", "first.doc_id class_id", "class_size", "row_key = first.row_key kept"
+            "doc_id",
+            "row_key",
+            "first.doc_id class_id",
+            "class_size",
+            "row_key = first.row_key kept",
         )
         return scope.result(judged)
 

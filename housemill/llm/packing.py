@@ -133,7 +133,8 @@ def pack(
 
     texts = bodies(docs)
     size = texts.agg(F.sum(F.length("body") + _ROW_BYTES)).first()[0] or 1
-    cut = partial(_cut, read_tokenizer(tokenizer_path), packing, math.ceil(size / packing.group_bytes))
+    groups = math.ceil(size / packing.group_bytes)
+    cut = partial(_cut, read_tokenizer(tokenizer_path), packing, groups)
     cuts = spread(texts).mapInArrow(cut, _CUTS)
     return cuts.groupBy("group").applyInArrow(pack_group, _PIECES).drop("group")
 

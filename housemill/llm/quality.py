@@ -86,7 +86,7 @@ def text_features(originals: Sequence[bytes]) -> np.ndarray:
     owner, lengths = np.repeat(np.arange(count), words.counts), words.ends - words.starts
     stutters = ~(opens_run(words.hashes) | opens_run(owner))
     tallies = [
-        *(np.bincount(owner[some], minlength=count) for some in (lengths < 4, lengths > 15, stutters)),
+        *(np.bincount(owner, some, count) for some in (lengths < 4, lengths > 15, stutters)),
         *_repeated_grams(words, owner, 1),
         *_repeated_grams(words, owner, 3),
     ]

@@ -40,15 +40,11 @@ def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a CRC-32 in place of their token ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return piece_checksums(pack(read_table(spark, sf_dir, DOCUMENTS)))
+    return pack(read_table(spark, sf_dir, DOCUMENTS)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the corpus queries return, stated as plain DuckDB SQL to cross-check them on small tables."""
+"""What the corpus queries return, as plain DuckDB SQL to cross-check them on small tables."""
 
 _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -45,7 +45,8 @@ WITH texts AS (
     SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS size
     FROM benchmark
 ), item_windows AS (
-    SELECT item, size, unnest([words[p + 1 : p + size] FOR p IN range(len(words) - size + 1)]) AS run
+    SELECT item, size,
+           unnest([words[p + 1 : p + size] FOR p IN range(len(words) - size + 1)]) AS run
     FROM items WHERE size > 0
 ), words AS (
     SELECT doc_id, place, list(word) OVER (

@@ -116,7 +116,8 @@ def _repeats(passages: DataFrame, length: int, shard_bytes: int, crowd: int) ->
         return _merge_range(parts, length)
 
     sharded = passages.select(shard.alias("shard"), "digest", "count", "split", "body")
-    found = stage(sharded.groupBy("shard").applyInArrow(search, f"{_SPANS}, range bigint, run binary"))
+    schema = f"{_SPANS}, range bigint, run binary"
+    found = stage(sharded.groupBy("shard").applyInArrow(search, schema))
     runs = found.select("range", "run").dropna()
     across = runs.groupBy("range").applyInArrow(merge, _SPANS)
     return found.select("digest", "start", "end").dropna().unionByName(across)

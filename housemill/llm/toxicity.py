@@ -185,7 +185,7 @@ def _look_alikes(vocabulary: DataFrame, cues: list[bytes], count: int) -> list[b
             nearest = [rows.max(1) for rows in landmarks.kernel_rows(batch["word"].to_pylist())]
             yield with_columns(batch, likeness=np.concatenate([[], *nearest]))
 
-    harmless = vocabulary.where("clean > 0").where(~F.col("word").isin(cues)).select("word", "clean")
+    harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
     measured = spread(harmless).mapInArrow(measure, "word binary, clean bigint, likeness double")
     danger = F.col("likeness") * F.log1p("clean")
     return measured.orderBy(danger.desc(), "word").limit(count).toArrow()["word"].to_pylist()

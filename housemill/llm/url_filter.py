@@ -150,5 +150,10 @@ def judge_urls(
     )
     verdict = F.coalesce("rule.verdict", F.when(unwanted, BLOCK).otherwise(ALLOW))
     return parsed.select(
-        "page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "hits.*"
+        "page_id",
+        "host",
+        "path",
+        F.col("rule.name").alias("rule"),
+        verdict.alias("verdict"),
+        "hits.*",
     )

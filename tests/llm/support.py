@@ -141,7 +141,8 @@ def seed_spans(text):
         return [int(sign) for sign in value if sign in "0123456789"]
 
     def luhn(numbers):
-        return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1])) % 10 == 0
+        doubled = (number * (1 + at % 2) for at, number in enumerate(reversed(numbers)))
+        return sum(sum(divmod(number, 10)) for number in doubled) % 10 == 0
 
     finders = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

@@ -36,7 +36,8 @@ def test_odd_rows_and_short_items_match_brute_force(spark):
     result = listed(find_contamination(documents(spark, rows), benchmark(spark, items)), *COLUMNS)
     assert result == Counter(contamination(rows, items, 10))
     found = {doc_id: (len(hits), ids) for doc_id, _, hits, ids in result}
-    assert [found[n] for n in (1, 2, 4, 5)] == [(10, ("10", "9")), (0, ()), (8, ("11", "12")), (0, ())]
+    assert (found[1], found[4]) == ((10, ("10", "9")), (8, ("11", "12")))
+    assert found[2] == found[5] == (0, ())
 
 
 @pytest.mark.parametrize("length", [3, 8])

@@ -17,7 +17,8 @@ from tests.llm.support import documents, listed, odd_rows, passage, prose, store
 
 def weights_of(text):
     words = tuple((text or "").encode().lower().split())
-    return {shingle: 1 + math.log(n) for shingle, n in Counter(windows(words, 5) or [words]).items()}
+    counts = Counter(windows(words, 5) or [words])
+    return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
 
 def by_definition(x, y):
@@ -43,7 +44,8 @@ def classes_from_all_pairs(rows):
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    sharers = set(map(tuple, holders.values()))
+    overlapping = {pair for ids in sharers for pair in combinations(ids, 2)}
     links = [(a, b) for a, b in overlapping if by_definition(sets[a], sets[b]) > 0.8 - 1e-12]
     root = smallest_connected(sets, links)
     sizes = Counter(root.values())
@@ -62,7 +64,8 @@ def test_the_similarity_equals_its_definition(left, right):
 def test_signatures_agree_as_often_as_the_sets_are_similar(size):
     chance = np.random.default_rng(size)
     shingles = np.unique(chance.integers(1 << 63, size=size).astype(np.uint64))
-    sets = [(part, chance.dirichlet(np.ones(len(part)))) for part in (shingles, shingles[size // 4 :])]
+    parts = (shingles, shingles[size // 4 :])
+    sets = [(part, chance.dirichlet(np.ones(len(part)))) for part in parts]
     left, right = probminhash.signatures(sets, 8192)
     assert (left == right).mean() == pytest.approx(probminhash.probability_jaccard(*sets), abs=0.02)
     assert (probminhash.signatures(sets[1:], 8192)[0] == right).all()
@@ -100,7 +103,8 @@ def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
 
 def test_one_whole_row_of_each_class_stays_among_odd_rows(spark):
     nearly_long = passage("long", 59_000) + " with another end"
-    docs = documents(spark, [*odd_rows(), (950, nearly_long), (951, "Too short"), (952, "too  short")])
+    short = [(951, "Too short"), (952, "too  short")]
+    docs = documents(spark, [*odd_rows(), (950, nearly_long), *short])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert listed(kept, "doc_id") == Counter((n,) for n in (901, 904, 905, 906, 906, None, -5, 951))

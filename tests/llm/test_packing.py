@@ -11,7 +11,7 @@ from housemill.llm.packing import Packing, first_fit, pack, sequences
 from housemill.llm.tokens import TextEncoder, read_tokenizer
 from tests.llm.support import documents, listed, odd_rows, passage
 
-FRAGMENTS = ["the", " ", " ", "\n", "é", "\xa0", "\u2003", "'s", "7", ".", "<|endoftext|>", "🙂", "\0"]
+FRAGMENTS = ["the", "'s", "<|endoftext|>", *"  \né\xa0\u20037.,🙂\0"]
 
 
 def scanning_first_fit(sizes, capacity):
@@ -48,7 +48,8 @@ def test_pieces_hold_every_id_once_and_groups_are_packed_longest_first(spark):
     tokenizer, expected = Tokenizer.from_str(read_tokenizer()), Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        expected.update((doc_id, at, len(ids), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64))
+        for at in range(0, len(ids), 64):
+            expected[doc_id, at, len(ids), ids[at : at + 64].tobytes()] += 1
     assert Counter((p.doc_id, p.start, p.doc_tokens, p.ids) for p in pieces) == expected
 
     groups = defaultdict(list)

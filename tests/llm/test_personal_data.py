@@ -42,7 +42,7 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
         (4, "x@y" + ".z" * 50_000),
         (5, "to 10.0.0.1 " * 20_000),
     ]
-    found = {doc_id: spans for doc_id, spans in seeds_of(find_personal_data(documents(spark, rows)))}
+    found = dict(seeds_of(find_personal_data(documents(spark, rows))).keys())
     assert found == {1: (), 2: (), 3: (), 4: (("email", 0, 100_003),), 5: seed_spans(rows[4][1])}
 
 

@@ -13,7 +13,8 @@ from tests.llm.support import documents, listed, odd_rows, prose
 def web_text(seed, is_good):
     words = prose(seed, 40 + seed % 200)
     if is_good:
-        return ". ".join(" ".join(words[at : at + 9]).capitalize() for at in range(0, len(words), 9))
+        sentences = (" ".join(words[at : at + 9]) for at in range(0, len(words), 9))
+        return ". ".join(map(str.capitalize, sentences))
     return [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:3] * 50)][seed % 3]
 
 
@@ -49,11 +50,13 @@ def test_the_fit_is_a_minimum_of_the_non_negative_risk():
     def risks(weights):
         margins = features @ weights
         penalty = quality._PENALTY / trusted.sum() / 2 * weights @ weights
-        negative = np.logaddexp(0, margins).mean() - prior * np.logaddexp(0, margins[trusted]).mean()
+        as_bad = np.logaddexp(0, margins)
+        negative = as_bad.mean() - prior * as_bad[trusted].mean()
         return prior * np.logaddexp(0, -margins[trusted]).mean() + penalty, negative
 
     reached = risks(weights)[0] + max(0, risks(weights)[1])
-    nearby = [risks(weights + step) for step in np.random.default_rng(0).normal(0, 0.1, (300, len(weights)))]
+    steps = np.random.default_rng(0).normal(0, 0.1, (300, len(weights)))
+    nearby = [risks(weights + step) for step in steps]
     assert all(positive + max(0, negative) > reached - 2e-4 for positive, negative in nearby)
     # The prior is overstated, so the risk on negatives could fall far below zero but is held at it.
     assert risks(10 * weights)[1] < -0.1 and risks(weights)[1] == pytest.approx(0, abs=1e-3)

@@ -34,7 +34,8 @@ def test_query_matches_its_sql(spark, data_dir, query):
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = connection.sql(STATED[query]).to_arrow_table()
     result = query(spark, data_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
@@ -47,7 +48,8 @@ def test_repeated_bytes_match_brute_force(spark, data_dir):
 
 
 def test_packed_pieces_restore_every_document_with_little_padding(spark, data_dir):
-    pieces = queries.packed_pieces(spark, data_dir).toPandas().sort_values(["sequence_id", "offset"])
+    pieces = queries.packed_pieces(spark, data_dir).toPandas()
+    pieces = pieces.sort_values(["sequence_id", "offset"])
     tokenizer, expected = Tokenizer.from_str(read_tokenizer()), Counter()
     for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
@@ -85,7 +87,8 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, data_dir, query, lab
     folder = data_dir.removesuffix("sf0.01") + "sf0.1"
     scored = query(spark, folder).toPandas().set_index("doc_id")
     assert sorted(scored.index) == sorted(key for (key,) in stored(folder, "documents", "doc_id"))
-    assert list(scored.held_out) == [zlib.crc32(b"%d" % key) % folds == fold for key in scored.index]
+    remainders = scored.index.map(lambda key: zlib.crc32(b"%d" % key) % folds)
+    assert (scored.held_out == (remainders == fold)).all()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()
     scored["label"] = dict(stored(folder, "labels", "doc_id", label))
     rates = scored[scored.held_out].groupby("label").predicted.mean()

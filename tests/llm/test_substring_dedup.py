@@ -43,7 +43,9 @@ def test_each_factor_is_the_longest_match_at_its_start(references, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text("ab", max_size=25), max_size=4), st.text("abc", max_size=40), st.integers(1, 6))
+@given(
+    st.lists(st.text("ab", max_size=25), max_size=4), st.text("abc", max_size=40), st.integers(1, 6)
+)
 def test_matches_cover_exactly_the_windows_of_the_block(references, text, length):
     known = {window for reference in references for window in windows(reference, length)}
     starts = [at for at, window in enumerate(windows(text, length)) if window in known]

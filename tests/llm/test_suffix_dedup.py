@@ -19,7 +19,8 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(strings):
     index = SuffixArray(strings)
     symbols = index.symbols.tolist()
     order = sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    neighbours = zip(order, order[1:])
+    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in neighbours]
     assert index.order.tolist() == order
     assert index.common_prefixes().tolist() == [0, *shared]
 

@@ -32,7 +32,10 @@ def subsequence_weights(word):
 @given(WORDS, WORDS)
 def test_the_kernel_equals_a_count_of_all_subsequences(words, landmarks):
     expected = [
-        [sum(w * y.get(s, 0) for s, w in x.items()) ** DEGREE for y in map(subsequence_weights, landmarks)]
+        [
+            sum(x[shared] * y[shared] for shared in x.keys() & y.keys()) ** DEGREE
+            for y in map(subsequence_weights, landmarks)
+        ]
         for x in map(subsequence_weights, words)
     ]
     index = Landmarks(landmarks)
@@ -45,7 +48,8 @@ def test_sentences_end_at_stops_and_spelled_out_words_are_joined():
     found = Sentences([b"", "Oh, YOU you d.o.l.t! Éh\nw i n d ba*g".encode(), b"?!", b"x" * 50])
     words = [sorted(found.words_of(np.array([at]))) for at in range(len(found.text))]
     assert found.text.tolist() == [1, 1, 1, 3]
-    assert words == [[b"dolt", b"oh", b"you"], ["éh".encode()], [b"bag", b"wind"], [b"xx", b"x" * 48]]
+    assert words[:3] == [[b"dolt", b"oh", b"you"], ["éh".encode()], [b"bag", b"wind"]]
+    assert words[3] == [b"xx", b"x" * 48]
 
 
 def labels(spark, rows):
@@ -66,14 +70,15 @@ def model(spark):
     rows += [(400 + n, f"{chat(1, 'dimwit')}. Marmalade {n}") for n in range(30)]
     marks = [(n, int(n % 5 == 0 or n >= 400)) for n, _ in rows]
     marks += [(None, 1), (1, None), (0, 0), (0, 1), (901, 1), (905, 0), (5000, 1)]
-    return train_toxicity(documents(spark, rows + odd_rows()), labels(spark, marks), Training(landmarks=64))
+    docs = documents(spark, rows + odd_rows())
+    return train_toxicity(docs, labels(spark, marks), Training(landmarks=64))
 
 
 def test_insults_are_found_anywhere_and_in_disguise(spark, model):
     toxic = [*INSULTS, "DIMWIT", "d i m w i t", "wind*bag", "scounndrel", "nincxompoop", "dimmwit"]
     texts = [chat(1000 + at, word) for at, word in enumerate(toxic)]
     texts += [f"{passage('long', 50_000)} windbag"]
-    clean = [*(chat(n) for n in range(2000, 2100)), "marmalade", "the window is dim", "bako " * 5000]
+    clean = [*map(chat, range(2000, 2100)), "marmalade", "the window is dim", "bako " * 5000]
     scores = dict(score_toxicity(documents(spark, list(enumerate(texts + clean))), model).collect())
     assert {at for at, score in scores.items() if score >= 0.5} == set(range(len(texts)))
     assert all(0 <= score <= 1 for score in scores.values())

@@ -37,7 +37,7 @@ def test_terms_count_only_between_boundaries_and_by_their_weight(spark):
 
 def test_the_longest_fitting_rule_overrides_the_vocabulary(spark):
     expected = {
-        "https://WWW.Example.com/en/porn?x=/": ("www.example.com", "/en/porn", "www.example.com/en/", ALLOW),
+        "x://WWW.Example.com/en/xxx": ("www.example.com", "/en/xxx", "www.example.com/en/", ALLOW),
         "https://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", BLOCK),
         "https://myexample.com/en/1": ("myexample.com", "/en/1", "com/", ALLOW),
         "https://example.com/EN/1": ("example.com", "/EN/1", "com/", ALLOW),
@@ -47,7 +47,8 @@ def test_the_longest_fitting_rule_overrides_the_vocabulary(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    assert {url: row[1:5] for url, row in judged(spark, list(expected), SITE_RULES).items()} == expected
+    found = judged(spark, list(expected), SITE_RULES)
+    assert {url: row[1:5] for url, row in found.items()} == expected
 
 
 def test_blocking_wins_a_tie_and_odd_rows_pass_through(spark):
