@@ -77,7 +77,8 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 def _scrape(spark: SparkSession, args: Namespace) -> None:
     """Turn stored pages into CSV files, by day or as shards."""
     job = scrape.scrape_to_shards if args.shards else scrape.scrape_daily
-    job(*scraping.stored_pages(spark, args.data_dir), args.csv_folder, Site(max_labels=args.max_labels))
+    site = Site(max_labels=args.max_labels)
+    job(*scraping.stored_pages(spark, args.data_dir), args.csv_folder, site)
 
 
 def _full_load(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +144,8 @@ def _refresh_index(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _store_cells(spark: SparkSession, args: Namespace) -> None:
     """Group the listing vectors into search cells and store them."""
-    StoredCellIndex.write(read_table(spark, args.data_dir, LISTING_VECTORS).where(is_usable()), args.cells)
+    vectors = read_table(spark, args.data_dir, LISTING_VECTORS)
+    StoredCellIndex.write(vectors.where(is_usable()), args.cells)
 
 
 def _search_cells(spark: SparkSession, args: Namespace) -> DataFrame:

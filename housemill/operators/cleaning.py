@@ -77,7 +77,7 @@ def _with_means(rows: DataFrame, means: DataFrame, batch: Sequence[str], tag: Co
     Those rows are salted by their ``tag``. The others need no mean, so they are not sent to their
     place at all, but wherever their tag takes them.
     """
-    keyed = rows.withColumn("_spread", tag).withColumn("_apart", F.when(~_has_gap(), F.col("_spread")))
+    keyed = rows.withColumns({"_spread": tag, "_apart": F.when(~_has_gap(), tag)})
     table = means.withColumn("_apart", F.lit(None).cast("bigint"))
     keys = [*batch, *PLACE, "_apart"]
     found = salted_lookup(keyed, table.drop("count"), keys, ["_spread"], sizes=table)

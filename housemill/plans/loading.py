@@ -158,7 +158,8 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ["batch_date", "id", "timestamp", "price"]
     identified = dimensions.with_identities(clean(read_table(spark, data_dir, RAW_LISTINGS)))
     identities = map(dimensions.identity_name, DIMENSIONS)
-    listings = stage(identified.selectExpr(*shown, *identities, "monotonically_increasing_id() _row"))
+    row = F.monotonically_increasing_id().alias("_row")
+    listings = stage(identified.select(*shown, *identities, row))
     stored = Warehouse(spark, data_dir).tables()
     keys = {dimension: dimensions.stored_keys(stored, dimension) for dimension in DIMENSIONS}
     return dimensions.attach_keys(listings, keys).select(*shown, "details_id", *_KEYS)

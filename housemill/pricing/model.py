@@ -39,7 +39,8 @@ class PriceModel:
         """Like :meth:`predict`, for rows that already have their ``features``."""
         output = self.regressor.getPredictionCol()
         label = f"exp({output})" if output == LOG_PREDICTION else output
-        estimate = f"nanvl({label} * {self.preparation.price_unit}d, {self.preparation.mean_price}d)"
+        unit, mean = self.preparation.price_unit, self.preparation.mean_price
+        estimate = f"nanvl({label} * {unit}d, {mean}d)"
         price = F.expr(f"least(greatest({estimate}, -{_OVERFLOW}d), {_OVERFLOW}d)")
         estimated = self.regressor.transform(prepared).withColumn(output, price)
         return estimated.withColumnRenamed(output, name)

@@ -69,7 +69,7 @@ def distances_to(vectors: np.ndarray, others: np.ndarray, which: np.ndarray) ->
 
 
 def k_means(vectors: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` centres of weighted vectors: k-means++ in a few rounds, then Lloyd's steps."""
+    """Up to ``count`` centres of weighted vectors, by k-means++ seeding and Lloyd's steps."""
     chance = np.random.default_rng(seed)
     centres = vectors[[chance.choice(len(vectors), p=weights / weights.sum())]]
     costs = weights * squared_lengths(vectors - centres)
@@ -149,7 +149,8 @@ class Shelf:
         shortlist = []
         for at_home in (True, False):
             for cell, members in enumerate(self.cells):
-                visitors = np.flatnonzero(((home == cell) == at_home) & (floors[:, cell] <= best[:, -1]))
+                within_reach = floors[:, cell] <= best[:, -1]
+                visitors = np.flatnonzero(((home == cell) == at_home) & within_reach)
                 for rows in (visitors[at] for at in slabs(len(visitors), len(members))):
                     distances, error = rough_distances(asked[rows], self.vectors[members])
                     self.pairs_compared += distances.size
@@ -161,7 +162,8 @@ class Shelf:
         rows, columns, least = map(np.concatenate, zip(*shortlist))
         rows, columns = (each[least <= best[rows, -1]] for each in (rows, columns))
         parts = slabs(len(rows), asked.shape[1])
-        exact = np.concatenate([distances_to(asked[rows[at]], self.vectors, columns[at]) for at in parts])
+        measured = [distances_to(asked[rows[at]], self.vectors, columns[at]) for at in parts]
+        exact = np.concatenate(measured)
         order = np.lexsort((self.ids[columns], exact, rows))
         kept = order[_first_of_runs(rows[order], count)]
         return rows[kept], self.ids[columns[kept]], exact[kept]

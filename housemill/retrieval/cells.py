@@ -127,7 +127,8 @@ def _split(points: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
         children = children.sort_by("id")
         vectors, origins = as_matrix(members["embedding"]), as_matrix(children["embedding"])
         child = nearest_centres(vectors, origins)
-        placed = members.select(["id", "embedding"]).append_column("node", children["id"].take(child))
+        nodes = children["id"].take(child)
+        placed = members.select(["id", "embedding"]).append_column("node", nodes)
         return placed.append_column("radius", [np.sqrt(distances_to(vectors, origins, child))])
 
     schema = f"{points.select('id', 'embedding').schema.toDDL()}, node bigint, radius double"
@@ -152,12 +153,14 @@ def grow_tree(points: DataFrame, layout: Layout, copies: int) -> tuple[list[Data
     def divide(shelf: pa.Table) -> pa.Table:
         shelf = shelf.select(["node", "id", "embedding"]).sort_by("id")
         vectors = as_matrix(shelf["embedding"])
-        centres = k_means(vectors, np.ones(len(shelf)), math.ceil(len(shelf) / layout.cell_rows), SEED)
+        wanted = math.ceil(len(shelf) / layout.cell_rows)
+        centres = k_means(vectors, np.ones(len(shelf)), wanted, SEED)
         used, first, cell = np.unique(nearest_centres(vectors, centres), True, True)
         # A cell is named after its lowest id.
         names = shelf["id"].take(first)
         origins = as_column(centres[used]).cast(shelf["embedding"].type)
-        headings = pa.table({"node": shelf["node"][: len(used)], "embedding": origins, "cell": names})
+        node = shelf["node"][: len(used)]
+        headings = pa.table({"node": node, "embedding": origins, "cell": names})
         members = shelf.append_column("cell", names.take(cell))
         return pa.concat_tables([members, headings], promote_options="default")
 
@@ -174,7 +177,8 @@ def _with_cell(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> Da
             matrix = as_matrix(batch["embedding"])
             cells = nearest_centres(matrix, centres)
             placed = batch.append_column("cell", pa.array(cells, pa.int32()))
-            yield placed.append_column("squared_distance", pa.array(distances_to(matrix, means, cells)))
+            distances = pa.array(distances_to(matrix, means, cells))
+            yield placed.append_column("squared_distance", distances)
 
     schema = "id bigint, embedding array<float>, cell int, squared_distance double"
     return vectors.select("id", "embedding").mapInArrow(place, schema)
@@ -217,7 +221,8 @@ def cluster(
     would gain less than ``tolerance`` of the total distance.
     """
     layout = Layout(shelf_rows=max(Layout.shelf_rows, 2 * cells), fan_out=max(cells, 2))
-    fitted = _fit_centres(vectors.selectExpr("0L node", "id", "embedding"), F.lit(cells), layout, seed)
+    points = vectors.selectExpr("0L node", "id", "embedding")
+    fitted = _fit_centres(points, F.lit(cells), layout, seed)
     centres = as_matrix(fitted.toArrow().sort_by("id")["embedding"])
     if not len(centres):
         return Clustering(_with_cell(vectors, centres, centres), centres)

@@ -26,7 +26,7 @@ from housemill.operators.joins import lookup, salted_lookup
 from housemill.operators.ordering import top_per_key
 from housemill.retrieval import blocks
 from housemill.retrieval.cells import Layout, grow_tree, in_tiles
-from housemill.runtime import ScratchScope, in_parallel, stage, together
+from housemill.runtime import ScratchScope, stage, together
 from housemill.sources.folders import child
 from housemill.sources.settings import read_json, write_json
 from housemill.sources.versions import current_version, new_version
@@ -101,7 +101,8 @@ class CellIndex:
         """An index in scratch space, for searches of up to ``count`` neighbours."""
         contenders = stage(_lowest_copies(_keyed(corpus, "id"), count).drop("content"))
         levels, shelves = grow_tree(contenders, layout, count)
-        return cls(levels, shelves.where("id is null").drop("id"), shelves.dropna(subset="id"), layout)
+        centres, members = shelves.where("id is null").drop("id"), shelves.dropna(subset="id")
+        return cls(levels, centres, members, layout)
 
     def nearest(self, queries: DataFrame, key: str, count: int = NEIGHBOURS) -> DataFrame:
         """The exact nearest neighbours of every query."""
@@ -167,7 +168,8 @@ class CellIndex:
 
 
 def _as_neighbours(found: DataFrame) -> DataFrame:
-    return found.selectExpr("content", "transform(hits, h -> (h.squared_distance, h.id)) neighbours")
+    neighbours = "transform(hits, hit -> (hit.squared_distance, hit.id)) neighbours"
+    return found.selectExpr("content", neighbours)
 
 
 def _step_down(
@@ -215,13 +217,15 @@ class StoredCellIndex(CellIndex):
             sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
             tables = {f"level-{depth}": level for depth, level in enumerate(index.levels)}
             tables["centres"] = index.centres.join(sizes, "cell")
-            in_parallel(spark, lambda name: tables[name].write.parquet(child(version, name)), tables)
+            for name, table in tables.items():
+                table.write.parquet(child(version, name))
             # A scan can skip a shelf by its folder, and a few cells at a time by their row group.
             writer = members.hint("rebalance", "node").sortWithinPartitions("node", "cell").write
             writer.option("parquet.block.row.count.limit", 4 * layout.cell_rows)
             writer.partitionBy("node").parquet(child(version, "members"))
             settings = {"layout": asdict(layout), "levels": len(index.levels)}
-            write_json(spark, {**settings, "members": members.schema.jsonValue()}, child(version, "settings"))
+            settings["members"] = members.schema.jsonValue()
+            write_json(spark, settings, child(version, "settings"))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> StoredCellIndex:
@@ -231,7 +235,8 @@ class StoredCellIndex(CellIndex):
         names = [*(f"level-{depth}" for depth in range(settings["levels"])), "centres"]
         *levels, centres = (spark.read.parquet(child(version, name)) for name in names)
         reader = spark.read.schema(StructType.fromJson(settings["members"]))
-        return cls(levels, centres, reader.parquet(child(version, "members")), Layout(**settings["layout"]))
+        members = reader.parquet(child(version, "members"))
+        return cls(levels, centres, members, Layout(**settings["layout"]))
 
     def serve(
         self, queries: DataFrame, key: str, count: int = NEIGHBOURS, probes: int | None = None

@@ -22,7 +22,8 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
     file_system, path = locate(spark, folder)
     entries = file_system.listStatus(path) if file_system.exists(path) else ()
     names = (entry.getPath().getName() for entry in entries)
-    return sorted((int(n.removeprefix(_PREFIX)) for n in names if n.startswith(_PREFIX)), reverse=True)
+    numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    return sorted(numbers, reverse=True)
 
 
 def find_version(spark: SparkSession, folder: str) -> str | None:

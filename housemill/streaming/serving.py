@@ -54,7 +54,8 @@ def follow_conversations(
         write_delivery(delivered, turns_table, number)
         touched = stage(delivered.select("conv_id").distinct())
         turns = read_deliveries(delivered.sparkSession, turns_table, delivered.schema)
-        questions = stage(with_history(lookup(turns, touched, ["conv_id"], "left_semi")).drop("text"))
+        history = with_history(lookup(turns, touched, ["conv_id"], "left_semi"))
+        questions = stage(history.drop("text"))
         in_order = F.sort_array(F.collect_list(F.struct("rank", "listing_id", "chunk_no", "text")))
         hits = index.search(questions, "message_id", "query", count, cells)
         found = hits.groupBy("message_id").agg(in_order.alias("hits"))

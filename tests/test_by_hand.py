@@ -129,15 +129,18 @@ def test_levels_are_unseen_exactly_as_sent_and_per_form(spark, tmp_path):
 
 def test_only_a_complete_vector_of_a_stored_listing_needs_no_work(spark, tmp_path):
     whole = [0.5] * 64
-    stored = {1: whole, 2: whole[1:], 3: [None, *whole[1:]], 4: [float("nan")] * 64, 5: None, 9: whole}
+    broken = {2: whole[1:], 3: [None, *whole[1:]], 4: [float("nan")] * 64, 5: None}
+    stored = {1: whole, **broken, 9: whole}
     vectors = [{"id": key, "embedding": vector} for key, vector in stored.items()]
     folder = listing_folder(tmp_path, [{}] * 6, listing_vectors=vectors)
     replaced = dict.fromkeys((2, 3, 4, 5), "replace")
-    assert dict(rows(retrieval.plan_vector_refresh(spark, folder))) == replaced | {6: "add", 9: "delete"}
+    found = dict(rows(retrieval.plan_vector_refresh(spark, folder)))
+    assert found == replaced | {6: "add", 9: "delete"}
 
 
 def test_packed_documents_ignore_gaps_in_the_ids_and_keep_the_rest(spark, tmp_path):
-    folder = listing_folder(tmp_path, [{"id": key, "title": f"t{key}"} for key in (900, -4, 7, 8, 50)])
+    listings = [{"id": key, "title": f"t{key}"} for key in (900, -4, 7, 8, 50)]
+    folder = listing_folder(tmp_path, listings)
     found = rows(retrieval.pack_listing_documents(spark, folder, size=2))
     assert [row[:4] for row in found] == [(0, -4, 7, 2), (1, 8, 50, 2), (2, 900, 900, 1)]
     assert found[1][4] == "".join(f"t{key}{' None' * 10}\n" for key in (8, 50))
@@ -148,7 +151,8 @@ def test_labelled_documents_print_plain_digits(spark, tmp_path):
     (document,) = retrieval.labelled_documents(spark, listing_folder(tmp_path, [listing])).collect()
     lines = document.text.split("\n")
     assert len(lines) == 38 and lines[0] == "id: 1"
-    assert {"price: 12000000.3", "long: -0.007813", "lat: None", "title: two", "lines"} <= set(lines)
+    assert {"price: 12000000.3", "long: -0.007813", "lat: None"} <= set(lines)
+    assert "\ntitle: two\nlines\n" in document.text
     assert "timestamp: 2025-03-01 12:00:00.000000" in lines
 
 

@@ -185,6 +185,7 @@ def test_a_refresh_encodes_only_new_and_changed_texts(spark, tmp_path):
         (4, "added", None),
     ]
     index, files = SearchIndex.open(spark, str(tmp_path), encoder(3)), set(tmp_path.rglob("*"))
-    assert dict(index.entries.select("id", "embedding").collect()) == {1: [4, 1], 2: [3, 2], 4: [7, 2]}
+    vectors = dict(index.entries.select("id", "embedding").collect())
+    assert vectors == {1: [4, 1], 2: [3, 2], 4: [7, 2]}
     assert {row.action for row in index.refresh(current).collect()} == {"kept"}
     assert set(tmp_path.rglob("*")) == files

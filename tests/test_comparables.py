@@ -9,11 +9,13 @@ from tests.support import assert_same_rows, listing_folder, sql_rows, stored_row
 
 def kilometres(one, other):
     north, east = (sin(radians(other[axis] - one[axis]) / 2) ** 2 for axis in ("lat", "long"))
-    return 2 * 6371 * asin(sqrt(north + cos(radians(one["lat"])) * cos(radians(other["lat"])) * east))
+    narrowing = cos(radians(one["lat"])) * cos(radians(other["lat"]))
+    return 2 * 6371 * asin(sqrt(north + narrowing * east))
 
 
 def on_the_map(row):
-    return None not in (row["lat"], row["long"]) and abs(row["lat"]) <= 90 and abs(row["long"]) <= 180
+    lat, long = row["lat"], row["long"]
+    return None not in (lat, long) and abs(lat) <= 90 and abs(long) <= 180
 
 
 def test_each_valid_request_gets_the_nearest_of_its_kind(spark, rough_dir):
@@ -41,10 +43,12 @@ def test_the_search_crosses_the_date_line_and_has_no_limit(spark, tmp_path):
     plot = {"subcategory": LAND, "zoned_for": "Farm", "price": 1, "lat": 0}
     listings = [plot | {"long": long} for long in (170, -179.5, -179.5, -0.5, 180.5)]
     listings += [plot | {"long": 179.5, "price": 0}, plot | {"long": 179.5, "zoned_for": "farm"}]
-    form = {"form": "land", "lat": "0", "long": "179.5", "city": "A", "neighborhood": "B", "area": "1"}
+    form = {"form": "land", "lat": "0", "long": "179.5"}
+    form |= dict.fromkeys(("city", "neighborhood", "area"), "1")
     requests = [form | {"request_id": 1, "zoned_for": "Farm"}] * 2
     requests += [form | {"request_id": 2, "zoned_for": "Moon"}]
-    found = pricing.comparable_listings(spark, listing_folder(tmp_path, listings, price_requests=requests))
+    folder = listing_folder(tmp_path, listings, price_requests=requests)
+    found = pricing.comparable_listings(spark, folder)
     assert [(row.id, round(row.distance_km)) for row in sorted(found.collect())] == [
         (2, 111),
         (3, 111),

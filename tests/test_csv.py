@@ -129,7 +129,7 @@ def test_the_daily_scrape_tells_empty_text_from_missing_text(spark, tmp_path):
         detail_pages=[fetch(1, f"{ORIGIN}/a", ad_page(1, "", {"City": ""}))],
     )
     records = scraping.daily_scrape_to_csv(spark, folder, output=str(tmp_path / "csv"))
-    assert records.select("title", "price", "city", "neighborhood").collect() == [("", "", "", None)]
+    assert records.select("title", "price", "city", "furnished").collect() == [("", "", "", None)]
     assert list(tmp_path.glob("csv/listings/*/*.csv"))
 
 

@@ -36,7 +36,6 @@ from tests.support import (
     data_folder,
     frame,
     pick,
-    rows_of,
     scrape,
     shard_records,
     sql_rows,
@@ -282,7 +281,8 @@ def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_p
         fetch(at, ORIGIN + href, ad_page(*ads[href], {"Surface Area": "90"}), crawl_date=day)
         for at, (day, href) in enumerate(fetched)
     ]
-    pages = frame(warehouse.spark, SEARCH_PAGES, search), frame(warehouse.spark, DETAIL_PAGES, details)
+    spark = warehouse.spark
+    pages = frame(spark, SEARCH_PAGES, search), frame(spark, DETAIL_PAGES, details)
     staging, run_daily, ran = str(tmp_path / "staging"), load.run_daily, []
 
     def stopping_once_before_the_last_day(*arguments):
@@ -304,7 +304,7 @@ def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_p
     assert len(list(tmp_path.glob("staging/listings/crawl_date=*"))) == 2
 
 
-def test_a_later_load_reads_no_stored_ad_text_and_leaves_no_scratch(warehouse, monkeypatch, settings):
+def test_a_later_load_reads_no_stored_text_and_leaves_no_scratch(warehouse, monkeypatch, settings):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     load_rows(warehouse, scrape(1))
     write, plans = DataFrameWriter.parquet, []

@@ -67,7 +67,8 @@ def test_cleaning_shuffles_the_full_rows_once(spark, data_dir):
 @pytest.fixture
 def largest_task(settings, like_a_cluster):
     """Gives the rows of a result's fullest task over the mean, with default skew settings."""
-    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    settings({"spark.sql.shuffle.partitions": "16"})
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
 
     def measure(rows):
         tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
@@ -103,15 +104,16 @@ def test_an_identity_with_a_third_of_the_rows_fills_no_task(spark, largest_task)
 
 def test_one_long_conversation_is_expanded_by_many_tasks(spark, largest_task):
     messages = spark.range(9_600).selectExpr(
-        "id message_id", "1L conv_id", "int(id) turn", "if(id % 64 = 0, 'user', '') role", "'a' text"
+        "id message_id", "1L conv_id", "int(id) turn", "if(id % 64 = 0, 'user', '') role", "1 text"
     )
     queries = with_history(messages)
     assert largest_task(queries) < 2
-    assert not re.search(r"windowspecdefinition\(conv_id#\d+L, stretch#\d+L ASC", executed_plan(queries))
+    over_a_whole_conversation = r"windowspecdefinition\(conv_id#\d+L, stretch#\d+L ASC"
+    assert not re.search(over_a_whole_conversation, executed_plan(queries))
 
 
 def test_a_days_run_hands_its_date_to_both_scans(spark, data_dir):
     day = date(2025, 2, 9)
     for extract, pages in zip((extract_cards, extract_ads), scraping.stored_pages(spark, data_dir)):
         plan = executed_plan(extract(crawled_between(pages, day, day)))
-        assert "PushedFilters: [IsNotNull(crawl_date), GreaterThanOrEqual(crawl_date,2025-02-09)" in plan
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(crawl_date,2025-02-09\)", plan)

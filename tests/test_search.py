@@ -127,7 +127,8 @@ def test_clustering_learns_from_all_of_many_vectors(spark, many_vectors):
     far_away = {30_000 + at: [1000.0 + at] * 64 for at in range(2)}
     members = cells.cluster(table(spark, many_vectors | far_away), 16).members.toPandas()
     assert members.cell.nunique() >= 12
-    assert members.squared_distance.sum() < 0.65 * 30_000 * np.var([*many_vectors.values()], 0).sum()
+    in_one_cell = 30_000 * np.var([*many_vectors.values()], axis=0).sum()
+    assert members.squared_distance.sum() < 0.65 * in_one_cell
     assert members.cell.isin(members.cell[members.id >= 30_000]).sum() == 2
 
 
@@ -143,10 +144,11 @@ def test_the_stored_index_gives_the_nearest_within_the_visited_cells(spark, roug
     for row in rows:
         within = {key: vector for key, vector in corpus.items() if cell_of[key] in row.visited}
         (matches,) = brute_force({0: queries[row.message_id]}, within, 5).values()
-        assert (row.id, row.cell, row.searched) == (matches[row.rank - 1][1], cell_of[row.id], len(within))
+        assert row.id == matches[row.rank - 1][1]
+        assert (row.cell, row.searched) == (cell_of[row.id], len(within))
 
 
-def test_a_stored_index_is_searched_without_fitting_or_writing(spark, many_vectors, tmp_path, monkeypatch):
+def test_searches_of_a_stored_index_fit_nothing(spark, many_vectors, tmp_path, monkeypatch):
     asked = {key: np.float32(many_vectors[key]) + np.float32(0.05) for key in range(0, 30_000, 200)}
     asked = {key: vector.tolist() for key, vector in asked.items()}
     search.StoredCellIndex.write(table(spark, many_vectors), str(tmp_path))
