@@ -71,11 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Only the last stage's table is kept."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    *filters, (_, last) = STAGES
-    with ScratchScope(spark) as pipeline:
-        for _, step in filters:
-            with ScratchScope(spark) as scope:
-                docs = scope.result(step(spark, docs, sf_dir))
-        return pipeline.result(last(spark, docs, sf_dir))
+    """Apply all stages to a folder's documents. A stage's table goes once the next is written."""
+
+    def after(stages: list) -> DataFrame:
+        *earlier, (_, step) = stages
+        with ScratchScope(spark) as scope:
+            docs = after(earlier) if earlier else read_table(spark, sf_dir, DOCUMENTS)
+            return scope.result(step(spark, docs, sf_dir))
+
+    return after(STAGES)
