@@ -219,19 +219,21 @@ def _label_sentences(
             yield _sentence_rows(toxic[some], np.add.reduceat(by_word, np.cumsum(sizes) - sizes))
 
 
-def _disguised_cues(landmarks: Landmarks, cues: list[bytes]) -> pa.Table:
-    """Toxic sentences of one cue with a foreign character in it.
+def _virtual_sentences(landmarks: Landmarks, cues: list[bytes]) -> pa.Table:
+    """Toxic sentences of one cue with a foreign character in it, and clean ones without words.
 
-    They make the machine as tolerant as the language allows: a disguise is left out if a harmless
-    landmark resembles the cue as much as it does.
+    The first make the machine as tolerant as the language allows: a disguise is left out if a
+    harmless landmark resembles the cue as much as it does. The second keep it from concluding that
+    short sentences or unknown words are toxic.
     """
     rivals = landmarks.kernel(landmarks.words[len(cues) :]).max(0, initial=0)
     rows = []
     for number, cue in enumerate(cues):
         disguises = landmarks.kernel([cue[:at] + b"?" + cue[at:] for at in range(1, len(cue))])
         rows.append(disguises[disguises[:, number] > rivals[number]])
-    kernel = np.concatenate(rows)
-    return pa.table(_sentence_rows(np.ones(len(kernel), bool), kernel))
+    blanks = np.zeros((sum(map(len, rows)) + 1, len(landmarks.words)))
+    kernel = np.concatenate([*rows, blanks])
+    return pa.table(_sentence_rows(kernel.any(1), kernel))
 
 
 def _fit_machine(landmarks: Landmarks, sentences: pa.Table, cost: float) -> ToxicityModel:
@@ -287,7 +289,7 @@ def train_toxicity(
         landmarks = Landmarks(cues + _look_alikes(vocabulary, cues, training.landmarks - len(cues)))
         is_cue = np.arange(len(landmarks.words)) < len(cues)
         model = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0)
-        labelled = _disguised_cues(landmarks, cues)
+        labelled = _virtual_sentences(landmarks, cues)
         for texts in [sample, *[sample.where("not toxic")] * training.mining_rounds]:
             labeller = partial(_label_sentences, model, frozenset(cues))
             found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
