@@ -52,7 +52,10 @@ def _keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``."""
+    """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``.
+
+    Of rows with the same id and text, which differ at most in other columns, any one stays.
+    """
     distinct = _keyed_rows(docs).dropDuplicates(["row_key"])
     return distinct.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
 

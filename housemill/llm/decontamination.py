@@ -175,9 +175,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     other characters than ASCII. Returns per row ``doc_id``, ``row_key``, ``n_words``, the sorted
     positions of the ``hits``, and the ids of the ``items`` found, sorted as strings.
 
-    A null text has no words, so such an item finds nothing. An item with a null id hits words
-    but is not listed, and items with the same id are listed once. Repeated documents get the same
-    result, and their ids may be null. Other columns are ignored. An empty benchmark finds nothing.
+    A null or empty text has no words, so such an item finds nothing, and long texts are read whole.
+    An item with a null id hits words but is not listed, and items with the same id are listed once.
+    Repeated documents get the same result, and their ids may be null. Other columns are ignored. An
+    empty benchmark finds nothing.
     """
     if length < 1:
         raise ValueError("A window must have a positive length.")

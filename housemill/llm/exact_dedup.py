@@ -136,8 +136,9 @@ def exact_duplicates(
     SHA-256 ``digest``. ``fold_case`` lower-cases A-Z first. The smallest identifier stays, which
     is the id or, with ``keep_largest``, its complement.
 
-    A null text equals an empty one. A null id loses to any other. Exactly one row of a group is
-    ``kept``, also among repeated rows. Other columns are ignored, and no rows give no rows.
+    A null text equals an empty one, and long ones are digested whole. A null id loses to any other.
+    Exactly one row of a group is ``kept``, also among repeated rows. Other columns are ignored, and
+    no rows give no rows.
     """
     if fan < 2:
         raise ValueError("A merge needs a fan of at least 2.")

@@ -112,9 +112,9 @@ def pack(
     the ``ids`` themselves as little-endian unsigned 32-bit numbers, and a ``sequence_id`` with
     the ``offset`` there. Offsets have no gaps; sequence ids have.
 
-    A null or empty text is just the end id. Every row is packed, also if it is repeated or its
-    id is null. Pieces of equal length go by id, start and content. Other columns are ignored, and
-    no rows give no pieces.
+    A null or empty text is just the end id, and a long one fills as many sequences as it needs.
+    Every row is packed, also if it is repeated or its id is null. Pieces of equal length go by id,
+    start and content. Other columns are ignored, and no rows give no pieces.
     """
     if packing.capacity < 1:
         raise ValueError("A sequence must hold at least one id.")

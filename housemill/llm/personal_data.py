@@ -218,8 +218,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     each kind that pass its check, and seeds of different kinds may overlap. Discovered spans never
     touch a seed.
 
-    A null text is empty and has no spans. Repeated rows get the same spans and add no evidence,
-    and ids may be null. Other columns are ignored, and no rows give no rows.
+    A null text is empty and has no spans, and a long one is searched whole. Repeated rows get the
+    same spans and add no evidence, and ids may be null. Other columns are ignored, and no rows give
+    no rows.
     """
     finders = [*_SEEDS, _CANDIDATES]
     texts = spread(bodies(docs)).withColumn("text", F.make_valid_utf8(F.col("body").cast("string")))

@@ -251,9 +251,10 @@ def learn_quality(
     All documents count as unlabelled text. ``prior`` is their good share, if known. Returns the
     model, and what its :meth:`~QualityModel.score` gives for ``docs``.
 
-    A null text is empty and is scored like any other. A null id is never trusted, an id listed
-    twice counts once, and repeated documents count as often as they occur. Without any trusted
-    document every score is 0.5. Other columns are ignored, and no rows give no rows.
+    A null text is empty and is scored like any other, and a long one is measured whole. A null id
+    is never trusted, an id listed twice counts once, and repeated documents count as often as they
+    occur. Without any trusted document every score is 0.5. Other columns are ignored, and no rows
+    give no rows.
     """
     ids = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("trusted")).dropna()
     with ScratchScope(docs.sparkSession) as scope:

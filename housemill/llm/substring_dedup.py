@@ -107,9 +107,9 @@ def remove_copied_words(docs: DataFrame, length: int = 50, block_passages: int =
     ``text`` with single spaces. ``block_passages`` bounds a reference block and never changes the
     result.
 
-    A null text has no words. Rows with the same id are not earlier than each other, so repeated
-    rows get the same result. A null id counts as the largest. Other columns are ignored, and no
-    rows give no rows.
+    A null or empty text has no words, and a long one is parsed whole. Rows with the same id are not
+    earlier than each other, so repeated rows get the same result. A null id counts as the largest.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = bodies(docs).withColumn("rank", F.coalesce("doc_id", F.lit(_LAST_RANK)))
     with ScratchScope(docs.sparkSession) as scope:

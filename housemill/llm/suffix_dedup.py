@@ -148,8 +148,9 @@ def remove_repeated_bytes(
     copies go, also overlapping ones in one document. ``shard_bytes``, and the ``crowd`` of
     passages that one anchor may bring into a shard, size the tasks and never change the result.
 
-    A null text is empty. Ids play no part, so they may be null, and a repeated row is a copy like
-    any other. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and a long one is searched whole. Ids play no part, so they may be null,
+    and a repeated row is a copy like any other. Other columns are ignored, and no rows give no
+    rows.
     """
     texts = bodies(docs).withColumn("rank", F.lit(0).cast("bigint"))
     with ScratchScope(docs.sparkSession) as scope:

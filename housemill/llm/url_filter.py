@@ -134,8 +134,9 @@ def judge_urls(
 
     Also returns the ``host`` (after the first ``://``, with A-Z lower-cased), the ``path``, the
     deciding ``rule`` or null, and the columns of :func:`vocabulary_hits`. A null URL, or one
-    without ``://``, has an empty host and path, so only the vocabulary can block it. Rows are
-    judged one by one, so null and repeated ids pass through. Other columns are ignored.
+    without ``://``, has an empty host and path, so only the vocabulary can block it. A long URL is
+    searched whole. Of equally long rules, a blocking one wins. Rows are judged one by one, so null
+    and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     host, path = (F.regexp_extract(F.nvl("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     parsed = pages.select(
