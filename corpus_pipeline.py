@@ -1,8 +1,9 @@
 """From a raw corpus to packed training sequences.
 
 Each stage takes all that the stage before it kept, and its result is written as Parquet and read
-again. The filtering stages return whole rows with the columns they were given. Nulls, repeated
-rows and empty tables get the results that each operator in ``housemill.llm`` states.
+again. The filtering stages return whole rows with the columns they were given, whatever their names
+or nulls. Every stage reads whole texts and turns no rows into no rows. Null ids, ties and repeated
+rows get the results that each operator in ``housemill.llm`` states.
 """
 
 from __future__ import annotations
