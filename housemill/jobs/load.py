@@ -30,8 +30,8 @@ from housemill.runtime import ScratchScope, checkpoint, in_parallel, stage, toge
 from housemill.schemas import LISTING_VALUES, PROPERTY, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
 from housemill.sources.shards import ShardFolder, read_shards
-from housemill.sources.tables import read_if_present, table_path
-from housemill.sources.warehouse import AD_IDENTITIES, Tables, Warehouse, empty_tables
+from housemill.sources.tables import read_if_present
+from housemill.sources.warehouse import Tables, Warehouse, empty_tables
 
 log = logging.getLogger(__name__)
 
@@ -64,26 +64,21 @@ def _ad_identities(warehouse: Warehouse) -> DataFrame:
     Keys only grow, so the table is sound if it has a row for each ad up to its highest key. Later
     ads, as a stopped load leaves them, are added. Otherwise it is rebuilt.
     """
-    spark, stored, key = warehouse.spark, warehouse.tables(), F.col(PROPERTY.key)
-
-    def kept() -> DataFrame:
-        location = table_path(warehouse.location, AD_IDENTITIES)
-        return read_if_present(spark, location, AD_IDENTITIES.schema)
-
-    held, highest = kept().agg(F.count("*"), F.max(key)).collect()[0]
+    stored, kept, key = warehouse.tables(), warehouse.ad_identities, F.col(PROPERTY.key)
+    held, highest = kept.read().agg(F.count("*"), F.max(key)).collect()[0]
     is_later = key > highest if held else F.lit(True)
     earlier, later = stored[PROPERTY].agg(F.count_if(~is_later), F.count_if(is_later)).collect()[0]
     if earlier != held:
-        warehouse.forget_identities()
+        kept.forget()
         return _ad_identities(warehouse)
     if later:
         behind = {**stored, PROPERTY: stored[PROPERTY].where(is_later)}
         _keep_identities(stored_identities(behind, PROPERTY), warehouse)
-    return kept().withColumnRenamed("identity", identity_name(PROPERTY))
+    return kept.read().withColumnRenamed("identity", identity_name(PROPERTY))
 
 
 def _keep_identities(keyed: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.append(AD_IDENTITIES, keyed.withColumnRenamed(identity_name(PROPERTY), "identity"))
+    warehouse.ad_identities.add(keyed.withColumnRenamed(identity_name(PROPERTY), "identity"))
 
 
 def _staged(raw: DataFrame, price_bands: PriceBands | None) -> DataFrame:

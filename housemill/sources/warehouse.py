@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from housemill.runtime import in_parallel, scratch_folder
 from housemill.schemas import BIGINT, BYTES, DETAILS, PROPERTY, WAREHOUSE_TABLES, Table, declare
-from housemill.sources.folders import exists
+from housemill.sources.folders import child
 from housemill.sources.tables import no_rows, read_table, table_path
+from housemill.sources.versions import find_version, new_version
 
 Tables = Mapping[Table, DataFrame]
 
-# Kept beside the five tables, so that a load need not read the stored ad texts to match them.
-AD_IDENTITIES = Table(
-    "ad_identities", declare((PROPERTY.key, "identity"), property_id=BIGINT, identity=BYTES)
-)
+_IDENTITIES = declare((PROPERTY.key, "identity"), property_id=BIGINT, identity=BYTES)
 
 
 def empty_tables(spark: SparkSession) -> Tables:
@@ -26,6 +24,35 @@ def empty_tables(spark: SparkSession) -> Tables:
     return {table: no_rows(spark, table.schema) for table in WAREHOUSE_TABLES}
 
 
+@dataclass(frozen=True)
+class AdIdentities:
+    """The key and fingerprint of each stored ad, so that a load need not read the ads' texts."""
+
+    spark: SparkSession
+    location: str
+
+    def read(self) -> DataFrame:
+        """All that were added since they were last forgotten."""
+        version = find_version(self.spark, self.location)
+        reader = self.spark.read.schema(_IDENTITIES)
+        return reader.parquet(version) if version else no_rows(self.spark, _IDENTITIES)
+
+    def add(self, rows: DataFrame) -> None:
+        """Keep the ``property_id`` and ``identity`` of more ads."""
+        writer = rows.select(*_IDENTITIES.names).write.mode("append")
+        if version := find_version(self.spark, self.location):
+            writer.parquet(version)
+        else:
+            with new_version(self.spark, self.location) as version:
+                writer.parquet(version)
+
+    def forget(self) -> None:
+        """Make the next load fingerprint all stored ads again, as it must if one was edited."""
+        if find_version(self.spark, self.location):
+            with new_version(self.spark, self.location) as version:
+                no_rows(self.spark, _IDENTITIES).write.parquet(version)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse location. Plain Parquet has no locks, so only one job may write at a time."""
@@ -33,6 +60,11 @@ class Warehouse:
     spark: SparkSession
     location: str
 
+    @property
+    def ad_identities(self) -> AdIdentities:
+        """What is kept beside the five tables to match new ads with stored ones."""
+        return AdIdentities(self.spark, child(self.location, "ad_identities"))
+
     def table(self, table: Table) -> DataFrame:
         """One table, with the files it has now."""
         return read_table(self.spark, self.location, table)
@@ -66,17 +98,12 @@ class Warehouse:
 
     def replace(self, tables: Tables) -> None:
         """Overwrite the given tables, parents first. The rows must not come from these tables."""
-        identified = exists(self.spark, table_path(self.location, AD_IDENTITIES))
-        if identified and (PROPERTY in tables or DETAILS in tables):
-            self.forget_identities()
+        if PROPERTY in tables or DETAILS in tables:
+            self.ad_identities.forget()
         for table in WAREHOUSE_TABLES:
             if table in tables:
                 self._write(table, tables[table], "overwrite")
 
-    def forget_identities(self) -> None:
-        """Make the next load fingerprint all stored ads again, as it must if one was edited."""
-        self._write(AD_IDENTITIES, no_rows(self.spark, AD_IDENTITIES.schema), "overwrite")
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Its stored files are never touched."""
         self._write(table, rows, "append")

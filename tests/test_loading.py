@@ -29,7 +29,7 @@ from housemill.schemas import (
     WAREHOUSE_TABLES,
 )
 from housemill.sources.shards import SHARD_SCHEMA
-from housemill.sources.warehouse import AD_IDENTITIES, Warehouse, empty_tables
+from housemill.sources.warehouse import Warehouse, empty_tables
 from tests.site import ORIGIN, ad_page, card, fetch, read_records, result_page
 from tests.support import (
     assert_same_rows,
@@ -317,8 +317,8 @@ def test_a_later_load_reads_no_stored_text_and_leaves_no_scratch(warehouse, monk
     before = set(scratch.rglob("stage-*"))
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     assert load_rows(warehouse, scrape(1), scrape(2)).counts[PROPERTY] == 1
-    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)\.parquet", "".join(plans))
-    assert AD_IDENTITIES.name in {table for _, table in scans}
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)", "".join(plans))
+    assert "ad_identities" in {table for _, table in scans}
     assert not any("description" in columns for columns, _ in scans)
     assert set(scratch.rglob("stage-*")) == before
 
@@ -331,10 +331,10 @@ def test_kept_identities_are_mended_before_they_are_used(spark, warehouse, troub
         assert PROPERTY in load.write_in_steps(merge, warehouse)
     else:
         ad = stored_rows(warehouse.location, PROPERTY)[0] | {"link": scrape(2)["link"]}
-        stale = stored_rows(warehouse.location, AD_IDENTITIES)
+        stale = warehouse.ad_identities.read()
         warehouse.replace({PROPERTY: frame(spark, PROPERTY, [ad])})
         if trouble == "doubled":
-            warehouse.append(AD_IDENTITIES, frame(spark, AD_IDENTITIES, stale * 2))
+            warehouse.ad_identities.add(stale.union(stale))
     counts = load_rows(warehouse, scrape(2)).counts
     assert (counts[PROPERTY], counts[FACT]) == (0, 1)
 
