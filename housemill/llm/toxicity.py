@@ -116,7 +116,9 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         .agg(F.max(F.struct("body", "toxic")).alias("example"))
     )
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return one_per_id.select("example.*").repartition(cores, "body").distinct()
+    examples = one_per_id.select("example.*").distinct()
+    # A layout by content makes the fit repeatable to the last digit.
+    return examples.repartition(cores, "body").sortWithinPartitions("body", "toxic")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
