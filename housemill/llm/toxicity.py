@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housemill.llm.arrays import blocks, list_column, scramble, with_columns
+from housemill.llm.arrays import Texts, Words, blocks, list_column, scramble, with_columns
 from housemill.llm.corpus import bodies, use_small_batches, utf8
 from housemill.llm.sentences import Sentences
 from housemill.llm.string_kernel import Landmarks
@@ -41,9 +41,12 @@ _TOXIC_SENTENCES_PER_TEXT = 3
 _CUE_PRECISION = 0.95
 _CUE_EVIDENCE = 4.5
 
-# What all toxic texts with the same cues still count, together, for a further cue.
+# What a toxic text that one cue explains still counts for the next.
 _EXPLAINED_WEIGHT = 0.6
 
+# How many MinHash values of its sentences tell a toxic text's near copies.
+_SKETCH_SIZE = 8
+
 # The slope of the logistic curve that turns a margin into a score.
 _STEEPNESS = 3.0
 
@@ -82,7 +85,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least :data:`THRESHOLD` if any sentence of the text is toxic.
 
-        A null or empty text, or one without words, scores 0.
+        A null or empty text, or one without words, scores 0. A long one is read whole.
         """
 
         def scores(texts: list[bytes], memo: dict[bytes, float]) -> np.ndarray:
@@ -143,14 +146,28 @@ def _list_candidates(
         text, word = sentences.text_words()
         number = np.array([numbers.get(each, -1) for each in sentences.vocabulary], np.int32)[word]
         counts = np.bincount(text[number >= 0], minlength=len(texts))
-        yield pa.record_batch({"candidates": list_column(number[number >= 0], counts)})
+        hashes = sentences.sums(Words(Texts(sentences.vocabulary)).hashes)
+        sketches = np.zeros((len(texts), _SKETCH_SIZE), np.uint64)
+        draws = scramble(hashes[:, None] + np.arange(_SKETCH_SIZE, dtype=np.uint64))
+        np.maximum.at(sketches, sentences.text, draws)
+        yield pa.record_batch(
+            {
+                "candidates": list_column(number[number >= 0], counts),
+                "sketch": list_column(sketches.view(np.int64).ravel(), [_SKETCH_SIZE] * len(texts)),
+            }
+        )
+
+
+def _near_copies(sketches: np.ndarray) -> np.ndarray:
+    """About how many texts each resembles. One common value may be mere boilerplate."""
+    tallies = (np.unique(slot, return_inverse=True, return_counts=True) for slot in sketches.T)
+    return np.sort([counts[which] for _, which, counts in tallies], axis=0)[-2]
 
 
 def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[bytes]:
     """The words that explain the toxic texts, chosen greedily.
 
-    Texts that the same cues explain count as less than one from then on, so the other words of
-    an often copied toxic text do not become cues.
+    Near copies count as one text together, so that their other words do not become cues.
     """
     if_toxic = math.log(_CUE_PRECISION / toxic_share)
     if_clean = math.log((1 - _CUE_PRECISION) / (1 - toxic_share))
@@ -160,21 +177,20 @@ def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: in
     words, against = candidates["word"].to_pylist(), candidates["clean"].to_numpy() * if_clean
 
     lister = partial(_list_candidates, {word: number for number, word in enumerate(words)})
-    lists = sample.where("toxic").mapInArrow(lister, "candidates array<int>").toArrow()[0]
-    lists = lists.combine_chunks()
+    listed = sample.where("toxic").mapInArrow(lister, "candidates array<int>, sketch array<bigint>")
+    lists, sketches = (column.combine_chunks() for column in listed.toArrow().columns)
     text, word = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    explanation, cues = np.zeros(len(lists), np.uint64), []
+    copies = _near_copies(sketches.flatten().to_numpy().reshape(-1, _SKETCH_SIZE))
+    explained, cues = np.zeros(len(lists), bool), []
     while len(cues) < min(most, len(words)):
-        _, kind, sharing = np.unique(explanation, return_inverse=True, return_counts=True)
-        weight = np.where(explanation == 0, 1, _EXPLAINED_WEIGHT / sharing[kind])
+        weight = np.where(explained, _EXPLAINED_WEIGHT, 1) / copies
         gains = (np.bincount(word, weight[text], len(words)) * if_toxic + against).round(6)
         cue = int(gains.argmax())
         if cues and gains[cue] < _CUE_EVIDENCE:
             break
         cues.append(words[cue])
         against[cue] = -np.inf
-        explained = text[word == cue]
-        explanation[explained] = scramble(explanation[explained] + len(cues))
+        explained[text[word == cue]] = True
     return cues
 
 
@@ -301,7 +317,10 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id`` and :meth:`~ToxicityModel.score`, whatever its id or other columns."""
+    """Each row's ``doc_id`` and :meth:`~ToxicityModel.score`, whatever its other columns.
+
+    Rows are scored one by one, so null ids and repeated rows pass through, and none give none.
+    """
     use_small_batches(docs.sparkSession)
     return spread(docs).select("doc_id", model.score("text").alias("score"))
 
