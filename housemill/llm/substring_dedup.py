@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,7 +30,6 @@ from housemill.llm.passages import (
     gaps,
     maximal_spans,
     placed_spans,
-    shard_number,
     shared_passages,
     with_spans,
 )
@@ -37,7 +37,7 @@ from housemill.llm.relative_lz import ReferenceBlock
 from housemill.runtime import ScratchScope
 
 _LAST_RANK = (1 << 63) - 1
-_TASK_BYTES = 1 << 20
+_SPANS_AT_ONCE = 10_000
 _PARSED = pa.schema(
     {"digest": pa.binary(), "from_rank": pa.int64(), "start": pa.int64(), "end": pa.int64()}
 )
@@ -58,28 +58,41 @@ def _parse_block(readings: Iterable[dict], length: int) -> Iterator[dict]:
                 yield {"digest": digest, "from_rank": rank, "start": start, "end": end}
 
 
+def _parse(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    readings = chain.from_iterable(batch.to_pylist() for batch in batches)
+    by_anchor = groupby(readings, itemgetter("anchor"))
+    spans = chain.from_iterable(_parse_block(block, length) for _, block in by_anchor)
+    while some := list(islice(spans, _SPANS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, _PARSED)
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make maximal spans of the single windows that were found in refined passages."""
+    for batch in batches:
+        spans = [
+            {"digest": row["row_key"], "from_rank": row["rank"], "start": start, "end": end}
+            for row in batch.to_pylist()
+            for start, end in maximal_spans(row["spans"])
+        ]
+        yield pa.RecordBatch.from_pylist(spans, _PARSED)
+
+
 def _copied_spans(texts: DataFrame, windows: Windows, block_passages: int) -> DataFrame:
     """The spans of each ``row_key`` and ``rank`` whose windows occur at a lower rank."""
     occurrences, passages = shared_passages(texts, windows)
-
-    def parse(shard: pa.Table) -> pa.Table:
-        in_order = shard.sort_by([("anchor", "ascending"), ("rank", "ascending")]).to_pylist()
-        by_anchor = groupby(in_order, itemgetter("anchor"))
-        spans = chain.from_iterable(_parse_block(rows, windows.length) for _, rows in by_anchor)
-        return pa.Table.from_pylist(list(spans), _PARSED)
-
     # A passage is parsed for the first document that has it, and once for all later ones.
     ranks = F.expr("explode(if(last > first, array(first, first + 1), array(first)))")
     readings = passages.select("anchor", "digest", "crowd", "body", ranks.alias("rank"))
     crowded = (F.col("crowd") > block_passages) & F.lit(windows.gram < windows.length)
-    shard = shard_number(passages, _TASK_BYTES, "anchor").alias("shard")
-    fitting = readings.where(~crowded).select(shard, "anchor", "digest", "rank", "body")
-    spans = fitting.groupBy("shard").applyInArrow(parse, from_arrow_schema(_PARSED))
+    fitting = readings.where(~crowded).drop("crowd")
+    in_order = fitting.repartition("anchor").sortWithinPartitions("anchor", "rank")
+    spans = in_order.mapInArrow(partial(_parse, windows.length), from_arrow_schema(_PARSED))
 
     if not passages.where(crowded).isEmpty():
         rest = readings.where(crowded).withColumnRenamed("digest", "row_key")
         refined = _copied_spans(rest, replace(windows, gram=windows.length), block_passages)
-        spans = spans.union(refined.select("row_key", "rank", "start", "end"))
+        found = refined.groupBy("row_key", "rank").agg(F.expr("array_agg(array(start, end)) spans"))
+        spans = spans.union(found.mapInArrow(_join_up, spans.schema))
     return placed_spans(occurrences, passages, spans).where("rank >= from_rank").drop("from_rank")
 
 
