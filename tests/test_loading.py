@@ -11,7 +11,6 @@ from housemill.operators.constraints import ConstraintViolation, audit, require_
 from housemill.operators.star import flatten
 from housemill.plans import loading
 from housemill.plans.loading_sql import NEW_LISTINGS
-from housemill.runtime import shared_folder
 from housemill.schemas import (
     BUILDING_COLUMNS,
     DATES,
@@ -307,20 +306,18 @@ def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_p
 def test_a_later_load_reads_no_stored_text_and_leaves_no_scratch(warehouse, monkeypatch, settings):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     load_rows(warehouse, scrape(1))
-    write, plans = DataFrameWriter.parquet, []
+    write, plans = DataFrameWriter.parquet, {}
 
     def recording(writer, path):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
         write(writer, path)
 
-    scratch = Path(shared_folder(warehouse.spark).removeprefix("file:")).parent
-    before = set(scratch.rglob("stage-*"))
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     assert load_rows(warehouse, scrape(1), scrape(2)).counts[PROPERTY] == 1
-    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)", "".join(plans))
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)", "".join(plans.values()))
     assert "ad_identities" in {table for _, table in scans}
     assert not any("description" in columns for columns, _ in scans)
-    assert set(scratch.rglob("stage-*")) == before
+    assert {Path(path).exists() for path in plans if "/stage-" in path} == {False}
 
 
 @pytest.mark.parametrize("trouble", ["behind", "doubled", "replaced"])
