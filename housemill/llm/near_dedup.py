@@ -4,9 +4,10 @@ Texts that agree in a band share a bucket. Two of them are linked if their exact
 Jaccard similarity reaches the threshold, and a class is a connected component of such links.
 
 Buckets are never expanded into pairs, and none is capped. First every member is verified against
-one pivot, which settles most buckets. For those that still hold several classes, the links that
-remain are found exactly: they need a rare shingle in common, and enough weight from that shingle
-on. Pivots then take turns on what those bounds leave, until no two classes can be linked.
+the bucket's most central text, which settles most buckets. For those that still hold several
+classes, the links that remain are found exactly: they need a rare shingle in common, and enough
+weight from that shingle on. Pivots then take turns on what those bounds leave, until no two classes
+can be linked.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
@@ -108,18 +109,26 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles, as ``bucket``, that could be the rarest one a text shares with a link of its.
 
-    If the shingles from there on weigh ``a`` in one text and ``b`` in the other, their similarity
-    is at most ``1 / (1/a + 1/b - 1)``. So a text's ``slack``, ``1/a - 1``, and that of its partner
-    must together stay within :func:`_slack_limit`. Shingles within a single class link nothing.
+    If the shared shingles weigh ``a`` in one text and ``b`` in the other, their similarity is at
+    most ``1 / (1/a + 1/b - 1)``. So the two texts' slacks, ``1/a - 1`` and ``1/b - 1``, must
+    together stay within :func:`_slack_limit`. From an entry's shingle on, a text has ``rest``
+    shingles, and any ``n`` of them weigh at most ``excess + n * unit``. Its ``slack`` is that of
+    sharing them all. Shingles within a single class link nothing and are left out.
     """
     listed = texts.select("node", "class", "body").mapInArrow(
         partial(_list_shingles, similarity.shingle_words),
         "node binary, class binary, shingles array<struct<bucket: bigint, weight: double>>",
     )
     shared = _mixed(stage(listed).select("node", "class", F.inline("shingles")), "class")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    weight_onwards = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-    entries = shared.select("bucket", "node", "class", (1 / weight_onwards - 1).alias("slack"))
+    onwards = "over (partition by node order by count desc, bucket rows unbounded preceding)"
+    entries = shared.selectExpr(
+        "bucket",
+        "node",
+        "class",
+        f"count(*) {onwards} rest",
+        f"min(weight) {onwards} unit",
+        f"sum(weight) {onwards} total",
+    ).selectExpr("* except (total)", "total - rest * unit excess", "1 / total - 1 slack")
     return entries.where(F.col("slack") <= _slack_limit(similarity))
 
 
@@ -127,42 +136,58 @@ def _slack_limit(similarity: Similarity) -> float:
     return 1 / (similarity.threshold - 2 * _ROUNDING) - 1
 
 
-def _meet_pivots(entries: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """The entries that can still be linked, with their ``partners`` among this turn's pivots.
+def _could_link(other: str, similarity: Similarity) -> str:
+    """SQL for whether an entry and another stay within the limit, sharing all that they can."""
+    shared = f"least(rest, {other}.rest)"
+    slacks = (
+        f"greatest({side}slack, 1 / ({side}excess + {shared} * {side}unit) - 1)"
+        for side in ("", f"{other}.")
+    )
+    return f"{' + '.join(slacks)} <= {_slack_limit(similarity)}d"
+
+
+def _open_entries(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that could be linked to the best imaginable one on their bucket's other side.
 
-    A bucket has two sides: the class of its entry with the least slack, and the rest. Each side's
-    ``count`` entries with the least slack are pivots. An entry that fits none of them fits nobody.
+    The side that ``leads`` is the class of the entry with the least slack. The other is the rest.
     """
     lead = F.min(F.struct("slack", "node", "class"))["class"].alias("lead")
     sided = salted_lookup(entries, entries.groupBy("bucket").agg(lead), ["bucket"], ["node"])
-    sided = sided.withColumn("leads", F.col("class") == F.col("lead"))
+    sided = stage(sided.withColumn("leads", F.col("class") == F.col("lead")).drop("lead"))
+    ideal = F.expr("struct(min(slack) slack, max(rest) rest, max(unit) unit, max(excess) excess)")
+    opposite = sided.groupBy("bucket", (~F.col("leads")).alias("leads")).agg(ideal.alias("ideal"))
+    faced = salted_lookup(sided, opposite, ["bucket", "leads"], ["node"], "inner")
+    return stage(faced.where(_could_link("ideal", similarity)).drop("ideal"))
+
+
+def _meet_pivots(entries: DataFrame, count: int, similarity: Similarity) -> DataFrame:
+    """Add each entry's ``partners`` among the pivots, each side's ``count`` of least slack."""
+    pivot = F.struct("node", "class", "slack", "rest", "unit", "excess")
     pivots = (
-        top_per_key(sided, ["bucket", "leads"], ["slack", "node"], count)
+        top_per_key(entries, ["bucket", "leads"], ["slack", "node"], count)
         .groupBy("bucket")
-        .agg(F.collect_list(F.struct("node", "class", "slack")).alias("pivots"))
+        .agg(F.collect_list(pivot).alias("pivots"))
     )
-    fits = f"p -> p.class != class and p.slack + slack <= {_slack_limit(similarity)}d"
-    return (
-        salted_lookup(entries, pivots, ["bucket"], ["node"])
-        .selectExpr(
-            *entries.columns,
-            f"filter(pivots, {fits}).node partners",
-            "array_contains(pivots.node, node) is_pivot",
-        )
-        .where("size(partners) > 0")
+    return salted_lookup(entries, pivots, ["bucket"], ["node"]).selectExpr(
+        *entries.columns,
+        f"filter(pivots, p -> p.class != class and {_could_link('p', similarity)}).node partners",
+        "array_contains(pivots.node, node) is_pivot",
     )
 
 
 def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The connected components of all links between ``members`` (``bucket``, ``node``)."""
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    """The connected components of all links between ``members`` of buckets."""
+    # A text is central if the buckets that it falls into are full.
+    centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
+    most_central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+    pivots = members.join(centrality, "node").groupBy("bucket").agg(most_central)
     stars = salted_lookup(members, pivots, ["bucket"], ["node"]).where("node != pivot")
     roots = components(_links(stars.select("node", "pivot"), texts, similarity))
 
-    unsettled = _mixed(stage(_with_class(members, roots)), "class").select("node", "class")
-    entries = stage(_prefixes(texts.join(unsettled.distinct(), "node"), similarity))
-    count = _FIRST_PIVOTS
-    while entries.count():
+    classed = stage(_with_class(members.drop("count"), roots))
+    unsettled = _mixed(classed, "class").select("node", "class").distinct()
+    entries, count = stage(_prefixes(texts.join(unsettled, "node"), similarity)), _FIRST_PIVOTS
+    while (entries := _open_entries(entries, similarity)).count():
         met = stage(_meet_pivots(entries, count, similarity))
         links = _links(met.select("node", F.explode("partners").alias("pivot")), texts, similarity)
         entries = met.where("not is_pivot").select(*entries.columns)
@@ -187,7 +212,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         signed = stage(spread(texts).mapInArrow(partial(_sign, similarity), _SIGNED))
         nodes = signed.select("node", "buckets").dropDuplicates(["node"])
         banded = nodes.select(F.explode("buckets").alias("bucket"), "node")
-        members = stage(_mixed(banded, "node").drop("count"))
+        members = stage(_mixed(banded, "node"))
         distinct = texts.select("node", "body").dropDuplicates(["node"])
         candidates = stage(distinct.join(members.select("node").distinct(), "node"))
         roots = _roots(members, candidates, similarity)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from housemill.llm import probminhash
+from housemill.llm import near_dedup, probminhash
 from housemill.llm.components import components
 from housemill.llm.near_dedup import drop_near_duplicates, near_duplicates
 from housemill.llm.queries import near_copies
@@ -88,6 +88,8 @@ def test_no_link_is_lost_in_crowded_buckets_or_on_the_threshold(spark):
         drifting[15 * step : 15 * step + 8] = prose(-step - 1, 8)
         rows.append(" ".join(drifting))
     rows += [passage("on", 104), passage("on", 84), passage("off", 104), passage("off", 83)]
+    refrains = [passage(f"refrain {n}", 12) for n in range(7)]
+    rows += [" ".join(r for r in refrains for _ in range(rng.randrange(4))) for _ in range(90)]
     rows = list(enumerate(rows))
     result = listed(near_duplicates(documents(spark, rows)).drop("row_key"), "*")
     assert result == classes_from_all_pairs(rows)
@@ -96,6 +98,25 @@ def test_no_link_is_lost_in_crowded_buckets_or_on_the_threshold(spark):
     assert 1 == min(sizes[n] for n in range(250)) and max(sizes.values()) > 50
 
 
+def test_texts_just_outside_a_large_class_are_not_compared_with_all_of_it(spark, monkeypatch):
+    def edited(number, places):
+        words = prose("original", 200)
+        for place in random.Random(number).sample(range(5, 195, 5), places):
+            words[place] = f"new{number}"
+        return number, " ".join(words)
+
+    rows = [edited(0, 0), *(edited(n, 3 if n < 400 else 5) for n in range(1, 500))]
+    verify, compared = near_dedup._links, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    assert listed(near_duplicates(documents(spark, rows)), "class_size") == {(400,): 400, (1,): 100}
+    assert sum(compared) < 15 * len(rows)
+
+
 def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
     expected = classes_from_all_pairs(stored(data_dir, "documents", "doc_id", "text"))
     assert listed(near_copies(spark, data_dir), "*") == expected
