@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -46,13 +47,16 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each hot key, and over how many salts its rows are to be spread."""
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the power of two of salts that each one needs."""
     pieces = shuffle_partitions(sizes.sparkSession) / _HOT_SHARE
     rows_per_salt = F.greatest(F.sum("count") / pieces, F.lit(_FEWEST_ROWS_PER_SALT))
-    counted = sizes.groupBy(F.xxhash64(*keys).alias("_hot")).agg(F.sum("count").alias("count"))
-    salts = F.ceil(F.col("count") / sizes.agg(rows_per_salt).scalar())
-    return counted.select("_hot", salts.alias("_salts")).where("_salts > 1")
+    counted = sizes.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum("count").alias("count"))
+    salts = F.ceil(F.col("count") / sizes.agg(rows_per_salt).scalar()).alias("salts")
+    hot = defaultdict(list)
+    for key_hash, needed in counted.select("hash", salts).where("salts > 1").collect():
+        hot[1 << (needed - 1).bit_length()].append(key_hash)
+    return hot
 
 
 def salted_lookup(
@@ -66,25 +70,25 @@ def salted_lookup(
     """A :func:`lookup` that splits hot keys itself, whatever the session's skew settings.
 
     The rows of a hot key are dealt over salts by a hash of ``spread_by``, and the table's rows
-    for that key are copied to each salt. Only the hashes of the hot keys are broadcast, and there
+    for that key are copied to each salt. Only the hashes of the hot keys are collected, and there
     cannot be more than eight of them per shuffle partition. A table that Spark will broadcast
     anyway needs no salt, because then the rows never move.
 
     The keys are counted from ``rows``, which should be cheap to read again. A caller that has
     the counts passes them as ``sizes``: the key columns and ``count``.
     """
-    if _will_be_broadcast(_packed(table, keys)[0]):
-        return lookup(rows, table, keys, how)
     counts = rows.select(*keys, F.lit(1).alias("count")) if sizes is None else sizes
-    hot = F.broadcast(_hot_keys(counts, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    if _will_be_broadcast(_packed(table, keys)[0]) or not (hot := _hot_keys(counts, keys)):
+        return lookup(rows, table, keys, how)
+    cases = (f"when _hot in ({', '.join(map(str, hot[salts]))}) then {salts}" for salts in hot)
+    salts = F.expr(f"case {' '.join(cases)} else 1 end")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
+        marked = side.withColumn("_hot", F.xxhash64(*keys)).withColumn("_salts", salts)
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), F.col("_salts")))
+    copied = salted(table, F.expr("explode(sequence(0L, _salts - 1))"))
     return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
