@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import pairwise
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -19,6 +21,7 @@ _WORD_STARTS = (ascii_letters + digits).encode() + bytes([*range(0xC3, 0xE1), *r
 
 _WORDS_PER_LINE = 50
 _LINES_PER_CALL = 256
+_MEMO_BYTES = 32 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,11 +35,11 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes that each id stands for, if a space before a word always starts a token."""
+    """The bytes that each id stands for, if no token can reach across a word's edge."""
     splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
     plain_additions = all(
         token.content.isascii()
-        and not (token.lstrip or token.rstrip or token.content[0].isalnum() or " " in token.content)
+        and not (token.lstrip or token.rstrip or re.search(r"^\w|[ .,]", token.content))
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     if not (
@@ -53,17 +56,20 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
-def _spaces_before_words(data: bytes) -> np.ndarray:
-    """Whether each byte, and the end, is a space that a word follows."""
-    starts_word = bytes(byte in _WORD_STARTS for byte in range(256))
-    following = np.frombuffer((data + b"  ").translate(starts_word), bool)[1:]
-    return (np.frombuffer(data + b" ", np.uint8) == ord(" ")) & following
+def _pairs(data: bytes, firsts: bytes, seconds: bytes) -> np.ndarray:
+    """Whether each byte, and the end, is one of ``firsts`` with one of ``seconds`` after it."""
+
+    def marks(members: bytes) -> np.ndarray:
+        table = bytes(byte in members for byte in range(256))
+        return np.frombuffer((data + bytes(2)).translate(table), bool)
+
+    return marks(firsts)[:-1] & marks(seconds)[1:]
 
 
 class TextEncoder:
     """Gives the tokenizer's own ids, without added special tokens, padding or truncation.
 
-    Where the tokenizer allows it, only the distinct words of the texts go through it, which is
+    Where the tokenizer allows it, only words that it has not seen lately go through it, which is
     several times faster on natural text.
     """
 
@@ -74,6 +80,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._sizes = _token_sizes(self._tokenizer)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text. Bytes that are not UTF-8 count as replacement characters."""
@@ -81,19 +92,32 @@ class TextEncoder:
             return self._encode_each(texts)
         texts = [text.decode(errors="replace").encode() for text in texts]
         data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        is_cut = _spaces_before_words(data)
+        is_cut = _pairs(data, b" ", _WORD_STARTS)
+        is_cut[1:] |= _pairs(data, ascii_letters.encode(), b".,")[:-1]
         is_cut[ends] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall(words.dictionary).take(words.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, ends)]
         return np.split(ids.values.to_numpy(), bounds[1:-1])
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        if len(new):
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return self._known_ids.take(places)
+
     def _encode_each(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         ids = []
         for start in range(0, len(texts), _LINES_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _LINES_PER_CALL]]
+            some = [text.decode("utf-8", "replace") for text in texts[start:][:_LINES_PER_CALL]]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return ids
@@ -102,9 +126,9 @@ class TextEncoder:
         """Encode many words to a line, and take the ids apart again by their sizes."""
         offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
         data = words.buffers()[2].to_pybytes()[: offsets[-1]]
-        opens_line = ~_spaces_before_words(data)[offsets]
+        opens_line = ~_pairs(data, b" ", _WORD_STARTS)[offsets]
         opens_line[::_WORDS_PER_LINE] = True
         lines = [data[start:end] for start, end in pairwise(offsets[opens_line].tolist())]
-        ids = np.concatenate([np.empty(0, np.uint32), *self._encode_each(lines)])
+        ids = np.concatenate(self._encode_each(lines))
         bounds = np.searchsorted(np.cumsum(self._sizes[ids]), offsets, "right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
