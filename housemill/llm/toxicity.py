@@ -19,7 +19,6 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -259,24 +258,27 @@ def _fit_machine(landmarks: Landmarks, sentences: pa.Table, cost: float) -> Toxi
 
     See Keerthi and DeCoste, "A Modified Finite Newton Method for Linear SVMs", 2005.
     """
-    kernel = pc.list_flatten(sentences["kernel"]).to_numpy().reshape(len(sentences), -1)
+    # The rows stay in the batches in which they arrived, so that they are never copied.
+    width, nystrom = len(landmarks.words), landmarks.nystrom_map()
+    parts = [part.flatten().to_numpy().reshape(-1, width) for part in sentences["kernel"].chunks]
+    cuts = np.cumsum([len(part) for part in parts])
     signs = np.where(sentences["toxic"].to_numpy(), 1.0, -1.0)
-    nystrom = landmarks.nystrom_map()
 
     def margins(plane: np.ndarray) -> np.ndarray:
-        return signs * (kernel @ (nystrom @ plane[1:]).astype(np.float32) + plane[0])
+        weights = (nystrom @ plane[1:]).astype(np.float32)
+        return signs * (np.concatenate([part @ weights for part in parts]) + plane[0])
 
     def objective(plane: np.ndarray) -> float:
         return plane @ plane / cost + np.square(np.maximum(1 - margins(plane), 0)).sum()
 
     plane = np.zeros(1 + nystrom.shape[1])
     while True:
-        inside = np.flatnonzero(margins(plane) < 1)
         curvature, pull = np.eye(len(plane)) / cost, np.zeros(len(plane))
-        for some in np.array_split(inside, len(inside) // 2048 + 1):
-            features = np.column_stack([np.ones(len(some)), kernel[some] @ nystrom])
+        for part, pulls in zip(parts, np.split(signs * (margins(plane) < 1), cuts)):
+            inside = np.flatnonzero(pulls)
+            features = np.column_stack([np.ones(len(inside)), part[inside] @ nystrom])
             curvature += features.T @ features
-            pull += signs[some] @ features
+            pull += pulls[inside] @ features
         step = np.linalg.solve(curvature, pull) - plane
         better = min((plane + step / 2**halvings for halvings in range(8)), key=objective)
         if objective(better) >= objective(plane) * (1 - 1e-4):
@@ -311,7 +313,7 @@ def train_toxicity(
         for texts in [sample, *[sample.where("not toxic")] * training.mining_rounds]:
             labeller = partial(_label_sentences, model, frozenset(cues))
             found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
-            labelled = pa.concat_tables([labelled, found.cast(labelled.schema)]).combine_chunks()
+            labelled = pa.concat_tables([labelled, found.cast(labelled.schema)])
             model = _fit_machine(landmarks, labelled, training.cost)
         return model
 
