@@ -7,7 +7,8 @@ token. Length and position then say where the window would have to lie, and the
 compared with it (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins", 2008).
 
 A bit sieve of bounded size keeps shingles that the benchmark lacks out of the shuffles. The texts
-are read twice and never shuffled, and neither table is collected.
+are read twice and never shuffled, and neither table is collected. Windows that belong to the same
+items share a key, so an instruction that opens thousands of items joins each document once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from housemill.functions.identity import fingerprint
 from housemill.llm.arrays import (
     Texts,
     Words,
@@ -115,6 +117,16 @@ def _item_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
+def _distinct_windows(items: DataFrame, length: int) -> DataFrame:
+    """Each ``window`` once, with the ``items`` that have it and ``owners``, a key for that list."""
+    return (
+        items.mapInArrow(partial(_item_windows, length), _WINDOWS)
+        .groupBy("window", "size", "shingles")
+        .agg(F.expr("sort_array(collect_set(item_id)) items"))
+        .withColumn("owners", fingerprint(["items"]))
+    )
+
+
 def _count_shingles(sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, originals in blocks(batches):
         shingles, counts = np.unique(sieve.sift(_words_of(originals)[1])[0], return_counts=True)
@@ -141,29 +153,31 @@ def _probe(
 
 
 def _prefixes(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each distinct ``window``, its ``size``, and its rarest ``shingle`` at its ``offset``."""
-    members = windows.select("window", "size", F.posexplode("shingles").alias("offset", "shingle"))
+    """Each ``window``, its ``size`` and ``owners``, and its rarest ``shingle`` at ``offset``."""
+    described = ["window", "size", "owners"]
+    members = windows.select(*described, F.posexplode("shingles").alias("offset", "shingle"))
     counter = partial(_count_shingles, _Sieve.of(members))
     sightings = texts.select("body").mapInArrow(counter, "shingle bigint, count bigint")
     frequencies = sightings.groupBy("shingle").agg(F.sum("count").alias("frequency"))
     rarity = F.struct(F.coalesce("frequency", F.lit(0)), "shingle", "offset")
     return (
         salted_lookup(members, frequencies, ["shingle"], ["window"])
-        .groupBy("window", "size")
+        .groupBy(*described)
         .agg(F.min(rarity).alias("rarest"))
-        .select("window", "size", "rarest.shingle", "rarest.offset")
+        .select(*described, "rarest.shingle", "rarest.offset")
     )
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every verified occurrence of a ``window``: ``row_key``, ``start`` and ``size``."""
+    """For each ``row_key`` and ``owners``, the verified ``places`` of those owners' windows."""
     probes = probed.select("row_key", "n_words", F.inline("probes"))
     lying_there = "array_join(slice(split(string(context), ' '), lead - offset + 1, size), ' ')"
     return (
         salted_lookup(probes, prefixes, ["shingle"], ["row_key", "position"], "inner")
         .where("size <= n_words and position - offset + size <= n_words")
         .where(f"if(offset <= lead, binary({lying_there}) = window, false)")
-        .selectExpr("row_key", "window", "position - offset start", "size")
+        .groupBy("row_key", "owners")
+        .agg(F.expr("collect_set(struct(position - offset start, size)) places"))
     )
 
 
@@ -185,16 +199,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     texts = spread(bodies(docs))
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("body"))
     with ScratchScope(docs.sparkSession) as scope:
-        windows = stage(items.mapInArrow(partial(_item_windows, length), _WINDOWS))
+        windows = stage(_distinct_windows(items, length))
         prefixes = stage(_prefixes(texts, windows))
         probed = stage(texts.mapInArrow(partial(_probe, _Sieve.of(prefixes), length), _PROBES))
         found = stage(_occurrences(probed, prefixes))
 
-        owners = windows.select("window", "item_id").distinct()
+        owners = windows.select("owners", "items").distinct()
         per_row = (
-            salted_lookup(found, owners, ["window"], ["row_key"], "inner")
+            salted_lookup(found, owners, ["owners"], ["row_key"], "inner")
             .groupBy("row_key")
-            .agg(F.expr("collect_set((start, size)) places"), F.expr("collect_set(item_id) items"))
+            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("places", "items")))
         )
         hits = "flatten(transform(places, p -> sequence(p.start, p.start + p.size - 1)))"
         judged = lookup(probed.drop("probes"), per_row, ["row_key"]).selectExpr(
@@ -202,7 +216,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
             "row_key",
             "n_words",
             f"coalesce(sort_array(array_distinct({hits})), array()) hits",
-            "coalesce(sort_array(items), array()) items",
+            "coalesce(sort_array(array_distinct(items)), array()) items",
         )
         return scope.result(judged)
 

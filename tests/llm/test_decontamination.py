@@ -48,6 +48,20 @@ def test_common_shingles_match_brute_force(spark, like_a_cluster, length):
     assert listed(result, *COLUMNS) == Counter(contamination(rows, items, length))
 
 
+def test_an_instruction_that_all_items_share_is_not_paired_with_each_of_its_occurrences(spark):
+    instruction = passage("instruction", 30)
+    items = [(n, f"{instruction} question{n}") for n in range(3000)]
+    # Occurrences times items would be over three hundred million pairs.
+    rows = [(1, " ".join([instruction] * 5000)), (2, f"so {instruction} question7"), (3, "clean")]
+    everyone = tuple(sorted(str(n) for n, _ in items))
+    result = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert listed(result, *COLUMNS) == {
+        (1, 150_000, tuple(range(150_000)), everyone): 1,
+        (2, 32, tuple(range(1, 32)), everyone): 1,
+        (3, 1, (), ()): 1,
+    }
+
+
 def test_clean_rows_stay_whole_and_as_often_as_they_came(spark):
     docs = documents(spark, odd_rows())
     kept = drop_contaminated(docs, benchmark(spark, [(1, passage("two", 10))]))
