@@ -90,10 +90,11 @@ def _cut(
     # Each repetition of a row draws a group of its own, so no row can overfill one.
     seen: Counter[bytes] = Counter()
     for rows, texts in blocks(batches, _ENCODED_BYTES):
-        cuts = []
+        cuts, salt = [], rows["salt"][0].as_py().to_bytes(4)
         for row, (key, ids) in enumerate(zip(rows["row_key"].to_pylist(), encoder.encode(texts))):
             seen[key] += 1
-            group = xxhash.xxh3_64_intdigest(key + seen[key].to_bytes(8), packing.seed) % groups
+            lot = key + salt + seen[key].to_bytes(4)
+            group = xxhash.xxh3_64_intdigest(lot, packing.seed) % groups
             ids = np.append(ids, np.uint32(packing.end_id))
             for start in range(0, len(ids), packing.capacity):
                 piece = ids[start : start + packing.capacity]
@@ -103,6 +104,13 @@ def _cut(
         yield with_columns(rows.select(["doc_id"]).take(owners), **dict(zip(names, columns)))
 
 
+def _weigh(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repetitions of any one id add to them."""
+    size = F.length("body") + _ROW_BYTES
+    by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    return by_id.selectExpr("nvl(sum(total), 1)", "nvl(max(total - once), 0)").first()
+
+
 def pack(
     docs: DataFrame, packing: Packing = Packing(), tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -114,7 +122,8 @@ def pack(
 
     A null or empty text is just the end id, and a long one fills as many sequences as it needs.
     Every row is packed, also if it is repeated or its id is null. Pieces of equal length go by id,
-    start and content. Other columns are ignored, and no rows give no pieces.
+    start and content. Other columns are ignored, and no rows give no pieces. The result does not
+    depend on the input's partitions, unless the repetitions of one id outweigh a group.
     """
     if packing.capacity < 1:
         raise ValueError("A sequence must hold at least one id.")
@@ -132,10 +141,12 @@ def pack(
         )
 
     texts = bodies(docs)
-    size = texts.agg(F.sum(F.length("body") + _ROW_BYTES)).first()[0] or 1
+    size, repeats = _weigh(texts)
     groups = math.ceil(size / packing.group_bytes)
+    # Partitions count repetitions apart. Unsalted, the first one from each would share a group.
+    salt = F.spark_partition_id() if repeats > packing.group_bytes else F.lit(0)
     cut = partial(_cut, read_tokenizer(tokenizer_path), packing, groups)
-    cuts = spread(texts).mapInArrow(cut, _CUTS)
+    cuts = spread(texts).withColumn("salt", salt).mapInArrow(cut, _CUTS)
     return cuts.groupBy("group").applyInArrow(pack_group, _PIECES).drop("group")
 
 

@@ -63,6 +63,19 @@ def test_pieces_hold_every_id_once_and_groups_are_packed_longest_first(spark):
         assert places == list(scanning_first_fit([piece.length for piece in group], 64))
 
 
+def test_a_row_that_every_partition_repeats_is_dealt_over_the_groups(spark):
+    docs = spark.range(0, 24, 1, 24).selectExpr("7L doc_id", "repeat(' a', 500) text")
+    pieces = pack(docs, Packing(group_bytes=2000)).collect()
+    per_group = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert per_group.total() == 24 and max(per_group.values()) <= 8
+
+
+def test_distinct_rows_are_packed_alike_from_any_partitions(spark):
+    docs = documents(spark, [(n, passage(n, n)) for n in range(100)], 1)
+    packing = Packing(capacity=64, group_bytes=5000)
+    assert listed(pack(docs, packing), "*") == listed(pack(docs.repartition(3), packing), "*")
+
+
 @pytest.mark.parametrize(("words", "size"), [(2, 4), (3, 16), (6, 8), (14, 16)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, size):
     pieces = pack(documents(spark, [(1, None), (2, " a" * words)]), Packing(16, end_id=70_000))
