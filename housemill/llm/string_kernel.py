@@ -7,7 +7,7 @@ factor (Lodhi and others, "Text Classification using String Kernels", 2002). So
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -78,3 +78,27 @@ class Landmarks:
         values, vectors = np.linalg.eigh(self.kernel(self.words))
         usable = values > 1e-6
         return vectors[:, usable] / np.sqrt(values[usable])
+
+
+class Jitter:
+    """Makes the kernel invariant to one character inserted into any of the ``originals``.
+
+    A short word loses most of its subsequences to a single insertion, so it is measured without
+    it (DeCoste and Schölkopf, "Training Invariant Support Vector Machines", 2002).
+    """
+
+    def __init__(self, originals: Iterable[bytes] = ()):
+        self.originals = frozenset(originals)
+        self._ends = {(word[0], word[-1]) for word in self.originals}
+
+    def sources(self, word: bytes) -> list[bytes]:
+        """The originals that another word turns into when it loses an inner character."""
+        if (word[0], word[-1]) not in self._ends or word in self.originals:
+            return []
+        signs = word.decode(errors="replace")
+        shorter = ((signs[:at] + signs[at + 1 :]).encode() for at in range(1, len(signs) - 1))
+        return [each for each in shorter if each in self.originals]
+
+    def undo(self, words: Sequence[bytes]) -> list[bytes]:
+        """Each word's first source, or else the word."""
+        return [(self.sources(word) or [word])[0] for word in words]

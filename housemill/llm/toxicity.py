@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import filterfalse
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from housemill.llm.arrays import Texts, Words, blocks, list_column, scramble, with_columns
 from housemill.llm.corpus import bodies, use_small_batches, utf8
 from housemill.llm.sentences import Sentences
-from housemill.llm.string_kernel import Landmarks
+from housemill.llm.string_kernel import Jitter, Landmarks
 from housemill.operators.joins import stack
 from housemill.runtime import ScratchScope, spread, stage
 
@@ -46,6 +46,9 @@ _EXPLAINED_WEIGHT = 0.6
 # How many MinHash values of its sentences tell a toxic text's near copies.
 _SKETCH_SIZE = 8
 
+# With a character inserted, a cue of fewer bytes is too often just another word.
+_SHORTEST_JITTERED = 4
+
 # The slope of the logistic curve that turns a margin into a score.
 _STEEPNESS = 3.0
 
@@ -66,18 +69,23 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' kernel rows times ``weights``."""
+    """A sentence's margin is ``bias`` plus its words' kernel rows times ``weights``.
+
+    The ``jitter`` holds the insults that count in full even with a character inserted.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    jitter: Jitter = Jitter()
 
     def word_values(self, words: Sequence[bytes], memo: dict[bytes, float]) -> np.ndarray:
         """What each word adds to a margin. ``memo`` spares a task the words it has seen."""
         if len(memo) > _MEMO_WORDS:
             memo.clear()
         new = list(filterfalse(memo.__contains__, words))
-        values = [(rows * self.weights).sum(1) for rows in self.landmarks.kernel_rows(new)]
+        kernel_rows = self.landmarks.kernel_rows(self.jitter.undo(new))
+        values = [(rows * self.weights).sum(1) for rows in kernel_rows]
         memo.update(zip(new, np.concatenate([[], *values]).tolist()))
         return np.fromiter(map(memo.__getitem__, words), np.float64, len(words))
 
@@ -193,7 +201,7 @@ def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: in
     return cues
 
 
-def _look_alikes(vocabulary: DataFrame, cues: list[bytes], count: int) -> list[bytes]:
+def _look_alikes(harmless: DataFrame, cues: list[bytes], count: int) -> list[bytes]:
     """The harmless words that a machine could most easily take for cues."""
     landmarks = Landmarks(cues)
 
@@ -202,12 +210,24 @@ def _look_alikes(vocabulary: DataFrame, cues: list[bytes], count: int) -> list[b
             nearest = [rows.max(1) for rows in landmarks.kernel_rows(batch["word"].to_pylist())]
             yield with_columns(batch, likeness=np.concatenate([[], *nearest]))
 
-    harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
     measured = spread(harmless).mapInArrow(measure, "word binary, clean bigint, likeness double")
     danger = F.col("likeness") * F.log1p("clean")
     return measured.orderBy(danger.desc(), "word").limit(count).toArrow()["word"].to_pylist()
 
 
+def _safe_jitter(harmless: DataFrame, cues: list[bytes]) -> Jitter:
+    """A jitter of the cues that no inserted character is known to make a harmless word."""
+    jitter = Jitter(cue for cue in cues if len(cue) >= _SHORTEST_JITTERED)
+
+    def mistakes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {cue for word in batch["word"].to_pylist() for cue in jitter.sources(word)}
+            yield pa.record_batch({"cue": pa.array(found, pa.binary())})
+
+    mistaken = harmless.select("word").mapInArrow(mistakes, "cue binary").distinct()
+    return Jitter(jitter.originals.difference(mistaken.toArrow()["cue"].to_pylist()))
+
+
 def _sentence_rows(toxic: np.ndarray, kernel: np.ndarray) -> pa.RecordBatch:
     rows = list_column(kernel.astype(np.float32).ravel(), [kernel.shape[1]] * len(kernel))
     return pa.record_batch({"toxic": toxic, "kernel": rows})
@@ -306,7 +326,8 @@ def train_toxicity(
         if not cues:
             return ToxicityModel(Landmarks([b"none"]), np.zeros(1), -1.0)
 
-        landmarks = Landmarks(cues + _look_alikes(vocabulary, cues, training.landmarks - len(cues)))
+        harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
+        landmarks = Landmarks(cues + _look_alikes(harmless, cues, training.landmarks - len(cues)))
         is_cue = np.arange(len(landmarks.words)) < len(cues)
         model = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0)
         labelled = _virtual_sentences(landmarks, cues)
@@ -315,7 +336,7 @@ def train_toxicity(
             found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
             labelled = pa.concat_tables([labelled, found.cast(labelled.schema)])
             model = _fit_machine(landmarks, labelled, training.cost)
-        return model
+        return replace(model, jitter=_safe_jitter(harmless, cues))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

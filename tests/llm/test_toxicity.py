@@ -84,6 +84,20 @@ def test_insults_are_found_anywhere_and_in_disguise(spark, model):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_short_insults_survive_any_insertion_unless_that_makes_a_harmless_word(spark):
+    short = ["twit", "dolt", "dunce", "scum"]
+    rows = [(n, chat(n, short[n // 5 % 4] if n % 5 == 0 else "")) for n in range(200)]
+    rows += [(201, chat(201, "scrum")), (202, chat(202, "ounce"))]
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    trained = train_toxicity(documents(spark, rows), marks, Training(landmarks=64))
+
+    cuts = [(word[:at], word[at:]) for word in short[:3] for at in range(1, len(word))]
+    disguised = [sign.join(cut) for cut in cuts for sign in "x7ä"]
+    words = ["scrum", "ounce", "wit", "doll", *disguised]
+    docs = documents(spark, [(at, chat(1000 + at, word)) for at, word in enumerate(words)])
+    assert {words[row.doc_id] for row in drop_toxic(docs, trained).collect()} == set(words[:4])
+
+
 def test_clean_rows_stay_whole_and_as_often_as_they_came(spark, model):
     docs = documents(spark, [*odd_rows(), (905, "what a windbag"), (None, "Scoundrel!")])
     assert listed(drop_toxic(docs, model), "*") == listed(documents(spark, odd_rows()), "*")
