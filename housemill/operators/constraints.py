@@ -35,6 +35,14 @@ def _mentions(table: Table, rows: DataFrame, is_checked: bool) -> DataFrame:
     )
 
 
+def _named_keys(stored: DataFrame, table: Table, additions: Tables) -> DataFrame:
+    """The stored keys of a table that the additions hold or refer to."""
+    naming = (rows for other, rows in additions.items() if table in (other, *parents(other)))
+    keys = stored.select(table.key)
+    named = stack([keys.limit(0), *(rows.select(table.key) for rows in naming)])
+    return keys.join(named.distinct(), table.key, "left_semi")
+
+
 def key_violations(tables: Tables, stored: Tables | None = None) -> DataFrame:
     """Count null and repeated primary keys and null and dangling foreign keys, in one shuffle.
 
@@ -42,11 +50,10 @@ def key_violations(tables: Tables, stored: Tables | None = None) -> DataFrame:
     targets, but faults among the stored rows themselves are not reported. Only the stored keys
     that the additions name take part.
     """
-    mentions = stack(_mentions(table, rows, True) for table, rows in tables.items())
-    if stored:
-        held = stack(_mentions(table, rows, False) for table, rows in stored.items())
-        named = mentions.select("target", "key").distinct()
-        mentions = mentions.union(held.join(named, ["target", "key"], "left_semi"))
+    parts = [_mentions(table, rows, True) for table, rows in tables.items()]
+    for table, rows in (stored or {}).items():
+        parts.append(_mentions(table, _named_keys(rows, table, tables), False))
+    mentions = stack(parts)
     per_key = mentions.groupBy("target", "key").sum("held", "checked", "cited")
 
     checks = {}

@@ -26,9 +26,14 @@ from housemill.operators.ordering import first_per_key, number_where
 from housemill.runtime import stage, together
 from housemill.schemas import (
     DATES,
+    DETAIL_COLUMNS,
+    DETAILS,
     DIMENSIONS,
     FACT,
     LISTING_VALUES,
+    LOCATION,
+    LOCATION_COLUMNS,
+    PROPERTY,
     WAREHOUSE_TABLES,
     Table,
     parents,
@@ -37,6 +42,14 @@ from housemill.sources.warehouse import Tables
 
 _ARRIVAL = ("batch_date", "timestamp", "price")
 
+# What travels with an identity. An ad's long texts stay behind, and only new ones are fetched.
+_CARRIED = {
+    DETAILS: DETAIL_COLUMNS,
+    LOCATION: LOCATION_COLUMNS,
+    DATES: ("timestamp",),
+    PROPERTY: ("_row",),
+}
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -64,7 +77,7 @@ def _highest_keys(stored: Tables) -> dict[Table, int]:
 
 
 def _match(listings: DataFrame, known: DataFrame, dimension: Table) -> tuple[DataFrame, int]:
-    """Each identity among the listings with one ``_row`` that has it, and the number of new ones.
+    """Each identity among the listings with its carried columns, and the number of new ones.
 
     A known identity has its lowest stored key, and a new one a ``_serial`` from 1. Both sides
     go into one aggregate, which shrinks hot identities on either side before the shuffle. The
@@ -72,12 +85,11 @@ def _match(listings: DataFrame, known: DataFrame, dimension: Table) -> tuple[Dat
     does by a broadcast.
     """
     identity, key = identity_name(dimension), dimension.key
-    offered = listings.select(identity, "_row").dropna()
+    offered = listings.select(identity, *_CARRIED[dimension]).dropna(subset=identity)
     matched = (
         stack([offered, known.join(offered.select(identity).distinct(), identity, "left_semi")])
         .groupBy(identity)
-        .agg(F.min("_row").alias("_row"), F.min(key).alias(key))
-        .dropna(subset="_row")
+        .agg(*(F.min(name).alias(name) for name in (*_CARRIED[dimension], key)))
     )
     return number_where(matched, "_serial", f"{key} is null")
 
@@ -141,7 +153,9 @@ def plan_merge(
     for dimension, (matched, count) in zip(DIMENSIONS, matches):
         key = f"coalesce({dimension.key}, _serial + {highest[dimension]}) {dimension.key}"
         keys[dimension] = matched.selectExpr(identity_name(dimension), key)
-        rows = listings.join(matched.dropna(subset="_serial").selectExpr("_row", key), "_row")
+        rows = matched.dropna(subset="_serial").select(*_CARRIED[dimension], F.expr(key))
+        if dimension == PROPERTY:
+            rows = listings.join(rows, "_row")
         add(dimension, with_calendar(rows) if dimension == DATES else rows, count)
     add(FACT, unknown, new_facts)
     return Merge(additions, counts, listings, keys)
