@@ -14,7 +14,7 @@ from housemill.pricing.metrics import METRICS
 from housemill.pricing.model import Trial
 from housemill.pricing.regressors import Regressor
 from housemill.pricing.splits import SEED
-from housemill.runtime import in_parallel
+from housemill.runtime import cached, in_parallel
 
 FOLDS = 3
 TUNING_DRAWS = 10
@@ -70,12 +70,12 @@ class CrossValidation:
 
     def score(self, regressors: Sequence[Regressor]) -> list[Score]:
         """Fit every regressor on every fold, side by side, and evaluate each fold in one pass."""
-        fits = product(regressors, self.trials)
-        models = in_parallel(self.spark, lambda fit: fit[1].fit(fit[0]), fits)
-        folds = len(self.trials)
-        per_fold = in_parallel(
-            self.spark, lambda at: self.trials[at].evaluate(models[at::folds]), range(folds)
-        )
+        fits, folds = product(regressors, self.trials), len(self.trials)
+        with cached(*(trial.rows for trial in self.trials)):
+            models = in_parallel(self.spark, lambda fit: fit[1].fit(fit[0]), fits)
+            per_fold = in_parallel(
+                self.spark, lambda at: self.trials[at].evaluate(models[at::folds]), range(folds)
+            )
         return [
             Score(regressor, mean_metrics([fold[at] for fold in per_fold if fold]))
             for at, regressor in enumerate(regressors)

@@ -7,8 +7,9 @@ import math
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
@@ -126,6 +127,18 @@ class ScratchScope:
             file_system.delete(path, True)
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors for the length of a block that reads them many times."""
+    try:
+        for rows in tables:
+            rows.persist()
+        yield
+    finally:
+        for rows in tables:
+            rows.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -81,3 +81,11 @@ def test_a_scope_removes_what_it_staged_in_any_thread_but_not_its_result(spark):
         lasting = outer.result(handed_up)
         raise OSError("the job failed")
     assert not is_there(handed_up) and lasting.count() == 2
+
+
+def test_tables_are_cached_only_within_the_block_even_if_it_fails(spark):
+    rows = spark.range(3)
+    with pytest.raises(LookupError), runtime.cached(rows):
+        assert rows.storageLevel.useMemory
+        raise LookupError
+    assert not rows.storageLevel.useMemory
