@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -27,6 +28,7 @@ from housemill.plans import (
     streams,
     upkeep,
 )
+from housemill.pricing.regressors import BY_NAME, SHORTLIST
 from housemill.pricing.requests import answer
 from housemill.retrieval import prompts
 from housemill.retrieval.index import SearchIndex
@@ -117,7 +119,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the property and land models, and show the run log."""
-    train.train_weekly(Warehouse(spark, args.warehouse), args.models, retry_pause=args.retry_pause)
+    search = {
+        "regressors": [BY_NAME[name] for name in args.regressors],
+        "folds": args.folds,
+        "tuning_draws": args.tuning_draws,
+    }
+    recipes = [replace(recipe, **search) for recipe in train.WEEKLY_RECIPES]
+    train.train_weekly(Warehouse(spark, args.warehouse), args.models, recipes, args.retry_pause)
     return train.read_run_log(spark, args.models).orderBy("ended_at", ascending=False)
 
 
@@ -213,6 +221,17 @@ def _parser() -> ArgumentParser:
     publisher.add_argument("--properties", type=Path, help="a JSON file of connection settings")
     publisher.add_argument("--text-type", default="TEXT", help="the SQL type for long text")
     weekly = command("train", _train, "warehouse", "models")
+    weekly.add_argument(
+        "--regressors",
+        nargs="+",
+        choices=BY_NAME,
+        default=[regressor.name for regressor in SHORTLIST],
+        help="the models that compete",
+    )
+    weekly.add_argument("--folds", type=int, default=train.Recipe.folds, help="of the comparison")
+    weekly.add_argument(
+        "--tuning-draws", type=int, default=train.Recipe.tuning_draws, help="settings to try"
+    )
     for scheduled in (each_day, weekly):
         scheduled.add_argument("--retry-pause", type=float, default=RETRY_PAUSE, help="in seconds")
     command("score", _score, "data_dir", "models")

@@ -111,6 +111,7 @@ BOOSTED = Regressor(
 )
 
 REGRESSORS = (MEAN, LINEAR, RIDGE, LASSO, ELASTIC_NET, HUBER, TREE, FOREST, BOOSTED)
+BY_NAME = {regressor.name: regressor for regressor in (*REGRESSORS, LOG_LINEAR)}
 
-# One contender from each family, for the scheduled trainings.
+# The contenders of a scheduled training, unless it names others.
 SHORTLIST = (RIDGE, LOG_LINEAR, TREE, FOREST)

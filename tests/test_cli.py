@@ -1,4 +1,6 @@
 from housemill.cli import main, named_queries
+from housemill.jobs import train
+from housemill.pricing.regressors import BOOSTED, RIDGE
 from housemill.schemas import FACT, PRICE_REQUESTS
 from tests.support import stored_rows
 
@@ -19,6 +21,13 @@ def test_a_query_is_shown_or_written(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "ids")).count() == len(stored_rows(data_dir, FACT))
 
 
+def test_a_scheduled_training_takes_its_contenders_and_folds(spark, tmp_path, monkeypatch):
+    recipes = []
+    monkeypatch.setattr(train, "train", lambda _, folder, recipe, *rest: recipes.append(recipe))
+    run("train", tmp_path, tmp_path / "models", "--regressors", "ridge", "boosted", "--folds", 10)
+    assert [(each.regressors, each.folds) for each in recipes] == [([RIDGE, BOOSTED], 10)] * 2
+
+
 def test_from_an_empty_folder_to_answers(spark, data_dir, tmp_path):
     warehouse, sizes = tmp_path / "warehouse", []
     run("scrape", data_dir, tmp_path / "csv", "--shards")
