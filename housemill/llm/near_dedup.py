@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
@@ -146,18 +146,33 @@ def _could_link(other: str, similarity: Similarity) -> str:
     return f"{' + '.join(slacks)} <= {_slack_limit(similarity)}d"
 
 
+def _ideal(side: str) -> Column:
+    """The best imaginable entry of those that meet the condition ``side``."""
+    best = {"slack": "min", "rest": "max", "unit": "max", "excess": "max"}
+    fields = (f"{pick}({name}) filter (where {side}) {name}" for name, pick in best.items())
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def _open_entries(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries that could be linked to the best imaginable one on their bucket's other side.
+    """The entries that could be linked to the best imaginable one of another class in their bucket.
 
     The side that ``leads`` is the class of the entry with the least slack. The other is the rest.
+    If that holds several classes, they also face each other: two of them can be linked although
+    the leading texts are too short or too long for both.
     """
     lead = F.min(F.struct("slack", "node", "class"))["class"].alias("lead")
     sided = salted_lookup(entries, entries.groupBy("bucket").agg(lead), ["bucket"], ["node"])
     sided = stage(sided.withColumn("leads", F.col("class") == F.col("lead")).drop("lead"))
-    ideal = F.expr("struct(min(slack) slack, max(rest) rest, max(unit) unit, max(excess) excess)")
-    opposite = sided.groupBy("bucket", (~F.col("leads")).alias("leads")).agg(ideal.alias("ideal"))
-    faced = salted_lookup(sided, opposite, ["bucket", "leads"], ["node"], "inner")
-    return stage(faced.where(_could_link("ideal", similarity)).drop("ideal"))
+    other_class = F.when(~F.col("leads"), F.xxhash64("class"))
+    ideals = sided.groupBy("bucket").agg(
+        _ideal("leads").alias("leader"),
+        _ideal("not leads").alias("other"),
+        (F.min(other_class) != F.max(other_class)).alias("several"),
+    )
+    faced = salted_lookup(sided, ideals, ["bucket"], ["node"], "inner")
+    to_leader = f"not leads and {_could_link('leader', similarity)}"
+    to_other = f"(leads or several) and {_could_link('other', similarity)}"
+    return stage(faced.where(f"({to_leader}) or ({to_other})").select(*sided.columns))
 
 
 def _meet_pivots(entries: DataFrame, count: int, similarity: Similarity) -> DataFrame:

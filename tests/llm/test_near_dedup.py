@@ -98,6 +98,17 @@ def test_no_link_is_lost_in_crowded_buckets_or_on_the_threshold(spark):
     assert 1 == min(sizes[n] for n in range(250)) and max(sizes.values()) > 50
 
 
+def test_two_classes_are_linked_although_a_shorter_one_leads_their_buckets(spark):
+    template = prose("template", 104)
+    # Only the first two are similar enough. The crowd hides them from the central pivots.
+    texts = [template + prose(n, 12 if n < 2 else 14) for n in range(60)]
+    texts += [template[:70], template[34:]]
+    rows = list(enumerate(map(" ".join, texts)))
+    result = listed(near_duplicates(documents(spark, rows)).drop("row_key"), "*")
+    assert result == classes_from_all_pairs(rows)
+    assert (1, 0, 2, False) in result
+
+
 def test_texts_just_outside_a_large_class_are_not_compared_with_all_of_it(spark, monkeypatch):
     def edited(number, places):
         words = prose("original", 200)
