@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from housemill.llm.arrays import Texts, enumerate_items, opens_run
 
@@ -17,10 +20,21 @@ MOST_BYTES = 48
 _LETTERS = (ascii_lowercase + digits).encode() + bytes(range(128, 256))
 _STOPS = b".!?\n"
 _FILLERS = list(b"*_-~^")
+_SENTENCE_BREAK = re.compile(rb"[.!?\n]\s")
 
 
-def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words, where each starts in the texts, and whether a stop precedes it.
+def _lower_case(originals: Sequence[bytes]) -> Texts:
+    return Texts([text.decode(errors="replace").lower().encode() for text in originals])
+
+
+def _cut(letters: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    cuts = np.r_[offsets, len(letters)].astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(letters)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets), buffers)
+
+
+def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All letters, where each run of them starts and ends in the texts, and if it opens a word.
 
     Letters that one filler parts (``id*iot``) and single letters that any one sign parts
     (``i d i o t``) are read as one word.
@@ -32,18 +46,69 @@ def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     spelled = (lengths[:-1] == 1) & (lengths[1:] == 1) & (sign != ord("\n"))
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] - ends[:-1] > 1) | ~(spelled | np.isin(sign, _FILLERS))
+    return data[is_letter], starts, ends, opens
+
+
+def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, where each starts in the texts, and whether a stop precedes it."""
+    letters, starts, ends, opens = _runs(texts)
     after_stop = np.zeros(len(starts) + 1, bool)
     after_stop[np.searchsorted(starts, np.flatnonzero(texts.marks(_STOPS)))] = True
 
-    letters, heads = data[is_letter], np.flatnonzero(opens)
+    lengths, heads = ends - starts, np.flatnonzero(opens)
     offsets = (np.cumsum(lengths) - lengths)[heads]
     word, part = enumerate_items(-(-np.diff(offsets, append=len(letters)) // MOST_BYTES))
-    cuts = np.r_[offsets[word] + part * MOST_BYTES, len(letters)].astype(np.int32)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(letters)]
-    words = pa.Array.from_buffers(pa.binary(), len(word), buffers)
+    words = _cut(letters, offsets[word] + part * MOST_BYTES)
     return words, starts[heads[word]], after_stop[heads[word]] & (part == 0)
 
 
+class Gaps:
+    """Finds the ``words`` where spaces or other signs part them, as in ``stu pid`` or ``id.io#t``.
+
+    A spelling is the pieces with one space between them. The ``harmless`` ones are left alone, and
+    so are pieces of two sentences, which a stop followed by white space parts.
+    """
+
+    def __init__(self, words: Iterable[bytes] = (), harmless: Iterable[bytes] = ()):
+        self.words, self.harmless = frozenset(words), frozenset(harmless)
+        beginnings = {word[:end] for word in self.words for end in range(1, len(word))}
+        self._whole = pa.array(self.words, pa.binary())
+        self._beginnings = pa.array(beginnings, pa.binary())
+
+    def _find(self, texts: Texts) -> Iterator[tuple[int, int, int, bytes]]:
+        """Each parted word's text, its start and end in the texts' data, and its spelling."""
+        letters, starts, ends, opens = _runs(texts)
+        lengths = ends - starts
+        pieces = _cut(letters, np.cumsum(lengths) - lengths)
+        text, word = np.r_[np.searchsorted(texts.ends, starts), -1], np.cumsum(opens)
+        last, joined, gaps = np.arange(len(pieces)), pieces, 0
+        while len(last):
+            begun = np.asarray(pc.is_in(joined, self._beginnings)) & (text[last] == text[last + 1])
+            last, gaps = last[begun] + 1, gaps + 1
+            joined = pc.binary_join_element_wise(joined.filter(begun), pieces.take(last), b"")
+            parted = np.asarray(pc.is_in(joined, self._whole)) & (word[last - gaps] != word[last])
+            for at in last[parted].tolist():
+                start, end = starts[at - gaps], ends[at]
+                spelling = b" ".join(pieces[at - gaps : at + 1].to_pylist())
+                if not (spelling in self.harmless or _SENTENCE_BREAK.search(texts.data[start:end])):
+                    yield text[at], start, end, spelling
+
+    def spellings(self, originals: Sequence[bytes]) -> set[bytes]:
+        """The ways in which some texts part the words."""
+        return {spelling for *_, spelling in self._find(_lower_case(originals))}
+
+    def close(self, originals: Sequence[bytes]) -> dict[int, bytes]:
+        """The texts that hold parted words, by number, in lower case and with those words whole."""
+        texts, closed = _lower_case(originals), {}
+        for text, found in groupby(sorted(self._find(texts)), lambda each: each[0]):
+            parts, done = [], texts.starts[text]
+            for _, start, end, spelling in found:
+                parts += [texts.data[done:start], spelling.replace(b" ", b"")]
+                done = max(done, end)
+            closed[text] = b" ".join([*parts, texts.data[done : texts.ends[text]]])
+        return closed
+
+
 class Sentences:
     """The sentences of some texts.
 
@@ -52,7 +117,7 @@ class Sentences:
     """
 
     def __init__(self, originals: Sequence[bytes]):
-        texts = Texts([text.decode(errors="replace").lower().encode() for text in originals])
+        texts = _lower_case(originals)
         words, starts, after_stop = _words(texts)
         coded = words.dictionary_encode()
         self.vocabulary: list[bytes] = coded.dictionary.to_numpy(False).tolist()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from housemill.llm.arrays import Texts, Words, blocks, list_column, scramble, with_columns
 from housemill.llm.corpus import bodies, use_small_batches, utf8
-from housemill.llm.sentences import Sentences
+from housemill.llm.sentences import Gaps, Sentences
 from housemill.llm.string_kernel import Jitter, Landmarks
 from housemill.operators.joins import stack
 from housemill.runtime import ScratchScope, spread, stage
@@ -71,13 +71,15 @@ class Training:
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' kernel rows times ``weights``.
 
-    The ``jitter`` holds the insults that count in full even with a character inserted.
+    The ``jitter`` holds the insults that count in full even with a character inserted. A text in
+    which ``gaps`` part an insult is read a second time with it whole, and the worse reading counts.
     """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
     jitter: Jitter = Jitter()
+    gaps: Gaps = Gaps()
 
     def word_values(self, words: Sequence[bytes], memo: dict[bytes, float]) -> np.ndarray:
         """What each word adds to a margin. ``memo`` spares a task the words it has seen."""
@@ -96,10 +98,12 @@ class ToxicityModel:
         """
 
         def scores(texts: list[bytes], memo: dict[bytes, float]) -> np.ndarray:
-            sentences = Sentences(texts)
+            closed = self.gaps.close(texts)
+            source = np.array([*range(len(texts)), *closed])
+            sentences = Sentences([*texts, *closed.values()])
             margins = sentences.sums(self.word_values(sentences.vocabulary, memo)) + self.bias
             worst = np.full(len(texts), -np.inf)
-            np.maximum.at(worst, sentences.text, margins)
+            np.maximum.at(worst, source[sentences.text], margins)
             return 0.5 + 0.5 * np.tanh(_STEEPNESS * worst / 2)
 
         @F.arrow_udf("double")
@@ -228,6 +232,18 @@ def _safe_jitter(harmless: DataFrame, cues: list[bytes]) -> Jitter:
     return Jitter(jitter.originals.difference(mistaken.toArrow()["cue"].to_pylist()))
 
 
+def _safe_gaps(clean: DataFrame, cues: list[bytes]) -> Gaps:
+    """The gaps in cues, but for spellings that ``clean`` texts show to be ordinary language."""
+    gaps = Gaps(cues)
+
+    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in blocks(batches, _BLOCK_BYTES):
+            yield pa.record_batch({"spelling": pa.array(gaps.spellings(texts), pa.binary())})
+
+    ordinary = clean.mapInArrow(spellings, "spelling binary").distinct()
+    return Gaps(cues, ordinary.toArrow()["spelling"].to_pylist())
+
+
 def _sentence_rows(toxic: np.ndarray, kernel: np.ndarray) -> pa.RecordBatch:
     rows = list_column(kernel.astype(np.float32).ravel(), [kernel.shape[1]] * len(kernel))
     return pa.record_batch({"toxic": toxic, "kernel": rows})
@@ -336,7 +352,8 @@ def train_toxicity(
             found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
             labelled = pa.concat_tables([labelled, found.cast(labelled.schema)])
             model = _fit_machine(landmarks, labelled, training.cost)
-        return replace(model, jitter=_safe_jitter(harmless, cues))
+        gaps = _safe_gaps(sample.where("not toxic"), cues)
+        return replace(model, jitter=_safe_jitter(harmless, cues), gaps=gaps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

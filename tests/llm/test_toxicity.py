@@ -98,6 +98,22 @@ def test_short_insults_survive_any_insertion_unless_that_makes_a_harmless_word(s
     assert {words[row.doc_id] for row in drop_toxic(docs, trained).collect()} == set(words[:4])
 
 
+def test_insults_parted_by_any_signs_count_in_full_unless_clean_texts_part_them_so(spark):
+    insults = ["stupid", "idiot", "moron", "hell"]
+    rows = [(n, chat(n, insults[n // 5 % 4] if n % 5 == 0 else "")) for n in range(200)]
+    rows += [(201, chat(201, "he'll"))]
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    trained = train_toxicity(documents(spark, rows), marks, Training(landmarks=64))
+
+    parted = ["stu pid", "id.iot", "mo#ron", "h ell", "ST u, pid", "mor\non", "a s tupid"]
+    clean = ["he'll", "my id. Iot", "stu", "pid", "stu bako pid", ""]
+    texts = [*insults, *parted, *clean]
+    docs = documents(spark, list(enumerate(texts)), partitions=1)
+    scores = dict(docs.select("text", trained.score("text")).collect())
+    assert {text for text in texts if scores[text] >= 0.5} == {*insults, *parted}
+    assert [scores[text] for text in parted[:4]] == [scores[text] for text in insults]
+
+
 def test_clean_rows_stay_whole_and_as_often_as_they_came(spark, model):
     docs = documents(spark, [*odd_rows(), (905, "what a windbag"), (None, "Scoundrel!")])
     assert listed(drop_toxic(docs, model), "*") == listed(documents(spark, odd_rows()), "*")
