@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import filterfalse
+from itertools import filterfalse, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ THRESHOLD = 0.5
 
 _BLOCK_BYTES = 1 << 20
 _MEMO_WORDS = 600_000
-_CANDIDATES_PER_LANDMARK = 16
 _TOXIC_SENTENCES_PER_TEXT = 3
 
 # A cue is a word whose texts are toxic this often, with at least this log-likelihood ratio.
@@ -59,6 +58,9 @@ class Training:
 
     ``cost`` is the price of a sentence inside the margin. Each of the ``mining_rounds`` adds the
     clean sentences that the machine so far gets most wrong.
+
+    Every cue is a landmark, however many there are. Harmless look-alikes are added, as many as
+    there are cues or enough to reach ``landmarks``, whichever is more.
     """
 
     examples_per_class: int = 10_000
@@ -175,34 +177,45 @@ def _near_copies(sketches: np.ndarray) -> np.ndarray:
     return np.sort([counts[which] for _, which, counts in tallies], axis=0)[-2]
 
 
-def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[bytes]:
-    """The words that explain the toxic texts, chosen greedily.
+def _by_gain(
+    sample: DataFrame, candidates: DataFrame, if_toxic: float, if_clean: float
+) -> Iterator[tuple[bytes, float]]:
+    """The candidates in greedy order, each with the evidence that it adds to those before it.
 
     Near copies count as one text together, so that their other words do not become cues.
     """
-    if_toxic = math.log(_CUE_PRECISION / toxic_share)
-    if_clean = math.log((1 - _CUE_PRECISION) / (1 - toxic_share))
-    evidence = F.col("toxic") * if_toxic + F.col("clean") * if_clean
-    best = vocabulary.where("toxic > 0").orderBy(evidence.desc(), "word")
-    candidates = best.limit(2 * most * _CANDIDATES_PER_LANDMARK).toArrow()
-    words, against = candidates["word"].to_pylist(), candidates["clean"].to_numpy() * if_clean
+    table = candidates.toArrow().sort_by([("evidence", "descending"), ("word", "ascending")])
+    words, against = table["word"].to_pylist(), table["clean"].to_numpy() * if_clean
+    if not words:
+        return
 
     lister = partial(_list_candidates, {word: number for number, word in enumerate(words)})
     listed = sample.where("toxic").mapInArrow(lister, "candidates array<int>, sketch array<bigint>")
     lists, sketches = (column.combine_chunks() for column in listed.toArrow().columns)
     text, word = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     copies = _near_copies(sketches.flatten().to_numpy().reshape(-1, _SKETCH_SIZE))
-    explained, cues = np.zeros(len(lists), bool), []
-    while len(cues) < min(most, len(words)):
+    explained = np.zeros(len(lists), bool)
+    for _ in words:
         weight = np.where(explained, _EXPLAINED_WEIGHT, 1) / copies
         gains = (np.bincount(word, weight[text], len(words)) * if_toxic + against).round(6)
-        cue = int(gains.argmax())
-        if cues and gains[cue] < _CUE_EVIDENCE:
-            break
-        cues.append(words[cue])
-        against[cue] = -np.inf
-        explained[text[word == cue]] = True
-    return cues
+        best = int(gains.argmax())
+        yield words[best], gains[best]
+        against[best] = -np.inf
+        explained[text[word == best]] = True
+
+
+def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float) -> list[bytes]:
+    """All words that explain toxic texts with enough evidence, or else the best one."""
+    if_toxic = math.log(_CUE_PRECISION / toxic_share)
+    if_clean = math.log((1 - _CUE_PRECISION) / (1 - toxic_share))
+    evidence = F.col("toxic") * if_toxic + F.col("clean") * if_clean
+    seen = vocabulary.where("toxic > 0").withColumn("evidence", evidence)
+
+    # A word never adds more evidence than it has alone, so this filter loses no cue.
+    strong = seen.where(F.round("evidence", 6) >= _CUE_EVIDENCE)
+    ranked = _by_gain(sample, strong, if_toxic, if_clean)
+    chosen = list(takewhile(lambda each: each[1] >= _CUE_EVIDENCE, ranked))
+    return [word for word, _ in chosen or islice(_by_gain(sample, seen, if_toxic, if_clean), 1)]
 
 
 def _look_alikes(harmless: DataFrame, cues: list[bytes], count: int) -> list[bytes]:
@@ -337,13 +350,13 @@ def train_toxicity(
         counts = sample.mapInArrow(_count_words, "word binary, toxic bigint, clean bigint")
         totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
         vocabulary = stage(counts.groupBy("word").agg(*totals))
-        most = math.ceil(training.landmarks / 2)
-        cues = _cues(sample, vocabulary, min(share, 0.5), most) if 0 < share < 1 else []
+        cues = _cues(sample, vocabulary, min(share, 0.5)) if 0 < share < 1 else []
         if not cues:
             return ToxicityModel(Landmarks([b"none"]), np.zeros(1), -1.0)
 
         harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
-        landmarks = Landmarks(cues + _look_alikes(harmless, cues, training.landmarks - len(cues)))
+        rivals = _look_alikes(harmless, cues, max(len(cues), training.landmarks - len(cues)))
+        landmarks = Landmarks(cues + rivals)
         is_cue = np.arange(len(landmarks.words)) < len(cues)
         model = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0)
         labelled = _virtual_sentences(landmarks, cues)

@@ -114,6 +114,18 @@ def test_insults_parted_by_any_signs_count_in_full_unless_clean_texts_part_them_
     assert [scores[text] for text in parted[:4]] == [scores[text] for text in insults]
 
 
+def test_every_insult_is_learned_although_they_outnumber_the_landmarks(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("cdghijlmnpqrsvwxy", k=7)) for _ in range(80)]
+    rows = [(n, chat(n, insults[n // 5 % 80] if n % 5 == 0 else "")) for n in range(2000)]
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    trained = train_toxicity(documents(spark, rows), marks, Training(landmarks=4))
+
+    unseen = [(at, chat(5000 + at, word)) for at, word in enumerate(insults + [""] * 20)]
+    kept = drop_toxic(documents(spark, unseen), trained)
+    assert {row.doc_id for row in kept.collect()} == set(range(80, 100))
+
+
 def test_clean_rows_stay_whole_and_as_often_as_they_came(spark, model):
     docs = documents(spark, [*odd_rows(), (905, "what a windbag"), (None, "Scoundrel!")])
     assert listed(drop_toxic(docs, model), "*") == listed(documents(spark, odd_rows()), "*")
