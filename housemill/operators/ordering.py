@@ -56,10 +56,15 @@ def _count_off(rows: DataFrame, name: str, condition: str, after: int) -> tuple[
     return placed.withColumn(name, number), sum(sizes.values())
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Number all rows without gaps from ``after + 1``, by ``order`` with nulls first."""
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[str], after: int = 0, without: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows without gaps from ``after + 1``, by ``order`` with nulls first.
+
+    The columns in ``without`` only serve the sort, and are dropped before anything is written.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _count_off(ordered, name, "true", after)[0]
+    return _count_off(ordered.drop(*without), name, "true", after)[0]
 
 
 def number_where(rows: DataFrame, name: str, condition: str) -> tuple[DataFrame, int]:
