@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
+from housemill.operators.joins import salted_lookup
 from housemill.schemas import BIGINT, INT, Table, declare
 
 DOCUMENTS = Table(
@@ -17,6 +18,9 @@ LABELS = Table(
 )
 BENCHMARK = Table("benchmark", declare(["item_id", "text"], item_id=BIGINT))
 PAGES = Table("pages", declare(["page_id", "url", "html"], page_id=BIGINT))
+CONVERSATIONS = Table(
+    "conversations", declare(["conv_id", "turn", "role", "text"], conv_id=BIGINT, turn=BIGINT)
+)
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -60,6 +64,13 @@ def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return distinct.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
+def keep_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Like :func:`keep_once`, but a row comes as often as ``kept`` lists its key."""
+    distinct = _keyed_rows(docs).dropDuplicates(["row_key"])
+    wanted = kept.select("row_key", F.xxhash64("*").alias("lot"))
+    return salted_lookup(wanted, distinct, ["row_key"], ["lot"], "inner").select("row.*")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``row_key`` is not in ``dropped``."""
     return _keyed_rows(docs).join(dropped.select("row_key"), "row_key", "left_anti").select("row.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from housemill.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from housemill.llm.decontamination import find_contamination
 from housemill.llm.exact_dedup import exact_duplicates
+from housemill.llm.importance import importance_ranks
 from housemill.llm.near_dedup import near_duplicates
 from housemill.llm.packing import pack
 from housemill.llm.personal_data import KINDS, find_personal_data
@@ -133,3 +134,10 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named after the smallest id in it."""
     return near_duplicates(read_table(spark, sf_dir, DOCUMENTS)).drop("row_key")
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs, benchmark = (read_table(spark, sf_dir, table) for table in (DOCUMENTS, BENCHMARK))
+    ranked = importance_ranks(docs, benchmark)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
