@@ -2,60 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from housemill.operators.joins import lookup, stack
-from housemill.operators.ordering import top_per_key
+from housemill.operators.joins import salted_lookup, stack
+from housemill.operators.spatial import nearest_on_the_map
 from housemill.pricing.requests import FORMS, validate
-from housemill.retrieval.search import NEIGHBOURS, nearest
-from housemill.runtime import in_parallel, stage
+from housemill.runtime import stage
 from housemill.sources.warehouse import Tables
 
-EARTH_RADIUS_KM = 6371.0
-
 # The field that makes a listing comparable, for each form.
 _KINDS = {"land": "zoned_for", "property": "subcategory"}
 
 
-def _on_the_globe(rows: DataFrame, form: str, *kept: str) -> DataFrame:
-    """Rows as points on the unit sphere, where nearer in space is nearer along the surface."""
-    on_the_map = rows.where("lat between -90 and 90 and long between -180 and 180")
-    lat, long = F.radians("lat"), F.radians("long")
-    point = F.array(F.cos(lat) * F.cos(long), F.cos(lat) * F.sin(long), F.sin(lat))
-    section = F.xxhash64(F.lit(form), _KINDS[form])
-    return on_the_map.dropna(subset=_KINDS[form]).select(
-        *kept, "lat", "long", point.alias("embedding"), section.alias("section")
-    )
-
-
-def great_circle_km(lat: Column, long: Column, other_lat: Column, other_long: Column) -> Column:
-    """The distance between two places given in degrees, by the haversine formula."""
-    north, east = (F.sin(F.radians(step) / 2) ** 2 for step in (other_lat - lat, other_long - long))
-    haversine = north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def _with_kind(rows: DataFrame, form: str, *kept: str) -> DataFrame:
+    return rows.selectExpr(*kept, "lat", "long", f"'{form} ' || {_KINDS[form]} kind")
 
 
-def comparables(requests: DataFrame, tables: Tables, count: int = NEIGHBOURS) -> DataFrame:
+def comparables(requests: DataFrame, tables: Tables, count: int = 5) -> DataFrame:
     """For each valid request, the ``count`` nearest priced listings of its kind, ranked from 1.
 
     Land must have the same zoning and other property the same subcategory. Ties go to the lower
     id. Requests and listings whose coordinates are not on the map are left out.
     """
     valid = validate(requests).where("error is null")
-    asking = stack(_on_the_globe(valid.where(f"form = '{f}'"), f, "request_id") for f in _KINDS)
-    offered = stack(
-        _on_the_globe(FORMS[form].rows(tables).where("price > 0"), form, "id", "price", "area")
-        for form in _KINDS
-    )
-    asking, offered = in_parallel(requests.sparkSession, stage, [asking, offered])
-    # Spare neighbours let the final distances settle what rounding in space has left open.
-    found = nearest(asking, "request_id", offered, 2 * count)
-    pairs = found.join(asking, "request_id").selectExpr(
-        "request_id", "lat from_lat", "long from_long", "explode(neighbours.id) id"
-    )
-    distance = great_circle_km(*map(F.col, ("from_lat", "from_long", "lat", "long")))
-    measured = lookup(pairs, offered, ["id"], "inner").withColumn("distance_km", distance)
-    return top_per_key(measured, ["request_id"], ["distance_km", "id"], count).select(
-        "request_id", "rank", "id", "distance_km", "price", "area"
-    )
+    asking = stack(_with_kind(valid.where(f"form = '{f}'"), f, "request_id") for f in _KINDS)
+    priced = ((form, FORMS[form].rows(tables).where("price > 0")) for form in _KINDS)
+    offered = stage(stack(_with_kind(rows, form, "id", "price", "area") for form, rows in priced))
+    found = nearest_on_the_map(asking, "request_id", offered, count)
+    return salted_lookup(found, offered.select("id", "price", "area"), ["id"], ["request_id"])

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from housemill.session import build_session
 from housemill.sources.folders import child
@@ -60,3 +61,17 @@ def like_a_cluster(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def written_plans(monkeypatch, settings):
+    """The physical plan of every Parquet table that is written from here on, by its path."""
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    write, plans = DataFrameWriter.parquet, {}
+
+    def recording(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -1,7 +1,13 @@
 """Comparable listings against brute force. The places written here are made up."""
 
+import random
 from math import asin, cos, radians, sin, sqrt
 
+import pytest
+from pyspark.sql import functions as F
+
+from housemill.operators.ordering import top_per_key
+from housemill.operators.spatial import Grid, great_circle_km, nearest_on_the_map
 from housemill.plans import features_sql, pricing, pricing_sql
 from housemill.schemas import LAND, PRICE_REQUESTS
 from tests.support import assert_same_rows, listing_folder, sql_rows, stored_rows
@@ -55,3 +61,59 @@ def test_the_search_crosses_the_date_line_and_has_no_limit(spark, tmp_path):
         (1, 1056),
         (4, 20015),
     ]
+
+
+def places(spark, spots, kinds="a"):
+    rows = [(at, kinds[at % len(kinds)], *map(float, spot)) for at, spot in enumerate(spots, 1)]
+    return spark.createDataFrame(rows, "id long, kind string, lat double, long double")
+
+
+def search(asking, offered, count=5, grid=Grid()):
+    return nearest_on_the_map(asking.withColumnRenamed("id", "key"), "key", offered, count, grid)
+
+
+@pytest.mark.parametrize("per_pin", [10, 1000])
+def test_mirrored_pins_tie_and_the_lower_ids_win_on_either_side(spark, per_pin):
+    west, east = (32, 34.75), (32, 35.25)
+    offered = places(spark, [west, east] * per_pin + [east, west] * per_pin, kinds="ab")
+    found = sorted(search(places(spark, [(32, 35)] * 2, kinds="ab"), offered).collect())
+    assert [row.id for row in found] == [1, 3, 5, 7, 9, 2, 4, 6, 8, 10]
+    assert len({row.distance_km for row in found}) == 1
+
+
+@pytest.mark.parametrize(("count", "grid"), [(5, Grid()), (23, Grid(leaf_pins=2, depth=4))])
+def test_the_grid_equals_all_pairs_at_poles_and_date_line(spark, written_plans, count, grid):
+    chance = random.Random(count)
+
+    def spot():
+        lat, long = chance.choice([(90, 0), (-90, 77), (0, 180), (0, -180), (32, 35), (-32, -145)])
+        step = chance.choice([0, 1e-9, 1e-5, 0.25, 9])
+        lat, long = (each + step * chance.randint(-4, 4) for each in (lat, long))
+        long = chance.uniform(-180, 180) if abs(lat) > 89 else (long + 180) % 360 - 180
+        return max(-90, min(lat, 90)), chance.choice([long, -long]) if abs(long) == 180 else long
+
+    edges = [(0.0, 0.0), (-0.0, -0.0)] * 3
+    offered = places(spark, [spot() for _ in range(1500)] + edges, kinds="a" * 700 + "b")
+    asking = places(spark, [spot() for _ in range(200)] + edges, kinds="aaabc")
+    pairs = asking.toDF("key", "kind", "from_lat", "from_long").join(offered, "kind")
+    distance = great_circle_km(*map(F.col, ("from_lat", "from_long", "lat", "long")))
+    measured = pairs.select("key", "id", distance.alias("distance_km"))
+    found = search(asking, offered, count, grid)
+    expected = top_per_key(measured, ["key"], ["distance_km", "id"], count).select(found.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    plans = "".join(written_plans.values())
+    assert not any(node in plans for node in ("EvalPython", "InArrow", "Cartesian", "NestedLoop"))
+
+
+def test_a_place_outside_a_dense_town_measures_only_its_edge(spark, monkeypatch):
+    chance, find, measured = random.Random(0), Grid.candidates, []
+
+    def counting(*arguments):
+        candidates = find(*arguments)
+        measured.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(Grid, "candidates", counting)
+    town = places(spark, [(chance.gauss(32, 0.01), chance.gauss(35, 0.01)) for _ in range(10_000)])
+    around = places(spark, [(chance.gauss(32, 0.1), chance.gauss(35, 0.1)) for _ in range(100)])
+    assert search(around, town).count() == 500 and measured[0] < 100 * 40
