@@ -11,7 +11,9 @@ from housemill.operators.merge import table_sizes
 from housemill.operators.pages import Site, crawled_between
 from housemill.schemas import BIGINT, DATE, DATES, DETAILS, FACT, LOCATION, PROPERTY, declare
 from housemill.sources.folders import child
+from housemill.sources.settings import read_json, write_json
 from housemill.sources.tables import read_if_present, small_table
+from housemill.sources.versions import find_version, new_version
 from housemill.sources.warehouse import Warehouse
 
 _GROWTH = {
@@ -34,6 +36,22 @@ def read_day_log(warehouse: Warehouse, staging_folder: str) -> DataFrame:
     return read_if_present(warehouse.spark, _log_path(staging_folder), _DAY_LOG)
 
 
+def _sizes(warehouse: Warehouse) -> dict[str, int]:
+    return dict(table_sizes(warehouse.tables()).collect())
+
+
+def _begin(warehouse: Warehouse, staging_folder: str, day: date) -> dict[str, int]:
+    """The tables' sizes before a day. They are written down first, for a restart to find."""
+    spark, folder = warehouse.spark, child(staging_folder, "begun_days")
+    last = find_version(spark, folder)
+    begun = read_json(spark, last) if last else {}
+    if begun.get("day") != day.isoformat():
+        begun = {"day": day.isoformat(), "sizes": _sizes(warehouse)}
+        with new_version(spark, folder) as version:
+            write_json(spark, begun, version)
+    return begun["sizes"]
+
+
 def run_due_days(
     search_pages: DataFrame,
     detail_pages: DataFrame,
@@ -47,17 +65,17 @@ def run_due_days(
     """Scrape and load each unlogged day from ``first`` to ``last`` in turn, and return the log.
 
     A day is logged only after its load, so a day that was cut short is simply due again. Its
-    growth is then counted from the restart.
+    growth is counted from its first start, so it gets the row that an unbroken run would give.
     """
     crawled = crawled_between(search_pages, first, last).select("crawl_date")
     due = crawled.subtract(read_day_log(warehouse, staging_folder).select("crawl_date"))
-    sizes = dict(table_sizes(warehouse.tables()).collect())
     for (day,) in sorted(due.collect()):
+        before = _begin(warehouse, staging_folder, day)
         cards, loaded = load.run_daily(
             search_pages, detail_pages, staging_folder, warehouse, day, day, site, retry_pause
         )
         # Sizes also count what a failed attempt had written before the retry.
-        before, sizes = sizes, dict(table_sizes(warehouse.tables()).collect())
+        sizes = _sizes(warehouse)
         entry = {
             "crawl_date": day,
             "cards": cards,

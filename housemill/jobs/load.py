@@ -15,19 +15,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from housemill.jobs.key_index import KeyIndex
 from housemill.jobs.scrape import as_raw_listings, read_daily_records, scrape_daily
 from housemill.operators.cleaning import PriceBands, clean
 from housemill.operators.constraints import require_sound_keys
-from housemill.operators.dimensions import (
-    dimension_by_first_sight,
-    identity_name,
-    stored_identities,
-)
-from housemill.operators.merge import Merge, daily_additions, plan_merge, stage_listings
+from housemill.operators.dimensions import dimension_by_first_sight
+from housemill.operators.merge import Merge, StoredKeys, daily_additions, plan_merge, stage_listings
 from housemill.operators.pages import Site, crawled_between
 from housemill.operators.quality import is_too_long
 from housemill.runtime import ScratchScope, checkpoint, in_parallel, stage, together, with_retries
-from housemill.schemas import LISTING_VALUES, PROPERTY, WAREHOUSE_TABLES, Table
+from housemill.schemas import LISTING_VALUES, WAREHOUSE_TABLES, Table
 from housemill.sources.folders import child
 from housemill.sources.shards import ShardFolder, read_shards
 from housemill.sources.tables import read_if_present
@@ -58,40 +55,17 @@ def _quarantine(listings: DataFrame, warehouse: Warehouse) -> None:
         unseen.write.mode("append").parquet(location)
 
 
-def _ad_identities(warehouse: Warehouse) -> DataFrame:
-    """The key and identity of every stored ad, from the table that is kept for this.
-
-    Keys only grow, so the table is sound if it has a row for each ad up to its highest key. Later
-    ads, as a stopped load leaves them, are added. Otherwise it is rebuilt.
-    """
-    stored, kept, key = warehouse.tables(), warehouse.ad_identities, F.col(PROPERTY.key)
-    held, highest = kept.read().agg(F.count("*"), F.max(key)).collect()[0]
-    is_later = key > highest if held else F.lit(True)
-    earlier, later = stored[PROPERTY].agg(F.count_if(~is_later), F.count_if(is_later)).collect()[0]
-    if earlier != held:
-        kept.forget()
-        return _ad_identities(warehouse)
-    if later:
-        behind = {**stored, PROPERTY: stored[PROPERTY].where(is_later)}
-        _keep_identities(stored_identities(behind, PROPERTY), warehouse)
-    return kept.read().withColumnRenamed("identity", identity_name(PROPERTY))
-
-
-def _keep_identities(keyed: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.ad_identities.add(keyed.withColumnRenamed(identity_name(PROPERTY), "identity"))
-
-
 def _staged(raw: DataFrame, price_bands: PriceBands | None) -> DataFrame:
     return stage_listings(clean(raw, price_bands).withColumn("too_long", is_too_long()))
 
 
 def _plan_load(
-    listings: DataFrame, stored: Tables, warehouse: Warehouse, identities: Tables | None = None
+    listings: DataFrame, stored: Tables, known: StoredKeys, warehouse: Warehouse
 ) -> Merge:
     """Set over-long listings aside, plan the merge of the others and check its keys."""
     merge, _ = together(
         warehouse.spark,
-        lambda: plan_merge(listings.where("not too_long"), stored, identities=identities),
+        lambda: plan_merge(listings.where("not too_long"), known),
         lambda: _quarantine(listings.where("too_long"), warehouse),
     )
     # Staged, the rows that are checked are the very rows that get written, and writing them is a
@@ -111,7 +85,8 @@ def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Mapping[Table, int
     with ScratchScope(warehouse.spark):
         records = stage(read_shards(warehouse.spark, shards).drop("file_path", "row_no"))
         raw = records.withColumn("batch_date", F.lit(None).cast("date"))
-        merge = _plan_load(_staged(raw, None), empty_tables(warehouse.spark), warehouse)
+        nothing = empty_tables(warehouse.spark), StoredKeys.none(warehouse.spark)
+        merge = _plan_load(_staged(raw, None), *nothing, warehouse)
         warehouse.replace(merge.additions)
         return merge.counts
 
@@ -120,10 +95,10 @@ def plan_batches(
     raw: DataFrame, warehouse: Warehouse, price_bands: PriceBands | None = PriceBands()
 ) -> tuple[DataFrame, Merge]:
     """The cleaned rows of daily batches, and what they add to the warehouse as it is now."""
-    listings, identities = together(
-        warehouse.spark, lambda: _staged(raw, price_bands), lambda: _ad_identities(warehouse)
+    listings, known = together(
+        warehouse.spark, lambda: _staged(raw, price_bands), lambda: KeyIndex.open(warehouse).keys()
     )
-    return listings, _plan_load(listings, warehouse.tables(), warehouse, {PROPERTY: identities})
+    return listings, _plan_load(listings, warehouse.tables(), known, warehouse)
 
 
 def write_in_steps(merge: Merge, warehouse: Warehouse) -> Iterator[Table]:
@@ -132,9 +107,7 @@ def write_in_steps(merge: Merge, warehouse: Warehouse) -> Iterator[Table]:
         if merge.counts[table]:
             warehouse.append(table, merge.additions[table])
         yield table
-    if merge.counts[PROPERTY]:
-        added = merge.additions[PROPERTY].select(PROPERTY.key)
-        _keep_identities(merge.keys[PROPERTY].join(added, PROPERTY.key), warehouse)
+    KeyIndex.last_written(warehouse).record(merge)
 
 
 def _write(merge: Merge, warehouse: Warehouse) -> None:

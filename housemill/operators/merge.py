@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housemill.functions.aggregates import first_by
@@ -38,7 +38,8 @@ from housemill.schemas import (
     Table,
     parents,
 )
-from housemill.sources.warehouse import Tables
+from housemill.sources.buckets import named_in
+from housemill.sources.warehouse import Tables, empty_tables
 
 _ARRIVAL = ("batch_date", "timestamp", "price")
 
@@ -62,12 +63,31 @@ class Merge:
     keys: Tables
 
 
+@dataclass(frozen=True)
+class StoredKeys:
+    """All that a merge knows of the stored tables: their :func:`key_rows` and highest keys."""
+
+    rows: Tables
+    highest: Mapping[Table, int]
+
+    @classmethod
+    def none(cls, spark: SparkSession) -> StoredKeys:
+        """Those of an empty warehouse."""
+        empty = empty_tables(spark)
+        return cls({table: key_rows(empty, table) for table in empty}, dict.fromkeys(DIMENSIONS, 0))
+
+
+def key_rows(stored: Tables, table: Table) -> DataFrame:
+    """The ids of the facts, or the identity and key of each row of a dimension."""
+    return stored[FACT].select("id") if table == FACT else stored_identities(stored, table)
+
+
 def stage_listings(listings: DataFrame) -> DataFrame:
     """Clean and fingerprint once; each step of the merge then reads only what it needs."""
     return stage(with_identities(listings).withColumn("_row", F.monotonically_increasing_id()))
 
 
-def _highest_keys(stored: Tables) -> dict[Table, int]:
+def highest_keys(stored: Tables) -> dict[Table, int]:
     """The highest key of each dimension that is held or referred to.
 
     Counting dangling references keeps a new row from being adopted by an old fact.
@@ -81,13 +101,12 @@ def _match(listings: DataFrame, known: DataFrame, dimension: Table) -> tuple[Dat
 
     A known identity has its lowest stored key, and a new one a ``_serial`` from 1. Both sides
     go into one aggregate, which shrinks hot identities on either side before the shuffle. The
-    ``known`` identities are first cut down to the offered ones, which for a day's listings Spark
-    does by a broadcast.
+    ``known`` identities are first cut down to the offered ones, where they lie.
     """
     identity, key = identity_name(dimension), dimension.key
     offered = listings.select(identity, *_CARRIED[dimension]).dropna(subset=identity)
     matched = (
-        stack([offered, known.join(offered.select(identity).distinct(), identity, "left_semi")])
+        stack([offered, named_in(known, offered, identity)])
         .groupBy(identity)
         .agg(*(F.min(name).alias(name) for name in (*_CARRIED[dimension], key)))
     )
@@ -95,7 +114,7 @@ def _match(listings: DataFrame, known: DataFrame, dimension: Table) -> tuple[Dat
 
 
 def _unknown_ids(
-    listings: DataFrame, stored: Tables, tie_break: Sequence[str]
+    listings: DataFrame, stored_ids: DataFrame, tie_break: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """The price and identities of the first row of each id that is not stored, and their number.
 
@@ -105,7 +124,7 @@ def _unknown_ids(
     carried = ["price", *map(identity_name, parents(FACT))]
     variant = F.xxhash64(*carried)
     picks = (first_by(F.struct(*carried), [*_ARRIVAL, way]).alias(way) for way in ("up", "down"))
-    known = stored[FACT].join(listings.select("id").distinct(), "id", "left_semi")
+    known = named_in(stored_ids, listings, "id")
     unknown = stage(
         listings.withColumns({"up": variant, "down": F.bitwise_not(variant)})
         .groupBy("id")
@@ -122,26 +141,18 @@ def _unknown_ids(
 
 
 def plan_merge(
-    listings: DataFrame,
-    stored: Tables,
-    tie_break: Sequence[str] = LISTING_VALUES,
-    identities: Tables | None = None,
+    listings: DataFrame, stored: StoredKeys, tie_break: Sequence[str] = LISTING_VALUES
 ) -> Merge:
-    """Plan the merge of listings from :func:`stage_listings` into the ``stored`` tables.
+    """Plan the merge of listings from :func:`stage_listings` into tables with ``stored`` keys.
 
     Each dimension gains the combinations it lacks, under keys that continue without gaps. The
     fact table gains each unknown id once, as its first row by batch date, timestamp, price and
     then ``tie_break``. Stored rows never change, so merging the same listings again adds nothing.
-
-    Of the stored tables, only identities and keys are shuffled. A dimension whose ``identities``
-    are given is not even read, apart from its keys.
     """
-    known = {dimension: stored_identities(stored, dimension) for dimension in DIMENSIONS}
-    known.update(identities or {})
-    highest, (unknown, new_facts), *matches = together(
+    known, highest = stored.rows, stored.highest
+    (unknown, new_facts), *matches = together(
         listings.sparkSession,
-        partial(_highest_keys, stored),
-        partial(_unknown_ids, listings, stored, tie_break),
+        partial(_unknown_ids, listings, known[FACT], tie_break),
         *(partial(_match, listings, known[dimension], dimension) for dimension in DIMENSIONS),
     )
     additions, counts, keys = {}, {}, {}

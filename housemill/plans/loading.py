@@ -12,7 +12,7 @@ from housemill.jobs.scrape import scrape_to_shards
 from housemill.operators import dimensions
 from housemill.operators.cleaning import COORDINATES, DEFAULTS, clean
 from housemill.operators.joins import stack
-from housemill.operators.merge import plan_merge, stage_listings, table_sizes
+from housemill.operators.merge import StoredKeys, plan_merge, stage_listings, table_sizes
 from housemill.operators.star import flatten
 from housemill.operators.upkeep import compare_states
 from housemill.plans.scraping import stored_pages, unpacked_shard_folder
@@ -29,7 +29,7 @@ from housemill.schemas import (
     Table,
 )
 from housemill.sources.tables import read_table
-from housemill.sources.warehouse import Warehouse, empty_tables
+from housemill.sources.warehouse import Warehouse
 
 _KEYS = ("property_id", "location_id", "date_id")
 
@@ -45,7 +45,7 @@ def raw_to_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw scrapes, through cleaning and the five tables, to the property model's rows."""
     listings = stage_listings(clean(read_table(spark, data_dir, RAW_LISTINGS)))
     features = PROPERTY_FEATURES.columns
-    merge = plan_merge(listings, empty_tables(spark), tie_break=features)
+    merge = plan_merge(listings, StoredKeys.none(spark), tie_break=features)
     return PROPERTY_FEATURES.rows(merge.additions).select("id", "price", *features)
 
 

@@ -29,3 +29,9 @@ def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = locate(spark, location)
     return file_system.exists(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and absolute path, which means the same in Spark's catalog."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()

@@ -26,10 +26,15 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(numbers, reverse=True)
 
 
+def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Where the versions lie that were written to their end, newest first."""
+    versions = (child(folder, f"{_PREFIX}{number}") for number in _numbers(spark, folder))
+    return (version for version in versions if exists(spark, child(version, _MARKER)))
+
+
 def find_version(spark: SparkSession, folder: str) -> str | None:
     """Where the newest complete version lies, if there is one."""
-    versions = (child(folder, f"{_PREFIX}{number}") for number in _numbers(spark, folder))
-    return next((version for version in versions if exists(spark, child(version, _MARKER))), None)
+    return next(complete_versions(spark, folder), None)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
@@ -47,3 +52,8 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     yield version
     file_system, marker = locate(spark, child(version, _MARKER))
     file_system.create(marker).close()
+
+
+def version_name(version: str) -> str:
+    """A version's name within its folder, which stays right when the folder is moved."""
+    return version.rpartition("/")[2]

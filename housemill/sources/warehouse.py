@@ -9,48 +9,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from housemill.runtime import in_parallel, scratch_folder
-from housemill.schemas import BIGINT, BYTES, DETAILS, PROPERTY, WAREHOUSE_TABLES, Table, declare
-from housemill.sources.folders import child
+from housemill.schemas import WAREHOUSE_TABLES, Table
+from housemill.sources.folders import exists
 from housemill.sources.tables import no_rows, read_table, table_path
-from housemill.sources.versions import find_version, new_version
+from housemill.sources.versions import complete_versions, new_version
 
 Tables = Mapping[Table, DataFrame]
 
-_IDENTITIES = declare((PROPERTY.key, "identity"), property_id=BIGINT, identity=BYTES)
-
 
 def empty_tables(spark: SparkSession) -> Tables:
     """The five tables without rows."""
     return {table: no_rows(spark, table.schema) for table in WAREHOUSE_TABLES}
 
 
-@dataclass(frozen=True)
-class AdIdentities:
-    """The key and fingerprint of each stored ad, so that a load need not read the ads' texts."""
-
-    spark: SparkSession
-    location: str
-
-    def read(self) -> DataFrame:
-        """All that were added since they were last forgotten."""
-        version = find_version(self.spark, self.location)
-        reader = self.spark.read.schema(_IDENTITIES)
-        return reader.parquet(version) if version else no_rows(self.spark, _IDENTITIES)
-
-    def add(self, rows: DataFrame) -> None:
-        """Keep the ``property_id`` and ``identity`` of more ads."""
-        writer = rows.select(*_IDENTITIES.names).write.mode("append")
-        if version := find_version(self.spark, self.location):
-            writer.parquet(version)
-        else:
-            with new_version(self.spark, self.location) as version:
-                writer.parquet(version)
-
-    def forget(self) -> None:
-        """Make the next load fingerprint all stored ads again, as it must if one was edited."""
-        if find_version(self.spark, self.location):
-            with new_version(self.spark, self.location) as version:
-                no_rows(self.spark, _IDENTITIES).write.parquet(version)
+def _write(folder: str, table: Table, rows: DataFrame, mode: str) -> None:
+    conformed = rows.select(*table.columns).to(table.schema)
+    conformed.write.mode(mode).parquet(table_path(folder, table))
 
 
 @dataclass(frozen=True)
@@ -60,14 +34,15 @@ class Warehouse:
     spark: SparkSession
     location: str
 
-    @property
-    def ad_identities(self) -> AdIdentities:
-        """What is kept beside the five tables to match new ads with stored ones."""
-        return AdIdentities(self.spark, child(self.location, "ad_identities"))
+    def folder_of(self, table: Table) -> str:
+        """Where a table lies: in the version that last replaced it, or else in the location."""
+        versions = complete_versions(self.spark, self.location)
+        holders = (each for each in versions if exists(self.spark, table_path(each, table)))
+        return next(holders, self.location)
 
     def table(self, table: Table) -> DataFrame:
         """One table, with the files it has now."""
-        return read_table(self.spark, self.location, table)
+        return read_table(self.spark, self.folder_of(table), table)
 
     def tables(self) -> Tables:
         """All five tables, with the files they have now."""
@@ -83,7 +58,7 @@ class Warehouse:
         """One row per column, as the stored files declare it, with its table's row count."""
         parts = []
         for table in WAREHOUSE_TABLES:
-            stored = self.spark.read.parquet(table_path(self.location, table))
+            stored = self.spark.read.parquet(table_path(self.folder_of(table), table))
             columns = ", ".join(
                 f"struct({position} position, '{name}' column_name, '{kind}' data_type)"
                 for position, (name, kind) in enumerate(stored.dtypes, 1)
@@ -94,30 +69,29 @@ class Warehouse:
 
     def create(self) -> None:
         """Drop the five tables with their data, if there are any, and create them empty."""
-        self.replace(empty_tables(self.spark))
+        for table, rows in empty_tables(self.spark).items():
+            _write(self.folder_of(table), table, rows, "overwrite")
 
     def replace(self, tables: Tables) -> None:
-        """Overwrite the given tables, parents first. The rows must not come from these tables."""
-        if PROPERTY in tables or DETAILS in tables:
-            self.ad_identities.forget()
-        for table in WAREHOUSE_TABLES:
-            if table in tables:
-                self._write(table, tables[table], "overwrite")
+        """Replace the given tables in one step, so that a failure leaves all the old ones.
+
+        They are written to a new version, parents first. The old files stay for their readers.
+        """
+        with new_version(self.spark, self.location) as version:
+            for table in WAREHOUSE_TABLES:
+                if table in tables:
+                    _write(version, table, tables[table], "error")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Its stored files are never touched."""
-        self._write(table, rows, "append")
+        _write(self.folder_of(table), table, rows, "append")
 
     def populate(self, tables: Tables) -> None:
         """Write tables to a location that has none yet, all at once as nothing reads it yet."""
-        in_parallel(self.spark, lambda table: self._write(table, tables[table], "error"), tables)
+        in_parallel(self.spark, lambda item: _write(self.location, *item, "error"), tables.items())
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A copy in a scratch folder, of all tables unless some are named."""
         copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         copy.populate({table: self.table(table) for table in tables or WAREHOUSE_TABLES})
         return copy
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        conformed = rows.select(*table.columns).to(table.schema)
-        conformed.write.mode(mode).parquet(table_path(self.location, table))

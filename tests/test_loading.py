@@ -4,9 +4,10 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from housemill.jobs import daily, load
+from housemill.jobs import daily, key_index, load
+from housemill.jobs.key_index import KeyIndex
 from housemill.operators.constraints import ConstraintViolation, audit, require_sound_keys
 from housemill.operators.star import flatten
 from housemill.plans import loading
@@ -211,7 +212,8 @@ def test_the_full_load_loses_nothing_and_keys_from_one(spark, data_dir, warehous
     assert_same_rows(loaded.drop(*KEYS), first_loadable_rows(shard_records(data_dir)))
     assert loaded.where("isnull(date_id) != isnull(timestamp)").isEmpty()
     for dimension in DIMENSIONS:
-        rows = [tuple(row.values()) for row in stored_rows(warehouse.location, dimension)]
+        stored = stored_rows(warehouse.folder_of(dimension), dimension)
+        rows = [tuple(row.values()) for row in stored]
         assert sorted(row[0] for row in rows) == list(range(1, len({row[1:] for row in rows}) + 1))
 
 
@@ -267,7 +269,10 @@ def test_a_scrape_that_keeps_failing_stops_the_day(warehouse, tmp_path, monkeypa
     assert listings(warehouse) == []
 
 
-def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stop", ["before the load", "before the log"])
+def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(
+    warehouse, tmp_path, monkeypatch, stop
+):
     days = [date(2025, 3, day) for day in (1, 2, 3)]
     shown = [["/1", "/1", "/long"], [], ["/1", "/2"]]
     ads = {"/1": (1, "Flat"), "/2": (2, "Flat"), "/long": (3, "x" * 256)}
@@ -284,13 +289,15 @@ def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_p
     pages = frame(spark, SEARCH_PAGES, search), frame(spark, DETAIL_PAGES, details)
     staging, run_daily, ran = str(tmp_path / "staging"), load.run_daily, []
 
-    def stopping_once_before_the_last_day(*arguments):
+    def stopping_once_on_the_last_day(*arguments):
         ran.append(arguments[4])
         if ran == days:
+            if stop == "before the log":
+                run_daily(*arguments)
             raise OSError("the application was killed")
         return run_daily(*arguments)
 
-    monkeypatch.setattr(load, "run_daily", stopping_once_before_the_last_day)
+    monkeypatch.setattr(load, "run_daily", stopping_once_on_the_last_day)
     with pytest.raises(OSError):
         daily.run_due_days(*pages, staging, warehouse)
     assert daily.run_due_days(*pages, staging, warehouse, last=days[1]).count() == 2
@@ -303,39 +310,62 @@ def test_each_crawl_day_is_run_once_and_logged_only_when_loaded(warehouse, tmp_p
     assert len(list(tmp_path.glob("staging/listings/crawl_date=*"))) == 2
 
 
-def test_a_later_load_reads_no_stored_text_and_leaves_no_scratch(warehouse, monkeypatch, settings):
-    settings({"spark.sql.maxMetadataStringLength": "5000"})
+def test_a_later_load_reads_no_stored_text_and_leaves_no_scratch(warehouse, written_plans):
     load_rows(warehouse, scrape(1))
-    write, plans = DataFrameWriter.parquet, {}
-
-    def recording(writer, path):
-        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    written_plans.clear()
     assert load_rows(warehouse, scrape(1), scrape(2)).counts[PROPERTY] == 1
-    scans = re.findall(r"FileScan parquet \[(.*?)\].*/warehouse/(\w+)", "".join(plans.values()))
-    assert "ad_identities" in {table for _, table in scans}
+    plans = "".join(written_plans.values())
+    scans = re.findall(r"FileScan parquet \S*\[(.*?)\].*/warehouse/(\w+)", plans)
+    assert "key_index" in {table for _, table in scans}
     assert not any("description" in columns for columns, _ in scans)
-    assert {Path(path).exists() for path in plans if "/stage-" in path} == {False}
+    assert {Path(path).exists() for path in written_plans if "/stage-" in path} == {False}
+
+
+@pytest.mark.parametrize("buckets", [3, 16])
+def test_a_merge_shuffles_no_stored_identity_or_id(
+    spark, warehouse, like_a_cluster, written_plans, buckets
+):
+    KeyIndex.rebuild(warehouse, buckets)
+    load_rows(warehouse, *(scrape(at, long=at / 9) for at in range(40)))
+    written_plans.clear()
+    counts = load_rows(warehouse, *(scrape(at, long=at / 9) for at in range(50))).counts
+    assert counts == {DETAILS: 0, LOCATION: 10, DATES: 0, PROPERTY: 10, FACT: 10}
+    plans = "".join(written_plans.values())
+    scan = r".*FileScan .*/key_index/\w+/(\w+)"
+    in_place = re.findall(rf"SortMergeJoin .*LeftSemi\n(?:.*- (?:Sort|Filter) .*\n)*{scan}", plans)
+    assert in_place == re.findall(scan, plans)
+    assert set(in_place) == {table.name for table in WAREHOUSE_TABLES}
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 @pytest.mark.parametrize("trouble", ["behind", "doubled", "replaced"])
-def test_kept_identities_are_mended_before_they_are_used(spark, warehouse, trouble):
+def test_kept_identities_are_mended_before_they_are_used(spark, warehouse, monkeypatch, trouble):
     load_rows(warehouse, scrape(1))
-    if trouble == "behind":
-        _, merge = load.plan_batches(frame(spark, RAW_LISTINGS, [scrape(2)]), warehouse)
-        assert PROPERTY in load.write_in_steps(merge, warehouse)
-    else:
+    if trouble == "replaced":
         ad = stored_rows(warehouse.location, PROPERTY)[0] | {"link": scrape(2)["link"]}
-        stale = warehouse.ad_identities.read()
         warehouse.replace({PROPERTY: frame(spark, PROPERTY, [ad])})
-        if trouble == "doubled":
-            warehouse.ad_identities.add(stale.union(stale))
+    else:
+        _, merge = load.plan_batches(frame(spark, RAW_LISTINGS, [scrape(2)]), warehouse)
+        assert PROPERTY in load.write_in_steps(merge, warehouse)
+    if trouble == "doubled":
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(key_index, "write_json", None)
+            KeyIndex.open(warehouse)
     counts = load_rows(warehouse, scrape(2)).counts
     assert (counts[PROPERTY], counts[FACT]) == (0, 1)
 
 
+def test_a_failed_replacement_leaves_the_old_five_tables(spark, warehouse):
+    load_rows(warehouse, scrape(1))
+    broken = warehouse.table(FACT).withColumn("price", F.raise_error("storage is down"))
+    with pytest.raises(Exception, match="storage is down"):
+        warehouse.replace({**empty_tables(spark), FACT: broken})
+    assert listings(warehouse, "title", "city") == [(1, "Flat", "Velmora")]
+    warehouse.replace(empty_tables(spark))
+    load_rows(warehouse, scrape(2))
+    assert listings(warehouse, "title", "city") == [(2, "Flat", "Velmora")]
+
+
 def test_a_dimension_is_extended_once(spark, warehouse):
     pins = frame(spark, RAW_LISTINGS, [scrape(1), scrape(2), scrape(3, city=None)])
     added = load.extend_dimension(pins, LOCATION, warehouse)
