@@ -182,7 +182,8 @@ def train_weekly(
 
 def train_without_search(
     warehouse: Warehouse, features: FeatureSet, folder: str, regressor: Regressor = LOG_LINEAR
-) -> None:
-    """Fit one given regressor to all priced listings of a segment and save it in ``folder``."""
+) -> int:
+    """Fit one regressor to all priced listings of a segment, save it, and return their number."""
     trial = Trial.prepare(split_listings(warehouse, features), features)
     trial.fit(regressor).save(warehouse.spark, folder)
+    return trial.preparation.row_count

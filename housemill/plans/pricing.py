@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from housemill.jobs import train
+from housemill.jobs import cycle, train
 from housemill.pricing import linear, requests, valuation
 from housemill.pricing.comparables import comparables
 from housemill.pricing.features import LAND_FEATURES, PROPERTY_FEATURES, SEGMENTS, FeatureSet
@@ -17,7 +17,7 @@ from housemill.pricing.model import PriceModel
 from housemill.pricing.regressors import LOG_LINEAR, REGRESSORS, Regressor
 from housemill.pricing.selection import CrossValidation, best
 from housemill.runtime import in_parallel, output_path, scratch_folder
-from housemill.schemas import DOUBLE, INT, PRICE_REQUESTS, declare
+from housemill.schemas import DOUBLE, INT, PRICE_REQUESTS, RAW_LISTINGS, declare
 from housemill.sources.settings import write_json
 from housemill.sources.tables import read_table, small_table
 from housemill.sources.warehouse import Warehouse
@@ -83,6 +83,13 @@ def weekly_retraining(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def run_weekly_model_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load week by week, release new models after each, and price every request as of its time."""
+    arrivals = (read_table(spark, data_dir, table) for table in (RAW_LISTINGS, PRICE_REQUESTS))
+    warehouse = Warehouse(spark, data_dir).working_copy()
+    return cycle.run_cycle(*arrivals, warehouse, scratch_folder(spark, "models"))
+
+
 def _folds(spark: SparkSession, data_dir: str, features: FeatureSet) -> CrossValidation:
     listings = train.split_listings(Warehouse(spark, data_dir), features)
     return CrossValidation.prepare(listings.where("split = 'train'"), features)
