@@ -15,7 +15,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from housemill.functions.vectors import is_usable
-from housemill.jobs import daily, index, load, publish, scrape, train
+from housemill.jobs import cycle, daily, index, load, publish, scrape, train
+from housemill.jobs.key_index import KeyIndex
 from housemill.operators.pages import Site
 from housemill.plans import (
     cleaning,
@@ -31,21 +32,27 @@ from housemill.plans import (
 from housemill.pricing.regressors import BY_NAME, SHORTLIST
 from housemill.pricing.requests import answer
 from housemill.retrieval import prompts
+from housemill.retrieval.encoders import WordEncoder
 from housemill.retrieval.index import SearchIndex
-from housemill.retrieval.search import NEIGHBOURS, StoredCellIndex
+from housemill.retrieval.meaning import MeaningEncoder
+from housemill.retrieval.search import NEIGHBOURS, ranked
+from housemill.retrieval.stored import StoredCellIndex
+from housemill.retrieval.text_index import TextIndex
 from housemill.schemas import CHAT_MESSAGES, LISTING_VECTORS, PRICE_REQUESTS, RAW_LISTINGS
 from housemill.session import build_session
 from housemill.sources.database import Database
 from housemill.sources.shards import ShardFolder
 from housemill.sources.tables import read_table
 from housemill.sources.warehouse import Warehouse
+from housemill.streaming.conversations import follow_conversations
 from housemill.streaming.landing import Sink, read_landing
 from housemill.streaming.listings import ingest
-from housemill.streaming.serving import follow_conversations
 
 # A scheduled job that fails waits this many seconds before its one retry.
 RETRY_PAUSE = 300.0
 
+_ENCODERS = {"words": WordEncoder(), "meaning": MeaningEncoder()}
+
 _PLANS = (scraping, cleaning, loading, upkeep, features, pricing, retrieval, reports, streams)
 
 
@@ -104,6 +111,11 @@ def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     ).orderBy("crawl_date", ascending=False)
 
 
+def _index_keys(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the buckets of stored keys that loads match against, with one file each."""
+    KeyIndex.rebuild(Warehouse(spark, args.warehouse), args.buckets)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw batches that have landed since the last run into the warehouse."""
     raw = read_landing(spark, args.landing, RAW_LISTINGS)
@@ -138,42 +150,71 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return answer(read_table(spark, args.data_dir, PRICE_REQUESTS), models)
 
 
+def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load and release each week that is due, and price requests by the version of their time."""
+    tables = (read_table(spark, args.data_dir, table) for table in (RAW_LISTINGS, PRICE_REQUESTS))
+    return cycle.run_cycle(*tables, Warehouse(spark, args.warehouse), args.models)
+
+
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the search index from the warehouse."""
     job = index.index_chunks if args.chunks else index.index_listings
-    job(Warehouse(spark, args.warehouse), args.index)
+    job(Warehouse(spark, args.warehouse), args.index, _ENCODERS[args.encoder])
 
 
 def _refresh_index(spark: SparkSession, args: Namespace) -> DataFrame:
     """Encode only the listings that are new or changed since the index was written."""
-    actions = index.refresh_listings(Warehouse(spark, args.warehouse), args.index)
-    return actions.groupBy("action").count()
+    warehouse, encoder = Warehouse(spark, args.warehouse), _ENCODERS[args.encoder]
+    return index.refresh_listings(warehouse, args.index, encoder).groupBy("action").count()
+
+
+def _index_words(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the index of every word of every listing."""
+    index.index_words(Warehouse(spark, args.warehouse), args.words)
+
+
+def _search_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the listings whose words best match each chat question."""
+    questions = prompts.worded_questions(read_table(spark, args.data_dir, CHAT_MESSAGES))
+    return TextIndex.open(spark, args.words).search(questions, "message_id", "text", args.count)
 
 
 def _store_cells(spark: SparkSession, args: Namespace) -> None:
     """Group the listing vectors into search cells and store them."""
     vectors = read_table(spark, args.data_dir, LISTING_VECTORS)
-    StoredCellIndex.write(vectors.where(is_usable()), args.cells)
+    StoredCellIndex.write(vectors.where(is_usable()), args.cells, code_bytes=args.code_bytes)
+
+
+def _refresh_cells(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Insert, replace and remove vectors until the stored cells match the warehouse."""
+    vectors = read_table(spark, args.data_dir, LISTING_VECTORS)
+    actions = index.refresh_cells(Warehouse(spark, args.warehouse), vectors, args.cells)
+    return actions.groupBy("action").count()
 
 
 def _search_cells(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search stored cells for the vector of every chat question."""
     questions = prompts.user_messages(read_table(spark, args.data_dir, CHAT_MESSAGES))
     cells = StoredCellIndex.open(spark, args.cells)
-    return cells.serve(questions.where(is_usable()), "message_id", args.count)
+    asked = questions.where(is_usable()), "message_id", args.count
+    if args.method == "exact":
+        return ranked(cells.nearest(*asked), "message_id")
+    return cells.serve_quantised(*asked) if args.method == "quantised" else cells.serve(*asked)
 
 
 def _follow_chats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the contexts of the conversations with newly landed messages up to date."""
     messages, sink = read_landing(spark, args.landing, CHAT_MESSAGES), Sink(args.contexts)
-    follow_conversations(messages, sink, SearchIndex.open(spark, args.index))
+    chunks = SearchIndex.open(spark, args.index, _ENCODERS[args.encoder])
+    follow_conversations(messages, sink, chunks)
     return sink.read(spark)
 
 
 def _prompts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search a stored index for every chat question, and assemble the prompts."""
     questions = prompts.worded_questions(read_table(spark, args.data_dir, CHAT_MESSAGES))
-    hits = SearchIndex.open(spark, args.index).search(questions, "message_id", "text")
+    listings = SearchIndex.open(spark, args.index, _ENCODERS[args.encoder])
+    hits = listings.search(questions, "message_id", "text")
     return prompts.assemble_prompts(questions, hits).select(*prompts.PROMPT_COLUMNS)
 
 
@@ -216,6 +257,9 @@ def _parser() -> ArgumentParser:
         parsing.add_argument(
             "--max-labels", type=int, default=Site.max_labels, help="the most page labels to accept"
         )
+    command("index-keys", _index_keys, "warehouse").add_argument(
+        "--buckets", type=int, help="by default, one for each shuffle partition"
+    )
     command("ingest", _ingest, "landing", "progress", "warehouse")
     publisher = command("publish", _publish, "warehouse", "jdbc_url")
     publisher.add_argument("--properties", type=Path, help="a JSON file of connection settings")
@@ -235,16 +279,31 @@ def _parser() -> ArgumentParser:
     for scheduled in (each_day, weekly):
         scheduled.add_argument("--retry-pause", type=float, default=RETRY_PAUSE, help="in seconds")
     command("score", _score, "data_dir", "models")
-    command("index", _index, "warehouse", "index").add_argument(
+    command("cycle", _cycle, "data_dir", "warehouse", "models")
+    indexer = command("index", _index, "warehouse", "index")
+    indexer.add_argument(
         "--chunks", action="store_true", help="index chunks of labelled documents, for follow-chats"
     )
-    command("refresh-index", _refresh_index, "warehouse", "index")
-    command("follow-chats", _follow_chats, "landing", "index", "contexts")
-    command("store-cells", _store_cells, "data_dir", "cells")
-    command("search-cells", _search_cells, "data_dir", "cells").add_argument(
-        "--count", type=int, default=NEIGHBOURS, help="how many neighbours each question gets"
+    for encoding in (
+        indexer,
+        command("refresh-index", _refresh_index, "warehouse", "index"),
+        command("follow-chats", _follow_chats, "landing", "index", "contexts"),
+        command("prompts", _prompts, "data_dir", "index"),
+    ):
+        encoding.add_argument(
+            "--encoder", choices=_ENCODERS, default="words", help="the one that builds the index"
+        )
+    command("index-words", _index_words, "warehouse", "words")
+    command("store-cells", _store_cells, "data_dir", "cells").add_argument(
+        "--code-bytes", type=int, default=0, help="of each vector's code, for quantised searches"
     )
-    command("prompts", _prompts, "data_dir", "index")
+    command("refresh-cells", _refresh_cells, "data_dir", "warehouse", "cells")
+    by_vector = command("search-cells", _search_cells, "data_dir", "cells")
+    by_vector.add_argument("--method", choices=("probed", "quantised", "exact"), default="probed")
+    for searching in (by_vector, command("search-words", _search_words, "data_dir", "words")):
+        searching.add_argument(
+            "--count", type=int, default=NEIGHBOURS, help="how many listings each question gets"
+        )
     return parser
 
 

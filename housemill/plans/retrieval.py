@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from housemill.functions.vectors import is_usable
-from housemill.jobs.index import index_chunks, index_listings
+from housemill.jobs.index import index_chunks, index_listings, index_words, listed_vectors
 from housemill.retrieval import cells, documents, prompts, search
+from housemill.retrieval.chunking import Splitter, chunks_at_separators
 from housemill.retrieval.encoders import Encoder, WordEncoder
 from housemill.retrieval.index import SearchIndex, refresh_plan
+from housemill.retrieval.meaning import MeaningEncoder
 from housemill.retrieval.prompts import PROMPT_COLUMNS, PromptTemplate
 from housemill.retrieval.search import NEIGHBOURS
-from housemill.runtime import output_path, scratch_folder
+from housemill.retrieval.stored import StoredCellIndex
+from housemill.retrieval.text_index import TextIndex, terms_of
+from housemill.runtime import output_path, scratch_folder, stage
 from housemill.schemas import CHAT_MESSAGES, DOUBLE, FACT, INT, LISTING_VECTORS, PROPERTY, declare
 from housemill.sources.tables import read_table, small_table, write_table
 from housemill.sources.warehouse import Warehouse
@@ -28,6 +33,19 @@ def _encoded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.user_messages(read_table(spark, data_dir, CHAT_MESSAGES)).where(is_usable())
 
 
+def _worded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
+
+
+def _nearest(questions: DataFrame, corpus: DataFrame, count: int, index: str | None) -> DataFrame:
+    """Ranked exact neighbours. Cells that are kept in an ``index`` folder are fitted only once."""
+    if index:
+        found = StoredCellIndex.following(corpus, index).nearest(questions, "message_id", count)
+    else:
+        found = search.nearest(questions, "message_id", corpus, count)
+    return search.ranked(found, "message_id")
+
+
 def _listing_index(
     spark: SparkSession, data_dir: str, encoder: Encoder, folder: str | None = None
 ) -> SearchIndex:
@@ -61,6 +79,17 @@ def chunk_descriptions(
     return documents.chunks(ads.select(PROPERTY.key, "description"), "description", size, overlap)
 
 
+def chunk_documents_at_separators(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = documents.CHUNK_SIZE,
+    overlap: int = documents.CHUNK_OVERLAP,
+) -> DataFrame:
+    """Every labelled document in overlapping chunks that end at paragraphs, lines or words."""
+    texts = labelled_documents(spark, data_dir)
+    return chunks_at_separators(texts, "text", Splitter(size, overlap))
+
+
 def history_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user message together with the earlier turns of its conversation."""
     return prompts.with_history(read_table(spark, data_dir, CHAT_MESSAGES)).drop("text")
@@ -73,11 +102,14 @@ def plan_vector_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_listings_exact(
-    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS
+    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, index: str | None = None
 ) -> DataFrame:
-    """The exact nearest listing vectors of every question vector."""
+    """The exact nearest listing vectors of every question vector.
+
+    Calls that name the same ``index`` folder share its cells, and only the first one fits them.
+    """
     questions, corpus = _encoded_questions(spark, data_dir), _usable_vectors(spark, data_dir)
-    return search.ranked(search.nearest(questions, "message_id", corpus, count), "message_id")
+    return _nearest(questions, corpus, count, index)
 
 
 def nearest_listings_approx(
@@ -102,9 +134,63 @@ def serve_stored_search_index(
 ) -> DataFrame:
     """Store the listing vectors in cells, and answer every question from the reopened index."""
     folder = output_path(spark, output, "cells")
-    search.StoredCellIndex.write(_usable_vectors(spark, data_dir), folder)
+    StoredCellIndex.write(_usable_vectors(spark, data_dir), folder)
+    questions = _encoded_questions(spark, data_dir)
+    return StoredCellIndex.open(spark, folder).serve(questions, "message_id", count)
+
+
+def serve_quantised_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = NEIGHBOURS,
+    code_bytes: int = 16,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the listing vectors with short codes, search those, and re-rank by true distances."""
+    folder = output_path(spark, output, "cells")
+    StoredCellIndex.write(_usable_vectors(spark, data_dir), folder, code_bytes=code_bytes)
     questions = _encoded_questions(spark, data_dir)
-    return search.StoredCellIndex.open(spark, folder).serve(questions, "message_id", count)
+    return StoredCellIndex.open(spark, folder).serve_quantised(questions, "message_id", count)
+
+
+def serve_stored_text_index(
+    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, output: str | None = None
+) -> DataFrame:
+    """Store an index of all the listings' words, and answer every question exactly from it."""
+    folder = output_path(spark, output, "words")
+    index_words(Warehouse(spark, data_dir), folder)
+    questions = _worded_questions(spark, data_dir)
+    return TextIndex.open(spark, folder).search(questions, "message_id", "text", count)
+
+
+def search_listings_by_meaning(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = NEIGHBOURS,
+    encoder: MeaningEncoder = MeaningEncoder(),
+    output: str | None = None,
+) -> DataFrame:
+    """Learn an encoder from the listings, and search with it for each question and its words.
+
+    Every listing, question and word has its ``embedding``. Questions and words that the encoder
+    knows anything about also have the ``listing_ids`` nearest to them.
+    """
+    folder = output_path(spark, output, "meanings")
+    _listing_index(spark, data_dir, encoder, folder)
+    index, questions = SearchIndex.open(spark, folder, encoder), _worded_questions(spark, data_dir)
+    words = questions.select(F.explode(terms_of("text")).alias("text")).distinct()
+    asked = stage(
+        questions.selectExpr("'question' kind", "string(message_id) item", "text")
+        .union(words.selectExpr("'word'", "text item", "text"))
+        .select("kind", "item", index.encode("text").alias("embedding"))
+        .withColumn("key", F.monotonically_increasing_id())
+    )
+    found = index.structure.nearest(asked.where("exists(embedding, x -> x != 0)"), "key", count)
+    answered = asked.join(found, "key", "left").selectExpr(
+        "kind", "item", "embedding", "coalesce(neighbours.id, array()) listing_ids"
+    )
+    listings = index.entries.selectExpr("'listing'", "string(id)", "embedding", "array()")
+    return answered.union(listings)
 
 
 def cluster_listing_vectors(
@@ -126,12 +212,16 @@ def build_prompts(
     data_dir: str,
     count: int = NEIGHBOURS,
     template: PromptTemplate = PromptTemplate(),
+    index: str | None = None,
 ) -> DataFrame:
-    """Each question's prompt, from the listings that are nearest by the stored vectors."""
-    tables = Warehouse(spark, data_dir).tables()
+    """Each question's prompt, from the listings that are nearest by the stored vectors.
+
+    Calls that name the same ``index`` folder share its cells, and only the first one fits them.
+    """
+    warehouse = Warehouse(spark, data_dir)
     questions = _encoded_questions(spark, data_dir).where("text is not null")
-    corpus = _usable_vectors(spark, data_dir).join(tables[FACT], "id", "left_semi")
-    found = search.ranked(search.nearest(questions, "message_id", corpus, count), "message_id")
+    corpus = listed_vectors(warehouse, read_table(spark, data_dir, LISTING_VECTORS))
+    found, tables = _nearest(questions, corpus, count, index), warehouse.tables()
     # Only the listings that were found are rendered.
     facts = found.join(tables[FACT], "id")
     hits = documents.plain_documents({**tables, FACT: facts}, "message_id", "rank")
@@ -149,7 +239,7 @@ def retrieve_documents(
     spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, encoder: Encoder = WordEncoder()
 ) -> DataFrame:
     """The documents nearest to each question's text, with their ranks and distances."""
-    questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
+    questions = _worded_questions(spark, data_dir)
     hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
     return hits.select("message_id", "rank", "id", "squared_distance", "text")
 
@@ -163,7 +253,7 @@ def questions_to_prompts(
     output: str | None = None,
 ) -> DataFrame:
     """Index the listings, search them for every question's text, and write the prompts."""
-    questions = prompts.worded_questions(read_table(spark, data_dir, CHAT_MESSAGES))
+    questions = _worded_questions(spark, data_dir)
     hits = _listing_index(spark, data_dir, encoder).search(questions, "message_id", "text", count)
     assembled = prompts.assemble_prompts(questions, hits, template).select(*PROMPT_COLUMNS)
     return write_table(assembled, output_path(spark, output, "prompts"))

@@ -58,6 +58,33 @@ UNION ALL
 SELECT id, 'replace' FROM listing_vectors SEMI JOIN fact_listing USING (id) WHERE NOT {USABLE}
 """
 
+BEST_WORD_MATCHES = rf"""
+WITH texts AS ({PLAIN_DOCUMENTS}), counts AS (
+    SELECT asked, id, term, count(*) AS repeats
+    FROM (
+        SELECT asked, id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term
+        FROM (SELECT false AS asked, id, text FROM texts
+              UNION ALL SELECT true, message_id, text FROM chat_messages WHERE role = 'user')
+    )
+    GROUP BY ALL
+), rarities AS (
+    SELECT term, ln((SELECT count(*) + 1 FROM texts) / count(*)) AS rarity
+    FROM counts WHERE NOT asked GROUP BY term
+), weights AS (
+    SELECT asked, id, term, repeats * rarity AS raw,
+           raw / sqrt(sum(raw * raw) OVER (PARTITION BY asked, id)) AS weight
+    FROM counts JOIN rarities USING (term)
+), scores AS (
+    SELECT question.id AS message_id, found.id, sum(question.weight * found.weight) AS score
+    FROM weights question JOIN weights found USING (term)
+    WHERE question.asked AND NOT found.asked GROUP BY ALL
+)
+SELECT message_id,
+       row_number() OVER (PARTITION BY message_id ORDER BY round(score, 9) DESC, id)::INT AS rank,
+       id, score, text
+FROM scores JOIN texts USING (id) QUALIFY rank <= 5
+"""
+
 
 def _five_nearest(corpus: str) -> str:
     """By brute force, which is the point of a cross-check."""

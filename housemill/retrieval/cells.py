@@ -38,17 +38,31 @@ _CENTRES = (
 class Layout:
     """How many vectors a shelf may hold and a cell should, and how many queries a task takes.
 
-    At 384 dimensions, a full shelf is 30 MB.
+    At 384 dimensions, a full shelf is 30 MB. In a stored index no cell holds more than
+    ``cell_limit`` vectors, unless they are all equal.
     """
 
     shelf_rows: int = 20_000
     cell_rows: int = 48
     fan_out: int = 64
     lane_rows: int = 2_000
+    cell_limit: int = 128
 
     def __post_init__(self) -> None:
         if not 2 <= self.fan_out <= self.shelf_rows / 2:
             raise ValueError("The fan-out must lie between 2 and half the rows of a shelf.")
+        if self.cell_limit < 1:
+            raise ValueError("A cell must be allowed a vector.")
+
+
+def squared_distance(one: str, other: str) -> Column:
+    """The squared distance between two columns of vectors, summed as a search sums it."""
+
+    @F.arrow_udf("double")
+    def measure(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(squared_lengths(as_matrix(left) - as_matrix(right)))
+
+    return measure(one, other)
 
 
 def in_tiles(
@@ -56,7 +70,7 @@ def in_tiles(
     held: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    layout: Layout,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Run ``work`` on the visitors of each ``node`` and the bounded rows that it holds.
 
@@ -77,7 +91,7 @@ def _largest_node(points: DataFrame) -> int:
     return points.groupBy("node").count().agg(F.max("count")).collect()[0][0] or 0
 
 
-def _fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = SEED) -> DataFrame:
+def fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = SEED) -> DataFrame:
     """For each ``node``, the ``wanted`` number of centres of all its points, at most the fan-out.
 
     Each task reduces a shelf's worth of points to weighted centres, and those are reduced again
@@ -113,42 +127,55 @@ def _fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int =
         remaining = math.ceil(remaining / layout.shelf_rows) * layout.fan_out
 
 
-def _split(points: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """One more level: the points in their new nodes, and each parent ``node``'s children.
-
-    A child has an ``id``, its centre as ``embedding``, and its members' ``radius`` and ``size``.
-    """
-    wanted = F.least(F.ceil(2 * F.col("count") / layout.shelf_rows), F.lit(layout.fan_out))
-    centres = stage(_fit_centres(points, wanted, layout))
+def to_nearest_child(points: DataFrame, children: DataFrame, layout: Layout) -> DataFrame:
+    """Move points from their ``node`` to its nearest child, whose distance is their ``radius``."""
 
-    def assign(members: pa.Table, children: pa.Table) -> pa.Table:
+    def assign(members: pa.Table, nodes: pa.Table) -> pa.Table:
         if not len(members):
             return pa.table({})
-        children = children.sort_by("id")
-        vectors, origins = as_matrix(members["embedding"]), as_matrix(children["embedding"])
+        nodes = nodes.sort_by("id")
+        vectors, origins = as_matrix(members["embedding"]), as_matrix(nodes["embedding"])
         child = nearest_centres(vectors, origins)
-        nodes = children["id"].take(child)
-        placed = members.select(["id", "embedding"]).append_column("node", nodes)
+        placed = members.select(["id", "embedding"]).append_column("node", nodes["id"].take(child))
         return placed.append_column("radius", [np.sqrt(distances_to(vectors, origins, child))])
 
     schema = f"{points.select('id', 'embedding').schema.toDDL()}, node bigint, radius double"
-    placed = stage(in_tiles(points, centres, assign, schema, layout))
+    return in_tiles(points, children, assign, schema, layout)
+
+
+def _split(points: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """One more level: the points in their new nodes, and each parent ``node``'s children.
+
+    A child has an ``id``, its centre as ``embedding``, and its members' ``radius`` and ``size``.
+    """
+    wanted = F.least(F.ceil(2 * F.col("count") / layout.shelf_rows), F.lit(layout.fan_out))
+    centres = stage(fit_centres(points, wanted, layout))
+    placed = stage(to_nearest_child(points, centres, layout))
     extents = placed.groupBy(F.col("node").alias("id")).agg(
         F.max("radius").alias("radius"), F.count("*").alias("size")
     )
     return placed.drop("radius"), stage(centres.join(extents, "id"))
 
 
-def grow_tree(points: DataFrame, layout: Layout, copies: int) -> tuple[list[DataFrame], DataFrame]:
-    """The levels above the shelves, and what the shelves hold.
+def shelve(points: DataFrame, layout: Layout, copies: int = 1) -> tuple[list[DataFrame], DataFrame]:
+    """The levels that it takes until every ``node`` fits a task, and the points in those nodes.
 
-    ``points`` have a root ``node``, a unique ``id`` and an ``embedding`` that at most ``copies`` of
-    them share. On a shelf, each has its ``cell`` too, and a row without an id is a cell's centre.
+    ``points`` have a ``node``, a unique ``id`` and an ``embedding`` that at most ``copies`` of
+    them share.
     """
     levels = []
     while _largest_node(points) > max(layout.shelf_rows, copies):
         points, children = _split(points, layout)
         levels.append(children)
+    return levels, points
+
+
+def grow_tree(points: DataFrame, layout: Layout, copies: int) -> tuple[list[DataFrame], DataFrame]:
+    """The levels of :func:`shelve`, and what the shelves hold.
+
+    On a shelf, each point has its ``cell`` too, and a row without an id is a cell's centre.
+    """
+    levels, points = shelve(points, layout, copies)
 
     def divide(shelf: pa.Table) -> pa.Table:
         shelf = shelf.select(["node", "id", "embedding"]).sort_by("id")
@@ -222,7 +249,7 @@ def cluster(
     """
     layout = Layout(shelf_rows=max(Layout.shelf_rows, 2 * cells), fan_out=max(cells, 2))
     points = vectors.selectExpr("0L node", "id", "embedding")
-    fitted = _fit_centres(points, F.lit(cells), layout, seed)
+    fitted = fit_centres(points, F.lit(cells), layout, seed)
     centres = as_matrix(fitted.toArrow().sort_by("id")["embedding"])
     if not len(centres):
         return Clustering(_with_cell(vectors, centres, centres), centres)

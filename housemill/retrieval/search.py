@@ -1,9 +1,8 @@
 """Nearest-neighbour search between two tables of vectors, without a cross join.
 
 Queries have a bigint key and an ``embedding``; the corpus has ``id`` and ``embedding``. All
-vectors must be complete and equally long. If both have a bigint ``section``, a query searches only
-its own. A result has the key and ``neighbours``, an array of ``(squared_distance, id)`` that is
-sorted nearest first, ties to the lower id.
+vectors must be complete and equally long. A result has the key and ``neighbours``, an array of
+``(squared_distance, id)`` that is sorted nearest first, ties to the lower id.
 
 The plan is the same for any number of queries. They descend the tree of :mod:`.cells`, and each
 travels once to every shelf that it needs, however many of the shelf's cells it searches there.
@@ -12,54 +11,48 @@ travels once to every shelf that it needs, however many of the shelf's cells it
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from housemill.functions.identity import fingerprint
-from housemill.operators.joins import lookup, salted_lookup
+from housemill.operators.joins import salted_lookup
 from housemill.operators.ordering import top_per_key
 from housemill.retrieval import blocks
 from housemill.retrieval.cells import Layout, grow_tree, in_tiles
-from housemill.runtime import ScratchScope, stage, together
-from housemill.sources.folders import child
-from housemill.sources.settings import read_json, write_json
-from housemill.sources.versions import current_version, new_version
+from housemill.runtime import stage, together
 
 NEIGHBOURS = 5
 
-# A scan is given no longer list of shelves or cells to pick. The join then picks them alone.
-_MOST_LISTED = 50_000
-
 _HITS = "array<struct<squared_distance: double, id: bigint, cell: bigint>>"
 _STEPS = "id bigint, node bigint, distance double, floor double, reach double"
 
 
-def _keyed(vectors: DataFrame, key: str) -> DataFrame:
-    """``id``, ``embedding``, the root ``node``, and a ``content`` that stands for the last two."""
-    root = "section" if "section" in vectors.columns else "0L"
-    rooted = vectors.selectExpr(f"{key} id", "embedding", f"{root} node")
-    return rooted.withColumn("content", fingerprint(["node", "embedding"]))
+def keyed(vectors: DataFrame, key: str) -> DataFrame:
+    """``id``, ``embedding``, the root as ``node``, and a ``content`` that equal vectors share."""
+    rooted = vectors.selectExpr(f"{key} id", "embedding", "0L node")
+    return rooted.withColumn("content", fingerprint(["embedding"]))
 
 
-def _lowest_copies(keyed: DataFrame, count: int) -> DataFrame:
+def lowest_copies(vectors: DataFrame, count: int, *within: str) -> DataFrame:
     """Of equal vectors, the ``count`` with the lowest ids. The others lose every tie."""
-    return top_per_key(keyed, ["content"], ["id"], count).drop("rank")
+    return top_per_key(vectors, ["content", *within], ["id"], count).drop("rank")
 
 
-def _distinct(queries: DataFrame, key: str) -> DataFrame:
-    return stage(_lowest_copies(_keyed(queries, key), 1))
+def distinct_vectors(queries: DataFrame, key: str) -> DataFrame:
+    """One query for each different vector."""
+    return stage(lowest_copies(keyed(queries, key), 1))
 
 
-def _for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
+def for_all_copies(queries: DataFrame, key: str, found: DataFrame) -> DataFrame:
     """Hand the result for each distinct vector to all queries that have it."""
-    asking = _keyed(queries, key).selectExpr(f"id {key}", "content")
-    return lookup(asking, found, ["content"], "inner").drop("content")
+    asking = keyed(queries, key).selectExpr(f"id {key}", "content")
+    return salted_lookup(asking, stage(found), ["content"], [key], "inner").drop("content")
 
 
 def _search_tile(asked: pa.Table, held: pa.Table, count: int) -> pa.Table:
@@ -85,34 +78,35 @@ def _search_tile(asked: pa.Table, held: pa.Table, count: int) -> pa.Table:
 
 
 @dataclass(frozen=True)
-class CellIndex:
-    """A corpus in k-means cells, ready for any number of searches.
-
-    ``members`` and the cells' ``centres`` have their shelf as ``node``, and a ``cell``.
-    """
+class CellSearch(ABC):
+    """Searches a tree of ``levels`` over shelves, wherever those are kept."""
 
     levels: Sequence[DataFrame]
-    centres: DataFrame
-    members: DataFrame
     layout: Layout
 
-    @classmethod
-    def build(cls, corpus: DataFrame, count: int, layout: Layout = Layout()) -> CellIndex:
-        """An index in scratch space, for searches of up to ``count`` neighbours."""
-        contenders = stage(_lowest_copies(_keyed(corpus, "id"), count).drop("content"))
-        levels, shelves = grow_tree(contenders, layout, count)
-        centres, members = shelves.where("id is null").drop("id"), shelves.dropna(subset="id")
-        return cls(levels, centres, members, layout)
+    @abstractmethod
+    def _cell_count(self) -> int:
+        """How many cells all shelves have."""
+
+    @abstractmethod
+    def _centres_on(self, visits: DataFrame) -> DataFrame:
+        """``node``, ``cell`` and ``embedding`` of at least the cells on the visited shelves."""
+
+    @abstractmethod
+    def _contenders(self, visits: DataFrame, count: int) -> DataFrame:
+        """``node``, ``cell``, ``id`` and ``embedding`` of all that the visits could find."""
 
     def nearest(self, queries: DataFrame, key: str, count: int = NEIGHBOURS) -> DataFrame:
         """The exact nearest neighbours of every query."""
-        return _for_all_copies(queries, key, self._exact(_distinct(queries, key), count))
+        return for_all_copies(queries, key, self._exact(distinct_vectors(queries, key), count))
 
     def _exact(self, distinct: DataFrame, count: int) -> DataFrame:
-        return _as_neighbours(self._search(self._descend(distinct, count, exact=True), count))
+        visits = self._descend(distinct, count, exact=True)
+        return _as_neighbours(self._search(visits, self._contenders(visits, count), count))
 
     def _approximate(self, distinct: DataFrame, count: int, probes: int | None) -> DataFrame:
-        return _as_neighbours(self._search(self._route(distinct, count, probes), count))
+        visits, _ = self._route(distinct, count, probes)
+        return _as_neighbours(self._search(visits, self._contenders(visits, count), count))
 
     def _descend(self, distinct: DataFrame, count: int, exact: bool) -> DataFrame:
         """One row per query and shelf to visit, with the shelf's ``rank`` by distance.
@@ -131,10 +125,12 @@ class CellIndex:
             visits = stage(kept.select("id", "node", "rank").join(distinct.drop("node"), "id"))
         return visits
 
-    def _route(self, distinct: DataFrame, count: int, probes: int | None) -> DataFrame:
-        """Add to each visit of a shelf the nearest ``cells`` there, fewer on farther shelves."""
+    def _route(
+        self, distinct: DataFrame, count: int, probes: int | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The visits with their nearest ``cells``, fewer on farther shelves, and the centres."""
         # With at least as many cells as neighbours, no query is left short.
-        probes = probes or math.ceil(1.25 * math.sqrt(self.centres.count()))
+        probes = probes or math.ceil(1.25 * math.sqrt(self._cell_count()))
 
         def choose(asked: pa.Table, centres: pa.Table) -> pa.Table:
             if not len(asked) or not len(centres):
@@ -149,17 +145,21 @@ class CellIndex:
 
         visits = self._descend(distinct, count, exact=False)
         schema = f"{visits.drop('rank').schema.toDDL()}, cells array<bigint>"
-        return stage(in_tiles(visits, self.centres, choose, schema, self.layout))
-
-    def _contenders(self, visits: DataFrame, count: int) -> DataFrame:
-        """The members that the visits could find."""
-        return self.members
+        centres = self._centres_on(visits)
+        return stage(in_tiles(visits, centres, choose, schema, self.layout)), centres
+
+    def _search(
+        self,
+        visits: DataFrame,
+        held: DataFrame,
+        count: int,
+        restore: Callable[[pa.Table], pa.Table] | None = None,
+    ) -> DataFrame:
+        """Each query's best ``hits``. ``restore`` unpacks rows that are ``held`` as codes."""
 
-    def _search(self, visits: DataFrame, count: int) -> DataFrame:
-        def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return _search_tile(asked, held, count)
+        def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            return _search_tile(asked, restore(rows) if restore and len(asked) else rows, count)
 
-        held = self._contenders(visits, count)
         found = in_tiles(visits, held, search, f"content binary, hits {_HITS}", self.layout)
         hits = found.select("content", F.inline("hits"))
         best = top_per_key(hits, ["content"], ["squared_distance", "id"], count)
@@ -202,73 +202,28 @@ def _step_down(
 
 
 @dataclass(frozen=True)
-class StoredCellIndex(CellIndex):
-    """An index in a folder. It holds every vector, and each of its centres has a ``size``."""
+class CellIndex(CellSearch):
+    """A corpus in k-means cells in scratch space, ready for any number of searches."""
 
-    @classmethod
-    def write(cls, corpus: DataFrame, folder: str, layout: Layout = Layout()) -> None:
-        """Build an index from all of a corpus, and make it the one that the folder serves."""
-        spark = corpus.sparkSession
-        with ScratchScope(spark), new_version(spark, folder) as version:
-            keyed = stage(_keyed(corpus, "id").drop("node"))
-            index = CellIndex.build(corpus, 1, layout)
-            places = index.members.drop("embedding").join(keyed.drop("embedding"), "id").drop("id")
-            members = stage(salted_lookup(keyed, places, ["content"], ["id"]))
-            sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
-            tables = {f"level-{depth}": level for depth, level in enumerate(index.levels)}
-            tables["centres"] = index.centres.join(sizes, "cell")
-            for name, table in tables.items():
-                table.write.parquet(child(version, name))
-            # A scan can skip a shelf by its folder, and a few cells at a time by their row group.
-            writer = members.hint("rebalance", "node").sortWithinPartitions("node", "cell").write
-            writer.option("parquet.block.row.count.limit", 4 * layout.cell_rows)
-            writer.partitionBy("node").parquet(child(version, "members"))
-            settings = {"layout": asdict(layout), "levels": len(index.levels)}
-            settings["members"] = members.schema.jsonValue()
-            write_json(spark, settings, child(version, "settings"))
+    centres: DataFrame
+    members: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> StoredCellIndex:
-        """The index that was last written. Searching it fits nothing and changes nothing."""
-        version = current_version(spark, folder)
-        settings = read_json(spark, child(version, "settings"))
-        names = [*(f"level-{depth}" for depth in range(settings["levels"])), "centres"]
-        *levels, centres = (spark.read.parquet(child(version, name)) for name in names)
-        reader = spark.read.schema(StructType.fromJson(settings["members"]))
-        members = reader.parquet(child(version, "members"))
-        return cls(levels, centres, members, Layout(**settings["layout"]))
-
-    def serve(
-        self, queries: DataFrame, key: str, count: int = NEIGHBOURS, probes: int | None = None
-    ) -> DataFrame:
-        """The ranked neighbours of :func:`nearly_nearest`, each with its ``cell``.
+    def build(cls, corpus: DataFrame, count: int, layout: Layout = Layout()) -> CellIndex:
+        """An index for searches of up to ``count`` neighbours."""
+        contenders = stage(lowest_copies(keyed(corpus, "id"), count).drop("content"))
+        levels, shelves = grow_tree(contenders, layout, count)
+        centres, members = shelves.where("id is null").drop("id"), shelves.dropna(subset="id")
+        return cls(levels, layout, centres, members)
 
-        ``visited`` lists the cells that the query searched, and ``searched`` counts their vectors.
-        """
-        visits = self._route(_distinct(queries, key), count, probes)
-        cells = visits.select("content", F.explode("cells").alias("cell"))
-        routes = (
-            lookup(cells, self.centres.select("cell", "size"), ["cell"], "inner")
-            .groupBy("content")
-            .agg(F.expr("sort_array(collect_list(cell)) visited"), F.expr("sum(size) searched"))
-        )
-        found = self._search(visits, count).join(routes, "content")
-        rows = _for_all_copies(queries, key, found).selectExpr("*", "posexplode(hits) as (at, hit)")
-        hit = (f"hit.{name}" for name in ("id", "squared_distance", "cell"))
-        return rows.selectExpr(key, "at + 1 rank", *hit, "visited", "searched")
+    def _cell_count(self) -> int:
+        return self.centres.count()
+
+    def _centres_on(self, visits: DataFrame) -> DataFrame:
+        return self.centres
 
     def _contenders(self, visits: DataFrame, count: int) -> DataFrame:
-        wanted = {"node": visits.select("node")}
-        if "cells" in visits.columns:
-            wanted["cell"] = visits.select(F.explode("cells").alias("cell"))
-        members = self.members
-        for name, values in wanted.items():
-            listed = values.distinct().limit(_MOST_LISTED + 1).toArrow()[name].to_pylist()
-            if len(listed) > _MOST_LISTED:
-                members = members.join(values.distinct(), name, "left_semi")
-            else:
-                members = members.where(f"{name} in ({', '.join(map(str, listed)) or 'null'})")
-        return _lowest_copies(members, count).drop("content")
+        return self.members
 
 
 def _prepare(
@@ -276,7 +231,7 @@ def _prepare(
 ) -> list[DataFrame | CellIndex]:
     return together(
         corpus.sparkSession,
-        lambda: _distinct(queries, key),
+        lambda: distinct_vectors(queries, key),
         lambda: CellIndex.build(corpus, count, layout),
     )
 
@@ -290,7 +245,7 @@ def nearest(
 ) -> DataFrame:
     """The exact nearest neighbours of every query. Cells that cannot hold one are skipped."""
     distinct, index = _prepare(queries, key, corpus, count, layout)
-    return _for_all_copies(queries, key, index._exact(distinct, count))
+    return for_all_copies(queries, key, index._exact(distinct, count))
 
 
 def nearly_nearest(
@@ -307,7 +262,7 @@ def nearly_nearest(
     default that grows with the root of the number of cells.
     """
     distinct, index = _prepare(queries, key, corpus, count, layout)
-    return _for_all_copies(queries, key, index._approximate(distinct, count, probes))
+    return for_all_copies(queries, key, index._approximate(distinct, count, probes))
 
 
 def most_similar(

@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keyed state lies on disk, where a delivery looks up only its own keys.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

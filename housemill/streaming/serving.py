@@ -5,18 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from housemill.functions.vectors import is_usable
-from housemill.operators.joins import lookup
 from housemill.pricing.model import PriceModel
 from housemill.pricing.requests import answer
-from housemill.retrieval.index import SearchIndex
-from housemill.retrieval.prompts import user_messages, with_history
-from housemill.retrieval.search import NEIGHBOURS, CellIndex
-from housemill.runtime import ScratchScope, stage
-from housemill.sources.folders import child
-from housemill.streaming.landing import Sink, read_deliveries, write_delivery
+from housemill.retrieval.prompts import user_messages
+from housemill.retrieval.search import NEIGHBOURS, CellSearch
+from housemill.streaming.landing import Sink
 
 
 def answer_requests(requests: DataFrame, sink: Sink, models: Mapping[str, PriceModel]) -> None:
@@ -25,9 +20,12 @@ def answer_requests(requests: DataFrame, sink: Sink, models: Mapping[str, PriceM
 
 
 def retrieve_for_questions(
-    messages: DataFrame, sink: Sink, vectors: DataFrame, count: int = NEIGHBOURS
+    messages: DataFrame, sink: Sink, cells: CellSearch, count: int = NEIGHBOURS
 ) -> None:
-    """Append each user message's nearest listings, or none if its own vector is unusable."""
+    """Append each user message's nearest listings, or none if its own vector is unusable.
+
+    With stored ``cells``, neither a start nor a restart fits anything.
+    """
 
     def retrieve(questions: DataFrame) -> DataFrame:
         found = cells.nearest(questions.where(is_usable()), "message_id", count)
@@ -35,38 +33,4 @@ def retrieve_for_questions(
             "message_id", "conv_id", "coalesce(neighbours.id, array()) listing_ids"
         )
 
-    with ScratchScope(vectors.sparkSession):
-        cells = CellIndex.build(vectors.where(is_usable()), count)
-        sink.append(user_messages(messages).select("message_id", "conv_id", "embedding"), retrieve)
-
-
-def follow_conversations(
-    messages: DataFrame, sink: Sink, index: SearchIndex, count: int = NEIGHBOURS
-) -> None:
-    """Keep each question's ``context``: the chunks nearest to it and its earlier turns.
-
-    All turns are kept beside the result. A delivery searches again for the conversations that it
-    touches, so a late or resent message revises their rows and no others.
-    """
-    turns_table = child(sink.folder, "turns")
-
-    def handle(delivered: DataFrame, number: int) -> None:
-        write_delivery(delivered, turns_table, number)
-        touched = stage(delivered.select("conv_id").distinct())
-        turns = read_deliveries(delivered.sparkSession, turns_table, delivered.schema)
-        history = with_history(lookup(turns, touched, ["conv_id"], "left_semi"))
-        questions = stage(history.drop("text"))
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "listing_id", "chunk_no", "text")))
-        hits = index.search(questions, "message_id", "query", count, cells)
-        found = hits.groupBy("message_id").agg(in_order.alias("hits"))
-        contexts = questions.join(found, "message_id", "left").selectExpr(
-            *questions.columns,
-            "coalesce(hits.listing_id, array()) listing_ids",
-            "coalesce(hits.chunk_no, array()) chunk_nos",
-            "concat_ws('\\n\\n', hits.text) context",
-        )
-        sink.revise(contexts, ["conv_id"], number, touched)
-
-    with ScratchScope(index.entries.sparkSession):
-        cells = CellIndex.build(index.entries, count)
-        sink.run(messages.select("message_id", "conv_id", "turn", "role", "text"), handle)
+    sink.append(user_messages(messages).select("message_id", "conv_id", "embedding"), retrieve)

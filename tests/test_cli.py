@@ -50,3 +50,14 @@ def test_from_an_empty_folder_to_answers(spark, data_dir, tmp_path):
     run("prompts", data_dir, tmp_path / "index", "--output", tmp_path / "prompts")
     prompts = spark.read.parquet(str(tmp_path / "prompts")).collect()
     assert prompts and all(len(row.listing_ids) == 5 for row in prompts)
+
+
+def test_stored_indexes_are_built_refreshed_and_searched(spark, data_dir, tmp_path, capsys):
+    run("store-cells", data_dir, tmp_path / "cells", "--code-bytes", 8)
+    run("refresh-cells", data_dir, data_dir, tmp_path / "cells")
+    assert "removed" in capsys.readouterr().out
+    run("search-cells", data_dir, tmp_path / "cells", "--method", "quantised")
+    assert "measured" in capsys.readouterr().out
+    run("index-words", data_dir, tmp_path / "words")
+    run("search-words", data_dir, tmp_path / "words", "--count", 2, "--output", tmp_path / "hits")
+    assert {row.rank for row in spark.read.parquet(str(tmp_path / "hits")).collect()} == {1, 2}

@@ -1,10 +1,13 @@
 """Vector search and clustering against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 
 from housemill.plans import retrieval
 from housemill.retrieval import blocks, cells, search
+from housemill.retrieval.stored import StoredCellIndex
 from housemill.schemas import CHAT_MESSAGES, LISTING_VECTORS
 from tests.support import frame, stored_rows
 
@@ -138,7 +141,7 @@ def test_the_stored_index_gives_the_nearest_within_the_visited_cells(spark, roug
     truth = brute_force(queries, corpus, 5)
     assert check_approximate([row[:4] for row in rows], queries, corpus, truth) > 0.95
 
-    members = search.StoredCellIndex.open(spark, str(tmp_path / "cells")).members.collect()
+    members = StoredCellIndex.open(spark, str(tmp_path / "cells")).members.collect()
     cell_of = {row.id: row.cell for row in members}
     assert len(members) == len(cell_of) == len(corpus)
     for row in rows:
@@ -148,21 +151,24 @@ def test_the_stored_index_gives_the_nearest_within_the_visited_cells(spark, roug
         assert (row.cell, row.searched) == (cell_of[row.id], len(within))
 
 
-def test_searches_of_a_stored_index_fit_nothing(spark, many_vectors, tmp_path, monkeypatch):
+def test_searches_of_a_stored_index_fit_nothing(
+    spark, many_vectors, tmp_path, monkeypatch, written_plans
+):
     asked = {key: np.float32(many_vectors[key]) + np.float32(0.05) for key in range(0, 30_000, 200)}
     asked = {key: vector.tolist() for key, vector in asked.items()}
-    search.StoredCellIndex.write(table(spark, many_vectors), str(tmp_path))
+    StoredCellIndex.write(table(spark, many_vectors), str(tmp_path))
     files, truth = set(tmp_path.rglob("*")), brute_force(asked, many_vectors, 5)
     monkeypatch.setattr(search, "grow_tree", None)
 
-    index = search.StoredCellIndex.open(spark, str(tmp_path))
+    index = StoredCellIndex.open(spark, str(tmp_path))
     together = index.serve(table(spark, asked).withColumnRenamed("id", "key"), "key").collect()
     assert check_approximate([row[:4] for row in together], asked, many_vectors, truth) > 0.9
     assert np.mean([row.searched for row in together]) < 30_000 / 4
 
     alone = index.serve(table(spark, {0: asked[0]}).withColumnRenamed("id", "key"), "key")
     assert sorted(alone.collect()) == sorted(row for row in together if row.key == 0)
-    assert "PushedFilters: [In(cell" in alone._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan .*content#.*/shelves/.*", "".join(written_plans.values()))
+    assert len(scans) == 2 and all(re.search(r"PushedFilters: .*In\(cell", scan) for scan in scans)
     assert neighbours(index.nearest(table(spark, asked), "id")) == truth
     assert set(tmp_path.rglob("*")) == files
 
