@@ -63,10 +63,10 @@ class MeaningEncoder:
     """Dense vectors of ``dimensions`` numbers: of length 1, or zero if no word of a text is known.
 
     It learns from every word of every document, in ``passes`` over their vectors from ``words``.
-    With the defaults a basis is 19 MB, whatever the corpus.
+    With the defaults a basis is 10 MB, whatever the corpus.
     """
 
-    dimensions: int = 128
+    dimensions: int = 64
     words: WordEncoder = WordEncoder(dimensions=1 << 14)
     passes: int = 3
     seed: int = SEED

@@ -120,6 +120,6 @@ def test_codes_find_the_neighbours_from_few_whole_vectors(
     alone = index.serve_quantised(asked, "message_id")
     assert sorted(alone.collect()) == sorted(row for row in rows if row.message_id == key)
     lines = (line for plan in written_plans.values() for line in plan.split("\n"))
-    scans = [line for line in lines if "/shelves/" in line and "IsNull(id)" not in line]
+    scans = [line for line in lines if "/shelf=" in line and "IsNull(id)" not in line]
     assert len(scans) > 6 and all(re.search(r"(In|EqualTo)\(cell", scan) for scan in scans)
     assert all(re.search(r"(In|EqualTo)\(id", scan) for scan in scans if "embedding" in scan)
