@@ -8,21 +8,20 @@ on its own. The token ids pass through one shuffle.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housemill.llm.arrays import blocks, list_column, with_columns
 from housemill.llm.corpus import bodies
 from housemill.llm.tokens import TextEncoder, read_tokenizer
-from housemill.runtime import spread
+from housemill.operators.joins import salted_lookup
+from housemill.runtime import spread, stage
 
 _BINS_PER_GROUP = 1 << 32
 
@@ -84,31 +83,47 @@ def _widened(ids: bytes, length: int) -> bytes:
 
 
 def _cut(
-    tokenizer: str, packing: Packing, groups: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: str, packing: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(tokenizer)
-    # Each repetition of a row draws a group of its own, so no row can overfill one.
-    seen: Counter[bytes] = Counter()
     for rows, texts in blocks(batches, _ENCODED_BYTES):
-        cuts, salt = [], rows["salt"][0].as_py().to_bytes(4)
-        for row, (key, ids) in enumerate(zip(rows["row_key"].to_pylist(), encoder.encode(texts))):
-            seen[key] += 1
-            lot = key + salt + seen[key].to_bytes(4)
-            group = xxhash.xxh3_64_intdigest(lot, packing.seed) % groups
+        cuts = []
+        for row, ids in enumerate(encoder.encode(texts)):
             ids = np.append(ids, np.uint32(packing.end_id))
             for start in range(0, len(ids), packing.capacity):
                 piece = ids[start : start + packing.capacity]
-                cuts.append((row, group, start, len(piece), len(ids), _narrowed(piece)))
+                cuts.append((row, start, len(piece), len(ids), _narrowed(piece)))
         owners, *columns = map(pa.array, zip(*cuts))
-        names = ["group", "start", "length", "doc_tokens", "ids"]
-        yield with_columns(rows.select(["doc_id"]).take(owners), **dict(zip(names, columns)))
+        names = ["start", "length", "doc_tokens", "ids"]
+        yield with_columns(rows.take(owners), **dict(zip(names, columns)))
 
 
-def _weigh(texts: DataFrame) -> tuple[int, int]:
-    """The bytes of all rows, and the most that the repetitions of any one id add to them."""
-    size = F.length("body") + _ROW_BYTES
-    by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("once"))
-    return by_id.selectExpr("nvl(sum(total), 1)", "nvl(max(total - once), 0)").first()
+def _dealt(texts: DataFrame, packing: Packing) -> DataFrame:
+    """Each row's ``doc_id``, ``body`` and ``group``. Every copy of a row draws a group of its own.
+
+    Copies are counted, and a repeated row is written out again under each copy's number, a group's
+    worth at a time. So the draws depend on no partitioning, and no row overfills a task or group.
+    """
+    size = F.max(F.length("body") + _ROW_BYTES).alias("size")
+    counts = stage(texts.groupBy("row_key").agg(F.count("*").alias("count"), size))
+    total = counts.selectExpr("nvl(sum(count * size), 1)").first()[0]
+    groups = math.ceil(total / packing.group_bytes)
+    repeated = stage(counts.where("count > 1"))
+    rows = texts.withColumn("lot", F.monotonically_increasing_id())
+    singles, copies = (
+        salted_lookup(rows, repeated, ["row_key"], ["lot"], how, repeated).drop("lot")
+        for how in ("left_anti", "inner")
+    )
+    step = f"({packing.group_bytes} div size + 1)"
+    numbered = (
+        copies.dropDuplicates(["row_key"])
+        .withColumn("first", F.expr(f"explode(sequence(0, count - 1, {step}))"))
+        .repartition("row_key", "first")
+        .selectExpr(*texts.columns, f"explode(sequence(first, least(first + {step}, count) - 1))")
+    )
+    each = singles.selectExpr(*texts.columns, "0L copy").union(numbered)
+    group = F.pmod(F.xxhash64(F.lit(packing.seed), "row_key", "copy"), F.lit(groups))
+    return each.select("doc_id", "body", group.alias("group"))
 
 
 def pack(
@@ -123,7 +138,7 @@ def pack(
     A null or empty text is just the end id, and a long one fills as many sequences as it needs.
     Every row is packed, also if it is repeated or its id is null. Pieces of equal length go by id,
     start and content. Other columns are ignored, and no rows give no pieces. The result does not
-    depend on the input's partitions, unless the repetitions of one id outweigh a group.
+    depend on the input's partitions.
     """
     if packing.capacity < 1:
         raise ValueError("A sequence must hold at least one id.")
@@ -140,13 +155,8 @@ def pack(
             .append_column("offset", [offsets])
         )
 
-    texts = bodies(docs)
-    size, repeats = _weigh(texts)
-    groups = math.ceil(size / packing.group_bytes)
-    # Partitions count repetitions apart. Unsalted, the first one from each would share a group.
-    salt = F.spark_partition_id() if repeats > packing.group_bytes else F.lit(0)
-    cut = partial(_cut, read_tokenizer(tokenizer_path), packing, groups)
-    cuts = spread(texts).withColumn("salt", salt).mapInArrow(cut, _CUTS)
+    cut = partial(_cut, read_tokenizer(tokenizer_path), packing)
+    cuts = spread(_dealt(bodies(docs), packing)).mapInArrow(cut, _CUTS)
     return cuts.groupBy("group").applyInArrow(pack_group, _PIECES).drop("group")
 
 

@@ -70,8 +70,10 @@ def test_a_row_that_every_partition_repeats_is_dealt_over_the_groups(spark):
     assert per_group.total() == 24 and max(per_group.values()) <= 8
 
 
-def test_distinct_rows_are_packed_alike_from_any_partitions(spark):
-    docs = documents(spark, [(n, passage(n, n)) for n in range(100)], 1)
+@pytest.mark.parametrize("copies", [0, 200])
+def test_rows_are_packed_alike_from_any_partitions_also_beside_a_hot_id(spark, copies):
+    hot = [(7, passage(n % 2, 30)) for n in range(copies)]
+    docs = documents(spark, [(n, passage(n, n)) for n in range(100)] + hot, 1)
     packing = Packing(capacity=64, group_bytes=5000)
     assert listed(pack(docs, packing), "*") == listed(pack(docs.repartition(3), packing), "*")
 
