@@ -205,18 +205,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
         found = stage(_occurrences(probed, prefixes))
 
         owners = windows.select("owners", "items").distinct()
-        per_row = (
-            salted_lookup(found, owners, ["owners"], ["row_key"], "inner")
+        places = found.groupBy("row_key").agg(F.flatten(F.collect_list("places")).alias("places"))
+        items_found = (
+            salted_lookup(found.drop("places"), owners, ["owners"], ["row_key"], "inner")
+            .select("row_key", F.explode("items").alias("item"))
             .groupBy("row_key")
-            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("places", "items")))
+            .agg(F.collect_set("item").alias("items"))
         )
+        per_row = places.join(items_found, "row_key", "left")
         hits = "flatten(transform(places, p -> sequence(p.start, p.start + p.size - 1)))"
         judged = lookup(probed.drop("probes"), per_row, ["row_key"]).selectExpr(
             "doc_id",
             "row_key",
             "n_words",
             f"coalesce(sort_array(array_distinct({hits})), array()) hits",
-            "coalesce(sort_array(array_distinct(items)), array()) items",
+            "coalesce(sort_array(items), array()) items",
         )
         return scope.result(judged)
 
