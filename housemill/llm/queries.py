@@ -16,7 +16,7 @@ from housemill.llm.quality import learn_quality
 from housemill.llm.substring_dedup import remove_copied_words
 from housemill.llm.suffix_dedup import remove_repeated_bytes
 from housemill.llm.toxicity import score_toxicity, train_toxicity
-from housemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from housemill.llm.url_filter import ALLOW, BLOCK, UNWANTED_SITES, Rule, judge_urls, read_vocabulary
 from housemill.sources.tables import read_table
 
 # The sites and sections whose verdict is fixed, whatever their URLs say.
@@ -82,9 +82,13 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the site rules or else by its words."""
-    return judge_urls(read_table(spark, sf_dir, PAGES), SITE_RULES).select(
+def url_verdicts(spark: SparkSession, sf_dir: str, terms_path: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, by the site rules or else by its words.
+
+    Those are the built-in ones, unless ``terms_path`` names a Parquet table of weighted terms.
+    """
+    vocabulary = read_vocabulary(spark.read.parquet(terms_path)) if terms_path else UNWANTED_SITES
+    return judge_urls(read_table(spark, sf_dir, PAGES), SITE_RULES, vocabulary).select(
         "page_id",
         "host",
         "path",

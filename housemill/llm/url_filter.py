@@ -48,35 +48,49 @@ class Vocabulary:
     soft_weight: float = 2.0
 
 
-# Words typical of adult, gambling, piracy and pill-selling sites.
+def read_vocabulary(terms: DataFrame, most_terms: int = 1_000_000, **limits: float) -> Vocabulary:
+    """A vocabulary from rows of ``term``, ``strict`` and ``weight``, with the given soft limits.
+
+    Terms are lower-cased, and null or empty ones are ignored. A term that is listed more than once
+    is strict if any row says so, and else has its highest weight, or 1 if it has none. Every task
+    gets the whole vocabulary, so a table of more than ``most_terms`` terms is refused.
+    """
+    listed = terms.where("term != ''").groupBy(F.lower("term").alias("term"))
+    merged = listed.agg(F.max("strict").alias("strict"), F.expr("nvl(max(weight), 1d) weight"))
+    rows = merged.orderBy("term").limit(most_terms + 1).collect()
+    if len(rows) > most_terms:
+        raise ValueError(f"The vocabulary has more than {most_terms} terms.")
+    soft = {row.term: row.weight for row in rows if not row.strict}
+    return Vocabulary([row.term for row in rows if row.strict], soft, **limits)
+
+
+# Words typical of adult, gambling, piracy, pill-selling and fraudulent sites, in English, French,
+# German and Spanish: those that give a site away, and then the others by their weight.
+_STRICT_TERMS = """
+    bukkake camgirl camgirls camsex carding cumshot fullz gangbang hentai keygen keygens livesex
+    milf porn porno pornografia pornographie pornos pornstar pornstars sexcam sexcams sexchat
+    sexfilme sextape warez xxx
+"""
+_SOFT_TERMS = {
+    1.5: """
+        bdsm bondage casino casinos counterfeit cracked erotic erotica erotico erotik erotique
+        escort escorte escorts fetisch fetish nsfw nude nudes nulled orgy spielautomaten sportsbook
+        sportwetten steroids striptease swingers topless torrent torrents tragamonedas viagra voyeur
+    """,
+    1.0: """
+        adult adulte adultos apuestas baccarat bet bets betting blackjack bookmaker crack desnudas
+        dvdrip gamble gambling hookup jackpot lottery nackt naked nue nues pastillas payday pillen
+        pills pilules poker replica rezeptfrei roulette ruleta serials sex sexe sexo sexy slots
+        spins wager webcam wetten
+    """,
+    0.5: """
+        barato billig bonus cheap dating descargar download free girls gratis gratuit hack hot
+        kostenlos leaked pharmacy prize rencontre singles telecharger unlock winnings
+    """,
+}
 UNWANTED_SITES = Vocabulary(
-    strict=("camgirls", "hentai", "keygen", "porn", "porno", "pornos", "sexcam", "warez", "xxx"),
-    soft={
-        "adult": 1.0,
-        "bet": 1.0,
-        "betting": 1.0,
-        "bonus": 0.5,
-        "casino": 1.5,
-        "cheap": 0.5,
-        "crack": 1.0,
-        "dating": 0.5,
-        "download": 0.5,
-        "erotic": 1.5,
-        "escort": 1.5,
-        "fetish": 1.5,
-        "free": 0.5,
-        "jackpot": 1.0,
-        "naked": 1.0,
-        "nude": 1.5,
-        "pills": 1.0,
-        "poker": 1.0,
-        "roulette": 1.0,
-        "sex": 1.0,
-        "slots": 1.0,
-        "torrent": 1.5,
-        "viagra": 1.5,
-        "webcam": 1.0,
-    },
+    strict=_STRICT_TERMS.split(),
+    soft={term: weight for weight, terms in _SOFT_TERMS.items() for term in terms.split()},
 )
 
 

@@ -1,7 +1,12 @@
 """All addresses in this file are made up for the tests."""
 
-from housemill.llm.queries import SITE_RULES
-from housemill.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls
+import random
+import re
+
+import pytest
+
+from housemill.llm.queries import SITE_RULES, url_verdicts
+from housemill.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls, read_vocabulary
 from tests.llm.support import documents, listed
 
 
@@ -56,3 +61,40 @@ def test_blocking_wins_a_tie_and_odd_rows_pass_through(spark):
     result = judge_urls(rows, [Rule(ALLOW, "org"), Rule(BLOCK, "org")], Vocabulary([], {}))
     assert listed(result, "page_id", "verdict") == {(None, BLOCK): 2}
     assert judge_urls(pages(spark, [])).collect() == []
+
+
+def scanned(url, strict, soft):
+    """Host, path, rule, verdict and hits, from every stretch of the URL and every rule."""
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host, text = host.lower(), f" {url.lower()} "
+    edges = [at for at, sign in enumerate(text) if not sign.isalpha()]
+    stretches = {text[start + 1 : end] for start in edges for end in edges}
+    hard, weights = stretches & strict, [soft[term] for term in stretches & soft.keys() - strict]
+    rules = [r for r in SITE_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    rule = max(rules, key=lambda fitting: len(fitting.name), default=None)
+    verdict = BLOCK if hard or len(weights) >= 2 and sum(weights) >= 2 else ALLOW
+    ruling = (rule.name, rule.verdict) if rule else (None, verdict)
+    return host, path, *ruling, len(hard), len(weights), sum(weights)
+
+
+def test_the_query_equals_a_naive_scan_with_thousands_of_overlapping_terms(spark, tmp_path):
+    chance = random.Random(0)
+
+    def scribble(size):
+        return "".join(chance.choices("abcd-1", k=size))
+
+    strict = {scribble(6) for _ in range(1500)}
+    soft = {scribble(chance.randint(3, 6)): chance.choice([0.5, 1.0, 1.5]) for _ in range(4000)}
+    rows = [(term.upper(), True, None) for term in strict] + [(None, True, 1.0), ("", True, 1.0)]
+    rows += [(term, None, share * weight) for term, weight in soft.items() for share in (0.5, 1)]
+    terms = spark.createDataFrame(rows, "term string, strict boolean, weight double")
+    terms.write.parquet(str(tmp_path / "terms"))
+    sites = ["x://WWW.example.com/en/", "x://m.example.com/en/", "x://a.net/fr/", "", "x://a.org/"]
+    urls = list(enumerate(chance.choice(sites) + scribble(25) for _ in range(2000)))
+    pages(spark, urls).select("page_id", "url").write.parquet(str(tmp_path / "pages.parquet"))
+
+    found = sorted(url_verdicts(spark, str(tmp_path), str(tmp_path / "terms")).collect())
+    assert found == [(page_id, *scanned(url, strict, soft)) for page_id, url in urls]
+    assert len({(row.verdict, row.n_strict > 0) for row in found if not row.rule}) == 3
+    with pytest.raises(ValueError):
+        read_vocabulary(terms, most_terms=100)
