@@ -6,7 +6,9 @@ model would overfit it (Kiryo and others, "Positive-Unlabeled Learning with Non-
 Estimator", 2017). The good share, the class prior, is estimated from the same data (Garg and
 others, "Mixture Proportion Estimation and PU Learning", 2021).
 
-Every step of the fit is a Spark sum over all documents. Nothing is sampled.
+A text is described by its shape and by how common its spellings are in the corpus, which is what
+tells gibberish from language. Those counts, and every step of the fit, are Spark sums over all
+documents. Nothing is sampled.
 """
 
 from __future__ import annotations
@@ -23,15 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housemill.llm.arrays import (
+    GOLDEN,
     Texts,
     Words,
     blocks,
+    enumerate_items,
     gram_hashes,
     list_column,
     opens_run,
     with_columns,
 )
 from housemill.llm.corpus import bodies
+from housemill.llm.sums import sum_arrays
 from housemill.operators.joins import salted_lookup
 from housemill.runtime import ScratchScope, for_many_passes, spread, stage
 
@@ -45,8 +50,15 @@ _BYTE_CLASSES = (
     "\n\r",
 )
 _PAIRS = (len(_BYTE_CLASSES) + 1) ** 2
-_WORD_FEATURES = 7
-_FEATURES = 1 + _PAIRS + _WORD_FEATURES
+
+# Runs of four bytes are counted in buckets. The buckets are banded from the rarest on, by the share
+# of all runs in the corpus that they make up.
+_RUN_BITS = 17
+_BAND_SHARES = 2.0 ** np.arange(-8, 0)
+_BANDS = len(_BAND_SHARES) + 1
+
+_WORD_FEATURES = 8
+_FEATURES = 1 + _PAIRS + _BANDS + _WORD_FEATURES
 _FEATURE_ROWS = "doc_id bigint, features array<float>"
 
 # The penalty on squared weights is this, divided by the number of positives.
@@ -66,11 +78,31 @@ def _repeated_grams(words: Words, owner: np.ndarray, width: int) -> tuple[np.nda
     return np.bincount(text, repeats, len(most)), most
 
 
-def text_features(originals: Sequence[bytes]) -> np.ndarray:
-    """A row per text: a constant, and the roots of shares that do not depend on its language.
+def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of each run of four bytes, with A-Z lower-cased."""
+    owner, place = enumerate_items(np.maximum(texts.ends - texts.starts - 3, 0))
+    runs = np.ndarray(len(texts.data), "<u4", texts.data.lower() + bytes(3), strides=1)
+    return owner, (runs[texts.starts[owner] + place] * GOLDEN >> 64 - _RUN_BITS).view(np.int64)
+
+
+def run_counts(originals: Sequence[bytes]) -> np.ndarray:
+    """How many runs of four bytes of some texts fall into each bucket."""
+    return np.bincount(_runs(Texts(originals))[1], minlength=1 << _RUN_BITS)
+
+
+def rarity_bands(counts: np.ndarray) -> np.ndarray:
+    """The band of each bucket, from a corpus's :func:`run_counts`. Equal counts share one."""
+    values, which, buckets = np.unique(counts, return_inverse=True, return_counts=True)
+    rarer = np.cumsum(values * buckets) - values * buckets
+    return np.searchsorted(_BAND_SHARES * counts.sum(), rarer).astype(np.uint8)[which]
 
-    They are the shares of each pair of adjacent byte classes, and of short, long and repeated
-    words.
+
+def text_features(originals: Sequence[bytes], bands: np.ndarray) -> np.ndarray:
+    """A row per text: a constant, and the roots of shares that need no list of words.
+
+    They are the shares of each pair of adjacent byte classes, of the runs in each of the
+    :func:`rarity_bands`, and of short, long and repeated words. The last is the share that one
+    more word would have, which is 1 only for a text without words.
     """
     texts = Texts(originals)
     count, classes = len(originals), np.zeros(256, np.uint8)
@@ -81,6 +113,9 @@ def text_features(originals: Sequence[bytes]) -> np.ndarray:
     pairs = kinds[:-1] * (len(_BYTE_CLASSES) + 1) + kinds[1:]
     cells = np.repeat(np.arange(count) * _PAIRS, sizes) + pairs
     pair_shares = np.bincount(cells, minlength=count * _PAIRS).reshape(count, -1) / sizes[:, None]
+    owner, buckets = _runs(texts)
+    banded = np.bincount(owner * _BANDS + bands[buckets], minlength=count * _BANDS)
+    band_shares = banded.reshape(count, -1) / sizes[:, None]
 
     words = Words(texts)
     owner, lengths = np.repeat(np.arange(count), words.counts), words.ends - words.starts
@@ -89,15 +124,25 @@ def text_features(originals: Sequence[bytes]) -> np.ndarray:
         *(np.bincount(owner, some, count) for some in (lengths < 4, lengths > 15, stutters)),
         *_repeated_grams(words, owner, 1),
         *_repeated_grams(words, owner, 3),
+        np.ones(count),
     ]
     word_shares = np.column_stack(tallies) / (words.counts[:, None] + 1)
-    return np.sqrt(np.column_stack([np.ones(count), pair_shares, word_shares]), dtype=np.float32)
+    shares = np.column_stack([np.ones(count), pair_shares, band_shares, word_shares])
+    return np.sqrt(shares, dtype=np.float32)
+
 
+def _corpus_bands(docs: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (run_counts(texts) for _, texts in blocks(batches, 1 << 20))
 
-def _featurise(docs: DataFrame) -> DataFrame:
+    counts = sum_arrays(spread(bodies(docs).select("body")), count, (1 << _RUN_BITS,))
+    return rarity_bands(counts.round())
+
+
+def _featurise(docs: DataFrame, bands: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks(batches, 1 << 20):
-            values = text_features(texts).ravel()
+            values = text_features(texts, bands).ravel()
             yield with_columns(rows, features=list_column(values, [_FEATURES] * len(rows)))
 
     return spread(bodies(docs).select("doc_id", "body")).mapInArrow(describe, _FEATURE_ROWS)
@@ -117,17 +162,10 @@ Summer = Callable[[Statistic], np.ndarray]
 
 
 def _sum_over(rows: DataFrame, statistic: Statistic) -> np.ndarray:
-    """Each task adds up its rows, and Spark adds up the tasks entry by entry."""
-    total = statistic(np.empty((0, _FEATURES)), np.empty(0, bool)).astype(np.float64)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (statistic(_matrix(batch), np.asarray(batch["trusted"])) for batch in batches)
-        yield pa.record_batch({"entry": np.arange(total.size), "part": sum(parts, total).ravel()})
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (statistic(_matrix(batch), np.asarray(batch["trusted"])) for batch in batches)
 
-    parts = rows.select("features", "trusted").mapInArrow(add, "entry bigint, part double")
-    sums = parts.groupBy("entry").agg(F.sum("part").alias("sum")).toArrow()
-    total.flat[sums["entry"].to_numpy()] = sums["sum"].to_numpy()
-    return total
+    return sum_arrays(rows, terms, statistic(np.empty((0, _FEATURES)), np.empty(0, bool)).shape)
 
 
 def _loss_expansions(weights: np.ndarray, features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
@@ -213,14 +251,15 @@ def _estimate_prior(total: Summer, positives: float, everyone: float) -> float:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic ``weights`` for :func:`text_features`, and the estimated share of good text."""
+    """Logistic ``weights`` for :func:`text_features` with ``bands``, and the share of good text."""
 
+    bands: np.ndarray
     weights: np.ndarray
     prior: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and its ``score`` from 0 to 1, which depends on its text alone."""
-        return _scores(self, _featurise(docs))
+        return _scores(self, _featurise(docs, self.bands))
 
 
 def _scores(model: QualityModel, rows: DataFrame) -> DataFrame:
@@ -228,19 +267,20 @@ def _scores(model: QualityModel, rows: DataFrame) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = (_matrix(batch) * weights).sum(1)
-            yield with_columns(batch.select(["doc_id"]), score=_sigmoid(margins))
+            features = _matrix(batch)
+            scores = _sigmoid((features * weights).sum(1)) * (features[:, -1] < 1)
+            yield with_columns(batch.select(["doc_id"]), score=scores)
 
     return rows.mapInArrow(apply, "doc_id bigint, score double")
 
 
-def _fit(total: Summer, prior: float | None) -> QualityModel:
+def _fit(total: Summer, bands: np.ndarray, prior: float | None) -> QualityModel:
     positives, everyone = total(lambda _, trusted: np.array([trusted.sum(), len(trusted)]))
     if not positives:
-        return QualityModel(np.zeros(_FEATURES), prior or 0.5)
+        return QualityModel(bands, np.zeros(_FEATURES), prior or 0.5)
     prior = prior or _estimate_prior(total, positives, everyone)
     mixture = np.array([[prior / positives, 0, 0], [0, -prior / positives, 1 / everyone]])
-    return QualityModel(_minimise(total, mixture, _PENALTY / positives), prior)
+    return QualityModel(bands, _minimise(total, mixture, _PENALTY / positives), prior)
 
 
 def learn_quality(
@@ -251,15 +291,16 @@ def learn_quality(
     All documents count as unlabelled text. ``prior`` is their good share, if known. Returns the
     model, and what its :meth:`~QualityModel.score` gives for ``docs``.
 
-    A null text is empty and is scored like any other, and a long one is measured whole. A null id
-    is never trusted, an id listed twice counts once, and repeated documents count as often as they
-    occur. Without any trusted document every score is 0.5. Other columns are ignored, and no rows
-    give no rows.
+    A null or empty text, or any without words, scores 0, and a long one is measured whole. A null
+    id is never trusted, an id listed twice counts once, and repeated documents count as often as
+    they occur. Without any trusted document every other score is 0.5. Other columns are ignored,
+    and no rows give no rows.
     """
     ids = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("trusted")).dropna()
     with ScratchScope(docs.sparkSession) as scope:
-        described = stage(_featurise(docs))
+        bands = _corpus_bands(docs)
+        described = stage(_featurise(docs, bands))
         marked = salted_lookup(described, ids.distinct(), ["doc_id"], ["features"])
         rows = for_many_passes(marked.selectExpr("features", "trusted is true trusted"))
-        model = _fit(partial(_sum_over, rows), prior)
+        model = _fit(partial(_sum_over, rows), bands, prior)
         return model, scope.result(_scores(model, described))

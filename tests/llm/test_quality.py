@@ -1,12 +1,14 @@
 """The junk in this file is deliberately corrupted text, made up for the tests."""
 
 import random
+import re
+import string
 
 import numpy as np
 import pytest
 
 from housemill.llm import quality
-from housemill.llm.quality import learn_quality, text_features
+from housemill.llm.quality import learn_quality, rarity_bands, run_counts, text_features
 from tests.llm.support import documents, listed, odd_rows, prose
 
 
@@ -26,26 +28,33 @@ def mixture(good_share, size):
     return [web_text(seed, is_good) for seed, is_good in enumerate(good)], good, trusted
 
 
+def fitted(texts, trusted, prior):
+    encoded = list(map(str.encode, texts))
+    bands = rarity_bands(run_counts(encoded))
+    features = text_features(encoded, bands).astype(float)
+    return features, quality._fit(lambda statistic: statistic(features, trusted), bands, prior)
+
+
 def test_features_cover_the_whole_text_and_ignore_its_neighbours():
     texts = [b"", b"one", web_text(1, True).encode() * 300, b"\xff\n\n", b"one one one one"]
-    together = text_features(texts)
-    assert np.array_equal(together, np.vstack([text_features([text]) for text in texts]))
-    assert not np.array_equal(together[2], text_features([texts[2] + b"###"])[0])
+    bands = rarity_bands(run_counts(texts))
+    together = text_features(texts, bands)
+    assert np.array_equal(together, np.vstack([text_features([text], bands) for text in texts]))
+    assert not np.array_equal(together[2], text_features([texts[2] + b"###"], bands)[0])
 
 
 @pytest.mark.parametrize("good_share", [0.3, 0.6, 0.9])
 def test_the_prior_and_the_classes_are_recovered_without_negatives(good_share):
     texts, good, trusted = mixture(good_share, 1500)
-    features = text_features(list(map(str.encode, texts))).astype(float)
-    model = quality._fit(lambda statistic: statistic(features, trusted), prior=None)
+    features, model = fitted(texts, trusted, prior=None)
     assert model.prior == pytest.approx(good.mean(), abs=0.04)
     assert ((features @ model.weights > 0) == good)[~trusted].mean() > 0.97
 
 
 def test_the_fit_is_a_minimum_of_the_non_negative_risk():
     texts, good, trusted = mixture(0.6, 300)
-    features, prior = text_features(list(map(str.encode, texts))).astype(float), 0.75
-    weights = quality._fit(lambda statistic: statistic(features, trusted), prior).weights
+    features, model = fitted(texts, trusted, prior := 0.75)
+    weights = model.weights
 
     def risks(weights):
         margins = features @ weights
@@ -75,6 +84,22 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, like_a_cluster):
     assert dict(again.collect()) == pytest.approx({77: by_id[3], 78: by_id[901]})
 
 
+def test_gibberish_in_the_shape_of_prose_is_bad_as_in_a_fit_without_spark(spark):
+    texts, good, trusted = mixture(0.7, 600)
+    chance = random.Random(1)
+    texts = [text.replace("é", "i").replace("É", "I") for text in texts]
+    for at in np.flatnonzero(good)[:40]:
+        texts.append(re.sub("[a-z]", lambda _: chance.choice(string.ascii_lowercase), texts[at]))
+    texts += ["", " "]
+    known = documents(spark, [(at, None) for at in np.flatnonzero(trusted).tolist()])
+    _, scored = learn_quality(documents(spark, list(enumerate(texts))), known)
+    scores = np.array([score for _, score in sorted(scored.collect())])
+    assert scores[600:].max() < 0.5 and not scores[-2:].any()
+    assert ((scores[:600] >= 0.5) == good).mean() > 0.97
+    features, model = fitted(texts, np.r_[trusted, np.zeros(42, bool)], prior=None)
+    assert scores[:-2] == pytest.approx(1 / (1 + np.exp(-features[:-2] @ model.weights)), abs=1e-6)
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, [(1, "words")]), documents(spark, [])
     assert learn_quality(some, none)[1].collect() == [(1, 0.5)]
