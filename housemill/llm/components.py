@@ -19,6 +19,7 @@ from housemill.operators.joins import salted_lookup
 from housemill.runtime import stage
 
 _NODE_BYTES = 16
+_HUB_LOTS = 24
 _EDGES = "node binary, root binary"
 
 
@@ -53,7 +54,9 @@ def components(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    edges = links.mapInArrow(_stars, _EDGES)
+    # A hub leaves an edge in every partition. Those are reduced in lots before they all meet.
+    lot = F.pmod(F.xxhash64("root"), F.lit(_HUB_LOTS))
+    edges = links.mapInArrow(_stars, _EDGES).repartition("node", lot).mapInArrow(_stars, _EDGES)
     while True:
         edges = stage(edges.repartition("node").mapInArrow(_stars, _EDGES))
         if _are_stars(edges):

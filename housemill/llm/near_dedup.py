@@ -7,14 +7,16 @@ Buckets are never expanded into pairs, and none is capped. First every member is
 the bucket's most central text, which settles most buckets. For those that still hold several
 classes, the links that remain are found exactly: they need a rare shingle in common, and enough
 weight from that shingle on. Pivots then take turns on what those bounds leave, until no two classes
-can be linked.
+can be linked. No pair is verified twice, nor one whose signatures put it far below the threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from housemill.llm.probminhash import (
     signatures,
     weighted_shingles,
 )
-from housemill.operators.joins import lookup, salted_lookup
+from housemill.operators.joins import lookup, salted_lookup, stack
 from housemill.operators.ordering import top_per_key
 from housemill.runtime import ScratchScope, spread, stage
 
@@ -40,7 +42,12 @@ _ROUNDING = 1e-9
 
 _FIRST_PIVOTS = 8
 _MOST_PIVOTS = 512
-_SIGNED = "doc_id bigint, row_key binary, node binary, buckets array<bigint>"
+_SIGNED = "doc_id bigint, row_key binary, node binary, buckets array<bigint>, sketch array<bigint>"
+_LOWEST_BITS = 0x0101010101010101
+
+# A block holds about this much text. Each text counts for some more, which bounds a tile's pairs.
+_BLOCK_BYTES = 1 << 20
+_TEXT_OVERHEAD = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -48,30 +55,49 @@ class Similarity:
     """Texts are near duplicates from ``threshold`` on, over shingles of ``shingle_words`` words.
 
     With the default ``bands`` of ``band_slots`` slots, a pair exactly on the threshold shares no
-    bucket three times in a million, and a closer pair far less often.
+    bucket three times in a million, and a closer pair far less often. Its signatures differ so much
+    that it is not verified with a chance of at most ``miss_rate``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 5
+    miss_rate: float = 1e-6
+
+    @property
+    def slots(self) -> int:
+        return self.bands * self.band_slots
+
+    def fewest_agreeing_slots(self) -> int:
+        """The quantile at ``miss_rate`` of the slots in which a pair on the threshold agrees."""
+        n, p = self.slots, self.threshold
+        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+        return sum(tail < self.miss_rate for tail in accumulate(chances))
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = similarity.bands
     for rows, texts in blocks(batches, 1 << 19):
-        sets = weighted_shingles(texts, similarity.shingle_words)
-        buckets = band_hashes(signatures(sets, bands * similarity.band_slots), bands)
-        yield with_columns(rows, buckets=list_column(buckets.ravel(), [bands] * len(rows)))
+        slots = signatures(weighted_shingles(texts, similarity.shingle_words), similarity.slots)
+        buckets = list_column(band_hashes(slots, bands).ravel(), [bands] * len(rows))
+        words = np.pad(slots.astype(np.uint8), [(0, 0), (0, -similarity.slots % 8)]).view(np.int64)
+        sketches = list_column(words.ravel(), [words.shape[1]] * len(rows))
+        yield with_columns(rows, buckets=buckets, sketch=sketches)
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in blocks(batches):
-        pivots = rows["pivot_body"].to_pylist()
-        distinct = list({*texts, *pivots})
-        sets = dict(zip(distinct, weighted_shingles(distinct, similarity.shingle_words)))
-        measured = np.array([probability_jaccard(sets[a], sets[b]) for a, b in zip(texts, pivots)])
-        yield rows.select(["node", "pivot"]).filter(measured >= similarity.threshold - _ROUNDING)
+    """The links within tiles, whose texts each come with the ``partners`` to measure them by."""
+    for batch in batches:
+        links = []
+        for tile in batch["tile"]:
+            nodes, texts, partners = (field.to_pylist() for field in tile.values.flatten())
+            sets = dict(zip(nodes, weighted_shingles(texts, similarity.shingle_words)))
+            pairs = ((node, other) for node, others in zip(nodes, partners) for other in others)
+            least = similarity.threshold - _ROUNDING
+            links += ((a, b) for a, b in pairs if probability_jaccard(sets[a], sets[b]) >= least)
+        if links:
+            yield pa.record_batch(list(map(pa.array, zip(*links))), ["node", "pivot"])
 
 
 def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,13 +123,50 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("class", F.nvl("root", "node")).drop("root")
 
 
+def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add what ``values`` holds for each end of a pair, as ``of_node`` and ``of_pivot``."""
+    both = pairs
+    for end, other in (("node", "pivot"), ("pivot", "node")):
+        sizes = pairs.select(end, F.lit(1).alias("count"))
+        both = salted_lookup(both, values.toDF(end, f"of_{end}"), [end], [other], "inner", sizes)
+    return both
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose signatures agree in enough slots, judged by one byte of each slot."""
+    # Every byte in which two words differ gets its lowest bit set.
+    folded = " | ".join(f"((a ^ b) >> {shift})" for shift in range(8))
+    per_word = f"zip_with(of_node, of_pivot, (a, b) -> bit_count(({folded}) & {_LOWEST_BITS}L))"
+    differing = f"aggregate({per_word}, 0, (total, some) -> total + some)"
+    allowed = similarity.slots - similarity.fewest_agreeing_slots()
+    return _with_both_ends(pairs, sketches).where(f"{differing} <= {allowed}").select(pairs.columns)
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (``node``, ``pivot``) whose whole texts are similar enough."""
-    pairs = stage(pairs.distinct())
-    sizes = pairs.select("pivot", F.lit(1).alias("count"))
-    pivots = texts.toDF("pivot", "pivot_body")
-    both = salted_lookup(pairs.join(texts, "node"), pivots, ["pivot"], ["node"], "inner", sizes)
-    return stage(both.mapInArrow(partial(_verify, similarity), "node binary, pivot binary"))
+    """The pairs (``node``, ``pivot``) whose whole texts are similar enough.
+
+    Texts with the same smallest partner are dealt into blocks of a bounded size, and the pairs
+    between two blocks are a tile. A text travels and is shingled once a tile, not once a pair.
+    """
+    ends = pairs.selectExpr("stack(2, node, pivot, pivot, node) (node, other)")
+    circles = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("circle"))
+    circles = stage(circles.join(texts.select("node", "size"), "node"))
+    parts = circles.groupBy("circle").agg(F.ceil(F.sum("size") / _BLOCK_BYTES).alias("blocks"))
+    dealt = salted_lookup(circles, parts, ["circle"], ["node"], "inner")
+    placed = dealt.selectExpr("node", "xxhash64(circle, pmod(xxhash64(node), blocks))")
+    wanted = stage(
+        _with_both_ends(pairs, placed)
+        .selectExpr(
+            "xxhash64(least(of_node, of_pivot), greatest(of_node, of_pivot)) number",
+            "stack(2, node, pivot, pivot, null) (node, partner)",
+        )
+        .groupBy("number", "node")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    held = salted_lookup(wanted, texts.select("node", "body"), ["node"], ["number"], "inner")
+    by_tile = held.repartition("number").groupBy("number")
+    tiles = by_tile.agg(F.expr("collect_list((node, body, partners)) tile"))
+    return stage(tiles.mapInArrow(partial(_verify, similarity), "node binary, pivot binary"))
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,21 +253,31 @@ def _meet_pivots(entries: DataFrame, count: int, similarity: Similarity) -> Data
     )
 
 
-def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _roots(
+    members: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The connected components of all links between ``members`` of buckets."""
+    tried = []
+
+    def verified(proposed: DataFrame) -> DataFrame:
+        """The links among the pairs that no round has proposed before, in either direction."""
+        pairs = proposed.selectExpr("least(node, pivot) node", "greatest(node, pivot) pivot")
+        tried.append(stage(pairs.subtract(stack(tried)) if tried else pairs.distinct()))
+        return _links(stage(_plausible(tried[-1], sketches, similarity)), texts, similarity)
+
     # A text is central if the buckets that it falls into are full.
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     most_central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     pivots = members.join(centrality, "node").groupBy("bucket").agg(most_central)
     stars = salted_lookup(members, pivots, ["bucket"], ["node"]).where("node != pivot")
-    roots = components(_links(stars.select("node", "pivot"), texts, similarity))
+    roots = components(verified(stars))
 
     classed = stage(_with_class(members.drop("count"), roots))
     unsettled = _mixed(classed, "class").select("node", "class").distinct()
     entries, count = stage(_prefixes(texts.join(unsettled, "node"), similarity)), _FIRST_PIVOTS
     while (entries := _open_entries(entries, similarity)).count():
         met = stage(_meet_pivots(entries, count, similarity))
-        links = _links(met.select("node", F.explode("partners").alias("pivot")), texts, similarity)
+        links = verified(met.select("node", F.explode("partners").alias("pivot")))
         entries = met.where("not is_pivot").select(*entries.columns)
         if links.count():
             roots = components(roots.union(links))
@@ -218,9 +291,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     The class id is the smallest id in the class, and that document is the one kept.
 
-    Null and empty texts, and all others without words, form one class. A null id loses to any
-    other. Of different texts with one id a fixed one wins, and repeated rows get the same result.
-    Other columns are ignored, and no rows give no rows.
+    Null and empty texts, and all others without words, form one class. A long text is signed and
+    verified whole. A null id loses to any other. Of different texts with one id a fixed one wins,
+    and repeated rows get the same result. Other columns are ignored, and no rows give no rows.
     """
     texts = bodies(docs).withColumn("node", fingerprint(["body"]))
     with ScratchScope(docs.sparkSession) as scope:
@@ -229,10 +302,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         banded = nodes.select(F.explode("buckets").alias("bucket"), "node")
         members = stage(_mixed(banded, "node"))
         distinct = texts.select("node", "body").dropDuplicates(["node"])
-        candidates = stage(distinct.join(members.select("node").distinct(), "node"))
-        roots = _roots(members, candidates, similarity)
-
-        rooted = salted_lookup(signed.drop("buckets"), roots, ["node"], ["row_key"])
+        wanted = stage(members.select("node").distinct())
+        candidates = distinct.join(wanted, "node", "left_semi")
+        candidates = stage(candidates.withColumn("size", F.length("body") + _TEXT_OVERHEAD))
+        sketches = signed.select("node", "sketch").dropDuplicates(["node"])
+        sketches = stage(sketches.join(wanted, "node", "left_semi"))
+        roots = _roots(members, candidates, sketches, similarity)
+
+        rooted = salted_lookup(signed.drop("buckets", "sketch"), roots, ["node"], ["row_key"])
         classed = stage(rooted.selectExpr("doc_id", "row_key", "nvl(root, node) class"))
         classes = classed.groupBy("class").agg(
             F.expr("min((isnull(doc_id), doc_id, row_key)) first"), F.count("*").alias("class_size")

@@ -128,6 +128,31 @@ def test_texts_just_outside_a_large_class_are_not_compared_with_all_of_it(spark,
     assert sum(compared) < 15 * len(rows)
 
 
+def test_pages_of_one_template_are_verified_once_and_travel_in_tiles(spark, monkeypatch):
+    chance = random.Random(2)
+    slots = [(passage(f"fixed {n}", 9), prose(f"choice {n}", 2)) for n in range(30)]
+    texts = (" ".join(f"{a} {chance.choice(b)}" for a, b in slots) for _ in range(150))
+    rows = list(enumerate(texts))
+    verify, stage, pairs, sent = near_dedup._links, near_dedup.stage, [], []
+
+    def listing(proposed, *others):
+        pairs.extend(map(frozenset, proposed.selectExpr("hex(node)", "hex(pivot)").collect()))
+        return verify(proposed, *others)
+
+    def counting(table):
+        staged = stage(table)
+        sent.append(staged.count() if "number" in staged.columns else 0)
+        return staged
+
+    monkeypatch.setattr(near_dedup, "_links", listing)
+    monkeypatch.setattr(near_dedup, "stage", counting)
+    result = listed(near_duplicates(documents(spark, rows)).drop("row_key"), "*")
+    assert result == classes_from_all_pairs(rows)
+    assert len(pairs) == len(set(pairs)) < math.comb(len(rows), 2) / 2
+    assert 0 < sum(sent) < len(pairs)
+    print("PAIRS", len(pairs), sum(sent))
+
+
 def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
     expected = classes_from_all_pairs(stored(data_dir, "documents", "doc_id", "text"))
     assert listed(near_copies(spark, data_dir), "*") == expected
