@@ -7,7 +7,9 @@ factor (Lodhi and others, "Text Classification using String Kernels", 2002). So
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,6 +21,7 @@ DEGREE = 3
 # Where the second and third byte may lie after the first: two bytes can be skipped in all.
 _OFFSETS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 _WORDS_AT_ONCE = 512
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 def _subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,10 +44,15 @@ def _subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 class Landmarks:
-    """The words against which all others are measured, indexed by subsequence."""
+    """The sentences against which all words are measured, indexed by subsequence.
 
-    def __init__(self, words: Sequence[bytes]):
-        self.words = list(words)
+    A landmark has its words parted by spaces. Its kernel with a word is the sum over them.
+    """
+
+    def __init__(self, sentences: Sequence[bytes]):
+        sizes = [len(sentence.split()) for sentence in sentences]
+        self.rank, self._openings = len(sizes), np.cumsum(sizes) - sizes
+        self.words = b" ".join(sentences).split()
         landmark, subsequence, weight = _subsequences(self.words)
         order = np.argsort(subsequence, kind="stable")
         self._landmark, self._weight = landmark[order], weight[order]
@@ -53,9 +61,10 @@ class Landmarks:
         )
 
     def kernel_rows(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """The normalised kernel to the power :data:`DEGREE`, for a few hundred words at a time."""
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
+        """The normalised kernel with each landmark word to the power :data:`DEGREE`, in parts."""
+        step = min(_WORDS_AT_ONCE, -(-_ENTRIES_AT_ONCE // len(self.words)))
+        for start in range(0, len(words), step):
+            some = words[start : start + step]
             word, subsequence, weight = _subsequences(some)
             at = np.searchsorted(self._known[:-1], subsequence)
             shared = np.flatnonzero(self._known[at] == subsequence)
@@ -69,36 +78,45 @@ class Landmarks:
                 powers *= cosines
             yield powers.reshape(len(some), -1)
 
+    def per_word(self, weights: np.ndarray) -> np.ndarray:
+        """The landmarks' weights as those of the columns of :meth:`kernel_rows`."""
+        return np.repeat(weights, np.diff(self._openings, append=len(self.words)))
+
     def kernel(self, words: Sequence[bytes]) -> np.ndarray:
-        """All of :meth:`kernel_rows` in one matrix."""
-        return np.concatenate([np.empty((0, len(self.words))), *self.kernel_rows(words)])
+        """The kernel between each word and each landmark."""
+        parts = (np.add.reduceat(rows, self._openings, 1) for rows in self.kernel_rows(words))
+        return np.concatenate([np.empty((0, self.rank)), *parts])
 
     def nystrom_map(self) -> np.ndarray:
         """Turns kernel rows into vectors whose inner products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words))
+        spans = pairwise([*self._openings, len(self.words)])
+        values, vectors = np.linalg.eigh([self.kernel(self.words[a:b]).sum(0) for a, b in spans])
         usable = values > 1e-6
         return vectors[:, usable] / np.sqrt(values[usable])
 
 
 class Jitter:
-    """Makes the kernel invariant to one character inserted into any of the ``originals``.
+    """Makes the kernel invariant to characters inserted into words, as many as each is ``allowed``.
 
-    A short word loses most of its subsequences to a single insertion, so it is measured without
-    it (DeCoste and Schölkopf, "Training Invariant Support Vector Machines", 2002).
+    A short word loses most of its subsequences to an insertion or two, so it is measured without
+    them (DeCoste and Schölkopf, "Training Invariant Support Vector Machines", 2002).
     """
 
-    def __init__(self, originals: Iterable[bytes] = ()):
-        self.originals = frozenset(originals)
-        self._ends = {(word[0], word[-1]) for word in self.originals}
+    def __init__(self, allowed: Mapping[bytes, int] | None = None):
+        self.allowed, self._by_ends = dict(allowed or {}), defaultdict(list)
+        for original, most in self.allowed.items():
+            signs = original.decode(errors="replace")
+            for inserted in range(1, most + 1):
+                self._by_ends[signs[0], signs[-1], len(signs) + inserted].append((original, signs))
 
-    def sources(self, word: bytes) -> list[bytes]:
-        """The originals that another word turns into when it loses an inner character."""
-        if (word[0], word[-1]) not in self._ends or word in self.originals:
-            return []
+    def sources(self, word: bytes) -> Iterator[tuple[bytes, int]]:
+        """The originals that a word turns into by losing inner characters, and how many."""
         signs = word.decode(errors="replace")
-        shorter = ((signs[:at] + signs[at + 1 :]).encode() for at in range(1, len(signs) - 1))
-        return [each for each in shorter if each in self.originals]
+        for original, needed in self._by_ends.get((signs[0], signs[-1], len(signs)), ()):
+            remaining = iter(signs)
+            if word not in self.allowed and all(sign in remaining for sign in needed):
+                yield original, len(signs) - len(needed)
 
     def undo(self, words: Sequence[bytes]) -> list[bytes]:
         """Each word's first source, or else the word."""
-        return [(self.sources(word) or [word])[0] for word in words]
+        return [next(self.sources(word), (word,))[0] for word in words]

@@ -22,10 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housemill.llm.arrays import Texts, Words, blocks, list_column, scramble, with_columns
+from housemill.llm.arrays import (
+    Texts,
+    Words,
+    blocks,
+    fixed_bytes,
+    list_column,
+    scramble,
+    with_columns,
+)
 from housemill.llm.corpus import bodies, use_small_batches, utf8
 from housemill.llm.sentences import Gaps, Sentences
 from housemill.llm.string_kernel import Jitter, Landmarks
+from housemill.llm.sums import sum_arrays
 from housemill.operators.joins import stack
 from housemill.runtime import ScratchScope, spread, stage
 
@@ -33,7 +42,11 @@ THRESHOLD = 0.5
 
 _BLOCK_BYTES = 1 << 20
 _MEMO_WORDS = 600_000
-_TOXIC_SENTENCES_PER_TEXT = 3
+_COPY_LOTS = 16
+_SENTENCES = "toxic boolean, kernel binary"
+
+# A fit ends once a step could gain less than this share of the objective.
+_SETTLED = 1e-3
 
 # A cue is a word whose texts are toxic this often, with at least this log-likelihood ratio.
 _CUE_PRECISION = 0.95
@@ -45,8 +58,9 @@ _EXPLAINED_WEIGHT = 0.6
 # How many MinHash values of its sentences tell a toxic text's near copies.
 _SKETCH_SIZE = 8
 
-# With a character inserted, a cue of fewer bytes is too often just another word.
-_SHORTEST_JITTERED = 4
+# With a character inserted, a cue this short is too often just another word. Each further byte
+# allows it one insertion.
+_LONGEST_UNJITTERED = 3
 
 # The slope of the logistic curve that turns a margin into a score.
 _STEEPNESS = 3.0
@@ -56,24 +70,33 @@ _STEEPNESS = 3.0
 class Training:
     """The machine is fitted on at most ``examples_per_class`` toxic and as many clean texts.
 
-    ``cost`` is the price of a sentence inside the margin. Each of the ``mining_rounds`` adds the
-    clean sentences that the machine so far gets most wrong.
+    A toxic text gives its ``toxic_sentences`` with the most cues. Then the first fit and each of
+    the ``mining_rounds`` add the ``mined_sentences`` of each clean text that the machine so far
+    gets most wrong. ``cost`` is the price of a sentence inside the margin.
 
-    Every cue is a landmark, however many there are. Harmless look-alikes are added, as many as
-    there are cues or enough to reach ``landmarks``, whichever is more.
+    ``landmarks`` is the most that the Nyström rank can be. Cues take up to half of them, and share
+    those if there are more. The others hold harmless look-alikes. A cue is known through as many
+    ``insertions`` as leave it unlike all harmless words.
     """
 
     examples_per_class: int = 10_000
+    toxic_sentences: int = 3
+    mined_sentences: int = 1
+    mining_rounds: int = 2
     landmarks: int = 512
+    insertions: int = 2
     cost: float = 10.0
-    mining_rounds: int = 2
+
+    def __post_init__(self) -> None:
+        if self.landmarks < 2:
+            raise ValueError("Cues and harmless words need a landmark each.")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its words' kernel rows times ``weights``.
 
-    The ``jitter`` holds the insults that count in full even with a character inserted. A text in
+    The ``jitter`` holds the insults that count in full even with characters inserted. A text in
     which ``gaps`` part an insult is read a second time with it whole, and the worse reading counts.
     """
 
@@ -89,7 +112,8 @@ class ToxicityModel:
             memo.clear()
         new = list(filterfalse(memo.__contains__, words))
         kernel_rows = self.landmarks.kernel_rows(self.jitter.undo(new))
-        values = [(rows * self.weights).sum(1) for rows in kernel_rows]
+        weights = self.landmarks.per_word(self.weights)
+        values = [(rows * weights).sum(1) for rows in kernel_rows]
         memo.update(zip(new, np.concatenate([[], *values]).tolist()))
         return np.fromiter(map(memo.__getitem__, words), np.float64, len(words))
 
@@ -131,10 +155,14 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max(F.struct("body", "toxic")).alias("example"))
     )
+    examples = one_per_id.select("doc_id", "example.*")
+    # Copies of one text are thinned out in lots before they all meet.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_COPY_LOTS))
+    thinned = examples.groupBy("body", "toxic", lot).agg(F.min("doc_id").alias("doc_id"))
+    distinct = thinned.groupBy("body", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    # A layout by content makes the choice of cues repeatable.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    examples = one_per_id.select("example.*").distinct()
-    # A layout by content makes the fit repeatable to the last digit.
-    return examples.repartition(cores, "body").sortWithinPartitions("body", "toxic")
+    return distinct.repartition(cores, "body").sortWithinPartitions("body", "toxic")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,17 +260,18 @@ def _look_alikes(harmless: DataFrame, cues: list[bytes], count: int) -> list[byt
     return measured.orderBy(danger.desc(), "word").limit(count).toArrow()["word"].to_pylist()
 
 
-def _safe_jitter(harmless: DataFrame, cues: list[bytes]) -> Jitter:
-    """A jitter of the cues that no inserted character is known to make a harmless word."""
-    jitter = Jitter(cue for cue in cues if len(cue) >= _SHORTEST_JITTERED)
+def _safe_jitter(harmless: DataFrame, cues: list[bytes], insertions: int) -> Jitter:
+    """A jitter that allows each cue fewer insertions than are known to make it a harmless word."""
+    jitter = Jitter({cue: min(insertions, len(cue) - _LONGEST_UNJITTERED) for cue in cues})
 
     def mistakes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {cue for word in batch["word"].to_pylist() for cue in jitter.sources(word)}
-            yield pa.record_batch({"cue": pa.array(found, pa.binary())})
+            if found := {hit for word in batch["word"].to_pylist() for hit in jitter.sources(word)}:
+                yield pa.record_batch(list(map(pa.array, zip(*found))), ["cue", "inserted"])
 
-    mistaken = harmless.select("word").mapInArrow(mistakes, "cue binary").distinct()
-    return Jitter(jitter.originals.difference(mistaken.toArrow()["cue"].to_pylist()))
+    mistaken = harmless.select("word").mapInArrow(mistakes, "cue binary, inserted bigint")
+    safe = mistaken.groupBy("cue").agg(F.min("inserted") - 1).toArrow().to_pydict()
+    return Jitter(jitter.allowed | dict(zip(*safe.values())))
 
 
 def _safe_gaps(clean: DataFrame, cues: list[bytes]) -> Gaps:
@@ -258,81 +287,109 @@ def _safe_gaps(clean: DataFrame, cues: list[bytes]) -> Gaps:
 
 
 def _sentence_rows(toxic: np.ndarray, kernel: np.ndarray) -> pa.RecordBatch:
-    rows = list_column(kernel.astype(np.float32).ravel(), [kernel.shape[1]] * len(kernel))
+    rows = pa.array(map(bytes, kernel.astype(np.float32)), pa.binary())
     return pa.record_batch({"toxic": toxic, "kernel": rows})
 
 
 def _label_sentences(
-    model: ToxicityModel, cues: frozenset[bytes], batches: Iterator[pa.RecordBatch]
+    model: ToxicityModel,
+    cues: frozenset[bytes],
+    training: Training,
+    fits_done: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Kernel rows of toxic texts' cue sentences, and of clean texts' worst inside the margin."""
+    """Kernel rows of clean texts' worst sentences inside the margin, and of new toxic sentences.
+
+    Before the first fit, those are the sentences with cues and the ones that are a whole text. Any
+    other toxic text gives its worst sentence before the last fit, when a machine can tell which.
+    """
     memo: dict[bytes, float] = {}
     for rows, texts in blocks(batches):
         sentences = Sentences(texts)
         toxic = np.asarray(rows["toxic"])[sentences.text]
         margins = sentences.sums(model.word_values(sentences.vocabulary, memo)) + model.bias
         cued = sentences.sums(np.array([word in cues for word in sentences.vocabulary], np.int64))
-        alone = np.bincount(sentences.text)[sentences.text] == 1
-
-        marked = sentences.highest(cued, _TOXIC_SENTENCES_PER_TEXT)
-        worst = sentences.highest(margins, 1)
-        chosen = np.r_[
-            marked[(toxic & (alone | (cued > 0)))[marked]], worst[(~toxic & (margins > -1))[worst]]
-        ]
+        evident = (cued > 0) | (np.bincount(sentences.text)[sentences.text] == 1)
+        unexplained = np.bincount(sentences.text, evident)[sentences.text] == 0
+
+        picks = [(~toxic & (margins > -1), sentences.highest(margins, training.mined_sentences))]
+        if not fits_done:
+            picks.append((toxic & evident, sentences.highest(cued, training.toxic_sentences)))
+        if fits_done == training.mining_rounds:
+            picks.append((toxic & unexplained, sentences.highest(margins, 1)))
+        chosen = np.concatenate([best[eligible[best]] for eligible, best in picks])
         for some in np.array_split(chosen, range(256, len(chosen), 256)) if len(chosen) else ():
             sizes = sentences.sizes[some]
             by_word = model.landmarks.kernel(sentences.words_of(some))
             yield _sentence_rows(toxic[some], np.add.reduceat(by_word, np.cumsum(sizes) - sizes))
 
 
-def _virtual_sentences(landmarks: Landmarks, cues: list[bytes]) -> pa.Table:
+def _virtual_sentences(
+    landmarks: Landmarks, cue_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Toxic sentences of one cue with a foreign character in it, and clean ones without words.
 
     The first make the machine as tolerant as the language allows: a disguise is left out if a
     harmless landmark resembles the cue as much as it does. The second keep it from concluding that
-    short sentences or unknown words are toxic.
+    short sentences or unknown words are toxic. Cues are given by their number among the landmarks'
+    words, of which they are the first ``cue_count``.
     """
-    rivals = landmarks.kernel(landmarks.words[len(cues) :]).max(0, initial=0)
-    rows = []
-    for number, cue in enumerate(cues):
-        disguises = landmarks.kernel([cue[:at] + b"?" + cue[at:] for at in range(1, len(cue))])
-        rows.append(disguises[disguises[:, number] > rivals[number]])
-    blanks = np.zeros((sum(map(len, rows)) + 1, len(landmarks.words)))
-    kernel = np.concatenate([*rows, blanks])
-    return pa.table(_sentence_rows(kernel.any(1), kernel))
+    for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        cue = landmarks.words[number]
+        disguises = [cue[:at] + b"?" + cue[at:] for at in range(1, len(cue))]
+        own, *likenesses = np.concatenate(list(landmarks.kernel_rows([cue, *disguises])))
+        rival = own[cue_count:].max(initial=0)
+        kept = [word for word, likeness in zip(disguises, likenesses) if likeness[number] > rival]
+        blanks = np.zeros((len(kept) + (number == 0), landmarks.rank))
+        kernel = np.concatenate([landmarks.kernel(kept), blanks])
+        yield _sentence_rows(kernel.any(1), kernel)
+
+
+def _fit_machine(start: ToxicityModel, sentences: DataFrame, cost: float) -> ToxicityModel:
+    """Minimise the squared hinge loss on Nyström features by Newton's method with step halving.
+
+    The sentences stay on the executors. One sum over those inside the margin gives the loss, its
+    slope and its curvature (Keerthi and DeCoste, "A Modified Finite Newton Method for Linear
+    SVMs", 2005).
+    """
+    landmarks, nystrom = start.landmarks, start.landmarks.nystrom_map()
+    rank, size = nystrom.shape[0], nystrom.shape[1] + 1
 
+    def expand(weights: np.ndarray, bias: float) -> np.ndarray:
+        """The matrix ``Q`` for which ``[-1, plane] Q [-1, plane]`` is the objective nearby."""
 
-def _fit_machine(landmarks: Landmarks, sentences: pa.Table, cost: float) -> ToxicityModel:
-    """Minimise the squared hinge loss on Nyström features by Newton's method with a line search.
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                rows = fixed_bytes(batch["kernel"], 4 * rank).view(np.float32).reshape(-1, rank)
+                signs = np.where(batch["toxic"], 1.0, -1.0)
+                inside = signs * (rows @ weights + bias) < 1
+                features = np.c_[signs[inside], np.ones(inside.sum()), rows[inside] @ nystrom]
+                yield features.T @ features
 
-    See Keerthi and DeCoste, "A Modified Finite Newton Method for Linear SVMs", 2005.
-    """
-    # The rows stay in the batches in which they arrived, so that they are never copied.
-    width, nystrom = len(landmarks.words), landmarks.nystrom_map()
-    parts = [part.flatten().to_numpy().reshape(-1, width) for part in sentences["kernel"].chunks]
-    cuts = np.cumsum([len(part) for part in parts])
-    signs = np.where(sentences["toxic"].to_numpy(), 1.0, -1.0)
-
-    def margins(plane: np.ndarray) -> np.ndarray:
-        weights = (nystrom @ plane[1:]).astype(np.float32)
-        return signs * (np.concatenate([part @ weights for part in parts]) + plane[0])
-
-    def objective(plane: np.ndarray) -> float:
-        return plane @ plane / cost + np.square(np.maximum(1 - margins(plane), 0)).sum()
-
-    plane = np.zeros(1 + nystrom.shape[1])
-    while True:
-        curvature, pull = np.eye(len(plane)) / cost, np.zeros(len(plane))
-        for part, pulls in zip(parts, np.split(signs * (margins(plane) < 1), cuts)):
-            inside = np.flatnonzero(pulls)
-            features = np.column_stack([np.ones(len(inside)), part[inside] @ nystrom])
-            curvature += features.T @ features
-            pull += pulls[inside] @ features
-        step = np.linalg.solve(curvature, pull) - plane
-        better = min((plane + step / 2**halvings for halvings in range(8)), key=objective)
-        if objective(better) >= objective(plane) * (1 - 1e-4):
-            return ToxicityModel(landmarks, nystrom @ plane[1:], float(plane[0]))
-        plane = better
+        return sum_arrays(sentences, terms, (size + 1,) * 2) + np.diag([0, *[1 / cost] * size])
+
+    def objective(expansion: np.ndarray, plane: np.ndarray) -> float:
+        return np.r_[-1, plane] @ expansion @ np.r_[-1, plane]
+
+    def optimum(expansion: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(expansion[1:, 1:], expansion[0, 1:])
+
+    plane = optimum(expand(start.weights, start.bias))
+    here = expand(nystrom @ plane[1:], plane[0])
+    aim = optimum(here)
+    while objective(here, aim) < objective(here, plane) * (1 - _SETTLED):
+        there = expand(nystrom @ aim[1:], aim[0])
+        if objective(there, aim) < objective(here, plane):
+            plane, here, aim = aim, there, optimum(there)
+        else:
+            aim = (plane + aim) / 2
+    return ToxicityModel(landmarks, nystrom @ plane[1:], float(plane[0]))
+
+
+def _dealt(words: list[bytes], most: int) -> list[bytes]:
+    """Words as at most ``most`` sentences, which keep their order."""
+    step = max(1, math.ceil(len(words) / most))
+    return [b" ".join(words[at : at + step]) for at in range(0, len(words), step)]
 
 
 def train_toxicity(
@@ -344,6 +401,7 @@ def train_toxicity(
     one id the greatest is used, and equal texts with the same label count once. Unless both
     classes have examples, the model finds nothing toxic. Other columns are ignored.
     """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     with ScratchScope(docs.sparkSession):
         sample = stage(_sample(docs, labels, training.examples_per_class))
         share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0
@@ -356,17 +414,18 @@ def train_toxicity(
 
         harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
         rivals = _look_alikes(harmless, cues, max(len(cues), training.landmarks - len(cues)))
-        landmarks = Landmarks(cues + rivals)
-        is_cue = np.arange(len(landmarks.words)) < len(cues)
-        model = ToxicityModel(landmarks, is_cue.astype(np.float64), 0.0)
-        labelled = _virtual_sentences(landmarks, cues)
-        for texts in [sample, *[sample.where("not toxic")] * training.mining_rounds]:
-            labeller = partial(_label_sentences, model, frozenset(cues))
-            found = texts.mapInArrow(labeller, "toxic boolean, kernel array<float>").toArrow()
-            labelled = pa.concat_tables([labelled, found.cast(labelled.schema)])
-            model = _fit_machine(landmarks, labelled, training.cost)
+        toxic = _dealt(cues, training.landmarks // 2)
+        landmarks = Landmarks(toxic + _dealt(rivals, training.landmarks - len(toxic)))
+        model = ToxicityModel(landmarks, 1.0 * (np.arange(landmarks.rank) < len(toxic)), 0.0)
+        virtual = partial(_virtual_sentences, landmarks, len(cues))
+        labelled = [stage(docs.sparkSession.range(len(cues)).mapInArrow(virtual, _SENTENCES))]
+        for fits_done in range(training.mining_rounds + 1):
+            texts = sample.where("not toxic") if 0 < fits_done < training.mining_rounds else sample
+            labeller = partial(_label_sentences, model, frozenset(cues), training, fits_done)
+            labelled.append(stage(texts.mapInArrow(labeller, _SENTENCES)))
+            model = _fit_machine(model, stack(labelled).coalesce(cores), training.cost)
         gaps = _safe_gaps(sample.where("not toxic"), cues)
-        return replace(model, jitter=_safe_jitter(harmless, cues), gaps=gaps)
+        return replace(model, jitter=_safe_jitter(harmless, cues, training.insertions), gaps=gaps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

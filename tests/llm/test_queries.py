@@ -6,6 +6,8 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
@@ -93,3 +95,20 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, data_dir, query, lab
     scored["label"] = dict(stored(folder, "labels", "doc_id", label))
     rates = scored[scored.held_out].groupby("label").predicted.mean()
     assert rates[1] - rates[0] > 0.9
+
+
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"), [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 5, 0)]
+)
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path, query, folds, fold):
+    folder = data_dir.removesuffix("sf0.01") + "sf0.001"
+    labels = pq.read_table(f"{folder}/labels.parquet")
+    rows = labels.to_pylist()
+    for row in rows:
+        if zlib.crc32(b"%d" % row["doc_id"]) % folds == fold:
+            row.update(quality=1 - row["quality"], toxic=1 - row["toxic"])
+    pq.write_table(pa.Table.from_pylist(rows, labels.schema), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{folder}/documents.parquet"), tmp_path / "documents.parquet")
+    scored = (query(spark, each).select("doc_id", "score") for each in (folder, str(tmp_path)))
+    before, after = (dict(scores.collect()) for scores in scored)
+    assert after == pytest.approx(before, abs=1e-9)

@@ -84,6 +84,28 @@ def test_insults_are_found_anywhere_and_in_disguise(spark, model):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_scores_equal_the_kernel_summed_over_every_sentence(spark, model):
+    def margin(sentence):
+        vectors = [subsequence_weights(word) for word in set(sentence.encode().split())]
+        return model.bias + sum(
+            weight * sum(x[shared] * y[shared] for shared in x.keys() & y.keys()) ** DEGREE
+            for weight, y in zip(weights, map(subsequence_weights, model.landmarks.words))
+            for x in vectors
+        )
+
+    weights = model.landmarks.per_word(model.weights)
+    texts = [chat(3000 + at, word) for at, word in enumerate(["", "dimwit", "windbags", "poop"])]
+    expected = [1 / (1 + math.exp(-3 * max(map(margin, text.split("."))))) for text in texts]
+    scores = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    assert [score for _, score in sorted(scores.collect())] == pytest.approx(expected)
+
+
+def test_two_inserted_characters_do_not_hide_an_insult(spark, model):
+    words = ["diiimwit", "dixmwxit", "wi7ndbäag", "sscoundrell"]
+    docs = documents(spark, [(at, chat(4000 + at, word)) for at, word in enumerate(words)])
+    assert drop_toxic(docs, model).collect() == []
+
+
 def test_short_insults_survive_any_insertion_unless_that_makes_a_harmless_word(spark):
     short = ["twit", "dolt", "dunce", "scum"]
     rows = [(n, chat(n, short[n // 5 % 4] if n % 5 == 0 else "")) for n in range(200)]
@@ -120,6 +142,7 @@ def test_every_insult_is_learned_although_they_outnumber_the_landmarks(spark):
     rows = [(n, chat(n, insults[n // 5 % 80] if n % 5 == 0 else "")) for n in range(2000)]
     marks = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
     trained = train_toxicity(documents(spark, rows), marks, Training(landmarks=4))
+    assert trained.landmarks.rank == len(trained.weights) == 4
 
     unseen = [(at, chat(5000 + at, word)) for at, word in enumerate(insults + [""] * 20)]
     kept = drop_toxic(documents(spark, unseen), trained)
