@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import math
 import tempfile
+import threading
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +33,11 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The tables that the innermost open ScratchScope has to remove.
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
+# What each session's open scopes found. All threads share it, so the last to leave restores the
+# setting that the first one met.
+_settings_before: defaultdict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -111,8 +118,9 @@ class ScratchScope:
     def __enter__(self) -> ScratchScope:
         self._outer, self._tables = _scoped_tables.get(), []
         _scoped_tables.set(self._tables)
-        self._freed_before = self._spark.conf.get(_FREE_SHUFFLE_FILES)
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        with _settings_lock:
+            _settings_before[self._spark].append(self._spark.conf.get(_FREE_SHUFFLE_FILES))
+            self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
         return self
 
     def result(self, rows: DataFrame) -> DataFrame:
@@ -121,7 +129,10 @@ class ScratchScope:
 
     def __exit__(self, *failure: object) -> None:
         _scoped_tables.set(self._outer)
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, self._freed_before)
+        with _settings_lock:
+            self._spark.conf.set(_FREE_SHUFFLE_FILES, _settings_before[self._spark].pop())
+            if not _settings_before[self._spark]:
+                del _settings_before[self._spark]
         for folder in self._tables:
             file_system, path = locate(self._spark, folder)
             file_system.delete(path, True)
