@@ -303,10 +303,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         members = stage(_mixed(banded, "node"))
         distinct = texts.select("node", "body").dropDuplicates(["node"])
         wanted = stage(members.select("node").distinct())
-        candidates = distinct.join(wanted, "node", "left_semi")
-        candidates = stage(candidates.withColumn("size", F.length("body") + _TEXT_OVERHEAD))
-        sketches = signed.select("node", "sketch").dropDuplicates(["node"])
-        sketches = stage(sketches.join(wanted, "node", "left_semi"))
+        sized = distinct.withColumn("size", F.length("body") + _TEXT_OVERHEAD)
+        sketched = signed.select("node", "sketch").dropDuplicates(["node"])
+        candidates, sketches = (stage(rows.join(wanted, "node")) for rows in (sized, sketched))
         roots = _roots(members, candidates, sketches, similarity)
 
         rooted = salted_lookup(signed.drop("buckets", "sketch"), roots, ["node"], ["row_key"])
