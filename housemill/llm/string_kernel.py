@@ -119,4 +119,5 @@ class Jitter:
 
     def undo(self, words: Sequence[bytes]) -> list[bytes]:
         """Each word's first source, or else the word."""
-        return [next(self.sources(word), (word,))[0] for word in words]
+        ends = {(original[0], original[-1]) for original in self.allowed}
+        return [next(self.sources(w), (w,))[0] if (w[0], w[-1]) in ends else w for w in words]

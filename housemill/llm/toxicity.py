@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import filterfalse, islice, takewhile
+from itertools import islice, repeat, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -110,12 +110,14 @@ class ToxicityModel:
         """What each word adds to a margin. ``memo`` spares a task the words it has seen."""
         if len(memo) > _MEMO_WORDS:
             memo.clear()
-        new = list(filterfalse(memo.__contains__, words))
+        values = np.fromiter(map(memo.get, words, repeat(np.nan)), np.float64, len(words))
+        unseen = np.flatnonzero(np.isnan(values))
+        new = [words[at] for at in unseen.tolist()]
         kernel_rows = self.landmarks.kernel_rows(self.jitter.undo(new))
         weights = self.landmarks.per_word(self.weights)
-        values = [(rows * weights).sum(1) for rows in kernel_rows]
-        memo.update(zip(new, np.concatenate([[], *values]).tolist()))
-        return np.fromiter(map(memo.__getitem__, words), np.float64, len(words))
+        values[unseen] = np.concatenate([[], *((rows * weights).sum(1) for rows in kernel_rows)])
+        memo.update(zip(new, values[unseen].tolist()))
+        return values
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least :data:`THRESHOLD` if any sentence of the text is toxic.
