@@ -142,18 +142,24 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     return _with_both_ends(pairs, sketches).where(f"{differing} <= {allowed}").select(pairs.columns)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    pairs: DataFrame, proposed: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The pairs (``node``, ``pivot``) whose whole texts are similar enough.
 
-    Texts with the same smallest partner are dealt into blocks of a bounded size, and the pairs
-    between two blocks are a tile. A text travels and is shingled once a tile, not once a pair.
+    Texts with the same smallest partner among all ``proposed`` pairs are dealt into blocks of a
+    bounded size, and the pairs between two blocks are a tile. A text travels and is shingled once a
+    tile, not once a pair.
     """
-    ends = pairs.selectExpr("stack(2, node, pivot, pivot, node) (node, other)")
+    ends = proposed.selectExpr("stack(2, node, pivot, pivot, node) (node, other)")
     circles = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("circle"))
     circles = stage(circles.join(texts.select("node", "size"), "node"))
-    parts = circles.groupBy("circle").agg(F.ceil(F.sum("size") / _BLOCK_BYTES).alias("blocks"))
-    dealt = salted_lookup(circles, parts, ["circle"], ["node"], "inner")
-    placed = dealt.selectExpr("node", "xxhash64(circle, pmod(xxhash64(node), blocks))")
+    needed = F.ceil(F.sum("size") / _BLOCK_BYTES).alias("blocks")
+    dealt = salted_lookup(circles, circles.groupBy("circle").agg(needed), ["circle"], ["node"])
+    # A large circle takes consecutive blocks, and small ones share theirs.
+    total = circles.agg(needed).first()[0] or 1
+    block = f"(pmod(xxhash64(circle), {total}) + pmod(xxhash64(node), blocks)) % {total}"
+    placed = dealt.selectExpr("node", block)
     wanted = stage(
         _with_both_ends(pairs, placed)
         .selectExpr(
@@ -263,7 +269,8 @@ def _roots(
         """The links among the pairs that no round has proposed before, in either direction."""
         pairs = proposed.selectExpr("least(node, pivot) node", "greatest(node, pivot) pivot")
         tried.append(stage(pairs.subtract(stack(tried)) if tried else pairs.distinct()))
-        return _links(stage(_plausible(tried[-1], sketches, similarity)), texts, similarity)
+        plausible = stage(_plausible(tried[-1], sketches, similarity))
+        return _links(plausible, tried[-1], texts, similarity)
 
     # A text is central if the buckets that it falls into are full.
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))

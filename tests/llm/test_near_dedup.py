@@ -149,8 +149,7 @@ def test_pages_of_one_template_are_verified_once_and_travel_in_tiles(spark, monk
     result = listed(near_duplicates(documents(spark, rows)).drop("row_key"), "*")
     assert result == classes_from_all_pairs(rows)
     assert len(pairs) == len(set(pairs)) < math.comb(len(rows), 2) / 2
-    assert 0 < sum(sent) < len(pairs)
-    print("PAIRS", len(pairs), sum(sent))
+    assert 0 < sum(sent) < len(pairs) / 3
 
 
 def test_the_query_finds_the_classes_of_all_pairs(spark, data_dir):
