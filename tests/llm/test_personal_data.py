@@ -1,7 +1,9 @@
 """All addresses and numbers in this file are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from housemill.llm.personal_data import Bootstrap, find_personal_data
 from tests.llm.support import documents, listed, odd_rows, seed_spans
@@ -60,6 +62,38 @@ def test_patterns_discover_unseen_identifiers_and_those_teach_new_patterns(spark
     assert discovered(spark, rows) == first_round | {"020 7946 0999": "phone"}
 
 
+def test_confidences_equal_those_of_a_plain_bootstrap(spark):
+    rng, bootstrap = random.Random(1), Bootstrap(rounds=3, support=3, confidence=0.41)
+    seeds = {"phone": "+1 202 555 01{:02d}", "ip": "10.0.0.{}"}
+    words = {"phone": ["ring", "call", "dial", "at"], "ip": ["ping", "host", "route", "at"]}
+    texts, instances, trusted = [], defaultdict(set), {}
+    for kind in rng.choices(list(seeds), k=300):
+        value = rng.choice([seeds[kind], kind + "-555-02{:02d}"]).format(rng.randrange(100))
+        trusted |= {} if value.startswith(kind) else {value: (1.0, kind)}
+        a, b, c, d = rng.choices(words[kind], k=4)
+        texts.append(f"{a} {b} {value} {c} {d}")
+        for pattern in (f"{b} _", f"{a} {b} _", f"{b} _ {c}", f"_ {c} {d}"):
+            instances[pattern].add(value)
+
+    for _ in range(bootstrap.rounds):
+        known = dict(trusted)
+        for values in instances.values():
+            held = [known[value] for value in values & known.keys()]
+            trusts = {kind: [trust for trust, of in held if of == kind] for kind in seeds}
+            records = ((sum(t) / (len(values) + 1), len(t), kind) for kind, t in trusts.items())
+            reliability, support, kind = max(records)
+            if support >= bootstrap.support and reliability >= bootstrap.confidence:
+                trusted |= {v: max(trusted.get(v, ()), (reliability, kind)) for v in values}
+        if len(trusted) == len(known):
+            break
+
+    result = find_personal_data(documents(spark, list(enumerate(texts))), bootstrap).collect()
+    found = {texts[at][span.start : span.end]: span for at, spans in result for span in spans}
+    assert found.keys() == trusted.keys() and len(set(trusted.values())) > 10
+    for value, span in found.items():
+        assert (span.confidence, span.kind) == pytest.approx(trusted[value])
+
+
 def test_copies_of_one_seed_are_no_evidence(spark):
     texts = ["write to jo@example.org today"] * 50 + ["write to room-101-b today"]
     assert discovered(spark, list(enumerate(texts))) == {}
