@@ -1,7 +1,7 @@
 """Operators that turn a web corpus into training data for language models.
 
-They read ``doc_id`` and ``text`` and ignore all other columns, whatever their names. A null text
-counts as empty, and a text of any length is read whole, by one task. Ids may be null or repeated;
-every input row is accounted for in the result, and an empty table gives an empty one. Nothing else
-in the library depends on this package.
+They read the columns that they name, mostly ``doc_id`` and ``text``, and ignore all others. A null
+text counts as empty, and a text of any length is read whole, by one task. Ids may be null or
+repeated; every input row is accounted for in the result, and an empty table gives an empty one.
+Nothing else in the library depends on this package.
 """
