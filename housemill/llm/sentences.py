@@ -62,17 +62,29 @@ def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, starts[heads[word]], after_stop[heads[word]] & (part == 0)
 
 
+def _stretched(word: bytes, repeats: int) -> set[bytes]:
+    """A word as it is, and in all ways to repeat up to ``repeats`` of its characters."""
+    forms = {word.decode(errors="surrogateescape")}
+    for _ in range(repeats):
+        forms |= {form[: at + 1] + form[at:] for form in forms for at in range(len(form))}
+    return {form.encode(errors="surrogateescape") for form in forms}
+
+
 class Gaps:
     """Finds the ``words`` where spaces or other signs part them, as in ``stu pid`` or ``id.io#t``.
 
-    A spelling is the pieces with one space between them. The ``harmless`` ones are left alone, and
-    so are pieces of two sentences, which a stop followed by white space parts.
+    Up to ``repeats`` characters may be repeated as well, as in ``stuu pid``. A spelling is the
+    pieces with one space between them. The ``harmless`` ones are left alone, and so are pieces of
+    two sentences, which a stop followed by white space parts.
     """
 
-    def __init__(self, words: Iterable[bytes] = (), harmless: Iterable[bytes] = ()):
-        self.words, self.harmless = frozenset(words), frozenset(harmless)
-        beginnings = {word[:end] for word in self.words for end in range(1, len(word))}
-        self._whole = pa.array(self.words, pa.binary())
+    def __init__(
+        self, words: Iterable[bytes] = (), harmless: Iterable[bytes] = (), repeats: int = 0
+    ):
+        self.words, self.harmless = sorted(words, key=len), frozenset(harmless)
+        self._plain = {form: word for word in self.words for form in _stretched(word, repeats)}
+        beginnings = {form[:end] for form in self._plain for end in range(1, len(form))}
+        self._whole = pa.array(list(self._plain), pa.binary())
         self._beginnings = pa.array(beginnings, pa.binary())
 
     def _find(self, texts: Texts) -> Iterator[tuple[int, int, int, bytes]]:
@@ -103,7 +115,7 @@ class Gaps:
         for text, found in groupby(sorted(self._find(texts)), lambda each: each[0]):
             parts, done = [], texts.starts[text]
             for _, start, end, spelling in found:
-                parts += [texts.data[done:start], spelling.replace(b" ", b"")]
+                parts += [texts.data[done:start], self._plain[spelling.replace(b" ", b"")]]
                 done = max(done, end)
             closed[text] = b" ".join([*parts, texts.data[done : texts.ends[text]]])
         return closed

@@ -1,50 +1,95 @@
-"""A gap-weighted subsequence kernel between words, and its Nyström features.
+"""The gap-weighted subsequence kernel between words, and its Nyström features.
 
 Two words are alike if they share subsequences of three bytes, where each skipped byte costs a
 factor (Lodhi and others, "Text Classification using String Kernels", 2002). So ``stuupid`` and
-``stxupid`` keep most of what ``stupid`` has.
+``stxupid`` keep most of what ``stupid`` has. Any number of bytes may be skipped.
+
+The subsequences are never listed. Those around one middle byte are all that comes before it times
+all that comes after it, so two places with the same byte add a product of two inner products.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from housemill.llm.arrays import Texts, enumerate_items, opens_run
+from housemill.llm.arrays import Texts
 
 DECAY = 0.7
 DEGREE = 3
 
-# Where the second and third byte may lie after the first: two bytes can be skipped in all.
-_OFFSETS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 1 << 18
 
 
-def _subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors as word, subsequence and weight. A word's two ends count as bytes."""
-    texts = Texts(words)
-    data = np.frombuffer(texts.data + bytes(4), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), texts.ends - texts.starts + 1)
-    size = len(owner)
-    room = texts.ends[owner] - np.arange(size)
-    heads = owner << 26 | data[:size] << 18
-    found = [
-        (heads | data[second:][:size] << 10 | data[third:][:size] << 2 | third - 2)[room >= third]
-        for second, third in _OFFSETS
-    ]
-    keys = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(opens_run(keys >> 2))
-    weights = np.add.reduceat((DECAY ** np.arange(3))[keys & 3], firsts)
-    word, subsequence = keys[firsts] >> 26, keys[firsts] >> 2 & 0xFFFFFF
-    return word, subsequence, weights / np.sqrt(np.bincount(word, weights * weights))[word]
+def _passed(codes: np.ndarray, at: np.ndarray, stops: np.ndarray, step: int) -> np.ndarray:
+    """Walk all words from ``at`` to ``stops``. A place's row weighs each code that lies behind."""
+    rows = np.zeros((len(codes), codes.max() + 1))
+    behind = np.zeros((len(at), rows.shape[1]))
+    while (going := at != stops).any():
+        at, stops, behind = at[going], stops[going], behind[going] * DECAY
+        behind[np.arange(len(at)), codes[at - step]] += 1
+        rows[at] = behind
+        at = at + step
+    return rows
+
+
+class _Places:
+    """The bytes of some words in order of value, each with what lies before and after it.
+
+    A word's two ends count as bytes, though never as the middle of a subsequence.
+    """
+
+    def __init__(self, words: Sequence[bytes]):
+        texts = Texts(words)
+        data = np.frombuffer(texts.data, np.uint8)
+        present = np.bincount(data, minlength=256) > 0
+        codes = (np.cumsum(present) - 1)[data]
+        word = np.repeat(np.arange(len(words)), texts.ends - texts.starts)
+        inner = np.arange(len(word)) + word + 1
+        order = np.argsort(data[inner], kind="stable")
+        places = inner[order]
+        self.alphabet, self.word, self.byte = np.flatnonzero(present), word[order], data[places]
+        self.before = _passed(codes, texts.starts, texts.ends, 1)[places]
+        self.after = _passed(codes, texts.ends - 1, texts.starts - 1, -1)[places]
+        self.words, self.cuts = len(words), np.searchsorted(self.byte, np.arange(257))
+        self.before /= np.sqrt(self._own_kernels())[self.word, None]
+
+    def _own_kernels(self) -> np.ndarray:
+        """Each word's kernel with itself. Its places with the same byte are neighbours."""
+        keys = np.r_[self.word << 8 | self.byte, -1]
+        totals, at, lag = np.zeros(self.words), np.arange(len(self.word)), 0
+        while len(at := at[keys[at] == keys[at + lag]]):
+            before, after = (
+                np.einsum("ij,ij->i", side[at], side[at + lag])
+                for side in (self.before, self.after)
+            )
+            totals += (2 if lag else 1) * np.bincount(self.word[at], before * after, self.words)
+            lag += 1
+        return totals
+
+    def cosines(self, others: _Places) -> np.ndarray:
+        """The normalised kernel between each of these words and each of the others."""
+        shared, here, there = np.intersect1d(self.alphabet, others.alphabet, True, True)
+        spelled = np.zeros((len(self.alphabet), len(others.alphabet)))
+        spelled[here, there] = 1
+        before, after = self.before @ spelled, self.after @ spelled
+        totals = np.zeros(self.words * others.words)
+        for byte in shared.tolist():
+            mine, theirs = (slice(*side.cuts[byte : byte + 2]) for side in (self, others))
+            products = before[mine] @ others.before[theirs].T
+            products *= after[mine] @ others.after[theirs].T
+            cells = self.word[mine, None] * others.words + others.word[theirs]
+            np.add.at(totals, cells.ravel(), products.ravel())
+        return totals.reshape(self.words, others.words)
 
 
 class Landmarks:
-    """The sentences against which all words are measured, indexed by subsequence.
+    """The sentences against which all words are measured.
 
     A landmark has its words parted by spaces. Its kernel with a word is the sum over them.
     """
@@ -52,31 +97,25 @@ class Landmarks:
     def __init__(self, sentences: Sequence[bytes]):
         sizes = [len(sentence.split()) for sentence in sentences]
         self.rank, self._openings = len(sizes), np.cumsum(sizes) - sizes
-        self.words = b" ".join(sentences).split()
-        landmark, subsequence, weight = _subsequences(self.words)
-        order = np.argsort(subsequence, kind="stable")
-        self._landmark, self._weight = landmark[order], weight[order]
-        self._known, self._first, self._count = np.unique(
-            subsequence[order], return_index=True, return_counts=True
-        )
+        self.sentences, self.words = list(sentences), b" ".join(sentences).split()
+
+    def __reduce__(self) -> tuple:
+        """Only the sentences travel to a task, which derives the much larger arrays itself."""
+        return Landmarks, (self.sentences,)
+
+    @cached_property
+    def _places(self) -> _Places:
+        return _Places(self.words)
 
     def kernel_rows(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The normalised kernel with each landmark word to the power :data:`DEGREE`, in parts."""
         step = min(_WORDS_AT_ONCE, -(-_ENTRIES_AT_ONCE // len(self.words)))
         for start in range(0, len(words), step):
-            some = words[start : start + step]
-            word, subsequence, weight = _subsequences(some)
-            at = np.searchsorted(self._known[:-1], subsequence)
-            shared = np.flatnonzero(self._known[at] == subsequence)
-            match, place = enumerate_items(self._count[at[shared]])
-            posting = self._first[at[shared]][match] + place
-            cells = (word[shared] * len(self.words))[match] + self._landmark[posting]
-            products = weight[shared][match] * self._weight[posting]
-            cosines = np.bincount(cells, products, len(some) * len(self.words))
-            powers = cosines.astype(np.float64)
+            cosines = _Places(words[start : start + step]).cosines(self._places)
+            powers = cosines.copy()
             for _ in range(1, DEGREE):
                 powers *= cosines
-            yield powers.reshape(len(some), -1)
+            yield powers
 
     def per_word(self, weights: np.ndarray) -> np.ndarray:
         """The landmarks' weights as those of the columns of :meth:`kernel_rows`."""

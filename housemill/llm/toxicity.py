@@ -12,10 +12,11 @@ clean. Of a toxic one, the sentences with the words that best explain its label
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import islice, repeat, takewhile
+from functools import cached_property, partial
+from itertools import compress, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from housemill.llm.arrays import (
     with_columns,
 )
 from housemill.llm.corpus import bodies, use_small_batches, utf8
+from housemill.llm.memo import Memo, worker_memo
 from housemill.llm.sentences import Gaps, Sentences
 from housemill.llm.string_kernel import Jitter, Landmarks
 from housemill.llm.sums import sum_arrays
@@ -41,10 +43,12 @@ from housemill.runtime import ScratchScope, spread, stage
 THRESHOLD = 0.5
 
 _BLOCK_BYTES = 1 << 20
-_MEMO_WORDS = 600_000
 _COPY_LOTS = 16
 _SENTENCES = "toxic boolean, kernel binary"
 
+# Further decimals of a word's value depend on which words it is computed with.
+_DECIMALS = 9
+
 # A fit ends once a step could gain less than this share of the objective.
 _SETTLED = 1e-3
 
@@ -106,39 +110,43 @@ class ToxicityModel:
     jitter: Jitter = Jitter()
     gaps: Gaps = Gaps()
 
-    def word_values(self, words: Sequence[bytes], memo: dict[bytes, float]) -> np.ndarray:
-        """What each word adds to a margin. ``memo`` spares a task the words it has seen."""
-        if len(memo) > _MEMO_WORDS:
-            memo.clear()
-        values = np.fromiter(map(memo.get, words, repeat(np.nan)), np.float64, len(words))
-        unseen = np.flatnonzero(np.isnan(values))
-        new = [words[at] for at in unseen.tolist()]
-        kernel_rows = self.landmarks.kernel_rows(self.jitter.undo(new))
+    @cached_property
+    def _support(self) -> tuple[Landmarks, np.ndarray]:
+        """The landmarks' words that have a weight, and those weights."""
         weights = self.landmarks.per_word(self.weights)
-        values[unseen] = np.concatenate([[], *((rows * weights).sum(1) for rows in kernel_rows)])
-        memo.update(zip(new, values[unseen].tolist()))
-        return values
+        return Landmarks(list(compress(self.landmarks.words, weights))), weights[weights != 0]
+
+    def word_values(self, words: Sequence[bytes]) -> np.ndarray:
+        """What each word adds to a margin."""
+        (support, weights), values = self._support, np.zeros(len(words))
+        if len(weights) and len(words):
+            # Words of one length take the fewest steps together.
+            order = np.argsort(np.fromiter(map(len, words), np.int64), kind="stable")
+            parts = support.kernel_rows(self.jitter.undo([words[at] for at in order.tolist()]))
+            values[order] = np.concatenate([rows @ weights for rows in parts])
+        return values.round(_DECIMALS)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least :data:`THRESHOLD` if any sentence of the text is toxic.
 
         A null or empty text, or one without words, scores 0. A long one is read whole.
         """
+        purpose = uuid.uuid4().hex
 
-        def scores(texts: list[bytes], memo: dict[bytes, float]) -> np.ndarray:
+        def scores(texts: list[bytes]) -> np.ndarray:
             closed = self.gaps.close(texts)
             source = np.array([*range(len(texts)), *closed])
             sentences = Sentences([*texts, *closed.values()])
-            margins = sentences.sums(self.word_values(sentences.vocabulary, memo)) + self.bias
+            values = worker_memo(purpose).values(sentences.vocabulary, self.word_values)
+            margins = sentences.sums(values) + self.bias
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, source[sentences.text], margins)
             return 0.5 + 0.5 * np.tanh(_STEEPNESS * worst / 2)
 
         @F.arrow_udf("double")
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo: dict[bytes, float] = {}
             framed = (pa.record_batch({"body": batch}) for batch in batches)
-            return (pa.array(scores(texts, memo)) for _, texts in blocks(framed, _BLOCK_BYTES))
+            return (pa.array(scores(texts)) for _, texts in blocks(framed, _BLOCK_BYTES))
 
         return score_texts(utf8(text))
 
@@ -248,6 +256,11 @@ def _cues(sample: DataFrame, vocabulary: DataFrame, toxic_share: float) -> list[
     return [word for word, _ in chosen or islice(_by_gain(sample, seen, if_toxic, if_clean), 1)]
 
 
+def _stubs(cue: bytes) -> set[bytes]:
+    """A cue's two short ends. Each resembles it about as much as a disguise does."""
+    return {cue[:_LONGEST_UNJITTERED], cue[-_LONGEST_UNJITTERED:]}
+
+
 def _look_alikes(harmless: DataFrame, cues: list[bytes], count: int) -> list[bytes]:
     """The harmless words that a machine could most easily take for cues."""
     landmarks = Landmarks(cues)
@@ -276,16 +289,16 @@ def _safe_jitter(harmless: DataFrame, cues: list[bytes], insertions: int) -> Jit
     return Jitter(jitter.allowed | dict(zip(*safe.values())))
 
 
-def _safe_gaps(clean: DataFrame, cues: list[bytes]) -> Gaps:
+def _safe_gaps(clean: DataFrame, cues: list[bytes], repeats: int) -> Gaps:
     """The gaps in cues, but for spellings that ``clean`` texts show to be ordinary language."""
-    gaps = Gaps(cues)
+    gaps = Gaps(cues, repeats=repeats)
 
     def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in blocks(batches, _BLOCK_BYTES):
             yield pa.record_batch({"spelling": pa.array(gaps.spellings(texts), pa.binary())})
 
     ordinary = clean.mapInArrow(spellings, "spelling binary").distinct()
-    return Gaps(cues, ordinary.toArrow()["spelling"].to_pylist())
+    return Gaps(cues, ordinary.toArrow()["spelling"].to_pylist(), repeats)
 
 
 def _sentence_rows(toxic: np.ndarray, kernel: np.ndarray) -> pa.RecordBatch:
@@ -305,15 +318,21 @@ def _label_sentences(
     Before the first fit, those are the sentences with cues and the ones that are a whole text. Any
     other toxic text gives its worst sentence before the last fit, when a machine can tell which.
     """
-    memo: dict[bytes, float] = {}
+    memo = Memo()
     for rows, texts in blocks(batches):
         sentences = Sentences(texts)
         toxic = np.asarray(rows["toxic"])[sentences.text]
-        margins = sentences.sums(model.word_values(sentences.vocabulary, memo)) + model.bias
         cued = sentences.sums(np.array([word in cues for word in sentences.vocabulary], np.int64))
         evident = (cued > 0) | (np.bincount(sentences.text)[sentences.text] == 1)
         unexplained = np.bincount(sentences.text, evident)[sentences.text] == 0
 
+        # Cues alone choose among the sentences of an explained toxic text, so it needs no margins.
+        needed = np.unique(sentences.members[np.repeat(~toxic | unexplained, sentences.sizes)])
+        words = [sentences.vocabulary[number] for number in needed.tolist()]
+        values = np.zeros(len(sentences.vocabulary))
+        values[needed] = memo.values(words, model.word_values)
+        margins = sentences.sums(values) + model.bias
+
         picks = [(~toxic & (margins > -1), sentences.highest(margins, training.mined_sentences))]
         if not fits_done:
             picks.append((toxic & evident, sentences.highest(cued, training.toxic_sentences)))
@@ -329,22 +348,25 @@ def _label_sentences(
 def _virtual_sentences(
     landmarks: Landmarks, cue_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Toxic sentences of one cue with a foreign character in it, and clean ones without words.
+    """Toxic sentences of one cue with a foreign character in it, and clean ones to balance them.
 
     The first make the machine as tolerant as the language allows: a disguise is left out if a
-    harmless landmark resembles the cue as much as it does. The second keep it from concluding that
-    short sentences or unknown words are toxic. Cues are given by their number among the landmarks'
-    words, of which they are the first ``cue_count``.
+    harmless word resembles the cue as much as it does. The clean ones are empty or a short end of
+    the cue, and keep it from concluding that short sentences, unknown words or such stubs are
+    toxic. Cues are given by their number among the landmarks' words, of which they are the first
+    ``cue_count``.
     """
+    cues = set(landmarks.words[:cue_count])
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
         cue = landmarks.words[number]
+        stubs = sorted(_stubs(cue) - cues)
         disguises = [cue[:at] + b"?" + cue[at:] for at in range(1, len(cue))]
         own, *likenesses = np.concatenate(list(landmarks.kernel_rows([cue, *disguises])))
         rival = own[cue_count:].max(initial=0)
         kept = [word for word, likeness in zip(disguises, likenesses) if likeness[number] > rival]
         blanks = np.zeros((len(kept) + (number == 0), landmarks.rank))
-        kernel = np.concatenate([landmarks.kernel(kept), blanks])
-        yield _sentence_rows(kernel.any(1), kernel)
+        kernel = np.concatenate([landmarks.kernel(kept + stubs), blanks])
+        yield _sentence_rows(np.arange(len(kernel)) < len(kept), kernel)
 
 
 def _fit_machine(start: ToxicityModel, sentences: DataFrame, cost: float) -> ToxicityModel:
@@ -415,7 +437,9 @@ def train_toxicity(
             return ToxicityModel(Landmarks([b"none"]), np.zeros(1), -1.0)
 
         harmless = vocabulary.where((F.col("clean") > 0) & ~F.col("word").isin(cues)).drop("toxic")
-        rivals = _look_alikes(harmless, cues, max(len(cues), training.landmarks - len(cues)))
+        stubs = sorted(set().union(*map(_stubs, cues)).difference(cues))
+        room = max(len(cues), training.landmarks - len(cues) - len(stubs))
+        rivals = list(dict.fromkeys([*_look_alikes(harmless, cues, room), *stubs]))
         toxic = _dealt(cues, training.landmarks // 2)
         landmarks = Landmarks(toxic + _dealt(rivals, training.landmarks - len(toxic)))
         model = ToxicityModel(landmarks, 1.0 * (np.arange(landmarks.rank) < len(toxic)), 0.0)
@@ -426,7 +450,7 @@ def train_toxicity(
             labeller = partial(_label_sentences, model, frozenset(cues), training, fits_done)
             labelled.append(stage(texts.mapInArrow(labeller, _SENTENCES)))
             model = _fit_machine(model, stack(labelled).coalesce(cores), training.cost)
-        gaps = _safe_gaps(sample.where("not toxic"), cues)
+        gaps = _safe_gaps(sample.where("not toxic"), cues, training.insertions)
         return replace(model, jitter=_safe_jitter(harmless, cues, training.insertions), gaps=gaps)
 
 

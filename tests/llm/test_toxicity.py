@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from housemill.llm.memo import Memo
 from housemill.llm.sentences import Sentences
 from housemill.llm.string_kernel import DECAY, DEGREE, Landmarks
 from housemill.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
@@ -22,8 +23,7 @@ WORDS = st.lists(st.text("abc", min_size=1, max_size=9).map(str.encode), min_siz
 def subsequence_weights(word):
     marked, weights = b"\n" + word + b"\n", Counter()
     for places in combinations(range(len(marked)), 3):
-        if (skipped := places[2] - places[0] - 2) <= 2:
-            weights[bytes(marked[at] for at in places)] += DECAY**skipped
+        weights[bytes(marked[at] for at in places)] += DECAY ** (places[2] - places[0] - 2)
     length = math.hypot(*weights.values())
     return {subsequence: weight / length for subsequence, weight in weights.items()}
 
@@ -44,6 +44,26 @@ def test_the_kernel_equals_a_count_of_all_subsequences(words, landmarks):
     assert np.allclose(features @ anchors.T, expected, atol=1e-3)
 
 
+def test_a_subsequence_may_skip_any_number_of_bytes():
+    words, plain = [b"axxxbyyyyczzz", "aééébñññcüü".encode(), b"q" * 48], b"abc"
+    y = subsequence_weights(plain)
+    cosines = [sum(x.get(key, 0) * y[key] for key in y) for x in map(subsequence_weights, words)]
+    assert cosines[0] > 0 and cosines[1] > 0
+    assert Landmarks([plain]).kernel(words)[:, 0] ** (1 / DEGREE) == pytest.approx(cosines)
+
+
+@given(st.lists(st.sets(st.binary(max_size=1)), max_size=8), st.sampled_from([2, 1000]))
+def test_a_memo_gives_the_computed_values_and_computes_each_once_if_it_has_room(lots, room):
+    def compute(words):
+        asked.extend(words)
+        return np.array([sum(word) + len(word) for word in words])
+
+    memo, asked = Memo(room), []
+    for words in map(list, lots):
+        assert memo.values(words, compute).tolist() == [sum(word) + len(word) for word in words]
+    assert room == 2 or len(asked) == len(set(asked))
+
+
 def test_sentences_end_at_stops_and_spelled_out_words_are_joined():
     found = Sentences([b"", "Oh, YOU you d.o.l.t! Éh\nw i n d ba*g".encode(), b"?!", b"x" * 50])
     words = [sorted(found.words_of(np.array([at]))) for at in range(len(found.text))]
@@ -128,7 +148,8 @@ def test_insults_parted_by_any_signs_count_in_full_unless_clean_texts_part_them_
     trained = train_toxicity(documents(spark, rows), marks, Training(landmarks=64))
 
     parted = ["stu pid", "id.iot", "mo#ron", "h ell", "ST u, pid", "mor\non", "a s tupid"]
-    clean = ["he'll", "my id. Iot", "stu", "pid", "stu bako pid", ""]
+    parted += ["stuu pid", "iid.iott", "mooo ron", "hel ll"]
+    clean = ["he'll", "my id. Iot", "stu", "pid", "stu bako pid", "h el", "stuu", ""]
     texts = [*insults, *parted, *clean]
     docs = documents(spark, list(enumerate(texts)), partitions=1)
     scores = dict(docs.select("text", trained.score("text")).collect())
