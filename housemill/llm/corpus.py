@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from housemill.functions.identity import fingerprint
 from housemill.operators.joins import salted_lookup
+from housemill.runtime import stage
 from housemill.schemas import BIGINT, INT, Table, declare
 
 DOCUMENTS = Table(
@@ -55,17 +56,21 @@ def _keyed_rows(docs: DataFrame) -> DataFrame:
     return bodies(docs, F.struct("*").alias("row")).select("row_key", "row")
 
 
-def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``.
+def keep_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` that is ``kept``.
 
-    Of rows with the same id and text, which differ at most in other columns, any one stays.
+    ``judged`` has a row for each row of ``docs``. Of rows with the same id and text, which differ
+    at most in other columns, any one stays. Only such rows are grouped. All others merely meet the
+    keys that go or repeat, which are usually few.
     """
-    distinct = _keyed_rows(docs).dropDuplicates(["row_key"])
-    return distinct.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
+    tally = judged.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    special = stage(tally.where("not kept or rows > 1"))
+    repeated = _keyed_rows(docs).join(special.where("kept"), "row_key", "left_semi")
+    return without(docs, special).union(repeated.dropDuplicates(["row_key"]).select("row.*"))
 
 
 def keep_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Like :func:`keep_once`, but a row comes as often as ``kept`` lists its key."""
+    """A row of ``docs``, with all its columns, for each time that ``kept`` lists its key."""
     distinct = _keyed_rows(docs).dropDuplicates(["row_key"])
     wanted = kept.select("row_key", F.xxhash64("*").alias("lot"))
     return salted_lookup(wanted, distinct, ["row_key"], ["lot"], "inner").select("row.*")

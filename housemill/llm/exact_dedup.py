@@ -164,4 +164,4 @@ def drop_exact_duplicates(
     docs: DataFrame, keep_largest: bool = False, fold_case: bool = False
 ) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    return keep_once(docs, exact_duplicates(docs, keep_largest, fold_case).where("kept"))
+    return keep_once(docs, exact_duplicates(docs, keep_largest, fold_case))

@@ -332,4 +332,4 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of :func:`near_duplicates`, with all its columns."""
-    return keep_once(docs, near_duplicates(docs, similarity).where("kept"))
+    return keep_once(docs, near_duplicates(docs, similarity))
