@@ -25,66 +25,65 @@ DEGREE = 3
 _WORDS_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 1 << 18
 
+# This many pairs of places stay in the processor's cache.
+_PAIRS_AT_ONCE = 12_000
 
-def _passed(codes: np.ndarray, at: np.ndarray, stops: np.ndarray, step: int) -> np.ndarray:
-    """Walk all words from ``at`` to ``stops``. A place's row weighs each code that lies behind."""
-    rows = np.zeros((len(codes), codes.max() + 1))
-    behind = np.zeros((len(at), rows.shape[1]))
-    while (going := at != stops).any():
-        at, stops, behind = at[going], stops[going], behind[going] * DECAY
-        behind[np.arange(len(at)), codes[at - step]] += 1
-        rows[at] = behind
-        at = at + step
-    return rows
 
+def _contexts(data: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much of each byte of the ``alphabet`` lies before and after each inner place.
 
-class _Places:
-    """The bytes of some words in order of value, each with what lies before and after it.
-
-    A word's two ends count as bytes, though never as the middle of a subsequence.
+    ``data`` has one column for each of some equally long words, whose two ends count as bytes. The
+    weights are scaled so that a word's kernel with itself is 1.
     """
+    size, count = data.shape
+    skipped = np.subtract.outer(np.arange(1, size - 1), np.arange(size)) - 1
+    back = np.where(skipped < 0, 0, DECAY ** skipped.clip(0))
+    ahead = back[::-1, ::-1].copy()
+
+    same = (data[:, None] == data).astype(np.float64)
+    left, right = (
+        side @ (side @ same.reshape(size, -1)).reshape(-1, size, count) for side in (back, ahead)
+    )
+    own = np.einsum("ijw,ijw,ijw->w", same[1:-1, 1:-1], left, right)
+    marks = ((data[..., None] == alphabet) * own[:, None] ** -0.25).reshape(size, -1)
+    return (back @ marks).reshape(-1, len(alphabet)), (ahead @ marks).reshape(-1, len(alphabet))
+
 
-    def __init__(self, words: Sequence[bytes]):
+class _Places:
+    """The inner places of some words ``by_byte``: each one's word, and its two contexts."""
+
+    def __init__(self, words: Sequence[bytes], alphabet: np.ndarray | None = None):
         texts = Texts(words)
-        data = np.frombuffer(texts.data, np.uint8)
-        present = np.bincount(data, minlength=256) > 0
-        codes = (np.cumsum(present) - 1)[data]
-        word = np.repeat(np.arange(len(words)), texts.ends - texts.starts)
-        inner = np.arange(len(word)) + word + 1
-        order = np.argsort(data[inner], kind="stable")
-        places = inner[order]
-        self.alphabet, self.word, self.byte = np.flatnonzero(present), word[order], data[places]
-        self.before = _passed(codes, texts.starts, texts.ends, 1)[places]
-        self.after = _passed(codes, texts.ends - 1, texts.starts - 1, -1)[places]
-        self.words, self.cuts = len(words), np.searchsorted(self.byte, np.arange(257))
-        self.before /= np.sqrt(self._own_kernels())[self.word, None]
-
-    def _own_kernels(self) -> np.ndarray:
-        """Each word's kernel with itself. Its places with the same byte are neighbours."""
-        keys = np.r_[self.word << 8 | self.byte, -1]
-        totals, at, lag = np.zeros(self.words), np.arange(len(self.word)), 0
-        while len(at := at[keys[at] == keys[at + lag]]):
-            before, after = (
-                np.einsum("ij,ij->i", side[at], side[at + lag])
-                for side in (self.before, self.after)
-            )
-            totals += (2 if lag else 1) * np.bincount(self.word[at], before * after, self.words)
-            lag += 1
-        return totals
+        data, lengths = np.frombuffer(texts.data, np.uint8), texts.ends - texts.starts
+        self.words, self.alphabet = len(words), np.unique(data) if alphabet is None else alphabet
+        parts = []
+        for length in np.unique(lengths).tolist():
+            some = np.flatnonzero(lengths == length)
+            columns = data[texts.starts[some] + np.arange(-1, length + 1)[:, None]]
+            contexts = _contexts(columns, self.alphabet)
+            parts.append((columns[1:-1].ravel(), np.tile(some, length), *contexts))
+        byte, *fields = (np.concatenate(field) for field in zip(*parts))
+        self.by_byte = {
+            value: [field.compress(byte == value, 0) for field in fields]
+            for value in np.intersect1d(byte, self.alphabet).tolist()
+        }
+
+    @cached_property
+    def transposed(self) -> dict[int, list[np.ndarray]]:
+        """``by_byte`` with a column for each place, the faster layout for a right-hand factor."""
+        return {byte: [field.T.copy() for field in fields] for byte, fields in self.by_byte.items()}
 
     def cosines(self, others: _Places) -> np.ndarray:
-        """The normalised kernel between each of these words and each of the others."""
-        shared, here, there = np.intersect1d(self.alphabet, others.alphabet, True, True)
-        spelled = np.zeros((len(self.alphabet), len(others.alphabet)))
-        spelled[here, there] = 1
-        before, after = self.before @ spelled, self.after @ spelled
+        """The normalised kernel between these words and others over the same alphabet."""
         totals = np.zeros(self.words * others.words)
-        for byte in shared.tolist():
-            mine, theirs = (slice(*side.cuts[byte : byte + 2]) for side in (self, others))
-            products = before[mine] @ others.before[theirs].T
-            products *= after[mine] @ others.after[theirs].T
-            cells = self.word[mine, None] * others.words + others.word[theirs]
-            np.add.at(totals, cells.ravel(), products.ravel())
+        for byte, (word, before, after) in self.by_byte.items():
+            their_word, their_before, their_after = others.transposed[byte]
+            step = -(-_PAIRS_AT_ONCE // len(their_word))
+            for some in (slice(at, at + step) for at in range(0, len(word), step)):
+                products = before[some] @ their_before
+                products *= after[some] @ their_after
+                cells = word[some, None] * others.words + their_word
+                np.add.at(totals, cells.ravel(), products.ravel())
         return totals.reshape(self.words, others.words)
 
 
@@ -111,7 +110,8 @@ class Landmarks:
         """The normalised kernel with each landmark word to the power :data:`DEGREE`, in parts."""
         step = min(_WORDS_AT_ONCE, -(-_ENTRIES_AT_ONCE // len(self.words)))
         for start in range(0, len(words), step):
-            cosines = _Places(words[start : start + step]).cosines(self._places)
+            places = _Places(words[start : start + step], self._places.alphabet)
+            cosines = places.cosines(self._places)
             powers = cosines.copy()
             for _ in range(1, DEGREE):
                 powers *= cosines
@@ -123,8 +123,9 @@ class Landmarks:
 
     def kernel(self, words: Sequence[bytes]) -> np.ndarray:
         """The kernel between each word and each landmark."""
-        parts = (np.add.reduceat(rows, self._openings, 1) for rows in self.kernel_rows(words))
-        return np.concatenate([np.empty((0, self.rank)), *parts])
+        row = {word: at for at, word in enumerate(sorted(dict.fromkeys(words), key=len))}
+        parts = (np.add.reduceat(rows, self._openings, 1) for rows in self.kernel_rows(list(row)))
+        return np.concatenate([np.empty((0, self.rank)), *parts])[[row[word] for word in words]]
 
     def nystrom_map(self) -> np.ndarray:
         """Turns kernel rows into vectors whose inner products approximate the kernel."""
