@@ -2,44 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 # This many words take 32 MB.
 MOST_WORDS = 1 << 21
 
+Compute = Callable[[list[bytes]], np.ndarray]
 
-class Memo:
-    """Values by a 64-bit hash of their words. Once it holds ``most_words``, it starts afresh."""
 
-    def __init__(self, most_words: int = MOST_WORDS):
-        self._most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._keys, self._values = np.full(1, np.iinfo(np.uint64).max, np.uint64), np.zeros(1)
-
-    def values(
-        self, words: Sequence[bytes], compute: Callable[[list[bytes]], np.ndarray]
-    ) -> np.ndarray:
-        """The value of each of some distinct words. ``compute`` gets only the unseen ones."""
-        if len(self._keys) > self._most_words:
-            self._forget()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        keys, word, back = np.unique(hashes, return_index=True, return_inverse=True)
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+class WordTable:
+    """Values by a 64-bit hash of their words, whose ``keys`` ascend. It takes 16 bytes a word."""
+
+    def __init__(self, keys: Sequence[int] = (), values: Sequence[float] = ()):
+        self._hold(keys, values)
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def _hold(self, keys: Sequence[int], values: Sequence[float]) -> None:
+        # Every search ends at the highest key, if not before.
+        self._keys = np.append(np.asarray(keys, np.int64), np.iinfo(np.int64).max)
+        self._values = np.append(values, 0.0)
+
+    def _learn(self, at: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+        """A table stays as it is."""
+
+    def values(self, words: Sequence[bytes], compute: Compute) -> np.ndarray:
+        """The value of each of some words. ``compute`` gets only those that are not held."""
+        keys, word, back = np.unique(_hashes(words), return_index=True, return_inverse=True)
         at = np.searchsorted(self._keys, keys)
         found, unseen = self._values[at], self._keys[at] != keys
         found[unseen] = compute([words[number] for number in word[unseen].tolist()])
-        self._keys, self._values = (
-            np.insert(self._keys, at[unseen], keys[unseen]),
-            np.insert(self._values, at[unseen], found[unseen]),
-        )
+        self._learn(at[unseen], keys[unseen], found[unseen])
         return found[back]
 
 
+class Memo(WordTable):
+    """A table that keeps what it had to compute. Beyond ``most_words``, it starts afresh."""
+
+    def __init__(self, most_words: int = MOST_WORDS):
+        super().__init__()
+        self._most_words = most_words
+
+    def _learn(self, at: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+        if len(self) + len(keys) > self._most_words:
+            self._hold(keys, values)
+        else:
+            self._keys = np.insert(self._keys, at, keys)
+            self._values = np.insert(self._values, at, values)
+
+
+def tabulate(words: DataFrame, compute: Compute) -> WordTable:
+    """Compute each of a bounded set of distinct ``words`` once in the cluster, not once a task."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch["word"].to_pylist() for batch in batches):
+            yield pa.record_batch({"key": _hashes(some), "value": compute(some)})
+
+    table = words.select("word").mapInArrow(entries, "key bigint, value double").toArrow()
+    return WordTable(*(column.to_numpy() for column in table.sort_by("key").columns))
+
+
 @lru_cache(maxsize=1)
 def worker_memo(purpose: str) -> Memo:
     """The memo that a Python worker's successive tasks share while their ``purpose`` is the same.

@@ -33,7 +33,7 @@ from housemill.llm.arrays import (
     with_columns,
 )
 from housemill.llm.corpus import bodies, use_small_batches, utf8
-from housemill.llm.memo import Memo, worker_memo
+from housemill.llm.memo import Memo, WordTable, tabulate, worker_memo
 from housemill.llm.sentences import Gaps, Sentences
 from housemill.llm.string_kernel import Jitter, Landmarks
 from housemill.llm.sums import sum_arrays
@@ -81,6 +81,10 @@ class Training:
     ``landmarks`` is the most that the Nyström rank can be. Cues take up to half of them, and share
     those if there are more. The others hold harmless look-alikes. A cue is known through as many
     ``insertions`` as leave it unlike all harmless words.
+
+    The sample's ``tabulated_words`` most common words are measured once for each machine, and their
+    values travel with it at 16 bytes each. Tasks measure all other words themselves, so this bound
+    changes no score.
     """
 
     examples_per_class: int = 10_000
@@ -90,6 +94,7 @@ class Training:
     landmarks: int = 512
     insertions: int = 2
     cost: float = 10.0
+    tabulated_words: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.landmarks < 2:
@@ -102,6 +107,7 @@ class ToxicityModel:
 
     The ``jitter`` holds the insults that count in full even with characters inserted. A text in
     which ``gaps`` part an insult is read a second time with it whole, and the worse reading counts.
+    ``common`` holds some results of :meth:`word_values`, which tasks need not compute again.
     """
 
     landmarks: Landmarks
@@ -109,6 +115,7 @@ class ToxicityModel:
     bias: float
     jitter: Jitter = Jitter()
     gaps: Gaps = Gaps()
+    common: WordTable = WordTable()
 
     @cached_property
     def _support(self) -> tuple[Landmarks, np.ndarray]:
@@ -126,6 +133,15 @@ class ToxicityModel:
             values[order] = np.concatenate([rows @ weights for rows in parts])
         return values.round(_DECIMALS)
 
+    def with_common(self, words: DataFrame) -> ToxicityModel:
+        """The same model, with the values of a bounded set of ``words`` ready."""
+        bare = replace(self, common=WordTable())
+        return replace(self, common=tabulate(words, bare.word_values))
+
+    def recall(self, words: Sequence[bytes], memo: Memo) -> np.ndarray:
+        """:meth:`word_values`, computed only for words that are neither common nor in ``memo``."""
+        return self.common.values(words, partial(memo.values, compute=self.word_values))
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least :data:`THRESHOLD` if any sentence of the text is toxic.
 
@@ -137,7 +153,7 @@ class ToxicityModel:
             closed = self.gaps.close(texts)
             source = np.array([*range(len(texts)), *closed])
             sentences = Sentences([*texts, *closed.values()])
-            values = worker_memo(purpose).values(sentences.vocabulary, self.word_values)
+            values = self.recall(sentences.vocabulary, worker_memo(purpose))
             margins = sentences.sums(values) + self.bias
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, source[sentences.text], margins)
@@ -330,7 +346,7 @@ def _label_sentences(
         needed = np.unique(sentences.members[np.repeat(~toxic | unexplained, sentences.sizes)])
         words = [sentences.vocabulary[number] for number in needed.tolist()]
         values = np.zeros(len(sentences.vocabulary))
-        values[needed] = memo.values(words, model.word_values)
+        values[needed] = model.recall(words, memo)
         margins = sentences.sums(values) + model.bias
 
         picks = [(~toxic & (margins > -1), sentences.highest(margins, training.mined_sentences))]
@@ -416,6 +432,13 @@ def _dealt(words: list[bytes], most: int) -> list[bytes]:
     return [b" ".join(words[at : at + step]) for at in range(0, len(words), step)]
 
 
+def _most_common(vocabulary: DataFrame, count: int) -> DataFrame:
+    """The ``count`` words in most texts, dealt over all cores, with equally long ones together."""
+    cores = vocabulary.sparkSession.sparkContext.defaultParallelism
+    chosen = vocabulary.orderBy((F.col("toxic") + F.col("clean")).desc(), "word").limit(count)
+    return chosen.repartition(cores, "word").sortWithinPartitions(F.length("word"))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -445,13 +468,16 @@ def train_toxicity(
         model = ToxicityModel(landmarks, 1.0 * (np.arange(landmarks.rank) < len(toxic)), 0.0)
         virtual = partial(_virtual_sentences, landmarks, len(cues))
         labelled = [stage(docs.sparkSession.range(len(cues)).mapInArrow(virtual, _SENTENCES))]
+        common = stage(_most_common(vocabulary, training.tabulated_words))
         for fits_done in range(training.mining_rounds + 1):
             texts = sample.where("not toxic") if 0 < fits_done < training.mining_rounds else sample
-            labeller = partial(_label_sentences, model, frozenset(cues), training, fits_done)
+            miner = model.with_common(common.where("clean > 1"))
+            labeller = partial(_label_sentences, miner, frozenset(cues), training, fits_done)
             labelled.append(stage(texts.mapInArrow(labeller, _SENTENCES)))
             model = _fit_machine(model, stack(labelled).coalesce(cores), training.cost)
         gaps = _safe_gaps(sample.where("not toxic"), cues, training.insertions)
-        return replace(model, jitter=_safe_jitter(harmless, cues, training.insertions), gaps=gaps)
+        jitter = _safe_jitter(harmless, cues, training.insertions)
+        return replace(model, jitter=jitter, gaps=gaps).with_common(common)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

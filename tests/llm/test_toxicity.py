@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from housemill.llm.memo import Memo
+from housemill.llm.memo import Memo, WordTable, tabulate
 from housemill.llm.sentences import Sentences
 from housemill.llm.string_kernel import DECAY, DEGREE, Landmarks
 from housemill.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
@@ -64,6 +65,19 @@ def test_a_memo_gives_the_computed_values_and_computes_each_once_if_it_has_room(
     assert room == 2 or len(asked) == len(set(asked))
 
 
+@pytest.mark.parametrize("held", [[], [b"a", b"bb", "é".encode()]])
+def test_a_table_computes_only_the_words_that_it_lacks(spark, held):
+    def compute(words):
+        asked.extend(words)
+        return np.array([float(sum(word)) for word in words])
+
+    asked, words = [], [b"bb", b"c", "é".encode(), b"a", b"c"]
+    table = tabulate(spark.createDataFrame([(word,) for word in held], "word binary"), compute)
+    assert table.values(words, compute).tolist() == list(map(sum, words))
+    assert sorted(asked) == sorted(set(words) - set(held))
+    assert len(table) == len(held)
+
+
 def test_sentences_end_at_stops_and_spelled_out_words_are_joined():
     found = Sentences([b"", "Oh, YOU you d.o.l.t! Éh\nw i n d ba*g".encode(), b"?!", b"x" * 50])
     words = [sorted(found.words_of(np.array([at]))) for at in range(len(found.text))]
@@ -120,6 +134,14 @@ def test_scores_equal_the_kernel_summed_over_every_sentence(spark, model):
     assert [score for _, score in sorted(scores.collect())] == pytest.approx(expected)
 
 
+def test_the_table_of_common_words_changes_no_score(spark, model):
+    words = ["", "dimwit", "dixmwit", "wind bag", "unheard"]
+    docs = documents(spark, [(at, chat(6000 + at, word)) for at, word in enumerate(words)])
+    expected = dict(score_toxicity(docs, replace(model, common=WordTable())).collect())
+    assert len(model.common) > 100
+    assert dict(score_toxicity(docs, model).collect()) == pytest.approx(expected)
+
+
 def test_two_inserted_characters_do_not_hide_an_insult(spark, model):
     words = ["diiimwit", "dixmwxit", "wi7ndbäag", "sscoundrell"]
     docs = documents(spark, [(at, chat(4000 + at, word)) for at, word in enumerate(words)])
