@@ -390,10 +390,12 @@ def _fit_machine(start: ToxicityModel, sentences: DataFrame, cost: float) -> Tox
 
     The sentences stay on the executors. One sum over those inside the margin gives the loss, its
     slope and its curvature (Keerthi and DeCoste, "A Modified Finite Newton Method for Linear
-    SVMs", 2005).
+    SVMs", 2005). That sum is symmetric and the Nyström map is linear, so tasks send half of it, and
+    the map is applied once to the total.
     """
     landmarks, nystrom = start.landmarks, start.landmarks.nystrom_map()
     rank, size = nystrom.shape[0], nystrom.shape[1] + 1
+    to_features = np.block([[np.eye(2), np.zeros((2, size - 1))], [np.zeros((rank, 2)), nystrom]])
 
     def expand(weights: np.ndarray, bias: float) -> np.ndarray:
         """The matrix ``Q`` for which ``[-1, plane] Q [-1, plane]`` is the objective nearby."""
@@ -403,10 +405,12 @@ def _fit_machine(start: ToxicityModel, sentences: DataFrame, cost: float) -> Tox
                 rows = fixed_bytes(batch["kernel"], 4 * rank).view(np.float32).reshape(-1, rank)
                 signs = np.where(batch["toxic"], 1.0, -1.0)
                 inside = signs * (rows @ weights + bias) < 1
-                features = np.c_[signs[inside], np.ones(inside.sum()), rows[inside] @ nystrom]
-                yield features.T @ features
+                columns = np.c_[signs[inside], np.ones(inside.sum()), rows[inside]]
+                yield (columns.T @ columns)[np.tri(rank + 2, dtype=bool)]
 
-        return sum_arrays(sentences, terms, (size + 1,) * 2) + np.diag([0, *[1 / cost] * size])
+        lower, products = np.tri(rank + 2, dtype=bool), np.empty((rank + 2, rank + 2))
+        products[lower] = products.T[lower] = sum_arrays(sentences, terms, (lower.sum(),))
+        return to_features.T @ products @ to_features + np.diag([0, *[1 / cost] * size])
 
     def objective(expansion: np.ndarray, plane: np.ndarray) -> float:
         return np.r_[-1, plane] @ expansion @ np.r_[-1, plane]
