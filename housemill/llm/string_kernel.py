@@ -62,10 +62,13 @@ class _Places:
             columns = data[texts.starts[some] + np.arange(-1, length + 1)[:, None]]
             contexts = _contexts(columns, self.alphabet)
             parts.append((columns[1:-1].ravel(), np.tile(some, length), *contexts))
-        byte, *fields = (np.concatenate(field) for field in zip(*parts))
+        byte, *fields = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+        order = np.argsort(byte, kind="stable")
+        starts = [0, *np.bincount(byte, minlength=256).cumsum().tolist()]
         self.by_byte = {
-            value: [field.compress(byte == value, 0) for field in fields]
-            for value in np.intersect1d(byte, self.alphabet).tolist()
+            value: [field.take(order[starts[value] : starts[value + 1]], 0) for field in fields]
+            for value in self.alphabet.tolist()
+            if starts[value] < starts[value + 1]
         }
 
     @cached_property
