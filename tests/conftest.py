@@ -75,3 +75,20 @@ def written_plans(monkeypatch, settings):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
+
+
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """Given a module, lists the columns and the number of the visitors that it sends to tiles."""
+
+    def watch(module):
+        send, sent = module.in_tiles, []
+
+        def recording(visitors, *rest):
+            sent.append((visitors.columns, visitors.count()))
+            return send(visitors, *rest)
+
+        monkeypatch.setattr(module, "in_tiles", recording)
+        return sent
+
+    return watch
