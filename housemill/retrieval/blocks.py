@@ -108,6 +108,13 @@ def first_of_runs(labels: np.ndarray, count: int) -> np.ndarray:
     return np.append(np.ones(min(count, len(labels)), bool), labels[count:] != labels[:-count])
 
 
+def _least_distances(asked: np.ndarray, lengths: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """A close floor under each query's squared distance to all of some vectors."""
+    products = (-2 * held) @ asked.T
+    products += (1 - 2 * _ROUNDING) * squared_lengths(held)[:, None]
+    return products.min(axis=0) + (1 - 2 * _ROUNDING) * lengths
+
+
 class Shelf:
     """Vectors that one task holds, divided into ``cells``, each given as its row numbers."""
 
@@ -137,23 +144,33 @@ class Shelf:
         return home, floors
 
     def search(
-        self, asked: np.ndarray, home: np.ndarray, floors: np.ndarray, count: int
+        self,
+        asked: np.ndarray,
+        home: np.ndarray,
+        floors: np.ndarray,
+        count: int,
+        bars: np.ndarray | float = np.inf,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, id and squared distance of each query's ``count`` nearest vectors.
 
         A query starts in its ``home`` cell, and then skips every cell whose floor lies beyond what
-        it has found. Shortlisted pairs are measured directly, so that a pair has the same distance
-        in whichever task it meets, and ties are real ties.
+        it has found, or beyond its bar from elsewhere. Shortlisted pairs are measured directly, so
+        that a pair has the same distance in whichever task it meets, and ties are real ties.
         """
         best = np.full((len(asked), count), np.finfo(float).max)
-        shortlist = []
+        best, lengths = np.minimum(best, np.reshape(bars, (-1, 1))), squared_lengths(asked)
+        shortlist = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for at_home in (True, False):
             for cell, members in enumerate(self.cells):
                 within_reach = floors[:, cell] <= best[:, -1]
                 visitors = np.flatnonzero(((home == cell) == at_home) & within_reach)
                 for rows in (visitors[at] for at in slabs(len(visitors), len(members))):
-                    distances, error = rough_distances(asked[rows], self.vectors[members])
-                    self.pairs_compared += distances.size
+                    held = self.vectors[members]
+                    self.pairs_compared += len(rows) * len(members)
+                    least = _least_distances(asked[rows], lengths[rows], held)
+                    if not len(rows := rows[least <= best[rows, -1]]):
+                        continue
+                    distances, error = rough_distances(asked[rows], held)
                     best[rows] = np.sort(np.hstack([best[rows], distances + error]))[:, :count]
                     distances -= error
                     row, column = np.nonzero(distances <= best[rows, -1:])
@@ -163,7 +180,7 @@ class Shelf:
         rows, columns = (each[least <= best[rows, -1]] for each in (rows, columns))
         parts = slabs(len(rows), asked.shape[1])
         measured = [distances_to(asked[rows[at]], self.vectors, columns[at]) for at in parts]
-        exact = np.concatenate(measured)
+        exact = np.concatenate([np.empty(0), *measured])
         order = np.lexsort((self.ids[columns], exact, rows))
         kept = order[first_of_runs(rows[order], count)]
         return rows[kept], self.ids[columns[kept]], exact[kept]
