@@ -32,6 +32,9 @@ from housemill.schemas import MAP_LINK, RECORD_FIELDS, TEXT, declare
 HTTP_OK = 200
 HTTP_BLOCKED = 403
 
+# What is found on a page takes several times its size as Python objects, so few are held at once.
+_PAGES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Site:
@@ -134,8 +137,10 @@ def _read_pages(pages: DataFrame, read: Callable[[Element], object], kind: T.Dat
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [read(parse_page(html.as_py())) for html in batch["html"]]
-            yield batch.drop_columns("html").append_column("found", pa.array(found, arrow_type))
+            for start in range(0, len(batch), _PAGES_AT_ONCE):
+                some = batch.slice(start, _PAGES_AT_ONCE)
+                found = [read(parse_page(html.as_py())) for html in some["html"]]
+                yield some.drop_columns("html").append_column("found", pa.array(found, arrow_type))
 
     kept = [field for field in pages.schema if field.name != "html"]
     return spread(pages).mapInArrow(read_batches, T.StructType(kept).add("found", kind))
