@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from housemill.operators.joins import salted_lookup
 from housemill.retrieval.postings import SHARD_POSTINGS, Matches, PostingIndex
 from housemill.retrieval.search import NEIGHBOURS
-from housemill.runtime import ScratchScope, spread, stage
+from housemill.runtime import ScratchScope, partitions_for, stage
 from housemill.sources.folders import child
 from housemill.sources.tables import write_table
 from housemill.sources.versions import current_version, new_version
@@ -18,6 +19,9 @@ from housemill.sources.versions import current_version, new_version
 # Scores that agree in this many decimals are a tie.
 _DECIMALS = 9
 
+# A task counts the terms of this many documents in memory.
+_TASK_DOCUMENTS = 20_000
+
 
 def terms_of(text: Column | str) -> Column:
     """The runs of letters, marks and numbers of any script in a lower-cased text."""
@@ -29,15 +33,17 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     return terms.groupBy("id", "term").agg(F.count("*").alias("repeats"))
 
 
+def _unscaled(counts: DataFrame, rarities: DataFrame) -> DataFrame:
+    known = salted_lookup(counts, rarities, ["term"], ["id"], "inner")
+    return known.selectExpr("id", "term", "repeats * rarity raw")
+
+
 def _weighed(counts: DataFrame, rarities: DataFrame) -> DataFrame:
     """Each known term's count times its rarity, scaled to length 1 over its text."""
     # Summed in order of the terms, equal texts get the very same weights.
     whole = "partition by id order by term rows between unbounded preceding and unbounded following"
-    return (
-        salted_lookup(counts, rarities, ["term"], ["id"], "inner")
-        .withColumn("raw", F.col("repeats") * F.col("rarity"))
-        .selectExpr("id", "term", f"raw / sqrt(sum(raw * raw) over ({whole})) weight")
-    )
+    weight = f"raw / sqrt(sum(raw * raw) over ({whole})) weight"
+    return _unscaled(counts, rarities).selectExpr("id", "term", weight)
 
 
 @dataclass(frozen=True)
@@ -58,11 +64,15 @@ class TextIndex:
         spark = texts.sparkSession
         with ScratchScope(spark), new_version(spark, folder) as version:
             documents = write_table(texts, child(version, "documents"), "error")
-            counts = stage(_term_counts(spread(documents.select("id", "text"))))
-            rarity = F.log((documents.count() + 1) / F.count("*")).alias("rarity")
+            total = documents.count()
+            tasks = max(partitions_for(spark, total), math.ceil(total / _TASK_DOCUMENTS))
+            # Dealt by id as whole texts, their terms are counted without a shuffle of their own.
+            counts = stage(_term_counts(documents.select("id", "text").repartition(tasks, "id")))
+            rarity = F.log((total + 1) / F.count("*")).alias("rarity")
             rarities = counts.groupBy("term").agg(rarity)
             rarities = write_table(rarities, child(version, "rarities"), "error")
-            PostingIndex.write(_weighed(counts, rarities), version, shard_postings)
+            postings = _unscaled(counts, rarities).withColumnRenamed("raw", "weight")
+            PostingIndex.write_scaled(postings, counts.count(), version, shard_postings)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> TextIndex:
