@@ -13,7 +13,7 @@ from housemill.functions.identity import fingerprint
 from housemill.functions.listings import area_text, is_land
 from housemill.functions.parsing import parse_area, parse_price
 from housemill.operators.joins import salted_lookup
-from housemill.runtime import in_parallel, stage
+from housemill.runtime import in_parallel, stage, together
 from housemill.schemas import BUILDING_COLUMNS, MAP_LINK, UNUSED_COLUMNS
 
 COORDINATES = ("long", "lat")
@@ -37,6 +37,9 @@ DEFAULTS = {
 # matches the filled-in NOT_A_LAND. It stays the default so that new rows match stored ones.
 STORED_BUILDING_ZONING = "Not a Land"
 
+# Repeated scrapes are marked in a bitmap of at most this many words of 64 bits.
+_MARK_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class PriceBands:
@@ -122,6 +125,23 @@ def fill_building_attributes(rows: DataFrame, building_zoning: str = NOT_A_LAND)
     )
 
 
+def _without_repeats(scrapes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct scrapes, given the ``_hash`` over all columns of those that are ``repeated``.
+
+    Only rows whose hash is marked are shuffled and compared. Marks may be shared, which sends some
+    more rows that way and never loses one.
+    """
+    word, bit = f"pmod(_hash >> 6, {_MARK_WORDS})", "(1L << int(_hash & 63))"
+    marks = stage(repeated.groupBy(F.expr(f"{word} _word")).agg(F.expr(f"bit_or({bit}) _marks")))
+    hashed = scrapes.withColumn("_hash", F.xxhash64("*"))
+    sides = (
+        hashed.join(F.broadcast(marks), F.expr(f"{word} = _word and (_marks & {bit}) != 0"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    single, marked = (side.drop("_hash") for side in sides)
+    return single.union(marked.distinct())
+
+
 def clean(
     raw: DataFrame,
     price_bands: PriceBands | None = PriceBands(),
@@ -137,11 +157,17 @@ def clean(
     rows that are later dropped for their area or price.
     """
     scrapes = raw.drop(*UNUSED_COLUMNS).where("id is not null and owner is not null")
-    pins = scrapes.select(fingerprint(scrapes.columns), *batch, *PLACE, *COORDINATES).distinct()
+    identity = fingerprint(scrapes.columns).alias("_scrape"), F.xxhash64("*").alias("_hash")
+    pins = scrapes.select(*identity, *batch, *PLACE, *COORDINATES)
+    pins = stage(pins.groupBy(*pins.columns).count().drop("_scrape"))
     # Staged means have a known size. If it is small, as it usually is, Spark broadcasts them and
-    # the full rows are shuffled only once, to drop their repeats.
-    means = stage(coordinate_means(pins, batch))
-    located = fill_coordinates(scrapes.distinct(), means, batch).drop("imputed")
+    # the only full rows that are shuffled are those that may be repeats.
+    means, distinct = together(
+        raw.sparkSession,
+        lambda: stage(coordinate_means(pins, batch)),
+        lambda: _without_repeats(scrapes, pins.where("count > 1")),
+    )
+    located = fill_coordinates(distinct, means, batch).drop("imputed")
     listings = parse_amounts(located).dropna(subset=[*COORDINATES, "area"])
     if price_bands:
         listings = listings.where(F.col("price").between(*price_bands.bounds()))
