@@ -26,3 +26,9 @@ def test_an_approximate_search_sends_no_lists_of_cells(spark, index, sent_to_til
     truth = brute_force(ASKED, POINTS, 5)
     assert np.mean([hit in found[key] for key in ASKED for hit in truth[key]]) > 0.9
     assert sent and not any("cells" in columns for columns, _ in sent)
+
+
+def test_an_exact_search_copies_no_query_to_the_shelves_it_passes(spark, index, sent_to_tiles):
+    sent = sent_to_tiles(search)
+    assert neighbours(index.nearest(table(spark, ASKED), "id")) == brute_force(ASKED, POINTS, 5)
+    assert index.levels and max(rows for _, rows in sent) == len(ASKED)
