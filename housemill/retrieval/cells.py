@@ -74,12 +74,13 @@ def in_tiles(
 ) -> DataFrame:
     """Run ``work`` on the visitors of each ``node`` and the bounded rows that it holds.
 
-    A popular node's visitors are dealt by ``id`` into lanes, and each lane gets the held rows.
+    A popular node's visitors are dealt by ``id`` into lanes, and each lane gets the held rows. The
+    numbers of lanes are broadcast, as a shuffle by node would send one task all that the root has.
     """
     lanes = visitors.groupBy("node").agg(F.ceil(F.count("*") / layout.lane_rows).alias("lanes"))
     sides = ((visitors, "pmod(xxhash64(id), lanes)"), (held, "explode(sequence(0, lanes - 1))"))
     dealt, copied = (
-        lookup(rows, lanes, ["node"], "inner")
+        lookup(rows, F.broadcast(lanes), ["node"], "inner")
         .selectExpr(*rows.columns, f"{lane} lane")
         .groupBy("node", "lane")
         for rows, lane in sides
@@ -117,7 +118,7 @@ def fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = S
         )
 
     sizes = points.groupBy("node").count().withColumn("wanted", wanted.cast("bigint"))
-    rows = lookup(points.withColumn("weight", F.lit(1.0)), sizes, ["node"], "inner")
+    rows = lookup(points.withColumn("weight", F.lit(1.0)), F.broadcast(sizes), ["node"], "inner")
     remaining = _largest_node(points)
     while True:
         tile = F.pmod(F.xxhash64("id", "count"), F.ceil(F.col("count") / layout.shelf_rows))
