@@ -80,14 +80,19 @@ def _plan_load(
 def load_shards(shards: ShardFolder, warehouse: Warehouse) -> Mapping[Table, int]:
     """Replace the warehouse by the listings in a folder of CSV shards, and give its new sizes.
 
-    They are cleaned as a single batch and without price bands.
+    They are cleaned as a single batch and without price bands. Tables that were only created so far
+    are filled where they lie, parents first, since they have no rows that a failure could cost.
     """
     with ScratchScope(warehouse.spark):
         records = stage(read_shards(warehouse.spark, shards).drop("file_path", "row_no"))
         raw = records.withColumn("batch_date", F.lit(None).cast("date"))
         nothing = empty_tables(warehouse.spark), StoredKeys.none(warehouse.spark)
         merge = _plan_load(_staged(raw, None), *nothing, warehouse)
-        warehouse.replace(merge.additions)
+        if warehouse.is_blank():
+            for table in WAREHOUSE_TABLES:
+                warehouse.append(table, merge.additions[table])
+        else:
+            warehouse.replace(merge.additions)
         return merge.counts
 
 
