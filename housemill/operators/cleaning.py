@@ -12,7 +12,7 @@ from housemill.functions.aggregates import repeatable_mean
 from housemill.functions.identity import fingerprint
 from housemill.functions.listings import area_text, is_land
 from housemill.functions.parsing import parse_area, parse_price
-from housemill.operators.joins import salted_lookup
+from housemill.operators.joins import salted_lookup, will_be_broadcast
 from housemill.runtime import in_parallel, stage, together
 from housemill.schemas import BUILDING_COLUMNS, MAP_LINK, UNUSED_COLUMNS
 
@@ -142,6 +142,23 @@ def _without_repeats(scrapes: DataFrame, repeated: DataFrame) -> DataFrame:
     return single.union(marked.distinct())
 
 
+def _means_and_distinct(scrapes: DataFrame, batch: Sequence[str]) -> list[DataFrame]:
+    """The staged coordinate means of the distinct scrapes, and those scrapes.
+
+    A table that is small enough to broadcast is shuffled whole, which costs less than marking it.
+    """
+    pin = [fingerprint(scrapes.columns).alias("_scrape"), *batch, *PLACE, *COORDINATES]
+    if will_be_broadcast(scrapes):
+        return [stage(coordinate_means(scrapes.select(*pin).distinct(), batch)), scrapes.distinct()]
+    pins = scrapes.select(*pin, F.xxhash64("*").alias("_hash"))
+    pins = stage(pins.groupBy(*pins.columns).count().drop("_scrape"))
+    return together(
+        scrapes.sparkSession,
+        lambda: stage(coordinate_means(pins, batch)),
+        lambda: _without_repeats(scrapes, pins.where("count > 1")),
+    )
+
+
 def clean(
     raw: DataFrame,
     price_bands: PriceBands | None = PriceBands(),
@@ -157,16 +174,9 @@ def clean(
     rows that are later dropped for their area or price.
     """
     scrapes = raw.drop(*UNUSED_COLUMNS).where("id is not null and owner is not null")
-    identity = fingerprint(scrapes.columns).alias("_scrape"), F.xxhash64("*").alias("_hash")
-    pins = scrapes.select(*identity, *batch, *PLACE, *COORDINATES)
-    pins = stage(pins.groupBy(*pins.columns).count().drop("_scrape"))
     # Staged means have a known size. If it is small, as it usually is, Spark broadcasts them and
-    # the only full rows that are shuffled are those that may be repeats.
-    means, distinct = together(
-        raw.sparkSession,
-        lambda: stage(coordinate_means(pins, batch)),
-        lambda: _without_repeats(scrapes, pins.where("count > 1")),
-    )
+    # full rows are shuffled only to drop their repeats.
+    means, distinct = _means_and_distinct(scrapes, batch)
     located = fill_coordinates(distinct, means, batch).drop("imputed")
     listings = parse_amounts(located).dropna(subset=[*COORDINATES, "area"])
     if price_bands:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from housemill.operators import cleaning
+from housemill.plans.cleaning import clean_listings
 from tests.test_scale import executed_plan
 
 
@@ -17,3 +18,9 @@ def test_repeats_go_and_other_rows_stay_however_many_share_a_mark(spark, monkeyp
     distinct = cleaning._without_repeats(rows, hashes.where("count > 1"))
     assert Counter(distinct.collect()) == Counter(set(rows.collect()))
     assert "Exchange hashpartitioning" not in executed_plan(distinct).partition("LeftAnti")[0]
+
+
+def test_large_and_small_tables_are_cleaned_alike(spark, rough_dir, monkeypatch):
+    small = Counter(clean_listings(spark, rough_dir).collect())
+    monkeypatch.setattr(cleaning, "will_be_broadcast", lambda table: False)
+    assert Counter(clean_listings(spark, rough_dir).collect()) == small
