@@ -9,7 +9,8 @@ from tests.test_scale import executed_plan
 
 @pytest.mark.parametrize("step", ["fit", "assign"])
 def test_vectors_are_never_shuffled_by_their_node_alone(spark, like_a_cluster, step):
-    points = spark.range(300).selectExpr("id div 300 node", "id", "array(float(id)) embedding")
+    vector = "cast(array(id) as array<float>) embedding"
+    points = spark.range(300).selectExpr("id div 300 node", "id", vector)
     layout = Layout(shelf_rows=100, fan_out=4, lane_rows=50)
     if step == "fit":
         rows = fit_centres(points, F.lit(4), layout)
