@@ -68,6 +68,16 @@ def distances_to(vectors: np.ndarray, others: np.ndarray, which: np.ndarray) ->
     return np.concatenate([squared_lengths(vectors[at] - others[which[at]]) for at in parts])
 
 
+def exactly_nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """:func:`nearest_centres` with close calls measured directly, so all tasks decide alike."""
+    distances, error = rough_distances(vectors, centres)
+    close = distances - error <= (distances + error).min(axis=1, keepdims=True)
+    nearest, unsure = close.argmax(axis=1), np.flatnonzero(close.sum(axis=1) > 1)
+    for rows in (unsure[at] for at in slabs(len(unsure), centres.size)):
+        nearest[rows] = np.square(vectors[rows, None] - centres).sum(axis=2).argmin(axis=1)
+    return nearest
+
+
 def k_means(vectors: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Up to ``count`` centres of weighted vectors, by k-means++ seeding and Lloyd's steps."""
     chance = np.random.default_rng(seed)

@@ -2,13 +2,14 @@
 
 One scheme serves every size, and it learns from all vectors. A node of the tree is split by
 k-means with a bounded fan-out until it fits a task. Such a node is a *shelf*, and the task that
-holds it divides it into small *cells*. All centres are tables, so none of this is collected.
+holds it divides it into small *cells*. All centres are tables. At most a shelf's worth of them is
+sent to the tasks, so that the vectors need not travel to find their nodes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from housemill.retrieval.blocks import (
     as_column,
     as_matrix,
     distances_to,
+    exactly_nearest,
     k_means,
     nearest_centres,
     squared_lengths,
@@ -88,15 +90,22 @@ def in_tiles(
     return dealt.cogroup(copied).applyInArrow(work, schema)
 
 
-def _largest_node(points: DataFrame) -> int:
-    return points.groupBy("node").count().agg(F.max("count")).collect()[0][0] or 0
+def _largest_node(sizes: DataFrame) -> int:
+    return sizes.agg(F.max("count")).collect()[0][0] or 0
 
 
-def fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = SEED) -> DataFrame:
+def fit_centres(
+    points: DataFrame,
+    wanted: Column,
+    layout: Layout,
+    seed: int = SEED,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """For each ``node``, the ``wanted`` number of centres of all its points, at most the fan-out.
 
     Each task reduces a shelf's worth of points to weighted centres, and those are reduced again
-    until one task holds a node's (Guha and others, "Clustering Data Streams", 2000).
+    until one task holds a node's (Guha and others, "Clustering Data Streams", 2000). A caller that
+    has each node's ``count`` passes those as ``sizes``.
     """
 
     def reduce(tile: pa.Table) -> pa.Table:
@@ -117,9 +126,10 @@ def fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = S
             }
         )
 
-    sizes = points.groupBy("node").count().withColumn("wanted", wanted.cast("bigint"))
+    sizes = points.groupBy("node").count() if sizes is None else sizes
+    sizes = sizes.withColumn("wanted", wanted.cast("bigint"))
     rows = lookup(points.withColumn("weight", F.lit(1.0)), F.broadcast(sizes), ["node"], "inner")
-    remaining = _largest_node(points)
+    remaining = _largest_node(sizes)
     while True:
         tile = F.pmod(F.xxhash64("id", "count"), F.ceil(F.col("count") / layout.shelf_rows))
         rows = rows.withColumn("tile", tile).groupBy("node", "tile").applyInArrow(reduce, _CENTRES)
@@ -128,6 +138,10 @@ def fit_centres(points: DataFrame, wanted: Column, layout: Layout, seed: int = S
         remaining = math.ceil(remaining / layout.shelf_rows) * layout.fan_out
 
 
+def _placed_schema(points: DataFrame) -> str:
+    return f"{points.select('id', 'embedding').schema.toDDL()}, node bigint, radius double"
+
+
 def to_nearest_child(points: DataFrame, children: DataFrame, layout: Layout) -> DataFrame:
     """Move points from their ``node`` to its nearest child, whose distance is their ``radius``."""
 
@@ -140,35 +154,55 @@ def to_nearest_child(points: DataFrame, children: DataFrame, layout: Layout) ->
         placed = members.select(["id", "embedding"]).append_column("node", nodes["id"].take(child))
         return placed.append_column("radius", [np.sqrt(distances_to(vectors, origins, child))])
 
-    schema = f"{points.select('id', 'embedding').schema.toDDL()}, node bigint, radius double"
-    return in_tiles(points, children, assign, schema, layout)
+    return in_tiles(points, children, assign, _placed_schema(points), layout)
 
 
-def _split(points: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """One more level: the points in their new nodes, and each parent ``node``'s children.
+def _walked_down(points: DataFrame, levels: Sequence[pa.Table]) -> DataFrame:
+    """:func:`to_nearest_child` through some levels that fit a task, where the points lie."""
 
-    A child has an ``id``, its centre as ``embedding``, and its members' ``radius`` and ``size``.
-    """
-    wanted = F.least(F.ceil(2 * F.col("count") / layout.shelf_rows), F.lit(layout.fan_out))
-    centres = stage(fit_centres(points, wanted, layout))
-    placed = stage(to_nearest_child(points, centres, layout))
-    extents = placed.groupBy(F.col("node").alias("id")).agg(
-        F.max("radius").alias("radius"), F.count("*").alias("size")
-    )
-    return placed.drop("radius"), stage(centres.join(extents, "id"))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = [
+            (level["node"].to_numpy(), level["id"].to_numpy(), as_matrix(level["embedding"]))
+            for level in levels
+        ]
+        for batch in filter(len, batches):
+            vectors, nodes = as_matrix(batch["embedding"]), batch["node"].to_numpy()
+            for parents, ids, origins in tree:
+                child = np.empty(len(batch), int)
+                for node in np.unique(nodes):
+                    members, children = nodes == node, np.flatnonzero(parents == node)
+                    child[members] = children[exactly_nearest(vectors[members], origins[children])]
+                nodes = ids[child]
+            placed = batch.drop_columns("node").append_column("node", pa.array(nodes))
+            radii = np.sqrt(distances_to(vectors, origins, child))
+            yield placed.append_column("radius", pa.array(radii))
+
+    return points.select("id", "embedding", "node").mapInArrow(walk, _placed_schema(points))
 
 
 def shelve(points: DataFrame, layout: Layout, copies: int = 1) -> tuple[list[DataFrame], DataFrame]:
     """The levels that it takes until every ``node`` fits a task, and the points in those nodes.
 
     ``points`` have a ``node``, a unique ``id`` and an ``embedding`` that at most ``copies`` of
-    them share.
+    them share, and should be cheap to read again. A level lists each parent ``node``'s children,
+    with their ``id``, their centre as ``embedding``, and their members' ``radius`` and ``size``.
     """
-    levels = []
-    while _largest_node(points) > max(layout.shelf_rows, copies):
-        points, children = _split(points, layout)
-        levels.append(children)
-    return levels, points
+    wanted = F.least(F.ceil(2 * F.col("count") / layout.shelf_rows), F.lit(layout.fan_out))
+    levels, walked, placed, sizes = [], (), points, points.groupBy("node").count()
+    while _largest_node(sizes) > max(layout.shelf_rows, copies):
+        centres = stage(fit_centres(placed, wanted, layout, sizes=sizes))
+        if sum(map(len, walked)) + centres.count() <= layout.shelf_rows:
+            walked = (*walked, centres.toArrow().sort_by("id"))
+            placed = _walked_down(points, walked)
+        else:
+            points = placed = stage(to_nearest_child(placed, centres, layout))
+            walked = ()
+        extents = placed.groupBy(F.col("node").alias("id")).agg(
+            F.max("radius").alias("radius"), F.count("*").alias("size")
+        )
+        levels.append(stage(centres.join(extents, "id")))
+        placed, sizes = placed.drop("radius"), levels[-1].selectExpr("id node", "size count")
+    return levels, placed
 
 
 def grow_tree(points: DataFrame, layout: Layout, copies: int) -> tuple[list[DataFrame], DataFrame]:
