@@ -10,6 +10,9 @@ import pyarrow as pa
 # No intermediate matrix has more entries than this.
 _MATRIX_ENTRIES = 1 << 21
 
+# A product of this many rows by this many columns stays in a processor's cache.
+_CACHED_ROWS = 384
+
 # Far more than the share of two squared lengths by which a rough distance can be off.
 _ROUNDING = 1e-12
 
@@ -125,6 +128,29 @@ def _least_distances(asked: np.ndarray, lengths: np.ndarray, held: np.ndarray) -
     return products.min(axis=0) + (1 - 2 * _ROUNDING) * lengths
 
 
+def may_reach(asked: np.ndarray, held: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """Marks each query that has some ``held`` vector within its bar, and hardly any other.
+
+    The products are taken in single precision, with a margin for all that it can lose.
+    """
+    middle, single = held.mean(axis=0), np.finfo(np.float32)
+    asked, held = asked - middle, held - middle
+    scale = max(np.abs(asked).max(initial=0), np.abs(held).max()) or 1
+    asked, held = asked / scale, held / scale
+    roundings = 2 * (held.shape[1] + 4)
+    share = 1 - roundings * float(single.eps)
+    left = np.column_stack([-2 * held, share * squared_lengths(held)]).astype(np.float32)
+    right = np.column_stack([asked, np.ones(len(asked))]).astype(np.float32)
+    least = np.full(len(asked), np.inf)
+    for start in range(0, len(asked), _CACHED_ROWS):
+        at = slice(start, start + _CACHED_ROWS)
+        for first in range(0, len(held), _CACHED_ROWS):
+            products = left[first : first + _CACHED_ROWS] @ right[at].T
+            least[at] = np.minimum(least[at], products.min(axis=0))
+    floors = least + share * squared_lengths(asked) - 4 * roundings * float(single.tiny)
+    return floors * scale * scale <= bars
+
+
 class Shelf:
     """Vectors that one task holds, divided into ``cells``, each given as its row numbers."""
 

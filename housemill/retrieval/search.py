@@ -153,6 +153,8 @@ def _passing(lanes: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
 
         def visit(lane: pa.Table) -> pa.Table:
             asked = lane.filter(_within_bars(lane, held["node"][0].as_py(), centre, radius)[:, 0])
+            points, bars = blocks.as_matrix(asked["embedding"]), asked["bar"].to_numpy()
+            asked = asked.filter(blocks.may_reach(points, vectors, bars))
             found = asked.select(["content"]).append_column("hits", search(asked))
             return found.filter(pc.greater(pc.list_value_length(found["hits"]), 0))
 
